@@ -1,0 +1,103 @@
+"""Applying a batch of requests of one kind to a registry.
+
+Within such a batch only the first valid request for a key can have an effect, so the answers follow from one
+aggregation and one join instead of a replay. Each job reads the registry as it was and writes a new one beside its
+answers; a rerun therefore writes the same tables again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from haulwire.functions.columns import ColumnOrName, first_label, recode
+from haulwire.functions.signing import stable_uuid
+from haulwire.operators.lookups import attach
+from haulwire.operators.sizing import reusable
+from haulwire.registry.requests import REGISTER, SUBSCRIBE, SUBSCRIPTION, UNSUBSCRIBE, parse_requests
+from haulwire.sources.storage import replace_table
+
+ARN_PREFIX = "arn:haulwire"
+OK, BAD_REQUEST = 200, 400
+
+
+def subscription_arn(request_seq: ColumnOrName) -> Column:
+    """The id of the subscription that a request creates."""
+    return F.concat(F.lit(f"{ARN_PREFIX}:subscription:"), stable_uuid("subscription", request_seq))
+
+
+def create_subscriptions(requests: DataFrame, registry: DataFrame, topics: DataFrame, path: str) -> DataFrame:
+    """Add the accepted subscribe requests to ``<path>/subscriptions``, and return every request's answer."""
+    parsed = reusable(parse_requests(requests, SUBSCRIBE), derived_from=requests)
+    rows = _with_precedence(parsed, registry.select(*SUBSCRIPTION), SUBSCRIPTION)
+    rows = attach(rows, topics.select("event_type", F.lit(True).alias("known")), ["event_type"])
+    outcome = first_label(
+        {
+            "already_exists": F.col("registered") | (F.col("known") & ~F.col("is_first")),
+            "unknown_event_type": F.isnull("known"),
+        },
+        otherwise="added",
+    )
+    decided = _decide(rows, outcome, {"added": OK})
+    added = _accepted(decided).withColumn("subscription_arn", subscription_arn("request_seq"))
+    replace_table(registry.unionByName(added.select(*registry.columns)), f"{path}/subscriptions")
+    return _record_answers(decided, path, "customer_id", _event_type_unless("invalid_body"), "outcome", "http_status")
+
+
+def delete_subscriptions(requests: DataFrame, registry: DataFrame, path: str) -> DataFrame:
+    """Write ``<path>/subscriptions`` without the unsubscribed pairs, and return every request's answer."""
+    parsed = reusable(parse_requests(requests, UNSUBSCRIBE), derived_from=requests)
+    rows = _with_precedence(parsed, registry.select(*SUBSCRIPTION, "subscription_arn"), SUBSCRIPTION)
+    outcome = first_label({"removed": F.col("registered") & F.col("is_first")}, otherwise="not_found")
+    decided = _decide(rows, outcome, {"removed": OK, "not_found": 404})
+    named = parsed.where(F.isnull("rejection")).select(*SUBSCRIPTION).distinct()
+    replace_table(registry.join(named, SUBSCRIPTION, "left_anti"), f"{path}/subscriptions")
+    removed_arn = F.when(F.col("http_status") == OK, F.col("subscription_arn")).alias("subscription_arn")
+    event_type = _event_type_unless("invalid_body")
+    return _record_answers(decided, path, "customer_id", event_type, "outcome", "http_status", removed_arn)
+
+
+def register_event_types(requests: DataFrame, topics: DataFrame, path: str) -> DataFrame:
+    """Add the administrator's new event types to ``<path>/event_topics``, and return every request's answer."""
+    parsed = reusable(parse_requests(requests, REGISTER), derived_from=requests)
+    rows = _with_precedence(parsed, topics.select("event_type"), ["event_type"])
+    outcome = first_label({"already_exists": F.col("registered") | ~F.col("is_first")}, otherwise="created")
+    suffixes = {"full_payload_topic": "_fullPayload", "event_payload_topic": "_change"}
+    names = {
+        f"{topic}_name": F.when(F.col("http_status") == OK, F.concat("event_type", F.lit(suffix)))
+        for topic, suffix in suffixes.items()
+    }
+    arns = {f"{topic}_arn": F.concat(F.lit(f"{ARN_PREFIX}:topic:"), f"{topic}_name") for topic in suffixes}
+    decided = _decide(rows, outcome, {"created": OK, "denied": 403, "already_exists": 409}).withColumns(names)
+    created = _accepted(decided).withColumns(arns).select(*topics.columns)
+    replace_table(topics.unionByName(created), f"{path}/event_topics")
+    event_type = _event_type_unless("denied", "invalid_body")
+    return _record_answers(decided, path, event_type, "outcome", "http_status", *names)
+
+
+def _with_precedence(parsed: DataFrame, registry: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the registry's row, ``registered`` (true or null) and ``is_first`` among the key's valid requests."""
+    firsts = parsed.where(F.isnull("rejection")).groupBy(*keys).agg(F.min("request_seq").alias("first_seq"))
+    facts = firsts.join(registry.withColumn("registered", F.lit(True)), list(keys), "left")
+    return attach(parsed, facts, keys).withColumn("is_first", F.col("request_seq") == F.col("first_seq"))
+
+
+def _decide(rows: DataFrame, outcome_if_valid: Column, statuses: Mapping[str, int]) -> DataFrame:
+    decided = rows.withColumn("outcome", F.coalesce("rejection", outcome_if_valid))
+    return decided.withColumn("http_status", F.coalesce(recode("outcome", statuses), F.lit(BAD_REQUEST)))
+
+
+def _accepted(decided: DataFrame) -> DataFrame:
+    return decided.where(F.col("http_status") == OK)
+
+
+def _event_type_unless(*outcomes: str) -> Column:
+    return F.when(~F.col("outcome").isin(*outcomes), F.col("event_type")).alias("event_type")
+
+
+def _record_answers(decided: DataFrame, path: str, *columns: ColumnOrName) -> DataFrame:
+    """Store the answers, which never hold a secret, with the refused ones under ``rejected=true``."""
+    answers = decided.select("request_seq", *columns, (F.col("http_status") != OK).alias("rejected"))
+    return replace_table(answers, f"{path}/answers", partition_by=["rejected"]).drop("rejected")
