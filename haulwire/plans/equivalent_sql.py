@@ -1,7 +1,7 @@
 """The results of the named jobs, stated independently in DuckDB's SQL.
 
-Each job's statement is ``sql/<job>.sql``. Steps that several share lie in ``sql/shared/`` and are pulled in as a
-subquery by writing ``{{step}}``.
+Each job's statement is ``sql/<job>.sql``. What several of them share lies in ``sql/shared/`` and is pulled in by
+writing ``{{name}}``, or ``{{name argument}}`` for an expression, in which ``$1`` stands for the argument.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ _FOLDER = Path(__file__).parent / "sql"
 
 def equivalent_sql() -> dict[str, str]:
     """Each job's statement by the job's name."""
-    return {path.stem: _read(path) for path in sorted(_FOLDER.glob("*.sql"))}
+    return {path.stem: expand(path.read_text(encoding="utf-8")) for path in sorted(_FOLDER.glob("*.sql"))}
 
 
-def shared_step(name: str) -> str:
-    return _read(_FOLDER / "shared" / f"{name}.sql")
+def expand(statement: str) -> str:
+    """Replace the markers of a statement by the shared SQL that they name."""
 
+    def shared(marker: re.Match[str]) -> str:
+        text = (_FOLDER / "shared" / f"{marker[1]}.sql").read_text(encoding="utf-8")
+        return f"({expand(text.replace('$1', marker[2]))})"
 
-def _read(path: Path) -> str:
-    return re.sub(r"\{\{(\w+)\}\}", lambda marker: f"(\n{shared_step(marker[1])})", path.read_text(encoding="utf-8"))
+    return re.sub(r"\{\{(\w+) ?(.*?)\}\}", shared, statement)
