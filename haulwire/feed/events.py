@@ -18,6 +18,9 @@ from haulwire.sources.storage import materialize
 # The kind of event that each subscription preference asks for.
 _PREFERRED_FLAG = {FULL_PAYLOAD: FULL, CHANGES_ONLY: DIFF}
 
+_SIGNED_ENDING = ',"Signature":"%s"}'
+_SIGNED_ENDING_LENGTH = len(_SIGNED_ENDING % ("0" * 64))
+
 _SHOWN = ["input_seq", "event_type", "id", "customer_id", "x12"]
 
 
@@ -39,11 +42,18 @@ def build_events(prepared: DataFrame, feed: DataFrame) -> DataFrame:
 
 def sign(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Keep the events whose customer shares a secret for their type; add ``signature`` and the signed ``message``."""
-    keys = subscriptions.where(F.isnotnull("shared_secret")).select(
-        *SUBSCRIPTION, signing_key("shared_secret").alias("signing_key")
-    )
-    signed = attach(events, keys, SUBSCRIPTION, "inner").withColumn("signature", hmac_sha256("signing_key", "body"))
-    return signed.drop("signing_key").withColumn("message", append_member("body", "Signature", "signature"))
+    keyed = attach(events, _signing_keys(subscriptions), SUBSCRIPTION, "inner")
+    signed = keyed.withColumn("signature", hmac_sha256("signing_key", "body")).drop("signing_key")
+    return signed.withColumn("message", append_member("body", "Signature", "signature"))
+
+
+def verify(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Add ``authentic``: whether a subscriber who checks the ``message`` with the registered secret accepts it."""
+    ending = F.right("message", F.lit(_SIGNED_ENDING_LENGTH))
+    body = F.concat(F.left("message", F.length("message") - _SIGNED_ENDING_LENGTH), F.lit("}"))
+    expected = F.format_string(_SIGNED_ENDING, hmac_sha256("signing_key", body))
+    keyed = attach(messages, _signing_keys(subscriptions), SUBSCRIPTION)
+    return keyed.withColumn("authentic", F.isnotnull("signing_key") & ending.eqNullSafe(expected)).drop("signing_key")
 
 
 def route(events: DataFrame, topics: DataFrame) -> DataFrame:
@@ -59,6 +69,11 @@ def fan_out(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return attach(events, listeners, [*SUBSCRIPTION, "sns_flag"], "inner")
 
 
+def _signing_keys(subscriptions: DataFrame) -> DataFrame:
+    with_secret = subscriptions.where(F.isnotnull("shared_secret"))
+    return with_secret.select(*SUBSCRIPTION, signing_key("shared_secret").alias("signing_key"))
+
+
 def _flags(kind: str) -> list[Column]:
     return [F.lit(kind).alias("SNS_FLAG"), F.lit(False).alias("published")]
 

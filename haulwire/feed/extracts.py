@@ -20,7 +20,7 @@ from haulwire.functions.columns import recode
 from haulwire.operators.measures import count_rows
 from haulwire.operators.series import Series
 from haulwire.sources.batch_tables import BatchTable
-from haulwire.sources.csv_records import WRITE_OPTIONS, read_ordered_csv
+from haulwire.sources.csv_records import WRITE_OPTIONS, numbered_records
 from haulwire.sources.storage import Folder
 
 EXTRACT_FILE_PATTERN = rf"{re.escape(EXTRACT_SUFFIX)}(/part-[^/]*\.csv)?\z"
@@ -36,11 +36,14 @@ def read_extracts(
     """
     folder = Folder(spark, landing)
     paths = [folder / re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", key) for key in within]
-    records = read_ordered_csv(spark, paths, fields, EXTRACT_FILE_PATTERN)
-    part_no = F.regexp_extract("file", r"/part-([0-9]+)[^/]*\.csv\z", 1).try_cast("bigint")
-    keyed = records.select(object_key_of(folder, "file").alias("object_key"), part_no.alias("part"), "position", *fields)
-    series = Series(keyed, ["object_key"], ["part", "position"], derived_from=keyed)
-    return series.with_columns(input_seq=count_rows()).select("input_seq", "object_key", *fields)
+    address = "_metadata.file_path"
+    part = F.zeroifnull(F.regexp_extract(address, r"/part-([0-9]+)[^/]*\.csv\z", 1).try_cast("bigint"))
+    lines = (
+        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        .where(F.col(address).rlike(EXTRACT_FILE_PATTERN))
+        .select(object_key_of(folder, address).alias("object_key"), part.alias("part"), "_metadata.file_block_start", "value")
+    )
+    return numbered_records(lines, "object_key", fields, "input_seq")
 
 
 def object_key_of(landing: Folder, address: str) -> Column:

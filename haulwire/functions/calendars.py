@@ -58,9 +58,9 @@ def ceil_time(instant: ColumnOrName, step: timedelta) -> Column:
 def round_time(instant: ColumnOrName, step: timedelta) -> Column:
     """The nearest multiple of ``step``; an exact half goes to the even one."""
     width, at = micros(step), F.unix_micros(instant)
-    goes_up = 2 * F.pmod(at, F.lit(width)) + F.pmod(floor_div(at, width), F.lit(2)) > width
-    half_or_more = 2 * F.pmod(at, F.lit(width)) >= width
-    return F.when(half_or_more & goes_up, ceil_time(instant, step)).otherwise(floor_time(instant, step))
+    twice_past, is_odd = 2 * F.pmod(at, F.lit(width)), floor_div(at, width) % 2 != 0
+    goes_up = (twice_past > width) | ((twice_past == width) & is_odd)
+    return F.when(goes_up, ceil_time(instant, step)).otherwise(floor_time(instant, step))
 
 
 def weekday_on_or_after(day: ColumnOrName, weekday: int | Column) -> Column:
@@ -87,6 +87,11 @@ def workday_on_or_before(day: ColumnOrName) -> Column:
     return F.date_sub(day, F.greatest(F.weekday(day) - FRIDAY, F.lit(0)))
 
 
+def workday_on_or_after(day: ColumnOrName) -> Column:
+    """The date itself from Monday to Friday, else the Monday after."""
+    return F.when(F.weekday(day) > FRIDAY, weekday_on_or_after(day, MONDAY)).otherwise(as_column(day))
+
+
 def next_anchor(day: ColumnOrName, period: str, anchor: Callable[[Column], Column]) -> Column:
     """The first anchor strictly after the date, where ``anchor`` gives the one in any date's month, quarter or year."""
     day = as_column(day)
@@ -94,6 +99,26 @@ def next_anchor(day: ColumnOrName, period: str, anchor: Callable[[Column], Colum
     return F.when(own > day, own).otherwise(anchor(F.add_months(day, _PERIOD_MONTHS[period])))
 
 
+def previous_anchor(day: ColumnOrName, period: str, anchor: Callable[[Column], Column]) -> Column:
+    """The last anchor on or before the date."""
+    day = as_column(day)
+    own = anchor(day)
+    return F.when(own <= day, own).otherwise(anchor(F.add_months(day, -_PERIOD_MONTHS[period])))
+
+
+def nearest_anchor(day: ColumnOrName, period: str, anchor: Callable[[Column], Column]) -> Column:
+    """The anchor closest to the date, the later one on a tie."""
+    earlier, later = previous_anchor(day, period, anchor), next_anchor(day, period, anchor)
+    return F.when(F.date_diff(day, earlier) < F.date_diff(later, day), earlier).otherwise(later)
+
+
+def orthodox_easter(year: Column) -> Column:
+    """Easter Sunday by the Julian reckoning, as a Gregorian date."""
+    calendar_gap = F.floor(year / 100) - F.floor(year / 400) - 2
+    days_after_equinox = (19 * (year % 19) + 15) % 30 + calendar_gap
+    return F.next_day(F.date_add(F.make_date(year, F.lit(3), F.lit(21)), days_after_equinox.cast("int")), "Sunday")
+
+
 def easter(year: Column) -> Column:
     """Western Easter Sunday: the Sunday after the Paschal full moon, by Lichtenberg's form of Gauss's rule."""
     century, cycle = F.floor(year / 100), year % 19
@@ -109,6 +134,13 @@ def whole_months_until(day: ColumnOrName, limit: Column) -> Column:
     return months - (F.add_months(day, months) > limit).cast("int")
 
 
+def calendar_difference(day: ColumnOrName, limit: Column) -> tuple[Column, Column, Column]:
+    """The years, months and days, all of one sign, that lead from the date to ``limit`` when added in this order."""
+    floor = whole_months_until(day, limit)
+    months = floor + ((floor < 0) & (F.add_months(day, floor) < limit)).cast("int")
+    return (months / 12).cast("int"), months % 12, F.date_diff(limit, F.add_months(day, months))
+
+
 def add_workdays(instant: ColumnOrName, count: int) -> Column:
     """The same UTC clock time on the ``count``-th Monday-to-Friday date after, or if negative before, its date."""
     weekday = F.weekday(utc_date(instant))

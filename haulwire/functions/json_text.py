@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwire.functions.columns import ColumnOrName, as_column
+from haulwire.functions.columns import ColumnOrName, as_column, let, with_columns_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -30,8 +30,7 @@ def with_json_object(rows: DataFrame, text: ColumnOrName, members: str, name: st
     def unseal(items: Column) -> Column:
         return F.when((F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal), F.get(items, 0))
 
-    # Filters are not pushed through a generator, so the text is parsed once however often the struct is used.
-    return rows.withColumn(name, F.explode(F.transform(F.array(parsed), unseal)))
+    return with_columns_once(rows, {name: let(parsed, unseal)})
 
 
 def with_string_members(rows: DataFrame, text: ColumnOrName, members: Sequence[str]) -> DataFrame:

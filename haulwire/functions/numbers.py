@@ -7,11 +7,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulwire.functions.columns import ColumnOrName, as_column
+from haulwire.functions.columns import ColumnOrName, as_column, let
 
 INTEGER_PATTERN = r"[+-]?[0-9]++"
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER_PARTS = r"([+-]?)([0-9]*+)\.?([0-9]*+)[eE]?(.*)"
 
+# Leaves room in a 38-digit decimal for the digits that decide the rounding.
+_MAX_PARSED_PRECISION = 17
 # Euclid's algorithm needs at most this many steps for 64-bit integers.
 _EUCLID_STEPS = 92
 
@@ -39,16 +42,22 @@ def divide(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return nan_to_null(F.when(bottom == 0, F.signum(top) * math.inf).otherwise(top / bottom))
 
 
+def _overshoots(value: ColumnOrName, divisor: Column) -> Column:
+    """Whether Spark's division, which rounds toward zero, lands above the true quotient."""
+    remainder = F.try_mod(value, divisor)
+    return (remainder != 0) & ((remainder < 0) != (divisor < 0))
+
+
 def modulo(value: ColumnOrName, divisor: Column | int) -> Column:
     """The remainder that takes the divisor's sign; null for a zero divisor."""
     divisor = F.lit(divisor)
-    remainder = F.try_mod(value, divisor)
-    return F.when((remainder != 0) & ((remainder < 0) != (divisor < 0)), remainder + divisor).otherwise(remainder)
+    return F.try_mod(value, divisor) + F.when(_overshoots(value, divisor), divisor).otherwise(0)
 
 
 def floor_divide(value: ColumnOrName, divisor: Column | int) -> Column:
     """The whole quotient of integers or decimals, rounded down exactly; null for a zero divisor."""
-    return F.call_function("div", as_column(value) - modulo(value, divisor), F.nullifzero(F.lit(divisor)))
+    divisor = F.lit(divisor)
+    return F.call_function("div", as_column(value), F.nullifzero(divisor)) - _overshoots(value, divisor).cast("int")
 
 
 def truncate(value: ColumnOrName) -> Column:
@@ -103,9 +112,23 @@ def parse_double(text: ColumnOrName) -> Column:
 
 
 def parse_decimal(text: ColumnOrName, precision: int, scale: int) -> Column:
-    """The number that the text spells, rounded half to even; null if it is none or does not fit.
+    """The number that the text spells, rounded half to even; null if it is none or does not fit."""
+    if precision > _MAX_PARSED_PRECISION:
+        raise ValueError(f"precision must be at most {_MAX_PARSED_PRECISION}")
+    number, kept = _number_text(text), precision + 2
+    short = F.when(F.length(text) <= kept, number).otherwise(let(number, lambda long: _shortened(long, kept)))
+    wide = short.try_cast(f"decimal(38, {37 - precision + scale})")
+    return F.bround(wide, scale).try_cast(f"decimal({precision}, {scale})")
+
 
-    Digits beyond the 38 that a Spark decimal holds do not take part in the rounding.
+def _shortened(number: Column, kept: int) -> Column:
+    """A text that rounds like ``number``: its first ``kept`` significant digits, and a 1 if any other follows.
+
+    Spark's cast would round a longer number half up before it can be rounded half to even.
     """
-    wide = _number_text(text).try_cast(f"decimal(38, {max(scale, 37 - precision + scale)})")
-    return F.bround(wide, scale).try_cast(f"decimal({precision}, {scale})")
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+    more = F.when(F.length(F.rtrim(digits, F.lit("0"))) > kept, "1e").otherwise("0e")
+    bounded_power = F.when(digits == "", 0).otherwise(clip(power, -38, 38)).cast("int")
+    return F.concat(sign, F.lit("0."), F.left(digits, F.lit(kept)), more, bounded_power.cast("string"))

@@ -65,11 +65,7 @@ def lane_performance(headers: DataFrame, changes: DataFrame) -> DataFrame:
 
 def status_transitions(changes: DataFrame) -> DataFrame:
     """How often, in how many orders and after how long each status is followed by each other."""
-    usable = ~is_blank("fk_order_no") & is_known_status() & F.isnotnull("event_time")
-    events = unpack(changes).where(usable).select("fk_order_no", "event_time", "status_code").distinct()
-    moves = Series(events, ["fk_order_no"], ["event_time", "status_code"], derived_from=changes).with_columns(
-        from_status=shifted("status_code", 1), since=shifted("event_time", 1)
-    )
+    moves = _order_events(changes).with_columns(from_status=shifted("status_code", 1), since=shifted("event_time", 1))
     pair, hours = ["from_status", "to_status"], micros_between("since", "event_time") / HOUR
     totals = (
         moves.where(F.isnotnull("from_status"))
@@ -84,3 +80,15 @@ def status_transitions(changes: DataFrame) -> DataFrame:
     )
     # At most one row per known status falls in this window.
     return totals.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_status")))
+
+
+def status_periods(changes: DataFrame) -> DataFrame:
+    """The time ``since`` which each order had each status, and ``until`` when; null while it still has it."""
+    periods = _order_events(changes).with_columns(until=shifted("event_time", -1))
+    return periods.withColumnRenamed("event_time", "since")
+
+
+def _order_events(changes: DataFrame) -> Series:
+    usable = ~is_blank("fk_order_no") & is_known_status() & F.isnotnull("event_time")
+    events = unpack(changes).where(usable).select("fk_order_no", "event_time", "status_code").distinct()
+    return Series(events, ["fk_order_no"], ["event_time", "status_code"], derived_from=changes)

@@ -6,7 +6,7 @@ cost does not depend on the tolerance.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Literal
@@ -77,14 +77,12 @@ def asof_join(
     Null ``by`` keys match each other, and rows without an ``on`` value match nothing. Among right rows at one point,
     a backward search takes the greatest ``tie_break`` and a forward search the least.
     """
-    matches = {name: lookup for name, lookup in lookups.items() if isinstance(lookup, Match)}
     places = sorted({place for lookup in lookups.values() for place in lookup.places().values()})
-    qualifies = {f"_fits_{name}": F.lit(True) if m.where is None else m.where for name, m in matches.items()}
+    conditions = {name: m.where for name, m in lookups.items() if isinstance(m, Match) and m.where is not None}
     left_rows = left.select(
-        *by,
+        "*",
         _coordinate(left, left_on).alias("_at"),
         F.lit(_LEFT).alias("_tag"),
-        F.struct(*left.columns).alias("_left"),
         # Lets a crowd of left rows at one instant spread over several blocks.
         F.xxhash64(*left.columns).alias("_spread"),
     )
@@ -94,36 +92,75 @@ def asof_join(
         F.explode(F.lit(places)).alias("_tag"),
         F.struct(*(name for name in right.columns if name not in by)).alias("_right"),
         (F.col(tie_break) if tie_break else F.xxhash64(*right.columns)).alias("_tie"),
-        *(condition.alias(name) for name, condition in qualifies.items()),
+        *(condition.alias(f"_fits_{name}") for name, condition in conditions.items()),
     )
     merged = left_rows.unionByName(right_rows, allowMissingColumns=True)
-    searches = {
-        f"_{name}_{extent.name}": _search(name, lookup, extent, place)
-        for name, lookup in lookups.items()
-        for extent, place in lookup.places().items()
-    }
-    found = Series(merged, by, ["_at", "_tag", "_tie", "_spread"]).with_columns(**searches)
-    results = (_result(name, lookup).alias(name) for name, lookup in lookups.items())
-    return found.where(F.col("_tag") == _LEFT).select("_left.*", *results)
+    searches = {name: _searches(name, lookup) for name, lookup in lookups.items()}
+    measures = {column: measure for needed in searches.values() for column, measure in needed.items()}
+    found = Series(merged, by, ["_at", "_tag", "_tie", "_spread"]).with_columns(**measures)
 
+    def distance(search: str) -> Column:
+        return F.abs(_coordinate(right, right_on, inside=search) - F.col("_at"))
 
-def _coordinate(rows: DataFrame, name: str) -> Column:
-    return F.unix_micros(name) if rows.schema[name].dataType.typeName() == "timestamp" else F.col(name)
+    results = (_result(lookup, list(searches[name]), distance).alias(name) for name, lookup in lookups.items())
+    return found.where(F.col("_tag") == _LEFT).select(*left.columns, *results)
 
 
-def _search(name: str, lookup: Match | Position, extent: Extent, place: int) -> Running:
-    in_place = F.col("_tag") == place
-    if isinstance(lookup, Position):
-        return count_rows(in_place)
-    return Nearest(F.when(in_place & F.col(f"_fits_{name}"), F.struct("_at", "_right")), extent)
+def interval_lookup(
+    points: DataFrame, at: str, intervals: DataFrame, start: str, end: str, name: str, *, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the struct ``name``: the interval that holds each point, or null. A key's intervals must not overlap.
+
+    An interval includes its start and excludes its end; a null end leaves it open.
+    """
+    non_empty = intervals.where(F.isnull(end) | (F.col(end) > F.col(start)))
+    candidate = F.col(name)
+    found = asof_join(points, non_empty, at, start, {name: Match("backward")}, by=by)
+    return found.withColumn(name, F.when(candidate[end].isNull() | (F.col(at) < candidate[end]), candidate))
 
 
-def _result(name: str, lookup: Match | Position) -> Column:
-    at = F.col("_at")
-    best, *others = (F.col(f"_{name}_{extent.name}") for extent in lookup.places())
+def read_off_curve(
+    points: DataFrame, at: str, curve: DataFrame, x: str, y: str, name: str, *, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``: the value at each point of its key's piecewise linear curve, which is flat beyond both ends."""
+    sides = {"_lower": Match("backward"), "_upper": Match("forward")}
+    found = asof_join(points, curve.select(*by, x, y).dropna(subset=[y]), at, x, sides, by=by)
+    lower, upper = F.col("_lower"), F.col("_upper")
+    between = lower[y] + (upper[y] - lower[y]) * F.try_divide(F.col(at) - lower[x], upper[x] - lower[x])
+    return found.select(*points.columns, F.coalesce(between, lower[y], upper[y]).alias(name))
+
+
+def _coordinate(rows: DataFrame, name: str, inside: str | None = None) -> Column:
+    """A column of ``rows``, or its copy ``inside`` a struct, as a number."""
+    value = F.col(inside)[name] if inside else F.col(name)
+    return F.unix_micros(value) if rows.schema[name].dataType.typeName() == "timestamp" else value
+
+
+def _searches(name: str, lookup: Match | Position) -> dict[str, Running]:
+    """The measures that a lookup needs, named so that lookups which need the same one share it."""
+    searches = {}
+    for extent, place in lookup.places().items():
+        in_place = F.col("_tag") == place
+        if isinstance(lookup, Position):
+            searches[f"_count_{place}"] = count_rows(in_place)
+        elif lookup.where is None:
+            searches[f"_{extent.name}_{place}"] = Nearest(F.when(in_place, F.col("_right")), extent)
+        else:
+            fitting = F.when(in_place & F.col(f"_fits_{name}"), F.col("_right"))
+            searches[f"_{extent.name}_{place}_{name}"] = Nearest(fitting, extent)
+    return searches
+
+
+def _result(lookup: Match | Position, searches: list[str], distance: Callable[[str], Column]) -> Column:
+    has_place = F.isnotnull("_at")
     if isinstance(lookup, Position):
-        return F.when(at.isNotNull(), best)
-    for later in others:
-        best = F.when(best.isNull() | (later["_at"] - at < at - best["_at"]), later).otherwise(best)
-    close_enough = at.isNotNull() if lookup.reach is None else F.abs(best["_at"] - at) <= lookup.reach
-    return F.when(close_enough, best["_right"])
+        return F.when(has_place, F.col(searches[0]))
+
+    def within_reach(search: str) -> Column:
+        return F.when(has_place if lookup.reach is None else distance(search) <= lookup.reach, F.col(search))
+
+    if len(searches) == 1:
+        return within_reach(searches[0])
+    earlier, later = searches
+    later_is_closer = F.isnull(earlier) | (distance(later) < distance(earlier))
+    return F.when(later_is_closer, within_reach(later)).otherwise(within_reach(earlier))

@@ -6,15 +6,15 @@ the row: every pass and every retried task agrees on it, and no result depends o
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, IntegerType
 
+from haulwire.functions.columns import with_columns_once
 from haulwire.operators.sizing import shuffle_width
 
 # Number of the row's block, rising along its group and unique across groups; WHOLE in a group that is not cut.
@@ -36,49 +36,57 @@ _EXACT_JSON = {
 }
 
 
+class Point(NamedTuple):
+    """The first place of a new block, as the JSON of a row's keys and of its order."""
+
+    key: str
+    at: str
+
+
 @dataclass(frozen=True)
 class Cuts:
-    """At most ``MAX_CUTS`` sorted points, each the first place of a new block in one group."""
+    """At most ``MAX_CUTS`` sorted points."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    points_json: str = "[]"
+    points: Sequence[Point] = ()
 
     def __bool__(self) -> bool:
-        return self.points_json != "[]"
+        return bool(self.points)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``BLOCK`` and ``CUT_GROUP`` by a binary search among the points."""
+        """Add ``BLOCK`` and ``CUT_GROUP`` by a binary search among the points.
+
+        The search is unrolled into one projection per step, which Spark compiles; a loop would be interpreted.
+        """
         if not self:
             return rows.selectExpr("*", f"{WHOLE} AS {BLOCK}", f"CAST(NULL AS int) AS {CUT_GROUP}")
-        placed = rows.withColumn("_place", _place(self.keys, self.order))
+        place_type = rows.select(_place(self.keys, self.order)).schema[0].dataType.toNullable()
         place, passed = F.col("_place"), F.col("_passed")
-        points = F.from_json(F.lit(self.points_json), ArrayType(placed.schema["_place"].dataType), _EXACT_JSON)
-        group_numbers = self._group_numbers()
-        groups = F.from_json(F.lit(json.dumps(group_numbers)), "array<int>")
-
-        def advance(count: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(points, count + stride) <= place, count + stride).otherwise(count)
+        searching = rows.withColumns({"_place": _place(self.keys, self.order).cast(place_type), "_passed": F.lit(0)})
+        for bit in reversed(range(len(self.points).bit_length())):
+            stride = 1 << bit
+            pivots = (f'{{"key":{key},"at":{at}}}' for key, at in self.points[stride - 1 :: 2 * stride])
+            pivot = F.get(_constant_array(pivots, place_type), F.shiftright(passed, bit + 1))
+            searching = searching.withColumn("_passed", F.when(pivot <= place, passed + stride).otherwise(passed))
 
-        def group_if_own(index: Column) -> Column:
-            return F.when(F.get(points, index)["key"] == place["key"], F.get(groups, index))
+        numbers = {key: number for number, key in enumerate(dict.fromkeys(point.key for point in self.points))}
+        group_keys = _constant_array(numbers, place_type["key"].dataType)
+        groups = _constant_array((str(numbers[point.key]) for point in self.points), IntegerType())
+        neighbours = F.get(groups, passed - 1), F.get(groups, passed)
+        group = F.coalesce(*(F.when(F.get(group_keys, number) == place["key"], number) for number in neighbours))
+        found = {BLOCK: F.coalesce(passed + F.col("_group"), F.lit(WHOLE)), CUT_GROUP: F.col("_group")}
+        return with_columns_once(searching.withColumn("_group", group), found).drop("_place", "_passed", "_group")
 
-        strides = [1 << bit for bit in reversed(range(len(group_numbers).bit_length()))]
-        return (
-            placed.withColumn("_passed", F.aggregate(F.lit(strides), F.lit(0), advance))
-            .withColumn(CUT_GROUP, F.coalesce(group_if_own(passed - 1), group_if_own(passed)))
-            .withColumn(BLOCK, F.coalesce(passed + F.col(CUT_GROUP), F.lit(WHOLE)))
-            .drop("_place", "_passed")
-        )
 
-    def _group_numbers(self) -> list[int]:
-        runs = groupby(json.loads(self.points_json, parse_float=str), key=lambda point: point["key"])
-        return [number for number, (_, points) in enumerate(runs) for _ in points]
+def _constant_array(elements_as_json: Iterable[str], element_type: DataType) -> Column:
+    """The optimizer folds this into a single literal, however many elements there are."""
+    return F.from_json(F.lit(f"[{','.join(elements_as_json)}]"), ArrayType(element_type), _EXACT_JSON)
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None) -> Cuts:
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
     """Choose cut points for the groups that are longer than a block. Shorter groups get none."""
-    row_count = rows.count() if row_count is None else row_count
+    row_count = rows.count()
     blocks = _block_count(rows, row_count, keyed=bool(keys))
     if blocks < 2:
         return Cuts(keys, order)
@@ -90,12 +98,12 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_co
         return (index % stride == 0) & (F.get(sample, index - stride)["key"] == place["key"])
 
     points = (
-        rows.select(_place(keys, order).alias("place"))
-        .sample(fraction=sample_size / row_count, seed=0)
-        .agg(F.sort_array(F.collect_list("place")).alias("sample"))
-        .select(F.to_json(F.filter(sample, ends_full_block), _EXACT_JSON))
+        rows.sample(fraction=sample_size / row_count, seed=0)
+        .agg(F.sort_array(F.collect_list(_place(keys, order))).alias("sample"))
+        .select(F.inline(F.filter(sample, ends_full_block)))
+        .select(F.to_json("key", _EXACT_JSON), F.to_json("at", _EXACT_JSON))
     )
-    return Cuts(keys, order, points.first()[0])
+    return Cuts(keys, order, [Point(*point) for point in points.collect()])
 
 
 def _block_count(rows: DataFrame, row_count: int, keyed: bool) -> int:

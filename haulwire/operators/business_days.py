@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwire.functions.calendars import MONDAY, SATURDAY, SUNDAY, THURSDAY
+from haulwire.functions.clock import HOUR, micros, micros_of_day, utc_date
+from haulwire.functions.columns import ColumnOrName
+from haulwire.functions.numbers import clip
 from haulwire.operators.lookups import attach
 
 # Observances: by how many days a holiday moves when it falls on each weekday.
@@ -78,6 +81,12 @@ class BusinessCalendar:
         elapsed = (np.cumsum(is_open) - is_open).astype(np.int32)
         return spark.createDataFrame(pa.table({"day": days, "is_business_day": is_open, "elapsed": elapsed}))
 
+    def covering(self, rows: DataFrame, days: Sequence[ColumnOrName], reach: int = 0) -> DataFrame:
+        """The :meth:`table` for the span of the given date columns."""
+        first, last = rows.agg(F.min(F.array_min(F.array(*days))), F.max(F.array_max(F.array(*days)))).first()
+        any_day = date(2000, 1, 1)
+        return self.table(rows.sparkSession, first or any_day, last or any_day, reach)
+
     def measure(self, rows: DataFrame, start: str, end: str, due_after: int) -> DataFrame:
         """Add three columns for the date columns ``start`` and ``end``.
 
@@ -85,11 +94,22 @@ class BusinessCalendar:
         excluded, and is negative if the end is earlier. ``due_day`` lies ``due_after`` business days from the first
         one on or after the start.
         """
-        first, last = rows.agg(F.min(F.least(start, end)), F.max(F.greatest(start, end))).first()
-        calendar = self.table(rows.sparkSession, first or date(2000, 1, 1), last or date(2000, 1, 1), abs(due_after))
+        calendar = self.covering(rows, [start, end], abs(due_after))
         due = calendar.where("is_business_day").selectExpr(f"elapsed - ({due_after}) AS elapsed", "day AS due_day")
         starts = calendar.join(due, "elapsed").withColumnsRenamed({"day": start, "elapsed": "_at_start"})
         ends = calendar.select(F.col("day").alias(end), F.col("elapsed").alias("_at_end"))
         counted = attach(attach(rows, starts, [start]), ends, [end])
         business_days = (F.col("_at_end") - F.col("_at_start")).alias("business_days")
         return counted.select(*rows.columns, "is_business_day", business_days, "due_day")
+
+    def open_hours(self, rows: DataFrame, start: str, end: str, opens: timedelta, closes: timedelta) -> DataFrame:
+        """Add ``business_hours`` from one instant to another, counting ``opens`` to ``closes`` of UTC business days."""
+        calendar = self.covering(rows, [utc_date(start), utc_date(end)])
+        shift, counted = micros(closes - opens), rows
+        for instant in (start, end):
+            into_shift = clip(micros_of_day(instant) - micros(opens), 0, shift)
+            worked = F.col("elapsed").cast("bigint") * shift + F.when(F.col("is_business_day"), into_shift).otherwise(0)
+            dated = attach(counted.withColumn("day", utc_date(instant)), calendar, ["day"])
+            counted = dated.select(*counted.columns, worked.alias(f"_worked_by_{instant}"))
+        hours = (F.col(f"_worked_by_{end}") - F.col(f"_worked_by_{start}")) / HOUR
+        return counted.select(*rows.columns, hours.alias("business_hours"))

@@ -54,6 +54,11 @@ class Decay:
         """The mean starts at the first observation and moves by ``alpha`` toward each later one."""
         return cls(F.col("_observation_no"), _rate(alpha), F.when(F.col("_observation_no") == 1, 1.0).otherwise(alpha))
 
+    @classmethod
+    def never(cls) -> Decay:
+        """Equal weights, which gives the expanding sample statistics."""
+        return cls(F.lit(0), 0.0, F.lit(1.0))
+
     @classmethod
     def over_time(cls, time: str, half_life: timedelta) -> Decay:
         return cls(F.unix_micros(time), math.log(2) / micros(half_life), F.lit(1.0))

@@ -1,4 +1,4 @@
-"""Filling the nulls of a series: by carrying, linearly, or with a cubic spline."""
+"""Filling the nulls of a series: by carrying, linearly, or with cubics."""
 
 from __future__ import annotations
 
@@ -63,6 +63,34 @@ def interpolated(axis: str = "position", *, hold_first: bool = False, hold_last:
     )
 
 
+def monotone_gaps(series: Series, value: Column, name: str) -> DataFrame:
+    """The rows of the inner gaps, with ``name``: a cubic over row positions that never overshoots its neighbours.
+
+    The slope at a known value is the weighted harmonic mean of the secants on its two sides, or 0 at a turning
+    point (Fritsch and Butland). At a series' first and last known value it is the one secant there is.
+    """
+    numbered = series.extend(_x=count_rows())
+    knot = F.when(value.isNotNull(), F.struct(F.col("_x").alias("x"), value.cast("double").alias("y")))
+    linked = numbered.extend(_left=Nearest(knot, Extent.BEFORE), _right=Nearest(knot, Extent.AFTER))
+    left, right = F.col("_left"), F.col("_right")
+    rows = linked.with_columns(
+        _outer_left=Nearest(F.when(value.isNotNull(), left)),
+        _outer_right=Nearest(F.when(value.isNotNull(), right), Extent.ONWARD),
+    )
+    width = right["x"] - left["x"]
+    secant = (right["y"] - left["y"]) / width
+
+    def slope(near: Column, far: Column) -> Column:
+        outer_width, outer = F.abs(far["x"] - near["x"]), (far["y"] - near["y"]) / (far["x"] - near["x"])
+        mean = 3 * (width + outer_width) / ((2 * width + outer_width) / outer + (width + 2 * outer_width) / secant)
+        return F.when(far.isNull(), secant).when(secant * outer > 0, mean).otherwise(0.0)
+
+    share = (F.col("_x") - left["x"]) / width
+    start, end = slope(left, F.col("_outer_left")) - secant, slope(right, F.col("_outer_right")) - secant
+    cubic = left["y"] + width * share * (secant + (1 - share) * ((1 - share) * start - share * end))
+    return rows.where(value.isNull() & left.isNotNull() & right.isNotNull()).select(*series.columns, cubic.alias(name))
+
+
 def spline_gaps(series: Series, value: Column, name: str) -> DataFrame:
     """The rows of the inner gaps, with ``name``: the not-a-knot cubic spline over row positions.
 

@@ -13,7 +13,7 @@ from enum import Enum
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from haulwire.functions.columns import ColumnOrName, as_column
+from haulwire.functions.columns import ColumnOrName
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,13 @@ class Extent(Enum):
     THROUGH = "the current row and all before it"
     BEFORE = "all rows before the current one"
     ONWARD = "the current row and all after it"
+    AFTER = "all rows after the current one"
     ALL = "the whole series"
 
+    @property
+    def looks_ahead(self) -> bool:
+        return self in (Extent.ONWARD, Extent.AFTER)
+
 
 @dataclass(frozen=True)
 class Running:
@@ -135,13 +140,13 @@ class Max(Running):
 
 
 class Nearest(Running):
-    """The closest non-null value: the latest so far, the next for ``ONWARD``, the series' last for ``ALL``."""
+    """The closest non-null value: the latest so far, the next when looking ahead, the series' last for ``ALL``."""
 
     def over(self, value: Column, window: WindowSpec) -> Column:
         return F.last(value, ignorenulls=True).over(window)
 
     def summary(self, value: Column, order: Column) -> Column:
-        choose = F.min_by if self.extent is Extent.ONWARD else F.max_by
+        choose = F.min_by if self.extent.looks_ahead else F.max_by
         return choose(value, F.when(value.isNotNull(), order))
 
     def combine(self, own_block: Column, other_blocks: Column) -> Column:
@@ -190,5 +195,6 @@ def frame_of(extent: Extent, group: WindowSpec, order: list[str], *, own: bool)
     """
     if extent is Extent.ALL:
         return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    terms = [as_column(name).desc() for name in order] if extent is Extent.ONWARD else order
-    return group.orderBy(*terms).rowsBetween(Window.unboundedPreceding, 0 if own and extent is not Extent.BEFORE else -1)
+    terms = [F.desc(name) for name in order] if extent.looks_ahead else order
+    includes_own = own and extent in (Extent.THROUGH, Extent.ONWARD)
+    return group.orderBy(*terms).rowsBetween(Window.unboundedPreceding, 0 if includes_own else -1)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwire.functions.columns import all_of, let
+from haulwire.functions.columns import all_of, let, with_columns_once
 
 WEEKDAY_CODES = ["MO", "TU", "WE", "TH", "FR", "SA", "SU"]
 
@@ -72,9 +72,7 @@ def _parse(rows: DataFrame) -> DataFrame:
         "months": F.split(part("BYMONTH"), ",").try_cast("array<int>"),
         "set_positions": F.split(part("BYSETPOS"), ",").try_cast("array<int>"),
     }
-    # A generator keeps the optimizer from moving the parsing into the loops over days.
-    parsed = F.inline(F.array(F.struct(*(value.alias(name) for name, value in parts.items()))))
-    return rows.where(well_formed).select("*", parsed).where(_is_consistent())
+    return with_columns_once(rows.where(well_formed), parts).where(_is_consistent())
 
 
 def _is_consistent() -> Column:

@@ -93,13 +93,6 @@ class Series:
         extended.columns = [*self.columns, *(name for name in measures if name not in self.columns)]
         return extended
 
-    def without(self, *names: str) -> Series:
-        """The series without some of its columns, other than keys and order."""
-        narrowed = copy(self)
-        narrowed.rows = self.rows.drop(*names)
-        narrowed.columns = [name for name in self.columns if name not in names]
-        return narrowed
-
     def where(self, condition: Column) -> Series:
         """The rows that meet ``condition``, in the same blocks."""
         filtered = copy(self)

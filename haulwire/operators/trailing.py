@@ -1,8 +1,10 @@
-"""Totals over trailing frames of any length, as differences of two running totals.
+"""Aggregates over trailing frames of any length.
 
-The cost does not depend on how many rows a frame holds, and a frame may span any number of blocks. Differences are
-exact for integers and decimals. Every frame comes back as a struct of its ``rows``, its non-null ``values`` and their
-``total``, which is null if there are none. No frame holds a row that sorts after the current one.
+The cost does not depend on how many rows a frame holds, and a frame may span any number of blocks. No frame holds a
+row that sorts after the current one.
+
+The ``totals_`` functions subtract two running totals, which is exact for integers and decimals. They return each
+frame as a struct of its ``rows``, its non-null ``values`` and their ``total``, which is null if there are none.
 """
 
 from __future__ import annotations
@@ -14,9 +16,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwire.functions.clock import micros, plus_micros
+from haulwire.functions.clock import floor_div, micros, plus_micros
 from haulwire.operators.lookups import attach
-from haulwire.operators.measures import Count, Sum, count_rows
+from haulwire.operators.measures import Count, Extent, Running, Sum, count_rows
 from haulwire.operators.series import Series
 
 # Where a frame's lower end sorts among the rows of the same instant.
@@ -79,6 +81,32 @@ def totals_of_last(series: Series, value: str, length: Column, name: str) -> Dat
     return paired.select(*series.columns, _minus(paired, "_so_far", F.col("_before")).alias(name))
 
 
+def measures_over_span(
+    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, value: str, span: timedelta, **kinds: type[Running]
+) -> DataFrame:
+    """``row_id`` and any running measures of ``value``, such as ``Max`` or ``Spread``, over (time - span, time].
+
+    Time is cut into slots of length ``span``, so a frame is the end of one slot and the start of the next. Each part
+    is a running measure within its slot, and nothing has to be subtracted (van Herk, Gil and Werman).
+    """
+    width, at = micros(span), F.unix_micros(time)
+    ends = F.stack(F.lit(2), at, F.lit(_ROW), F.col(value), at - width, F.lit(_AFTER_ROWS), F.lit(None))
+    markers = rows.select(*keys, row_id, ends.alias("_at", "_tag", value))
+    slots = Series(markers.withColumn("_slot", floor_div(F.col("_at"), width)), [*keys, "_slot"], ["_at", "_tag", row_id])
+    parts = slots.with_columns(
+        **{f"_late_{name}": kind(value) for name, kind in kinds.items()},
+        **{f"_early_{name}": kind(value, Extent.ONWARD) for name, kind in kinds.items()},
+    )
+
+    def part(column: str, tag: int) -> Column:
+        return F.any_value(F.when(F.col("_tag") == tag, F.col(column)), True)
+
+    def whole(name: str) -> Column:
+        return kinds[name](value).combine(part(f"_late_{name}", _ROW), part(f"_early_{name}", _AFTER_ROWS))
+
+    return parts.groupBy(row_id).agg(*(whole(name).alias(name) for name in kinds))
+
+
 def _running_totals(series: Series, value: str, is_row: Column | None = None) -> DataFrame:
     totals = series.with_columns(_rows=count_rows(is_row), _values=Count(value), _total=Sum(value))
     return totals.select(*series.columns, F.struct(*(F.col(f"_{part}").alias(part) for part in _PARTS)).alias("_so_far"))

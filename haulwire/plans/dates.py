@@ -14,10 +14,12 @@ from haulwire.functions.zones import localize
 from haulwire.milestones.event_status import OFFICE_ZONE, office_stamp
 from haulwire.operators import gaps
 from haulwire.operators.business_days import BusinessCalendar
-from haulwire.operators.lookups import with_group_values
+from haulwire.operators.lookups import attach, with_group_values
 from haulwire.operators.recurrence import expand_recurrences
 from haulwire.operators.resample import Frequency, downsample, upsample
-from haulwire.plans.orders import ORDER, ORDERED_AT, read_orders
+from haulwire.operators.sets import stack_tables
+from haulwire.plans.orders import ACCOUNT, ORDER, ORDERED_AT, read_orders
+from haulwire.sources.storage import materialize
 from haulwire.sources.tables import read_table
 
 STATION = "origin_station"
@@ -71,8 +73,7 @@ def calendar_offsets(spark: SparkSession, tables_dir: str, *, cutoff: date = dat
     def third_friday(day: Column) -> Column:
         return calendars.nth_weekday_of_month(day, calendars.FRIDAY, 3)
 
-    orders = read_table(spark, tables_dir, "orders")
-    return orders.withColumn("day", F.col("o_orderdate").cast("date")).select(
+    return _sales_order_days(spark, tables_dir).select(
         "o_orderkey",
         F.add_months("day", 1).alias("plus_month"),
         calendars.next_anchor("day", "month", F.last_day).alias("next_month_end"),
@@ -84,6 +85,25 @@ def calendar_offsets(spark: SparkSession, tables_dir: str, *, cutoff: date = dat
     )
 
 
+def calendar_ages_and_anchors(spark: SparkSession, tables_dir: str, *, as_of: date = date(2000, 2, 29)) -> DataFrame:
+    """Each sales order's age in years, months and days, and the period boundaries and feast that lie around it."""
+
+    def first_workday_of_month(day: Column) -> Column:
+        return calendars.workday_on_or_after(F.trunc(day, "month"))
+
+    def orthodox_easter(day: Column) -> Column:
+        return calendars.orthodox_easter(F.year(day))
+
+    age = zip(calendars.calendar_difference("day", F.lit(as_of)), ("age_years", "age_months", "age_days"))
+    return _sales_order_days(spark, tables_dir).select(
+        "o_orderkey",
+        *(part.alias(name) for part, name in age),
+        calendars.nearest_anchor("day", "month", F.last_day).alias("nearest_month_end"),
+        calendars.previous_anchor("day", "month", first_workday_of_month).alias("business_month_start"),
+        calendars.next_anchor("day", "year", orthodox_easter).alias("next_orthodox_easter"),
+    )
+
+
 def zone_localize_dst(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Promised arrival times read on the Chicago clock, with its skipped and repeated hours, and shown for Berlin."""
     orders = read_orders(spark, tables_dir, ORDER, ORDERED_AT, clock.usable_time("eta_date_time").alias("wall"))
@@ -105,6 +125,13 @@ def business_day_transit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measured.selectExpr(ORDER, "is_business_day AS ordered_on_business_day", "business_days", "due_day")
 
 
+def business_hour_transit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivered order's transit time in office hours: 09:00 to 17:00 UTC on US business days."""
+    orders = read_orders(spark, tables_dir, ORDER, ORDERED_AT, "delivered_at").dropna()
+    office = timedelta(hours=9), timedelta(hours=17)
+    return BusinessCalendar().open_hours(orders, ORDERED_AT, "delivered_at", *office).select(ORDER, "business_hours")
+
+
 def recurrence_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dates of each standing pickup during the year after its order, except on the days the carrier is closed."""
     start = clock.utc_date(ORDERED_AT)
@@ -113,6 +140,20 @@ def recurrence_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pickups.where(~F.date_format("day", "MM-dd").isin(*CLOSED_DAYS)).withColumnRenamed("day", "pickup_day")
 
 
+def account_pickup_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The business days on which each account expects a truck: its standing rules and its one-off ready dates."""
+    start = clock.utc_date(ORDERED_AT)
+    orders = read_orders(spark, tables_dir, ACCOUNT, ORDERED_AT, "pickup_rule", "ready_text")
+    sources = {
+        "standing": expand_recurrences(orders, [ACCOUNT], "pickup_rule", start, F.date_add(start, 365)),
+        "one_off": orders.select(ACCOUNT, clock.utc_date(parse_mixed_date("ready_text")).alias("day")),
+    }
+    counts = (F.count_if(F.col("source") == name).alias(f"{name}_pickups") for name in sources)
+    days = materialize(stack_tables(sources, "source").groupBy(ACCOUNT, "day").agg(*counts)).dropna()
+    open_days = BusinessCalendar().covering(days, ["day"]).where("is_business_day").select("day")
+    return attach(days, open_days, ["day"], "left_semi").withColumnRenamed("day", "pickup_day")
+
+
 def resample_with_empty_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's orders per day, week and month with open, high, low and close, quiet periods included."""
     orders = read_orders(spark, tables_dir, ORDER, STATION, ORDERED_AT, "charges").dropna(subset=[STATION])
@@ -160,3 +201,7 @@ def duration_parts_and_buckets(spark: SparkSession, tables_dir: str) -> DataFram
         clock.floor_div(transit - shortest, 12 * clock.HOUR).alias("bucket_no"),
     )
     return with_group_values(parts, ["bucket_no"], bucket_orders=F.count("*"))
+
+
+def _sales_order_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "orders").select("o_orderkey", F.col("o_orderdate").cast("date").alias("day"))

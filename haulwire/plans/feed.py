@@ -90,6 +90,13 @@ def feed_event_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _signed(spark, tables_dir).select(*_EVENT, "event_type", "customer_id", "body", "signature")
 
 
+def feed_signature_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every finished message as its subscriber would, and count the messages and the authentic ones."""
+    checked = events.verify(_signed(spark, tables_dir), read_table(spark, tables_dir, "subscriptions"))
+    kinds = checked.groupBy("event_type", "sns_flag")
+    return kinds.agg(F.count("*").alias("messages"), F.count_if("authentic").alias("authentic"))
+
+
 def feed_subscriber_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver each signed event to its customer's subscription, if that asks for this kind of event."""
     outbox = Outbox(spark, work_folder(spark, "outbox"))

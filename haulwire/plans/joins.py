@@ -7,11 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwire.functions.clock import parse_time_text, utc_date
-from haulwire.functions.numbers import nan_to_null
+from haulwire.functions.clock import parse_time_text, usable_time, utc_date
+from haulwire.functions.numbers import finite, nan_to_null
+from haulwire.milestones.reports import status_periods
 from haulwire.operators import intervals, merges
-from haulwire.operators.asof import Match, Position, asof_join
-from haulwire.operators.sets import set_operations, stack_tables
+from haulwire.operators.asof import Match, Position, asof_join, interval_lookup, read_off_curve
+from haulwire.operators.sets import set_operations, stack_tables, unequal_rows
+from haulwire.operators.sizing import reusable
 from haulwire.plans.orders import ACCOUNT, ORDER, ORDERED_AT, read_orders
 from haulwire.sources.tables import read_table
 
@@ -85,14 +87,40 @@ def asof_lookup_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def status_at_promised_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status that each order had at its promised arrival time, and since when; null before its first one."""
+    promises = read_orders(spark, tables_dir, ORDER, usable_time("eta_date_time").alias("promised_at")).dropna()
+    periods = status_periods(read_table(spark, tables_dir, "milestone_changes")).withColumnRenamed("fk_order_no", ORDER)
+    found = interval_lookup(promises, "promised_at", periods, "since", "until", "period", by=[ORDER])
+    return found.select(ORDER, "promised_at", "period.status_code", "period.since", "period.until")
+
+
+def tariff_curve_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual charges for each order's weight, read off its service level's curve of means per 50 kg."""
+    columns = "service_level", finite("weight_kg").alias("weight"), F.col("charges").cast("double")
+    orders = read_orders(spark, tables_dir, ORDER, *columns).dropna(subset=["service_level", "weight"])
+    bands = orders.dropna().groupBy("service_level", F.floor(F.col("weight") / 50).alias("band"))
+    curve = reusable(bands.agg(F.avg("weight").alias("x"), F.avg("charges").alias("y")), derived_from=orders)
+    priced = read_off_curve(orders.drop("charges"), "weight", curve, "x", "y", "usual_charges", by=["service_level"])
+    return priced.drop("weight")
+
+
+def snapshot_equality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each subject whose first and last snapshot differ, how many rows only one of them has, copies counted."""
+    warehouse = read_table(spark, tables_dir, "warehouse_snapshots")
+    surplus = F.col("surplus")
+    return unequal_rows(*_first_and_last(warehouse)).groupBy("subject").agg(
+        F.sum(F.greatest(surplus, F.lit(0))).alias("only_in_first"),
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("only_in_last"),
+    )
+
+
 def snapshot_align_combine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The charges of the first and the last snapshot side by side: patched, overwritten, subtracted and compared."""
     warehouse, keys = read_table(spark, tables_dir, "warehouse_snapshots"), ["subject", "id"]
     first, last = (
-        warehouse.where((F.col("snapshot_date") == day) & F.isnotnull("id"))
-        .groupBy(*keys)
-        .agg(F.max("total_charges").alias("value"))
-        for day in warehouse.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+        snapshot.dropna(subset=["id"]).groupBy(*keys).agg(F.max("total_charges").alias("value"))
+        for snapshot in _first_and_last(warehouse)
     )
     earlier, later = merges.fill_single_gap("left.value", "right.value", F.lit(0))
     return merges.align(first, last, keys).select(
@@ -136,3 +164,8 @@ def key_set_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The housebills on orders against those in entitlements: union, intersection and both differences."""
     entitled = read_table(spark, tables_dir, "entitlements").select("house_bill_number")
     return set_operations(read_orders(spark, tables_dir, "housebill"), entitled)
+
+
+def _first_and_last(warehouse: DataFrame) -> list[DataFrame]:
+    days = warehouse.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    return [warehouse.where(F.col("snapshot_date") == day).drop("snapshot_date") for day in days]

@@ -60,6 +60,14 @@ def duplicate_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sets.mark_duplicates(feed, subset, "input_seq").drop(*subset)
 
 
+def duplicate_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed records that are left when the first, the last or none of each set of repeats is kept."""
+    subset = ["id", "record_type", "event_date"]
+    feed = read_table(spark, tables_dir, "diff_feed").select("input_seq", *subset)
+    kept = {keep: sets.drop_duplicates(feed, subset, "input_seq", keep) for keep in ("first", "last", "none")}
+    return sets.stack_tables(kept, "keep")
+
+
 def row_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 64-bit content hash of each feed record, and the first record with the same content."""
     feed = read_table(spark, tables_dir, "diff_feed")

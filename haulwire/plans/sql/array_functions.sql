@@ -1,4 +1,5 @@
-SELECT pk_order_no, list_reverse(v) AS flipped, [(i - 1)::INT FOR i IN list_grade_up(v)] AS sort_positions,
+SELECT pk_order_no, list_reverse(v) AS flipped,
+       [pair[2]::INT FOR pair IN list_sort([[v[i + 1], i] FOR i IN range(len(v))])] AS sort_positions,
        coalesce(v[nonzero[1] + 1:nonzero[-1] + 1], []) AS trimmed, nonzero AS nonzero_positions,
        if(len(v) = 0, v, [v[1], v[1]] || v || [v[-1], v[-1]]) AS padded,
        [v[i + 1] - v[i] FOR i IN range(1, len(v))] AS neighbour_steps,

@@ -1,18 +1,9 @@
 WITH trips AS (SELECT pk_order_no, ordered_at::DATE AS a, delivered_at::DATE AS b FROM {{headers}} WHERE a IS NOT NULL),
-days AS (SELECT *, least(a, b) + unnest(range(greatest(a, b) - least(a, b) + 30))::INT AS d FROM trips),
-open_days AS (
-    SELECT *
-    FROM days
-    WHERE isodow(d) <= 5
-      AND NOT list_has_any(['01-01', '07-04', '11-11', '12-25'],
-                           [strftime(d, '%m-%d'), strftime(d + (isodow(d) = 5)::INT - (isodow(d) = 1)::INT, '%m-%d')])
-      AND NOT (isodow(d) = 1 AND day(d) BETWEEN 15 AND 21 AND (month(d) = 2 OR (month(d) = 1 AND year(d) >= 1986)))
-      AND NOT (isodow(d) = 1 AND month(d) = 5 AND month(d + 7) = 6)
-      AND (month(d), isodow(d), (day(d) + 6) // 7) NOT IN ((9, 1, 1), (10, 1, 2), (11, 4, 4))
-)
+days AS (SELECT *, least(a, b) + unnest(range(greatest(a, b) - least(a, b) + 30))::INT AS d FROM trips)
 SELECT pk_order_no, bool_or(d = a) AS ordered_on_business_day,
        CASE WHEN b IS NOT NULL THEN count(*) FILTER (d >= a AND d < b) - count(*) FILTER (d >= b AND d < a) END::INT
            AS business_days,
        (list(d ORDER BY d) FILTER (d >= a))[6] AS due_day
-FROM open_days
+FROM days
+WHERE {{is_business_day d}}
 GROUP BY pk_order_no, b

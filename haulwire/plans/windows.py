@@ -18,7 +18,7 @@ from haulwire.functions.numbers import finite
 from haulwire.functions.statistics import complete_pairs
 from haulwire.operators import gaps, sequences, trailing
 from haulwire.operators.exponential import Decay, exponential_statistics
-from haulwire.operators.measures import Sum, shifted
+from haulwire.operators.measures import Max, Min, Spread, Sum, shifted
 from haulwire.operators.rolling import Rolling, convolve, frame_mean, frame_quantile, taper
 from haulwire.operators.series import Series
 from haulwire.plans.orders import ACCOUNT, ORDER, ORDERED_AT, account_orders, by_account, read_orders
@@ -53,6 +53,16 @@ def rolling_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frames.select(ORDER, F.col("right.values").alias("n_right"), *sums)
 
 
+def rolling_time_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lightest, the heaviest and the mean weight of each account's trailing seven days, and their deviation."""
+    orders, week = account_orders(spark, tables_dir, _weight()), timedelta(days=7)
+    frames = trailing.measures_over_span(
+        orders, [ACCOUNT], ORDERED_AT, ORDER, "weight", week, smallest=Min, largest=Max, spread=Spread
+    )
+    sample_std = "sqrt(try_divide(abs(spread.squares), spread.n - 1)) AS sample_std"
+    return frames.selectExpr(ORDER, "nvl(spread.n, 0) AS n", "smallest", "largest", "spread.mean", sample_std)
+
+
 def rolling_variable_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges over frames that differ per order: the last three working days, and as many orders as it has pieces."""
     orders = account_orders(spark, tables_dir, "charges", "pieces")
@@ -124,6 +134,13 @@ def exponential_weighted_stats(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def expanding_pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean and variance of all of an account's charges so far, and how they have moved with weight."""
+    series = by_account(account_orders(spark, tables_dir, _amount(), _weight()))
+    history = exponential_statistics(series, F.col("amount"), {"so_far": Decay.never()}, y=F.col("weight"))
+    return history.select(ORDER, "so_far.*")
+
+
 def running_totals_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running and expanding figures of the charges of all orders as one series."""
     orders = read_orders(spark, tables_dir, ORDER, ORDERED_AT, "charges")
@@ -173,6 +190,12 @@ def gap_fill_interpolate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monotone_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing weights from a smooth curve that, unlike a spline, stays between the known weights on either side."""
+    series = by_account(account_orders(spark, tables_dir, _weight()))
+    return gaps.monotone_gaps(series, F.col("weight"), "filled_kg").select(ORDER, ACCOUNT, "filled_kg")
+
+
 def spline_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weights that a cubic spline through each account's known ones gives its orders without a weight."""
     series = by_account(account_orders(spark, tables_dir, _weight()))

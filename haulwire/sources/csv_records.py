@@ -4,15 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwire.operators.measures import Extent, count_rows
+from haulwire.operators.measures import Extent, count_rows, shifted
 from haulwire.operators.series import Series
-from haulwire.operators.sizing import is_small
-
-WHOLE_FILE_SETTING = "spark.haulwire.wholeCsvFileBytes"
-WHOLE_FILE_BYTES = 256 * 1024**2
 
 # Null is written as nothing and empty text as "". Naming a null marker that no file contains keeps Spark from
 # reading both back as null; U+FFFF is a noncharacter.
@@ -26,54 +22,37 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
-def read_ordered_csv(spark: SparkSession, paths: Sequence[str], fields: Sequence[str], path_pattern: str) -> DataFrame:
-    """Read as text the files under ``paths`` whose address contains ``path_pattern``; each starts with a header.
-
-    Adds ``file``, the address, and ``position``, which rises along each file. Spark cannot split a file whose values
-    may hold line breaks, so files above ``spark.haulwire.wholeCsvFileBytes`` are read by lines and put together again.
-    """
-    schema = ", ".join(f"`{name}` string" for name in fields)
-    file = F.col("_metadata.file_path")
-    wanted = file.rlike(path_pattern)
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
-    is_long = F.col("_metadata.file_size") > limit
-
-    def reader() -> DataFrameReader:
-        return spark.read.option("recursiveFileLookup", "true")
 
-    files = reader().schema(schema).options(**READ_OPTIONS).csv(list(paths))
-    position = F.monotonically_increasing_id().alias("position")
-    records = files.where(wanted & ~is_long).select(file.alias("file"), position, *fields)
-    if is_small(files) or reader().format("binaryFile").load(list(paths)).where(F.col("length") > limit).isEmpty():
-        return records
-    lines = reader().text(list(paths), lineSep="\n").where(wanted & is_long)
-    texts = _join_lines(lines.select(file.alias("file"), "_metadata.file_block_start", position, "value"))
-    parsed = texts.select("file", "position", F.inline(F.array(F.from_csv("value", schema, _PARSE_OPTIONS))))
-    return records.unionByName(parsed)
+def numbered_records(lines: DataFrame, unit: str, fields: Sequence[str], number: str) -> DataFrame:
+    """Parse the physical lines of CSV files into all-text records, counted from 1 as ``number`` within each ``unit``.
 
+    ``lines`` has the ``unit``, the ``part`` that orders its files, the ``file_block_start`` of Spark's file metadata
+    and the line's ``value``, straight from a text scan. Every file starts with a header.
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Turn physical lines into the text of records, without the header.
-
-    A line with an odd number of quotes opens a record that goes on, and the next such line closes it. Counting these
-    lines therefore numbers the records that span lines, and only those need to be grouped.
+    Spark's own reader needs one task per file as soon as values may hold line breaks, and rewrites those breaks in
+    CRLF files. Lines split freely instead: one with an odd number of quotes opens a record that goes on and the next
+    such line closes it, so counting them tells where records start. Only records that span lines are then grouped.
     """
-    toggles = _quote_count("value") % 2 == 1
-    numbered = Series(lines, ["file"], ["file_block_start", "position"], derived_from=lines).with_columns(
-        line_no=count_rows(), toggles_before=count_rows(toggles, Extent.BEFORE)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    marked = lines.withColumns(
+        {"line": F.monotonically_increasing_id(), "toggles": quotes % 2 == 1, "blank": F.col("value").isin("", "\r")}
     )
-    spans_lines = toggles | (F.col("toggles_before") % 2 == 1)
-    joined = (
-        numbered.where(spans_lines)
-        .groupBy("file", F.shiftright("toggles_before", 1))
-        .agg(F.min("line_no").alias("position"), F.sort_array(F.collect_list(F.struct("line_no", "value"))).alias("all"))
-        .select("file", "position", F.array_join("all.value", "\n").alias("value"))
+    series = Series(marked, [unit], ["part", "file_block_start", "line"], derived_from=lines).extend(
+        toggles_before=count_rows(F.col("toggles"), Extent.BEFORE), part_before=shifted("part", 1)
     )
-    single = numbered.where(~spans_lines).select("file", F.col("line_no").alias("position"), "value")
-    texts = single.unionByName(joined).withColumn("value", F.rtrim("value", F.lit("\r")))
-    return texts.where((F.col("position") > 1) & (F.col("value") != ""))
-
-
-def _quote_count(text: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    continues = F.col("toggles_before") % 2 == 1
+    opens_record = ~continues & ~F.col("blank") & (F.col("part_before") == F.col("part"))
+    numbered = series.with_columns(**{number: count_rows(opens_record)}).where(opens_record | continues)
+
+    spans_lines = F.col("toggles") | continues
+    pieces = F.sort_array(F.collect_list(F.struct("part", "file_block_start", "line", "value")))
+    joined = numbered.where(spans_lines).groupBy(unit, number).agg(F.array_join(pieces["value"], "\n").alias("value"))
+    complaint = F.raise_error(F.format_string("record %d of %s has a stray quote", number, unit))
+    checked = joined.withColumn("value", F.when(F.col("value").rlike(_RECORD), F.col("value")).otherwise(complaint))
+    texts = numbered.where(~spans_lines).select(unit, number, "value").unionByName(checked)
+    schema = ", ".join(f"`{name}` string" for name in fields)
+    record = F.from_csv(F.rtrim("value", F.lit("\r")), schema, _PARSE_OPTIONS)
+    return texts.select(number, unit, F.inline(F.array(record)))

@@ -1,13 +1,16 @@
-"""Text records whose fields are known by position alone."""
+"""Text records whose fields are known by their position, or by a pattern."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from haulwire.functions.text import extract_all
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,22 @@ def read_fixed_width(spark: SparkSession, path: str, fields: Sequence[Field]) ->
     return spark.read.text(path).select(*columns)
 
 
+def infer_widths(spark: SparkSession, path: str) -> list[int]:
+    """The widths of right-aligned fields: each ends at a column that is followed by a space in every line."""
+    used = F.transform(F.split("value", ""), lambda character, column: F.when(F.trim(character) != "", column + 1))
+    columns = spark.read.text(path).select(F.explode(F.array_compact(used))).distinct()
+    occupied = {row[0] for row in columns.collect()}
+    ends = sorted(column for column in occupied if column + 1 not in occupied)
+    return [end - start for start, end in pairwise([0, *ends])]
+
+
+def read_by_pattern(spark: SparkSession, path: str, pattern: str, schema: str) -> DataFrame:
+    """One row per match within a line, with the pattern's groups as the columns of the DDL ``schema``."""
+    fields = StructType.fromDDL(schema)
+    matches = spark.read.text(path).select(F.inline(extract_all("value", pattern, fields.names)))
+    return matches.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
+
 def write_fixed_width(rows: DataFrame, path: str, fields: Sequence[Field]) -> None:
     """Write one line per row into the new folder ``path``."""
     rows.select(F.concat(*(field.format() for field in fields))).write.text(path)

@@ -16,7 +16,7 @@ from haulwire.operators.lookups import attach
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.storage import Folder
 from haulwire.sources.tables import read_table, stream_table
-from haulwire.streaming.job import StreamJob, sightings
+from haulwire.streaming.job import StreamJob
 
 
 class ExtractSource(Protocol):
@@ -94,7 +94,7 @@ class ExtractPublisher(StreamJob):
         self.quarantine = BatchTable(spark, self.folder / "quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        arrived = sightings(stream, ["object_key"]).where("is_new")
+        arrived = self.sightings(stream, ["object_key"]).where("is_new")
         return arrived.select("object_key", event_type_of("object_key").alias("event_type"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -25,8 +25,8 @@ class StreamJob:
     again, so a batch that is replayed after a stop only fills in what is missing.
 
     By default, records are recognised as redelivered however late they come, at the price of state that keeps a key
-    per record. A ``redelivery_horizon`` such as ``"30 days"`` bounds that state, and gives up on records that are
-    captured further behind the stream than that.
+    per record. A ``redelivery_horizon`` such as ``"30 days"`` bounds that state, and gives up on records that
+    lie further behind the stream than that.
     """
 
     output_mode = "append"
@@ -64,6 +64,19 @@ class StreamJob:
             return stream.dropDuplicates(["sequence_no"])
         return stream.withWatermark("created_at", self.redelivery_horizon).dropDuplicatesWithinWatermark(["sequence_no"])
 
+    def sightings(self, stream: DataFrame, keys: Sequence[str], time: str | None = None, **totals: Column) -> DataFrame:
+        """For update mode: each key that a micro-batch touches, its running ``totals``, and whether it ``is_new``.
+
+        Unlike ``dropDuplicates``, this combines copies before the shuffle, so one key may fill any share of a batch.
+        The horizon applies to ``time``, one of the keys.
+        """
+        if self.redelivery_horizon is not None:
+            stream = stream.withWatermark(time, self.redelivery_horizon)
+        # In a stream the current time is the micro-batch's own, and it is the same when the batch is replayed.
+        seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+        is_new = F.min("_batch_time") == F.max("_batch_time")
+        return seen.agg(is_new.alias("is_new"), *(total.alias(name) for name, total in totals.items()))
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         try:
             if batch_id in self.received.batch_ids():
@@ -80,14 +93,3 @@ class StreamJob:
         raised_at = datetime.now(timezone.utc).isoformat()
         note = {"job": type(self).__name__, "batch_id": batch_id, "raised_at": raised_at, "error": summary}
         self.folder.write_text(f"notifications/{batch_id}-{uuid.uuid4().hex}.json", json.dumps(note))
-
-
-def sightings(stream: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """For update mode: each key that a micro-batch touches, its running ``totals``, and whether it ``is_new``.
-
-    Unlike ``dropDuplicates``, this combines copies before the shuffle, so one key may fill any share of a batch.
-    """
-    # In a stream the current time is the micro-batch's own, and it is the same when the batch is replayed.
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *(total.alias(name) for name, total in totals.items()))

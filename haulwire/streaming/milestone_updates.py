@@ -17,6 +17,11 @@ from haulwire.sources.batch_tables import KeyedTable
 from haulwire.streaming.job import StreamJob
 
 
+def status_table_at(spark: SparkSession, path: str) -> KeyedTable:
+    """The status table of the job that lives at ``path``. Its stream of changes is the input of stage two."""
+    return KeyedTable(spark, f"{path}/event_status", lambda changes: last_per_key(changes, ["id"], "sequence_no"))
+
+
 class MilestoneUpdates(StreamJob):
     """Builds and validates each milestone's payload, and upserts its status row and its processing state.
 
@@ -35,7 +40,7 @@ class MilestoneUpdates(StreamJob):
         super().__init__(spark, path, redelivery_horizon=redelivery_horizon)
         self.lookups = lookups
         self.retailer = retailer
-        self.statuses = KeyedTable(spark, self.folder / "event_status", _latest_per_id)
+        self.statuses = status_table_at(spark, path)
         self.process_states = KeyedTable(spark, self.folder / "process_state", fold_process_states)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -52,7 +57,3 @@ class MilestoneUpdates(StreamJob):
     def status_table(self) -> DataFrame:
         """The current status rows, with their customers as the comma list ``customer_id``."""
         return self.statuses.current().withColumn("customer_id", F.array_join("customers", ","))
-
-
-def _latest_per_id(changes: DataFrame) -> DataFrame:
-    return last_per_key(changes, ["id"], "sequence_no")

@@ -15,7 +15,7 @@ from haulwire.operators.followers import first_follower
 from haulwire.operators.intervals import merge_intervals
 from haulwire.operators.lookups import attach, first_per_key, last_per_key
 from haulwire.sources.batch_tables import BatchTable, KeyedTable
-from haulwire.streaming.job import StreamJob, sightings
+from haulwire.streaming.job import StreamJob
 
 
 def _timed_inserts(changes: DataFrame, key: str) -> DataFrame:
@@ -31,7 +31,7 @@ class DistinctMilestones(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = ~is_blank("fk_order_no") & ~is_blank("status_code") & F.isnotnull("event_time")
         event = ["fk_order_no", "status_code", "event_time"]
-        seen = sightings(unpack(stream).where(usable), event, sequence_no=F.min("sequence_no"))
+        seen = self.sightings(unpack(stream).where(usable), event, "event_time", sequence_no=F.min("sequence_no"))
         return seen.where("is_new").drop("is_new")
 
     def events(self) -> DataFrame:
@@ -74,7 +74,12 @@ class OrderSessions(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, gap: timedelta = timedelta(hours=12), *, redelivery_horizon: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        gap: timedelta = timedelta(hours=12),
+        *,
+        redelivery_horizon: str | None = None,
     ) -> None:
         super().__init__(spark, path, redelivery_horizon=redelivery_horizon)
         self.gap = gap
@@ -100,8 +105,15 @@ class StreamHealth(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, late_after: timedelta = timedelta(hours=24)) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        late_after: timedelta = timedelta(hours=24),
+        *,
+        redelivery_horizon: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, redelivery_horizon=redelivery_horizon)
         self.late_after = late_after
         self.quarantine = BatchTable(spark, self.folder / "quarantine")
         self.records = KeyedTable(spark, self.folder / "daily_records", self._sum_days)
@@ -126,13 +138,14 @@ class StreamHealth(StreamJob):
             .withColumn("reason", F.when(F.col("has_image"), first_label(defects)))
             .select(
                 "sequence_no",
+                "created_at",
                 utc_date("created_at").alias("created_day"),
                 first_label(categories, otherwise="on_time").alias("category"),
                 "reason",
                 F.when(F.isnotnull("reason"), image).alias("image"),
             )
         )
-        return sightings(graded, graded.columns, copies=F.count("*"))
+        return self.sightings(graded, graded.columns, "created_at", copies=F.count("*"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = batch.where("is_new")
@@ -165,7 +178,12 @@ class DeliveryLatency(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, limit: timedelta = timedelta(hours=1), *, redelivery_horizon: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        limit: timedelta = timedelta(hours=1),
+        *,
+        redelivery_horizon: str | None = None,
     ) -> None:
         super().__init__(spark, path, redelivery_horizon=redelivery_horizon)
         self.limit = limit

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from haulwire.session import build_session
+from tests.rough_tables import write_rough_tables
 from tests.support import AS_IF_LARGE, settings
 
 
@@ -35,6 +36,13 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def rough_tables(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    folder = tmp_path_factory.mktemp("rough-tables")
+    write_rough_tables(data_root / "sf0.001", folder)
+    return folder
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Send small inputs down the paths that large ones take: stored intermediates and groups cut into blocks."""

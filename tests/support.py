@@ -12,10 +12,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from haulwire.operators.blocks import MIN_BLOCK_ROWS_SETTING
 from haulwire.operators.sizing import SMALL_INPUT_SETTING
-from haulwire.sources.tables import literal_rows
+from haulwire.plans.equivalent_sql import expand
+from haulwire.sources.tables import SCHEMAS, literal_rows
 
 AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", MIN_BLOCK_ROWS_SETTING: "2"}
 
@@ -46,6 +48,16 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def records(table: DataFrame | pa.Table) -> list[dict]:
+    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+
+
+def table_of(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
+    """An input table from a few rows; columns that a row leaves out are null."""
+    names = StructType.fromDDL(SCHEMAS[name]).names
+    return literal_rows(spark, [[row.get(column) for column in names] for row in rows], SCHEMAS[name])
+
+
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, data_type: str = "string") -> list:
     """An expression of the column ``x`` for each of the values, in their order."""
     rows = literal_rows(spark, list(enumerate(values)), f"n int, x {data_type}").repartition(1)
@@ -57,7 +69,7 @@ def run_sql(statement: str, tables_dir: Path) -> pa.Table:
         for path in Path(tables_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-        return pa.table(connection.sql(statement))
+        return pa.table(connection.sql(expand(statement)))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: pa.Table | Iterable[tuple]) -> None:
