@@ -12,7 +12,7 @@ from haulwire.operators.series import Series
 
 # Null is written as nothing and empty text as "". Naming a null marker that no file contains keeps Spark from
 # reading both back as null; U+FFFF is a noncharacter.
-_PARSE_OPTIONS = {"escape": '"', "nullValue": "￿null￿"}
+_PARSE_OPTIONS = {"escape": '"', "nullValue": "\uffffnull\uffff"}
 READ_OPTIONS = {**_PARSE_OPTIONS, "header": "true", "multiLine": "true"}
 WRITE_OPTIONS = {
     "header": "true",
