@@ -18,8 +18,8 @@ from haulwire.feed.outbox import FeedLookups, Outbox, publish_extracts
 from haulwire.milestones.event_status import CompactedStatus
 from haulwire.milestones.orders import OrderLookups
 from haulwire.plans.catalog import named_jobs
-from haulwire.registry import batches
 from haulwire.registry.requests import REGISTER, SUBSCRIBE, UNSUBSCRIBE
+from haulwire.registry.stores import EventTypes, Subscriptions
 from haulwire.session import LARGE_STATE_SETTINGS, build_session
 from haulwire.sources.sql_scripts import ScriptStore
 from haulwire.sources.tables import read_table, stream_table
@@ -98,7 +98,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     lookups, outbox = FeedLookups.read(spark, args.tables), Outbox(spark, args.state)
     event_types = args.event_type or list(EVENT_TYPES.values())
     publish_extracts(feed, lookups, outbox, event_types=event_types, object_keys=args.extract)
-    outbox.deliver(outbox.published(), lookups.subscriptions)
+    outbox.deliver(lookups.subscriptions)
 
 
 def merge_current(spark: SparkSession, args: Namespace) -> None:
@@ -117,12 +117,14 @@ def apply_requests(spark: SparkSession, args: Namespace) -> None:
     """Apply the waiting registry requests of one kind."""
     table = partial(read_table, spark, args.tables)
     requests = table("registry_requests")
+    if args.op == REGISTER:
+        EventTypes(f"{args.state}/event_types", table("event_topics")).register(requests)
+        return
+    subscriptions = Subscriptions(f"{args.state}/subscriptions", table("subscriptions"))
     if args.op == SUBSCRIBE:
-        batches.create_subscriptions(requests, table("subscriptions"), table("event_topics"), args.state)
-    elif args.op == UNSUBSCRIBE:
-        batches.delete_subscriptions(requests, table("subscriptions"), args.state)
+        subscriptions.subscribe(requests, EventTypes(f"{args.state}/event_types", table("event_topics")).read())
     else:
-        batches.register_event_types(requests, table("event_topics"), args.state)
+        subscriptions.unsubscribe(requests)
 
 
 def stream_extracts(spark: SparkSession, args: Namespace) -> None:

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwire.feed.model import MILESTONE, NEW, X12_FIELDS, record_fields
 from haulwire.functions.columns import nulls_last
-from haulwire.functions.json_text import object_text
 from haulwire.operators.measures import count_rows, shifted
 from haulwire.operators.series import Series
 
-FILE = ["object_key", "file_nbr"]
+FILE = ["file_nbr", "object_key"]
+
+
+class Cell(NamedTuple):
+    """One field of a step. ``had_value`` is false for an interchange field that the earlier row lacked altogether."""
 
+    old: Column
+    new: Column
+    changed: Column
+    had_value: Column
 
-def change_steps(prepared: DataFrame, derived_from: DataFrame | None = None) -> DataFrame:
+
+def change_steps(prepared: DataFrame) -> DataFrame:
     """The NEW rows whose changes are reported, each with the row before it as the struct ``previous``.
 
     Within a file, OLD rows sort before NEW ones and each side by time, so the row before the first NEW row (``step``
     0) is the last OLD one. Files without both sides report nothing; milestones report every step, the other feeds
-    only the last.
+    only the last. ``prepared`` is read several times, so it should be reusable.
     """
     is_new = F.col("record_type") == NEW
-    series = Series(prepared, FILE, [is_new, *nulls_last("event_time"), "input_seq"], derived_from=derived_from)
+    series = Series(prepared, FILE, [is_new, *nulls_last("event_time"), "input_seq"])
     rows = series.with_columns(
         previous=shifted(F.struct(*record_fields(prepared), "x12", "customer_id"), 1),
         next_seq=shifted("input_seq", -1),
@@ -33,41 +43,42 @@ def change_steps(prepared: DataFrame, derived_from: DataFrame | None = None) ->
     return rows.where(reported).select(*prepared.columns, "previous", (F.col("new_rows") - 1).cast("int").alias("step"))
 
 
-def changed_cells(steps: DataFrame) -> Column:
-    """The array of a step's changes in message order: ``field_name``, ``old_value``, ``new_value``, ``had_value``.
-
-    ``had_value`` is false for an interchange field that the earlier row lacked altogether.
-    """
-    cells = []
-    for name in steps.schema["previous"].dataType.names:
-        if name == "x12":
-            appeared = "x12 IS NOT NULL AND previous.x12 IS NULL"
-            for field in X12_FIELDS:
-                differs = f"x12 IS NOT NULL AND previous.x12.{field} IS DISTINCT FROM x12.{field}"
-                cells.append(_cell(field, f"x12.{field}", f"({appeared}) OR ({differs})", f"NOT ({appeared})"))
-        else:
-            cells.append(_cell(name, f"`{name}`", f"previous.`{name}` IS DISTINCT FROM `{name}`", "true"))
-    return F.array_compact(F.array(*cells))
+def field_changes(steps: DataFrame) -> DataFrame:
+    """One row per step and changed field."""
+    cells = _cells(steps)
+    columns = (column for name, cell in cells.items() for column in (F.lit(name), cell.old, cell.new, cell.changed))
+    fields = F.stack(F.lit(len(cells)), *columns).alias("field_name", "old_value", "new_value", "changed")
+    changed = steps.select("input_seq", *FILE, "step", fields).where("changed")
+    return changed.select("input_seq", "field_name", "object_key", "file_nbr", "step", "old_value", "new_value")
 
 
-def _cell(name: str, path: str, changed: str, had_value: str) -> Column:
-    values = F.expr(f"struct(previous.{path} AS old_value, {path} AS new_value, {had_value} AS had_value)")
-    return F.when(F.expr(changed), values.withField("field_name", F.lit(name)))
+def changed_fields(steps: DataFrame) -> Column:
+    """The names of the fields that a step changes, in message order."""
+    names = (F.when(cell.changed, name).otherwise("") for name, cell in _cells(steps).items())
+    return F.array_remove(F.array(*names), "")
 
 
-def change_set_text(cells: Column) -> Column:
+def change_set_text(steps: DataFrame) -> Column:
     """A step's changes as the JSON object ``{"field":{"old":...,"new":...},...}``."""
 
-    def member(cell: Column) -> Column:
-        old, new = cell["old_value"].alias("old"), cell["new_value"].alias("new")
-        quoted_name = F.btrim(F.to_json(F.array(cell["field_name"])), F.lit("[]"))
-        values = F.when(cell["had_value"], object_text(old, new)).otherwise(object_text(new))
-        return F.concat(quoted_name, F.lit(":"), values)
+    def change(cell: Cell) -> Column:
+        # Null members of a struct are left out of JSON, while null values of a map are spelled out.
+        both = F.create_map(F.lit("old"), cell.old, F.lit("new"), cell.new)
+        return F.when(cell.changed, F.when(cell.had_value, both).otherwise(F.create_map(F.lit("new"), cell.new)))
 
-    return F.concat(F.lit("{"), F.array_join(F.transform(cells, member), ","), F.lit("}"))
+    members = (change(cell).alias(name) for name, cell in _cells(steps).items())
+    return F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
 
 
-def field_changes(steps: DataFrame) -> DataFrame:
-    """One row per step and changed field."""
-    cells = steps.select("input_seq", *FILE, "step", F.inline(changed_cells(steps)))
-    return cells.select("input_seq", "field_name", *FILE, "step", "old_value", "new_value")
+def _cells(steps: DataFrame) -> dict[str, Cell]:
+    """The compared fields in message order. Interchange fields only count if the later row has them."""
+    previous, cells = F.col("previous"), {}
+    for name in steps.schema["previous"].dataType.names:
+        old, new = previous[name], F.col(f"`{name}`")
+        if name == "x12":
+            for field in X12_FIELDS:
+                changed = new.isNotNull() & (old.isNull() | ~old[field].eqNullSafe(new[field]))
+                cells[field] = Cell(old[field], new[field], changed, had_value=old.isNotNull())
+        else:
+            cells[name] = Cell(old, new, ~old.eqNullSafe(new), had_value=F.lit(True))
+    return cells

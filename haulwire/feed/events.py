@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwire.feed.changes import FILE, change_set_text, change_steps, changed_cells
+from haulwire.feed.changes import FILE, change_set_text, change_steps, changed_fields
 from haulwire.feed.model import DIFF, FULL, MILESTONE, NEW, X12_FIELDS, record_fields
 from haulwire.functions.columns import recode
 from haulwire.functions.json_text import append_member, lower_case_escapes, object_text
 from haulwire.functions.signing import hmac_sha256, signing_key
+from haulwire.operators.hot_keys import NO_HOT_KEYS, HotKeys, find_hot_keys
 from haulwire.operators.lookups import attach
-from haulwire.operators.sizing import is_small
 from haulwire.registry.requests import CHANGES_ONLY, FULL_PAYLOAD, SUBSCRIPTION
-from haulwire.sources.storage import materialize
 
 # The kind of event that each subscription preference asks for.
 _PREFERRED_FLAG = {FULL_PAYLOAD: FULL, CHANGES_ONLY: DIFF}
@@ -24,35 +23,34 @@ _SIGNED_ENDING_LENGTH = len(_SIGNED_ENDING % ("0" * 64))
 _SHOWN = ["input_seq", "event_type", "id", "customer_id", "x12"]
 
 
-def build_events(prepared: DataFrame, feed: DataFrame) -> DataFrame:
+def build_events(prepared: DataFrame) -> DataFrame:
     """A FULL event per NEW row and a DIFF event per file with both sides, each with its JSON ``body``.
 
     A DIFF event shows its file's last NEW row. ``changed_fields`` names what changed in its last step, and
-    ``status_path`` lists the statuses that its steps went through. ``feed`` is what ``prepared`` was made from;
-    when it is large, the prepared rows are stored once for the several passes over them.
+    ``status_path`` lists the statuses that its steps went through. ``prepared`` should be reusable.
     """
-    if is_small(feed):
-        steps = change_steps(prepared, derived_from=feed)
-    else:
-        prepared = materialize(prepared)
-        steps = change_steps(prepared)
-    events = _full_events(prepared).unionByName(_diff_events(steps), allowMissingColumns=True)
+    events = _full_events(prepared).unionByName(_diff_events(change_steps(prepared)), allowMissingColumns=True)
     return events.withColumn("body", lower_case_escapes("body"))
 
 
-def sign(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def busy_customers(stored: DataFrame, row_id: str = "input_seq") -> HotKeys:
+    """The customers whose rows must be spread out when they are joined with their subscriptions."""
+    return find_hot_keys(stored, ["customer_id"], spread_by=row_id)
+
+
+def sign(events: DataFrame, subscriptions: DataFrame, busy: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """Keep the events whose customer shares a secret for their type; add ``signature`` and the signed ``message``."""
-    keyed = attach(events, _signing_keys(subscriptions), SUBSCRIPTION, "inner")
+    keyed = attach(events, _signing_keys(subscriptions), SUBSCRIPTION, "inner", hot=busy)
     signed = keyed.withColumn("signature", hmac_sha256("signing_key", "body")).drop("signing_key")
     return signed.withColumn("message", append_member("body", "Signature", "signature"))
 
 
-def verify(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def verify(messages: DataFrame, subscriptions: DataFrame, busy: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """Add ``authentic``: whether a subscriber who checks the ``message`` with the registered secret accepts it."""
     ending = F.right("message", F.lit(_SIGNED_ENDING_LENGTH))
     body = F.concat(F.left("message", F.length("message") - _SIGNED_ENDING_LENGTH), F.lit("}"))
     expected = F.format_string(_SIGNED_ENDING, hmac_sha256("signing_key", body))
-    keyed = attach(messages, _signing_keys(subscriptions), SUBSCRIPTION)
+    keyed = attach(messages, _signing_keys(subscriptions), SUBSCRIPTION, hot=busy)
     return keyed.withColumn("authentic", F.isnotnull("signing_key") & ending.eqNullSafe(expected)).drop("signing_key")
 
 
@@ -62,11 +60,11 @@ def route(events: DataFrame, topics: DataFrame) -> DataFrame:
     return attach(events, topics.select("event_type", arns.alias("sns_flag", "topic_arn")), ["event_type", "sns_flag"])
 
 
-def fan_out(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def fan_out(events: DataFrame, subscriptions: DataFrame, busy: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """One row per event that its customer's subscription asks for, with ``endpoint`` and ``subscription_arn``."""
     wanted = recode("subscription_preference", _PREFERRED_FLAG).alias("sns_flag")
     listeners = subscriptions.select(*SUBSCRIPTION, wanted, "endpoint", "subscription_arn")
-    return attach(events, listeners, [*SUBSCRIPTION, "sns_flag"], "inner")
+    return attach(events, listeners, [*SUBSCRIPTION, "sns_flag"], "inner", hot=busy)
 
 
 def _signing_keys(subscriptions: DataFrame) -> DataFrame:
@@ -88,16 +86,15 @@ def _full_events(prepared: DataFrame) -> DataFrame:
 
 def _diff_events(steps: DataFrame) -> DataFrame:
     """Steps are compared and written as text in parallel; only the finished pieces of one message come together."""
-    cells = F.col("cells")
     piece = F.struct(
         "step",
-        change_set_text(cells).alias("changes"),
+        change_set_text(steps).alias("changes"),
         "order_status",
         F.col("previous.order_status").alias("previous_status"),
     )
+    row = F.struct(*_SHOWN, changed_fields(steps).alias("changed_fields"))
     files = (
-        steps.withColumn("cells", changed_cells(steps))
-        .select(*FILE, "step", piece.alias("piece"), F.struct(*_SHOWN, cells["field_name"].alias("fields")).alias("row"))
+        steps.select(*FILE, "step", piece.alias("piece"), row.alias("row"))
         .groupBy(*FILE)
         .agg(F.max_by("row", "step").alias("row"), F.sort_array(F.collect_list("piece")).alias("pieces"))
         .select(*FILE, "row.*", "pieces")
@@ -111,6 +108,6 @@ def _diff_events(steps: DataFrame) -> DataFrame:
         *_SHOWN,
         F.lit(DIFF).alias("sns_flag"),
         F.concat(opening, changes, closing).alias("body"),
-        F.col("fields").alias("changed_fields"),
+        "changed_fields",
         F.concat(F.slice("pieces.previous_status", 1, 1), "pieces.order_status").alias("status_path"),
     )

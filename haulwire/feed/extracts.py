@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +17,7 @@ from pyspark.sql import functions as F
 
 from haulwire.feed.model import EXTRACT_SUFFIX, FEED_FIELDS, event_type_of
 from haulwire.functions.clock import time_text
-from haulwire.functions.columns import recode
-from haulwire.operators.measures import count_rows
-from haulwire.operators.series import Series
+from haulwire.functions.columns import ColumnOrName, recode
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.csv_records import WRITE_OPTIONS, numbered_records
 from haulwire.sources.storage import Folder
@@ -32,21 +31,21 @@ def read_extracts(
 ) -> DataFrame:
     """The extracts at or below the keys ``within`` as a feed, with ``input_seq`` counting each one's records from 1.
 
-    All fields are text. A field left out is null and a quoted empty one is empty.
+    All fields are text, found by the names in the file's header. One left out is null and a quoted empty one is empty.
     """
     folder = Folder(spark, landing)
     paths = [folder / re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", key) for key in within]
-    address = "_metadata.file_path"
-    part = F.zeroifnull(F.regexp_extract(address, r"/part-([0-9]+)[^/]*\.csv\z", 1).try_cast("bigint"))
-    lines = (
-        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        .where(F.col(address).rlike(EXTRACT_FILE_PATTERN))
-        .select(object_key_of(folder, address).alias("object_key"), part.alias("part"), "_metadata.file_block_start", "value")
-    )
-    return numbered_records(lines, "object_key", fields, "input_seq")
+    files = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    lines = files.where(F.col("_metadata.file_path").rlike(EXTRACT_FILE_PATTERN))
+    records = numbered_records(lines, fields, partial(object_key_of, folder), _part_number)
+    return records.withColumnsRenamed({"unit": "object_key", "record_no": "input_seq"})
+
+
+def _part_number(address: Column) -> Column:
+    return F.regexp_extract(address, r"/part-([0-9]+)[^/]*\.csv\z", 1).try_cast("bigint")
 
 
-def object_key_of(landing: Folder, address: str) -> Column:
+def object_key_of(landing: Folder, address: ColumnOrName) -> Column:
     """The key of the extract that the file at a percent-encoded address belongs to."""
     path = F.regexp_replace(address, r"\A[^:/]+:(//[^/]*)?|/part-[^/]*\.csv\z", "")
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -6,10 +6,12 @@ every other column but ``arrived_at`` is a text field of the record.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwire.functions.columns import ColumnOrName, as_column, first_label
+from haulwire.functions.columns import ColumnOrName, all_of, any_of, as_column, first_label
 
 EXTRACT_SUFFIX = ".csv000"
 
@@ -23,6 +25,7 @@ EVENT_TYPES = {
     "customer-invoices": CUSTOMER_INVOICES,
     "shipment-milestone": MILESTONE,
 }
+ALL_EVENT_TYPES = tuple(EVENT_TYPES.values())
 
 FEED_FIELDS = (
     "id",
@@ -53,6 +56,17 @@ def event_type_of(object_key: ColumnOrName) -> Column:
     return F.when(key.endswith(EXTRACT_SUFFIX), named)
 
 
+def has_event_type(object_key: ColumnOrName, event_types: Collection[str]) -> Column:
+    """Whether :func:`event_type_of` is one of ``event_types``, as a test by which Parquet can skip row groups."""
+    key, subjects = as_column(object_key), list(EVENT_TYPES)
+    named_first = (
+        all_of([key.contains(subject), *(~key.contains(earlier) for earlier in subjects[:place])])
+        for place, subject in enumerate(subjects)
+        if EVENT_TYPES[subject] in event_types
+    )
+    return key.endswith(EXTRACT_SUFFIX) & any_of(named_first)
+
+
 def record_fields(rows: DataFrame) -> list[str]:
     """The record's own fields, in order. Extracts may have more than ``FEED_FIELDS``; all of them are published."""
     return [name for name in rows.columns if name not in _ENVELOPE]

@@ -8,18 +8,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwire.feed.events import build_events, fan_out, route, sign
-from haulwire.feed.model import DIFF, EVENT_TYPES
+from haulwire.feed.events import build_events, busy_customers, fan_out, route, sign
+from haulwire.feed.model import ALL_EVENT_TYPES, DIFF
 from haulwire.feed.prepare import prepare
 from haulwire.functions.clock import floor_div
+from haulwire.operators.hot_keys import HotKeys
 from haulwire.operators.measures import count_rows
 from haulwire.operators.series import Series
+from haulwire.operators.sizing import reusable
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.tables import read_table
 
 PAGE_SIZE = 20
 PUBLISHED, QUARANTINED = "published", "quarantined"
 
+# The signed ``message`` holds both, so they are neither stored nor shuffled beside it.
+_PARTS_OF_MESSAGE = ("body", "signature")
+
 
 @dataclass(frozen=True)
 class FeedLookups:
@@ -36,21 +41,27 @@ class FeedLookups:
         return cls(*(read_table(spark, tables_dir, name) for name in names))
 
 
-def signed_events(
-    feed: DataFrame, lookups: FeedLookups, event_types: Collection[str] = tuple(EVENT_TYPES.values())
-) -> DataFrame:
-    """The feed's events for subscribed customers, signed and routed. Each extract stands alone."""
-    prepared = prepare(feed, lookups.tokens, lookups.x12_codes, event_types)
-    return route(sign(build_events(prepared, feed), lookups.subscriptions), lookups.topics)
+def signed_events(feed: DataFrame, lookups: FeedLookups, event_types: Collection[str] = ALL_EVENT_TYPES) -> DataFrame:
+    """The feed's events for subscribed customers, each with its signed ``message`` and its topic."""
+    prepared = reusable(prepare(feed, lookups.tokens, lookups.x12_codes, event_types))
+    signed = sign(build_events(prepared), lookups.subscriptions, busy_customers(prepared))
+    return route(signed, lookups.topics)
 
 
-def paginate(events: DataFrame, feed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def paginate(events: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Add ``page_no``: each extract's events fill pages in record order, FULL before DIFF."""
-    series = Series(events, ["object_key"], [F.col("sns_flag") == DIFF, "input_seq"], derived_from=feed)
+    messages = reusable(events.drop(*_PARTS_OF_MESSAGE))
+    series = Series(messages, ["object_key"], [F.col("sns_flag") == DIFF, "input_seq"])
     numbered = series.with_columns(page_no=count_rows())
     return numbered.withColumn("page_no", floor_div(F.col("page_no") - 1, page_size))
 
 
+def deliveries_of(messages: DataFrame, subscriptions: DataFrame, busy: HotKeys) -> DataFrame:
+    """The rows of a deliveries table: each message with the endpoint of the subscription that asks for it."""
+    identity = ["object_key", "input_seq", "sns_flag", "event_type", "file_nbr", "customer_id"]
+    return fan_out(messages.select(*identity, "message"), subscriptions, busy)
+
+
 class Outbox:
     """Signed messages by topic and their deliveries by event type. Neither table ever holds a secret.
 
@@ -69,7 +80,7 @@ class Outbox:
         stored are left out, except that quarantined ones are published once their topic exists.
         """
         disposition = F.when(F.isnull("topic_arn"), QUARANTINED).otherwise(PUBLISHED)
-        messages = events.drop("body", "signature").withColumn("disposition", disposition)
+        messages = events.drop(*_PARTS_OF_MESSAGE).withColumn("disposition", disposition)
         if batch_id is not None:
             return self.messages.append(messages, batch_id)
         return self.messages.append_missing(messages, ["object_key", "disposition"])
@@ -80,10 +91,14 @@ class Outbox:
     def quarantined(self) -> DataFrame:
         return self.messages.read().where(F.col("disposition") == QUARANTINED)
 
-    def deliver(self, messages: DataFrame, subscriptions: DataFrame) -> None:
-        """Record a delivery per message and matching subscription, for the extracts that have none yet."""
-        identity = ["object_key", "input_seq", "sns_flag", "event_type", "file_nbr", "customer_id"]
-        self.deliveries.append_missing(fan_out(messages.select(*identity, "message"), subscriptions), ["object_key"])
+    def deliver(self, subscriptions: DataFrame) -> None:
+        """Deliver the stored messages, batch by batch, that have not been offered to the subscribers yet.
+
+        Each batch is offered once. A later subscription thus gets no old messages, and a run costs only what is new.
+        """
+        for batch_id in sorted(set(self.messages.batch_ids()) - set(self.deliveries.batch_ids())):
+            messages = self.messages.read([batch_id]).where(F.col("disposition") == PUBLISHED)
+            self.deliveries.append(deliveries_of(messages, subscriptions, busy_customers(messages)), batch_id)
 
 
 def publish_extracts(
@@ -91,7 +106,7 @@ def publish_extracts(
     lookups: FeedLookups,
     outbox: Outbox,
     *,
-    event_types: Collection[str] = tuple(EVENT_TYPES.values()),
+    event_types: Collection[str] = ALL_EVENT_TYPES,
     object_keys: Collection[str] | None = None,
 ) -> None:
     """Publish the named extracts of ``feed``, by default all. A rerun publishes nothing twice."""

@@ -8,9 +8,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwire.feed.model import EVENT_TYPES, MILESTONE, NEW, OLD, X12_FIELDS, event_type_of, record_fields
+from haulwire.feed.model import (
+    ALL_EVENT_TYPES,
+    MILESTONE,
+    NEW,
+    OLD,
+    X12_FIELDS,
+    event_type_of,
+    has_event_type,
+    record_fields,
+)
 from haulwire.functions.clock import parse_time_text
 from haulwire.functions.columns import first_label, is_blank
+from haulwire.operators.hot_keys import HotKeys, find_hot_keys
 from haulwire.operators.lookups import attach, first_per_key, last_per_key
 
 MISSING = "NA"
@@ -20,7 +30,7 @@ EXCLUDED_SYSTEM = "EE"
 _NO_CUSTOMER = ("", "0")
 
 _ACCOUNT = ["bill_to_nbr", "source_system"]
-_RECORD = ["object_key", "record_type", "id"]
+_RECORD = ["id", "record_type", "object_key"]
 _X12_TYPE = "struct<x12_cd: string, x12_event_desc: string>"
 
 
@@ -28,24 +38,26 @@ def prepare(
     feed: DataFrame,
     tokens: DataFrame,
     x12_codes: DataFrame | None = None,
-    event_types: Collection[str] = tuple(EVENT_TYPES.values()),
+    event_types: Collection[str] = ALL_EVENT_TYPES,
 ) -> DataFrame:
     """Screen the records, find their customer, and keep the latest copy of each shipment and invoice record.
 
     Adds ``event_type``, ``customer_id``, ``event_time`` (unless the feed brings its own) and ``x12``, a milestone's
     interchange code and description, which is null as a whole where ``x12_codes`` has no row for the status.
     """
-    screened = _screen(feed).where(F.isnull("rejection") & F.col("event_type").isin(*event_types)).drop("rejection")
-    rows = attach(screened, account_customers(tokens), _ACCOUNT, "inner")
-    no_x12 = F.lit(None).cast(_X12_TYPE)
-    is_milestone = F.col("event_type") == MILESTONE
-    parts = []
-    if set(event_types) - {MILESTONE}:
-        parts.append(last_per_key(rows.where(~is_milestone), _RECORD, "input_seq").withColumn("x12", no_x12))
+    customers, busy = account_customers(tokens), _busy_accounts(feed)
+
+    def accepted(types: Collection[str]) -> DataFrame:
+        screened = _screen(feed.where(has_event_type("object_key", types)))
+        return attach(screened.where(F.isnull("rejection")).drop("rejection"), customers, _ACCOUNT, "inner", hot=busy)
+
+    parts, no_x12 = [], F.lit(None).cast(_X12_TYPE)
+    if other_types := set(event_types) - {MILESTONE}:
+        parts.append(last_per_key(accepted(other_types), _RECORD, "input_seq").withColumn("x12", no_x12))
     if MILESTONE in event_types and x12_codes is None:
-        parts.append(rows.where(is_milestone).withColumn("x12", no_x12))
+        parts.append(accepted([MILESTONE]).withColumn("x12", no_x12))
     elif MILESTONE in event_types:
-        parts.append(attach(rows.where(is_milestone), _status_codes(x12_codes), ["order_status"]))
+        parts.append(attach(accepted([MILESTONE]), _status_codes(x12_codes), ["order_status"]))
     prepared = reduce(DataFrame.unionByName, parts)
     if "event_time" in prepared.columns:
         return prepared
@@ -57,7 +69,7 @@ def reconcile(feed: DataFrame, tokens: DataFrame) -> DataFrame:
 
     The ``fate`` is a reason for dropping the record, or says which sides its shipment file has left.
     """
-    rows = attach(_screen(feed), account_customers(tokens), _ACCOUNT)
+    rows = attach(_screen(feed), account_customers(tokens), _ACCOUNT, hot=_busy_accounts(feed))
     rejection = F.coalesce("rejection", F.when(F.isnull("customer_id"), "no_customer"))
     accepted, is_milestone = rejection.isNull(), F.col("event_type") == MILESTONE
     # Shipment and invoice records compete by id. Milestones all stay, so only their file matters.
@@ -93,6 +105,10 @@ def account_customers(tokens: DataFrame) -> DataFrame:
     return first.where(~F.col("customer_id").isin(*_NO_CUSTOMER))
 
 
+def _busy_accounts(feed: DataFrame) -> HotKeys:
+    return find_hot_keys(feed.fillna(MISSING, _ACCOUNT), _ACCOUNT, spread_by="input_seq")
+
+
 def _status_codes(x12_codes: DataFrame) -> DataFrame:
     by_status = x12_codes.groupBy(F.col("status_cd").alias("order_status"))
     return by_status.agg(F.min_by(F.struct(*X12_FIELDS), "ref_seq").alias("x12"))
@@ -109,5 +125,5 @@ def _screen(feed: DataFrame) -> DataFrame:
             "other_record_type": F.isnull("record_type") | ~F.col("record_type").isin(OLD, NEW),
         }
     )
-    typed = feed.withColumn("event_type", event_type_of("object_key"))
+    typed = feed.drop("arrived_at").withColumn("event_type", event_type_of("object_key"))
     return typed.withColumn("rejection", rejection).fillna(MISSING, record_fields(feed))

@@ -80,7 +80,7 @@ def deliver_snapshot_diffs(snapshots: DataFrame, due: list[Comparison], lookups:
     feed = feed.withColumn("event_time", parse_time_text("event_date", microseconds=True))
     outbox = Outbox(spark, path)
     publish_extracts(feed, lookups, outbox)
-    outbox.deliver(outbox.published(), lookups.subscriptions)
+    outbox.deliver(lookups.subscriptions)
     return outbox
 
 

@@ -53,7 +53,8 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """The sorted array of the labels whose condition holds."""
-    return F.array_compact(F.array(*(F.when(conditions[label], label) for label in sorted(conditions))))
+    labels = (F.when(conditions[label], label).otherwise("") for label in sorted(conditions))
+    return F.array_remove(F.array(*labels), "")
 
 
 def recode(column: ColumnOrName, mapping: Mapping) -> Column:

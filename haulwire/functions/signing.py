@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from haulwire.functions.columns import ColumnOrName, as_column
 
 _BLOCK_BYTES = 64
-_INNER_PAD = 0x36363636
-_OUTER_PAD = 0x5C5C5C5C
+_INNER_PAD = 0x36
+_OUTER_PAD = 0x5C
 
 
 def signing_key(secret: ColumnOrName) -> Column:
     """The two padded blocks that HMAC derives from a secret. Compute them once per secret, not per message."""
     raw = as_column(secret).cast("binary")
-    digits = F.when(F.length(raw) > _BLOCK_BYTES, F.sha2(raw, 256)).otherwise(F.hex(raw))
-    words = F.regexp_extract_all(F.rpad(digits, 2 * _BLOCK_BYTES, "0"), F.lit(".{8}"), 0)
-
-    def padded(pad: int) -> Column:
-        mixed = F.transform(words, lambda word: F.lpad(F.hex(F.conv(word, 16, 10).cast("bigint").bitwiseXOR(pad)), 8, "0"))
-        return F.unhex(F.array_join(mixed, ""))
-
-    return F.struct(padded(_INNER_PAD).alias("inner"), padded(_OUTER_PAD).alias("outer"))
+    short = F.when(F.length(raw) > _BLOCK_BYTES, F.unhex(F.sha2(raw, 256))).otherwise(raw)
+    block = F.rpad(short, _BLOCK_BYTES, F.lit(b"\0"))
+    return F.struct(_xor_bytes(block, _INNER_PAD).alias("inner"), _xor_bytes(block, _OUTER_PAD).alias("outer"))
+
+
+def _xor_bytes(block: Column, mask: int) -> Column:
+    """Spark has no XOR of binaries, but in Latin-1 each byte is a character and XOR a translation table."""
+    # ``translate`` drops a character that it should turn into NUL, so that one takes a detour.
+    detour = chr(256)
+    plain = "".join(chr(byte) for byte in range(256))
+    masked = "".join(chr(byte ^ mask) for byte in range(256)).replace("\0", detour)
+    translated = F.translate(F.decode(block, "ISO-8859-1"), plain, masked)
+    return F.encode(F.replace(translated, F.lit(detour), F.lit("\0")), "ISO-8859-1")
 
 
 def hmac_sha256(key: ColumnOrName, message: ColumnOrName) -> Column:

@@ -62,20 +62,25 @@ def _error_message() -> Column:
     return F.struct(F.col("reason").alias("code"), F.transform("invalid_fields", detail).alias("details"))
 
 
+def latest_per_id(changes: DataFrame) -> DataFrame:
+    """The current version of each status row."""
+    return last_per_key(changes, ["id"], "sequence_no")
+
+
 def process_states(changes: DataFrame) -> DataFrame:
-    """What some status changes add to the processing state of each order and status."""
+    """Each status change as one attempt to process its order and status."""
     failed = F.col("delivery_status") == ERROR
-    attempts = changes.where(F.col("fk_order_no") != "").select(
+    return changes.where(F.col("fk_order_no") != "").select(
         *_MILESTONE,
         F.when(failed, ERROR).otherwise(PROCESSED).alias("process_state"),
         F.col("sequence_no").alias("last_sequence_no"),
         F.lit(1).cast("bigint").alias("attempts"),
         failed.cast("bigint").alias("failures"),
     )
-    return fold_process_states(attempts)
 
 
 def fold_process_states(states: DataFrame) -> DataFrame:
+    """Per order and status, the state after its latest attempt and the totals of all attempts."""
     return last_per_key(states, _MILESTONE, "last_sequence_no", attempts=F.sum("attempts"), failures=F.sum("failures"))
 
 
@@ -83,7 +88,8 @@ class CompactedStatus:
     """The current status table, compacted from its change log. Instalments may overlap and come in any order."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, self._fold)
+        # The whole log is kept, because it tells which changes a later instalment repeats.
+        self.table = KeyedTable(spark, path, self._fold, log_every_change=True)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the inserts, updates and removals that the table has not seen yet."""

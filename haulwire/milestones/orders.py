@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach
 from haulwire.operators.reshape import sorted_lists, unstack
 from haulwire.sources.tables import read_table
@@ -56,4 +57,5 @@ class OrderLookups:
     def entitled_orders(self) -> DataFrame:
         """:meth:`orders` with the housebill's ``customers``, null if it has no entitlement."""
         customers = housebill_customers(self.entitlements).withColumnRenamed("house_bill_number", "housebill")
-        return attach(self.orders(), customers, ["housebill"])
+        shared = find_hot_keys(self.headers, ["housebill"], spread_by="fk_order_no")
+        return attach(self.orders(), customers, ["housebill"], hot=shared)

@@ -9,6 +9,7 @@ from haulwire.functions.clock import NO_TIME
 from haulwire.functions.columns import first_label, is_blank
 from haulwire.milestones.orders import OrderLookups
 from haulwire.milestones.statuses import SHIPPER_STOP
+from haulwire.operators.hot_keys import NO_HOT_KEYS, HotKeys, find_hot_keys
 from haulwire.operators.lookups import attach
 
 DEFAULT_RETAILER = "dell"
@@ -18,23 +19,34 @@ PLACES = ("origin", "dest", "event")
 PLACE_FIELDS = {"City": "city", "State": "state_cd", "Zip": "zip", "CountryCode": "country_cd"}
 
 
-def valid_payloads(records: DataFrame, lookups: OrderLookups, retailer: str = DEFAULT_RETAILER) -> DataFrame:
+def busy_orders(records: DataFrame) -> HotKeys:
+    """The orders whose records must be spread out when they are joined with what is known about them."""
+    return find_hot_keys(records, ["fk_order_no"], spread_by="sequence_no")
+
+
+def valid_payloads(
+    records: DataFrame, lookups: OrderLookups, retailer: str = DEFAULT_RETAILER, busy: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """``sequence_no`` and the payload's fields, for each gated record whose fields are all filled."""
-    rows = _with_payload(records, lookups.orders(), retailer)
+    rows = _with_payload(attach(records, lookups.orders(), ["fk_order_no"], "inner", hot=busy), retailer)
     return rows.where(F.isnull("reason")).select("sequence_no", "payload.*")
 
 
-def assess(records: DataFrame, lookups: OrderLookups, retailer: str = DEFAULT_RETAILER) -> DataFrame:
+def assess(
+    records: DataFrame, lookups: OrderLookups, retailer: str = DEFAULT_RETAILER, busy: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """Add to each gated record its ``payload``, ``customers``, failure ``reason`` if any, and ``invalid_fields``."""
-    rows = _with_payload(records, lookups.entitled_orders(), retailer)
+    rows = _with_payload(attach(records, lookups.entitled_orders(), ["fk_order_no"], hot=busy), retailer)
     reason = F.coalesce("reason", F.when(F.isnull("customers"), "no_customer"))
     invalid_fields = F.when(F.col("reason") == "invalid_payload", F.col("blank_fields")).otherwise(F.array())
-    return rows.select(*records.columns, "payload", "customers", reason.alias("reason"), invalid_fields.alias("invalid_fields"))
+    return rows.select(
+        *records.columns, "payload", "customers", reason.alias("reason"), invalid_fields.alias("invalid_fields")
+    )
 
 
-def _with_payload(records: DataFrame, orders: DataFrame, retailer: str) -> DataFrame:
+def _with_payload(records_with_orders: DataFrame, retailer: str) -> DataFrame:
     fields = _payload_fields(retailer)
-    blank_fields = ", ".join(f"IF(payload.{name} <> '', NULL, '{name}')" for name in sorted(fields))
+    blank_fields = ", ".join(f"IF(payload.{name} <> '', '', '{name}')" for name in sorted(fields))
     reason = first_label(
         {
             "missing_order_no": is_blank("fk_order_no"),
@@ -46,9 +58,8 @@ def _with_payload(records: DataFrame, orders: DataFrame, retailer: str) -> DataF
         }
     )
     return (
-        attach(records, orders, ["fk_order_no"])
-        .withColumn("payload", F.struct(*(value.alias(name) for name, value in fields.items())))
-        .withColumn("blank_fields", F.expr(f"array_compact(array({blank_fields}))"))
+        records_with_orders.withColumn("payload", F.struct(*(value.alias(name) for name, value in fields.items())))
+        .withColumn("blank_fields", F.expr(f"array_remove(array({blank_fields}), '')"))
         .withColumn("reason", reason)
     )
 

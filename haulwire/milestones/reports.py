@@ -11,6 +11,7 @@ from haulwire.milestones.records import is_known_status, unpack
 from haulwire.operators.measures import shifted
 from haulwire.operators.quantiles import median, sorted_values
 from haulwire.operators.series import Series
+from haulwire.operators.sizing import reusable
 
 PICKED_UP, DELIVERED, CANCELLED = "PUP", "DEL", "CAN"
 
@@ -53,7 +54,7 @@ def lane_performance(headers: DataFrame, changes: DataFrame) -> DataFrame:
     )
     keys = [*lane, "delivery_month"]
     tallies = {"promised": F.count("on_time"), "kept": F.count_if("on_time")}
-    transits = sorted_values(shipments, keys, "transit", derived_from=changes, tallies=tallies)
+    transits = sorted_values(shipments, keys, "transit", tallies=tallies)
     return transits.groupBy(*keys).agg(
         F.sum("copies").alias("shipments"),
         (median("transit") / HOUR).alias("median_hours"),
@@ -91,4 +92,4 @@ def status_periods(changes: DataFrame) -> DataFrame:
 def _order_events(changes: DataFrame) -> Series:
     usable = ~is_blank("fk_order_no") & is_known_status() & F.isnotnull("event_time")
     events = unpack(changes).where(usable).select("fk_order_no", "event_time", "status_code").distinct()
-    return Series(events, ["fk_order_no"], ["event_time", "status_code"], derived_from=changes)
+    return Series(reusable(events), ["fk_order_no"], ["event_time", "status_code"])

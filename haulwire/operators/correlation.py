@@ -14,6 +14,7 @@ from haulwire.functions.numbers import finite
 from haulwire.functions.statistics import correlation
 from haulwire.operators.block_tasks import map_blocks
 from haulwire.operators.blocks import BLOCK
+from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach
 from haulwire.operators.measures import Sum
 from haulwire.operators.series import Series
@@ -24,13 +25,16 @@ from haulwire.sources.tables import literal_rows
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ordered pair of columns, from the ``n`` rows in which both are finite."""
-    numbers = rows.select(*(finite(name).alias(name) for name in columns))
-    ranks = reusable(_pairwise_ranks(numbers), derived_from=numbers)
+    """One row per ordered pair of columns, from the ``n`` rows in which both are finite.
+
+    Any further columns of ``rows``, such as an id, help to spread the rows that share a very common value.
+    """
+    numbers = rows.select(*(finite(name).alias(name) for name in columns), F.hash(*rows.columns).alias("_row"))
+    ranks = reusable(_pairwise_ranks(numbers.drop("_row")))
     ranked = numbers
     for name in columns:
         own = ranks.where(F.col("name") == name).selectExpr(f"value AS `{name}`", f"ranks AS `_ranks_{name}`")
-        ranked = attach(ranked, own, [name])
+        ranked = attach(ranked, own, [name], hot=find_hot_keys(numbers, [name], spread_by="_row"))
     pairs = list(combinations_with_replacement(columns, 2))
     entries = (
         f"struct('{x}' AS x_name, '{y}' AS y_name, `{x}` AS x, `{y}` AS y,"
@@ -59,7 +63,7 @@ def _pairwise_ranks(numbers: DataFrame) -> DataFrame:
     cells = numbers.withColumn("row", F.struct(*columns)).unpivot(["row"], columns, "name", "value")
     copies = (F.count(F.col("row")[other]).alias(f"copies_{index}") for index, other in enumerate(columns))
     counts = cells.where(F.isnotnull("value")).groupBy("name", "value").agg(*copies)
-    running = Series(counts, ["name"], ["value"], derived_from=numbers).with_columns(
+    running = Series(reusable(counts), ["name"], ["value"]).with_columns(
         **{f"through_{index}": Sum(f"copies_{index}") for index in range(len(columns))}
     )
     ranks = (f"through_{index} - (copies_{index} - 1) / 2 AS `{other}`" for index, other in enumerate(columns))

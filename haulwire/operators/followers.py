@@ -15,6 +15,7 @@ from haulwire.functions.clock import floor_div, micros
 from haulwire.operators.block_tasks import block_ranges, map_blocks
 from haulwire.operators.blocks import BLOCK, CUT_GROUP
 from haulwire.operators.series import Series
+from haulwire.operators.sizing import reusable
 
 
 def first_follower(
@@ -37,7 +38,7 @@ def first_follower(
         return placed.withColumns({"slot": floor_div(F.col("at"), width), "level": F.col("sign") * F.col("at")})
 
     both = probes(leaders, True, width).unionByName(probes(followers, False, 0))
-    series = Series(both, [*keys, "sign", "slot"], ["seq", "asks"], derived_from=both)
+    series = Series(reusable(both), [*keys, "sign", "slot"], ["seq", "asks"])
     rows = series.rows.unionByName(_forwarded_questions(series)) if series.cuts else series.rows
     answers = map_blocks(series, rows, ["seq", "at", "asks", "level"], _answer, "asker bigint, seq bigint, at bigint")
     follower = F.struct(F.col("seq").alias(sequence), F.timestamp_micros("at").alias(time))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from haulwire.functions.clock import micros, micros_between
 from haulwire.operators.measures import Extent, Max, Min, Nearest, Sum, count_rows
 from haulwire.operators.series import Series
+from haulwire.operators.sizing import reusable
 
 
 def intervals_at_points(
@@ -78,7 +79,7 @@ def merge_intervals(
     """
     aggregates = [F.max(end).alias(end), *(total.alias(name) for name, total in (totals or {}).items())]
     distinct_starts = intervals.groupBy(*keys, start).agg(*aggregates)
-    series = Series(distinct_starts, keys, [start], derived_from=intervals).extend(reach=Max(end, Extent.BEFORE))
+    series = Series(reusable(distinct_starts), keys, [start]).extend(reach=Max(end, Extent.BEFORE))
     opens = F.isnull("reach") | (micros_between("reach", start) > micros(gap))
     labelled = series.with_columns(united_start=Nearest(F.when(opens, F.col(start))))
     return labelled.groupBy(*keys, F.col("united_start").alias(start)).agg(*aggregates)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwire.functions.columns import ColumnOrName, all_of
+from haulwire.operators.hot_keys import NO_HOT_KEYS, SALT, HotKeys, find_hot_keys
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, **totals: Column) -> DataFrame:
@@ -33,22 +34,39 @@ def _pick(
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+    hot: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
-    """Join ``lookup`` onto ``rows`` by equally named keys, in a shape that lets Spark split a hot key.
+    """Join ``lookup`` onto ``rows`` by equally named keys: as an inner, left, semi or anti join.
 
-    Spark broadcasts the lookup if it measures it to be small, and shuffles both sides otherwise. Adaptive execution
-    can only split a skewed join whose two inputs come straight from a shuffle, which a lookup that was just grouped
-    by the same keys does not. The null-safe comparison hashes differently, so both inputs get a shuffle of their own.
+    Spark broadcasts the lookup if it measures it to be small, and shuffles both sides otherwise. The ``hot`` keys are
+    then salted. Adaptive execution can split any others, but only if both inputs come straight from a shuffle, which
+    a lookup that was just grouped by the same keys does not. The null-safe comparison hashes differently, so both
+    inputs get a shuffle of their own.
     """
+    if not set(hot.keys) <= set(keys):
+        raise ValueError(f"the hot keys {list(hot.keys)} must be among the join keys {list(keys)}")
     if not match_nulls:
         lookup = lookup.where(all_of(F.isnotnull(key) for key in keys))
+    if hot:
+        rows, lookup = hot.salt(rows, lookup)
+        keys = [*keys, SALT]
     hidden = {key: f"_lookup_{key}" for key in keys}
     same_key = all_of(F.equal_null(key, other) for key, other in hidden.items())
-    return rows.join(lookup.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
+    return rows.join(lookup.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values(), SALT)
 
 
-def with_group_values(rows: DataFrame, keys: Sequence[str], *, match_nulls: bool = False, **values: Column) -> DataFrame:
-    """Put aggregates of each group on its rows. Unlike a window, this never brings a group together in one task."""
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], *, spread_by: str, match_nulls: bool = False, **values: Column
+) -> DataFrame:
+    """Put aggregates of each group on its rows. Unlike a window, this never brings a group together in one task.
+
+    ``spread_by`` names a column that differs within a group, by which the largest groups are split.
+    """
     groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in values.items()))
-    return attach(rows, groups, keys, match_nulls=match_nulls)
+    return attach(rows, groups, keys, match_nulls=match_nulls, hot=find_hot_keys(rows, keys, spread_by))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from haulwire.functions.numbers import is_finite
 from haulwire.functions.vectors import from_matrix, to_matrix
+from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach
-from haulwire.operators.sizing import is_small, shuffle_width
+from haulwire.operators.sizing import is_small, reusable, shuffle_width
 from haulwire.sources.tables import literal_rows
 
 
@@ -23,9 +24,10 @@ def sparse_product(left: DataFrame, right: DataFrame) -> DataFrame:
     The result takes its names from the left matrix's rows and values and from the right one's columns.
     """
     (row, _, value), column = left.columns, right.columns[1]
-    first = left.toDF("row", "inner", "a").where(F.col("a") != 0)
+    first = reusable(left.toDF("row", "inner", "a").where(F.col("a") != 0))
     second = right.toDF("inner", "column", "b").where(F.col("b") != 0)
-    cells = attach(first, second, ["inner"], "inner").groupBy("row", "column").agg(F.expr("sum(a * b) AS value"))
+    products = attach(first, second, ["inner"], "inner", hot=find_hot_keys(first, ["inner"], spread_by="row"))
+    cells = products.groupBy("row", "column").agg(F.expr("sum(a * b) AS value"))
     return cells.where(F.col("value") != 0).toDF(row, column, value)
 
 
@@ -53,9 +55,7 @@ def gram_triangle(matrix: DataFrame, width: int) -> DataFrame:
     return partials.groupBy("i", "j").agg(F.sum("cell_value").alias("cell_value"))
 
 
-def triangular_factors(
-    matrix: DataFrame, keys: Sequence[str], width: int, derived_from: DataFrame | None = None
-) -> DataFrame:
+def triangular_factors(matrix: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """Per key, the flattened square ``factor`` R of the QR decomposition of its ``vector`` rows.
 
     R has the singular values and least-squares solutions of the tall matrix, without squaring its condition number
@@ -80,7 +80,7 @@ def triangular_factors(
         return pa.table({**{key: parts[key][:1] for key in keys}, "factor": from_matrix(merged.reshape(1, -1))})
 
     factors = matrix.select(*keys, "vector").mapInArrow(factor_rows, schema)
-    if not is_small(matrix if derived_from is None else derived_from):
+    if not is_small(matrix):
         # Two levels in between keep the factors of a hot key from meeting in one task all at once.
         for fan_in in (shuffle_width(matrix), math.isqrt(shuffle_width(matrix))):
             salted = factors.withColumn("_salt", F.pmod(F.xxhash64("factor"), F.lit(fan_in)))

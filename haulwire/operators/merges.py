@@ -11,6 +11,7 @@ from haulwire.functions.clock import precise_text
 from haulwire.functions.columns import ColumnOrName, all_of, first_label
 from haulwire.operators.measures import Nearest
 from haulwire.operators.series import Series
+from haulwire.operators.sizing import reusable
 
 LEFT_ONLY, RIGHT_ONLY, BOTH = "left_only", "right_only", "both"
 _MERGE_KINDS = ("1:1", "1:m", "m:1", "m:m")
@@ -93,13 +94,10 @@ def _validate(left: DataFrame, right: DataFrame, keys: Sequence[str], declared:
         raise CardinalityError(f"the merge on {list(keys)} is {found}, not {declared}")
 
 
-def merge_ordered(
-    left: DataFrame, right: DataFrame, by: Sequence[str], on: str, *, derived_from: DataFrame | None = None
-) -> DataFrame:
+def merge_ordered(left: DataFrame, right: DataFrame, by: Sequence[str], on: str) -> DataFrame:
     """Put two series that are unique in ``by`` and ``on`` on one timeline, carrying each forward over its gaps."""
-    timeline = align(left, right, [*by, on])
-    series = Series(timeline, by, [on], derived_from=timeline if derived_from is None else derived_from)
-    carried = series.with_columns(last_left=Nearest("left"), last_right=Nearest("right"))
+    timeline = Series(reusable(align(left, right, [*by, on])), by, [on])
+    carried = timeline.with_columns(last_left=Nearest("left"), last_right=Nearest("right"))
     return carried.select(*by, on, "last_left.*", "last_right.*")
 
 

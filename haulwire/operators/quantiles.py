@@ -14,17 +14,13 @@ from pyspark.sql import functions as F
 from haulwire.functions.columns import ColumnOrName, as_column
 from haulwire.operators.measures import Extent, Sum
 from haulwire.operators.series import Series
+from haulwire.operators.sizing import reusable
 
 INTERPOLATIONS = ("lower", "higher", "midpoint", "linear", "nearest")
 
 
 def sorted_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    *,
-    tallies: Mapping[str, Column] | None = None,
-    derived_from: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], value: str, *, tallies: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Each group's distinct non-null values with their ``copies`` and any further ``tallies``.
 
@@ -32,7 +28,7 @@ def sorted_values(
     """
     extra = (tally.alias(name) for name, tally in (tallies or {}).items())
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("copies"), *extra)
-    series = Series(counts, keys, [value], derived_from=rows if derived_from is None else derived_from)
+    series = Series(reusable(counts), keys, [value])
     return series.with_columns(through=Sum("copies"), size=Sum("copies", Extent.ALL))
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from haulwire.functions.clock import floor_div
 from haulwire.functions.columns import ColumnOrName
+from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach
 from haulwire.operators.measures import Count, Extent, Sum, count_rows
 from haulwire.operators.series import Series
+from haulwire.operators.sizing import reusable
 from haulwire.sources.storage import materialize
 
 
@@ -67,7 +69,7 @@ def rank(rows: DataFrame, keys: Sequence[str], value: str, tie_break: str, ranks
     Ties are measured on the table of distinct values, so a value that fills a group costs no more than a rare one.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies")).withColumn("_is_null", F.isnull(value))
-    ties = Series(counts, keys, [value], derived_from=rows).with_columns(
+    ties = Series(reusable(counts), keys, [value]).with_columns(
         _through=Sum("_copies"),
         _size=Sum("_copies", Extent.ALL),
         _nulls=Sum(F.when(F.col("_is_null"), F.col("_copies")).otherwise(0), Extent.ALL),
@@ -77,7 +79,8 @@ def rank(rows: DataFrame, keys: Sequence[str], value: str, tie_break: str, ranks
     placed = rows
     if any(policy.ties == "first" for policy in ranks.values()):
         placed = Series(rows, keys, [value, tie_break]).with_columns(_position=count_rows())
-    ranked = attach(placed, ties, [*keys, value], match_nulls=True)
+    common = find_hot_keys(rows, [*keys, value], spread_by=tie_break)
+    ranked = attach(placed, ties, [*keys, value], match_nulls=True, hot=common)
     return ranked.select(*rows.columns, *(F.expr(policy.expression()).alias(name) for name, policy in ranks.items()))
 
 
@@ -89,7 +92,8 @@ def factorize(rows: DataFrame, value: str, order: str) -> DataFrame:
     by_appearance = Series(values.drop("occurrences"), [], ["_first", value]).with_columns(appearance_code=code)
     by_value = Series(values.drop("_first"), [], [value]).with_columns(sorted_code=code)
     codes = by_appearance.join(by_value, value).select(value, "appearance_code", "sorted_code", "occurrences")
-    return attach(rows, codes, [value]).fillna(-1, ["appearance_code", "sorted_code"])
+    coded = attach(rows, codes, [value], hot=find_hot_keys(rows, [value], spread_by=order))
+    return coded.fillna(-1, ["appearance_code", "sorted_code"])
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], k: int, order: Sequence[Column], place: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwire.functions.vectors import from_matrix, to_matrix
+from haulwire.operators.hot_keys import NO_HOT_KEYS, find_hot_keys
 from haulwire.operators.lookups import attach
 from haulwire.operators.matrices import triangular_factor, triangular_factors
 from haulwire.sources.storage import materialize
@@ -34,8 +35,8 @@ def fit_polynomials(rows: DataFrame, keys: Sequence[str], x: str, y: str, degree
 
     Powers are taken of ``x`` centred and scaled per key, which keeps the fit well conditioned wherever ``x`` lies.
     """
-    training = rows.select(*keys, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    training = training.dropna(subset=["x", "y"])
+    point = F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
+    training = rows.select(*keys, *point, F.hash(*rows.columns).alias("_row")).dropna(subset=["x", "y"])
     scales = training.groupBy(*keys).agg(
         F.count("*").alias("training_rows"),
         F.avg("x").alias("centre"),
@@ -46,14 +47,15 @@ def fit_polynomials(rows: DataFrame, keys: Sequence[str], x: str, y: str, degree
     scales = materialize(scales.where(F.col("points") > max(degree, 1)))
     scaled = (F.col("x") - F.col("centre")) / F.col("scale")
     vector = F.array(*(scaled**power for power in reversed(range(degree + 1))), "y").alias("vector")
-    design = attach(training, scales, keys, "inner", match_nulls=True).select(*keys, vector)
+    largest = find_hot_keys(training, keys, spread_by="_row") if keys else NO_HOT_KEYS
+    design = attach(training, scales, keys, "inner", match_nulls=True, hot=largest).select(*keys, vector)
 
     @F.arrow_udf("array<double>")
     def solve(factors: pa.Array) -> pa.Array:
         factor = to_matrix(factors).reshape(-1, degree + 2, degree + 2)
         return from_matrix((np.linalg.pinv(factor[:, :, :-1]) @ factor[:, :, -1:])[:, :, 0])
 
-    factors = triangular_factors(design, keys, degree + 2, derived_from=training)
+    factors = triangular_factors(design, keys, degree + 2)
     polynomial = F.struct("centre", "scale", solve("factor").alias("coefficients")).alias("polynomial")
     return attach(factors, scales, keys, "inner", match_nulls=True).select(*keys, "training_rows", polynomial)
 

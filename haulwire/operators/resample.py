@@ -13,6 +13,7 @@ from haulwire.functions.clock import floor_div, micros, utc_date
 from haulwire.operators.lookups import last_per_key
 from haulwire.operators.measures import shifted
 from haulwire.operators.series import Series
+from haulwire.operators.sizing import reusable
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def downsample(
     bucketed = rows.where(F.isnotnull(time)).select("*", F.stack(F.lit(len(frequencies)), *numbers).alias("freq", "_no"))
     results = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     filled = bucketed.groupBy("freq", *keys, "_no").agg(results.alias("_results"))
-    spans = Series(filled, ["freq", *keys], ["_no"], derived_from=rows).with_columns(_next=shifted("_no", -1))
+    spans = Series(reusable(filled), ["freq", *keys], ["_no"]).with_columns(_next=shifted("_no", -1))
     buckets = spans.withColumn("_bucket", F.explode(F.sequence("_no", F.coalesce(F.col("_next") - 1, "_no"))))
     labels = (F.when(F.col("freq") == name, f.label(F.col("_bucket"))) for name, f in frequencies.items())
     own = F.when(F.col("_bucket") == F.col("_no"), F.col("_results"))
@@ -88,7 +89,7 @@ def upsample(rows: DataFrame, keys: Sequence[str], time: str, value: str, tie_br
     observations = last_per_key(used, [*keys, time], tie_break).select(
         *keys, time, F.struct(F.col(value).alias("value"), F.unix_micros(time).alias("time")).alias("known_after")
     )
-    paired = Series(observations, keys, [time], derived_from=used).with_columns(_previous=shifted("known_after", 1))
+    paired = Series(reusable(observations), keys, [time]).with_columns(_previous=shifted("known_after", 1))
     width = micros(step)
     last = floor_div(F.col("known_after.time"), width)
     first = F.coalesce(floor_div(F.col("_previous.time"), width) + 1, last)

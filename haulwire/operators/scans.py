@@ -136,4 +136,4 @@ def _with_entries(
     effects = map_blocks(series, rows.where(F.isnotnull(CUT_GROUP)), [CUT_GROUP, BLOCK, name], summarize, schema)
     entries = effects.groupBy(CUT_GROUP).applyInArrow(chain, f"{BLOCK} int, _entry {entry_type}")
     # One row per block. It is joined after the shuffle so that the states do not travel with every row.
-    return rows.repartition(*series.keys, BLOCK).join(F.broadcast(entries), BLOCK, "left")
+    return rows.repartition(*series.block_columns).join(F.broadcast(entries), BLOCK, "left")

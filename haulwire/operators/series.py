@@ -23,7 +23,6 @@ from haulwire.functions.columns import ColumnOrName, as_column
 from haulwire.operators.blocks import BLOCK, CUT_GROUP, Cuts, find_cuts
 from haulwire.operators.measures import Extent, Framed, Running, frame_of
 from haulwire.operators.sizing import is_small
-from haulwire.sources.storage import materialize
 
 # True on the copies of neighbouring rows that a block has been lent.
 BORROWED = "_borrowed"
@@ -33,33 +32,27 @@ class Series:
     """Rows grouped by ``keys`` and sorted by ``order``: ascending, nulls first. Null keys form a group.
 
     ``order`` should tell all rows of a group apart, since rows that tie in it stay in one block. Finding the cuts
-    and the carries reads ``rows`` again; if they are costly to compute, name their source in ``derived_from`` and
-    they are stored once, provided that the source is large enough to need it.
+    and the carries reads ``rows`` again, so make them :func:`~haulwire.operators.sizing.reusable` if they are costly.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[ColumnOrName],
-        *,
-        derived_from: DataFrame | None = None,
-    ) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> None:
         self.keys = list(keys)
         self.columns = rows.columns
         self.order = [term if isinstance(term, str) else f"_order_{index}" for index, term in enumerate(order)]
-        may_cut = not self.keys or not is_small(rows if derived_from is None else derived_from)
-        if may_cut and derived_from is not None:
-            rows = materialize(rows)
+        may_cut = not self.keys or not is_small(rows)
         computed = {name: term for name, term in zip(self.order, order) if not isinstance(term, str)}
         ordered = rows.withColumns(computed) if computed else rows
         self.cuts = find_cuts(ordered, self.keys, self.order) if may_cut else Cuts(self.keys, self.order)
         self.rows = self.cuts.assign(ordered)
 
+    @property
+    def block_columns(self) -> list[str]:
+        """The columns that name one block, or one group that is not cut."""
+        return [*self.keys, BLOCK] if self.cuts or not self.keys else self.keys
+
     @property
     def block_window(self) -> WindowSpec:
-        """The rows of one block, or of one group that is not cut."""
-        return Window.partitionBy(*self.keys, BLOCK)
+        return Window.partitionBy(*self.block_columns)
 
     @property
     def cut_rows(self) -> DataFrame:
@@ -85,7 +78,8 @@ class Series:
         columns = {name: measure.over(ascending) for name, measure in framed.items()}
         for name, measure in running.items():
             columns[name] = measure.over(F.when(own, as_column(measure.value)), frames[measure.extent])
-        result = rows.withColumns(columns).where(own)
+        # Left to itself, Spark would compute the inputs of the measures first and shuffle them along with the rows.
+        result = rows.repartition(*self.block_columns).withColumns(columns).where(own)
         if running and self.cuts:
             result = self._add_carries(result, running)
         extended = copy(self)

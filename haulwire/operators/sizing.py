@@ -10,18 +10,20 @@ SMALL_INPUT_SETTING = "spark.haulwire.smallInputBytes"
 SMALL_INPUT_BYTES = 8 * 1024**2
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the size that Spark derives from the input files is below ``spark.haulwire.smallInputBytes``.
+def input_bytes(rows: DataFrame) -> int:
+    """The size on disk of the largest table that ``rows`` are computed from. It runs no job; unknown counts as huge."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(tables.apply(index).stats().sizeInBytes())) for index in range(tables.size()))
+
 
-    This is the figure that Spark itself uses to allow a broadcast. It runs no job, and unknown sizes count as large.
-    """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < limit
+def is_small(rows: DataFrame) -> bool:
+    """Whether every table behind ``rows`` is smaller than ``spark.haulwire.smallInputBytes``."""
+    return input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
-def reusable(rows: DataFrame, derived_from: DataFrame) -> DataFrame:
-    """Prepare costly ``rows`` for being read several times: stored once if their source is large, else left lazy."""
-    return rows if is_small(derived_from) else materialize(rows)
+def reusable(rows: DataFrame) -> DataFrame:
+    """Prepare costly ``rows`` for being read several times: stored once if their input is large, else left lazy."""
+    return rows if is_small(rows) else materialize(rows)
 
 
 def shuffle_width(rows: DataFrame) -> int:

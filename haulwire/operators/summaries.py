@@ -72,7 +72,7 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str, *, keep_nulls
     used = rows.select(*keys, value)
     counted = (used if keep_nulls else used.dropna()).groupBy(*keys, value).agg(F.count("*").alias("row_count"))
     totals = {"_total": F.sum("row_count"), "_highest": F.max("row_count")}
-    return with_group_values(reusable(counted, used), keys, match_nulls=True, **totals).select(
+    return with_group_values(reusable(counted), keys, spread_by=value, match_nulls=True, **totals).select(
         *counted.columns,
         (F.col("row_count") / F.col("_total")).alias("share"),
         (F.col("row_count") == F.col("_highest")).alias("is_mode"),

@@ -200,7 +200,7 @@ def duration_parts_and_buckets(spark: SparkSession, tables_dir: str) -> DataFram
         seconds.alias("second_part"),
         clock.floor_div(transit - shortest, 12 * clock.HOUR).alias("bucket_no"),
     )
-    return with_group_values(parts, ["bucket_no"], bucket_orders=F.count("*"))
+    return with_group_values(parts, ["bucket_no"], spread_by=ORDER, bucket_orders=F.count("*"))
 
 
 def _sales_order_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,10 @@ from haulwire.feed import events, snapshots
 from haulwire.feed.changes import change_steps, field_changes
 from haulwire.feed.current_state import CurrentState
 from haulwire.feed.model import CUSTOMER_INVOICES, EVENT_TYPES, FEED_FIELDS, MILESTONE, SHIPMENT_UPDATES
-from haulwire.feed.outbox import FeedLookups, Outbox, publish_extracts
+from haulwire.feed.outbox import FeedLookups, Outbox, deliveries_of, publish_extracts
 from haulwire.feed.prepare import prepare, reconcile
+from haulwire.operators.hot_keys import HotKeys
+from haulwire.operators.sizing import reusable
 from haulwire.sources.sql_scripts import ScriptStore
 from haulwire.sources.storage import work_folder
 from haulwire.sources.tables import read_table
@@ -75,24 +77,25 @@ def diff_feed_stream_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_prepared_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The screened, filled and deduplicated OLD and NEW rows, with their customer and interchange code."""
-    prepared, _ = _prepared(spark, tables_dir)
+    prepared = _prepared(spark, tables_dir)
     return prepared.select("input_seq", "object_key", "event_type", *FEED_FIELDS, "x12.*", "customer_id")
 
 
 def feed_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The old and the new value of every field that a DIFF event reports."""
-    prepared, feed = _prepared(spark, tables_dir)
-    return field_changes(change_steps(prepared, derived_from=feed))
+    return field_changes(change_steps(reusable(_prepared(spark, tables_dir))))
 
 
 def feed_event_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event's exact JSON body, and the HMAC-SHA256 by which its subscriber can verify it."""
-    return _signed(spark, tables_dir).select(*_EVENT, "event_type", "customer_id", "body", "signature")
+    signed, _ = _signed(spark, tables_dir)
+    return signed.select(*_EVENT, "event_type", "customer_id", "body", "signature")
 
 
 def feed_signature_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every finished message as its subscriber would, and count the messages and the authentic ones."""
-    checked = events.verify(_signed(spark, tables_dir), read_table(spark, tables_dir, "subscriptions"))
+    signed, busy = _signed(spark, tables_dir)
+    checked = events.verify(signed, read_table(spark, tables_dir, "subscriptions"), busy)
     kinds = checked.groupBy("event_type", "sns_flag")
     return kinds.agg(F.count("*").alias("messages"), F.count_if("authentic").alias("authentic"))
 
@@ -100,7 +103,8 @@ def feed_signature_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_subscriber_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver each signed event to its customer's subscription, if that asks for this kind of event."""
     outbox = Outbox(spark, work_folder(spark, "outbox"))
-    outbox.deliver(_signed(spark, tables_dir), read_table(spark, tables_dir, "subscriptions"))
+    signed, busy = _signed(spark, tables_dir)
+    outbox.deliveries.append(deliveries_of(signed, read_table(spark, tables_dir, "subscriptions"), busy))
     shown = ["event_type", "file_nbr", "customer_id", "endpoint", "subscription_arn"]
     return outbox.deliveries.read().select(*_EVENT, *shown)
 
@@ -118,14 +122,16 @@ def feed_current_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.read().select("event_type", "id", "input_seq", *shown)
 
 
-def _prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed, tokens, codes = (read_table(spark, tables_dir, name) for name in ("diff_feed", "api_token", "x12_cross_ref"))
-    return prepare(feed, tokens, codes), feed
+    return prepare(feed, tokens, codes)
 
 
-def _signed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    built = events.build_events(*_prepared(spark, tables_dir))
-    return events.sign(built, read_table(spark, tables_dir, "subscriptions"))
+def _signed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, HotKeys]:
+    """The signed events, and the customers who have the most of them."""
+    prepared = reusable(_prepared(spark, tables_dir))
+    busy = events.busy_customers(prepared)
+    return events.sign(events.build_events(prepared), read_table(spark, tables_dir, "subscriptions"), busy), busy
 
 
 def _published(spark: SparkSession, tables_dir: str, *event_types: str) -> DataFrame:

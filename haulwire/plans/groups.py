@@ -17,6 +17,7 @@ from haulwire.operators.measures import Extent, Product, count_rows
 from haulwire.operators.ranks import weighted_sample
 from haulwire.operators.scans import Counter, walk
 from haulwire.operators.series import Series
+from haulwire.operators.sizing import reusable
 from haulwire.plans.orders import (
     ACCOUNT,
     MEASURES,
@@ -24,6 +25,7 @@ from haulwire.plans.orders import (
     ORDERED_AT,
     SERVICE_LEVELS,
     account_orders,
+    busy_accounts,
     by_account,
     read_orders,
 )
@@ -56,9 +58,9 @@ def group_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_shape_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shape of each account's charges: skew, kurtosis, mean deviation and the mean weighted by pieces."""
-    orders = read_orders(spark, tables_dir, ACCOUNT, "charges", "pieces").dropna(subset=[ACCOUNT])
+    orders = read_orders(spark, tables_dir, ORDER, ACCOUNT, "charges", "pieces").dropna(subset=[ACCOUNT])
     amount = F.col("charges").cast("double")
-    centred = with_group_values(orders, [ACCOUNT], mean=F.avg(amount))
+    centred = with_group_values(orders, [ACCOUNT], spread_by=ORDER, mean=F.avg(amount))
     return centred.groupBy(ACCOUNT).agg(
         F.count(amount).alias("n"),
         stats.skew(amount).alias("skew"),
@@ -73,7 +75,7 @@ def group_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = read_table(spark, tables_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_discount")
     numbered = items.where(F.isnotnull("l_linenumber")).groupBy("l_orderkey", "l_linenumber")
     lines = numbered.agg(stats.product(1 - finite("l_discount")).alias("line_product"))
-    return Series(lines, ["l_orderkey"], ["l_linenumber"], derived_from=items).with_columns(
+    return Series(reusable(lines), ["l_orderkey"], ["l_linenumber"]).with_columns(
         running_product=Product("line_product"), order_product=Product("line_product", Extent.ALL)
     )
 
@@ -124,7 +126,7 @@ def group_transform_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     months = orders.groupBy(ACCOUNT, "month").agg(stats.total("charges").alias("total"))
     figures = attach(months, accounts.where(F.col("n") >= 5), [ACCOUNT], "inner")
-    return attach(orders, figures, [ACCOUNT, "month"], "inner", match_nulls=True).select(
+    return attach(orders, figures, [ACCOUNT, "month"], "inner", match_nulls=True, hot=busy_accounts(orders)).select(
         ORDER,
         ACCOUNT,
         "account_mean",
@@ -223,4 +225,4 @@ def group_custom_function(
     orders = account_orders(spark, tables_dir, "pieces", "charges")
     loads = walk(by_account(orders.drop("charges")), "load_no", F.col("pieces"), per_row)
     means = summaries.aggregate_sorted(orders, [ACCOUNT], "charges", ORDER, trimmed_mean=per_group)
-    return attach(loads.select(ORDER, ACCOUNT, "load_no"), means, [ACCOUNT])
+    return attach(loads.select(ORDER, ACCOUNT, "load_no"), means, [ACCOUNT], hot=busy_accounts(orders))

@@ -50,7 +50,7 @@ def ordered_merge_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
         return days.groupBy(ACCOUNT, "activity_day").agg(F.count("*").alias(name))
 
     sides = daily(ORDERED_AT, "ordered_count"), daily("delivered_at", "delivered_count")
-    return merges.merge_ordered(*sides, [ACCOUNT], "activity_day", derived_from=orders)
+    return merges.merge_ordered(*sides, [ACCOUNT], "activity_day")
 
 
 def asof_join_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def tariff_curve_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = "service_level", finite("weight_kg").alias("weight"), F.col("charges").cast("double")
     orders = read_orders(spark, tables_dir, ORDER, *columns).dropna(subset=["service_level", "weight"])
     bands = orders.dropna().groupBy("service_level", F.floor(F.col("weight") / 50).alias("band"))
-    curve = reusable(bands.agg(F.avg("weight").alias("x"), F.avg("charges").alias("y")), derived_from=orders)
+    curve = reusable(bands.agg(F.avg("weight").alias("x"), F.avg("charges").alias("y")))
     priced = read_off_curve(orders.drop("charges"), "weight", curve, "x", "y", "usual_charges", by=["service_level"])
     return priced.drop("weight")
 

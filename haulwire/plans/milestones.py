@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulwire.milestones import reports
 from haulwire.milestones.event_status import CompactedStatus
 from haulwire.milestones.orders import OrderLookups, housebill_customers
-from haulwire.milestones.payloads import assess, valid_payloads
+from haulwire.milestones.payloads import assess, busy_orders, valid_payloads
 from haulwire.milestones.records import to_process, unpack, with_verdict
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.storage import work_folder
@@ -28,12 +28,15 @@ def milestone_status_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def milestone_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 21 fields that tell a retailer where a shipment is, for each milestone that can fill them all."""
-    return valid_payloads(_gated(spark, tables_dir), OrderLookups.read(spark, tables_dir))
+    records = to_process(read_table(spark, tables_dir, "milestone_changes"))
+    return valid_payloads(records.distinct(), OrderLookups.read(spark, tables_dir), busy=busy_orders(records))
 
 
 def milestone_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine the milestones that cannot be published; returns their reason and every invalid payload field."""
-    failed = assess(_gated(spark, tables_dir), OrderLookups.read(spark, tables_dir)).where(F.isnotnull("reason"))
+    records = to_process(read_table(spark, tables_dir, "milestone_changes"))
+    assessed = assess(records.distinct(), OrderLookups.read(spark, tables_dir), busy=busy_orders(records))
+    failed = assessed.where(F.isnotnull("reason"))
     errors = failed.select("sequence_no", "fk_order_no", "reason", "invalid_fields").fillna("", ["fk_order_no"])
     return BatchTable(spark, work_folder(spark, "quarantine")).append_missing(errors, ["sequence_no"])
 
@@ -99,10 +102,6 @@ def status_transition_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.status_transitions(read_table(spark, tables_dir, "milestone_changes"))
 
 
-def _gated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return to_process(read_table(spark, tables_dir, "milestone_changes")).distinct()
-
-
 def _headers_and_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "shipment_header"), read_table(spark, tables_dir, "milestone_changes")
 

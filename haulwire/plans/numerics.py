@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulwire.functions import arrays, numbers
 from haulwire.functions.clock import HOUR, micros_between, utc_instant
 from haulwire.operators import matrices, regression
+from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach
 from haulwire.plans.orders import ACCOUNT, ORDER, ORDERED_AT, SERVICE_LEVELS, read_orders
 from haulwire.sources.tables import read_table
@@ -81,7 +82,8 @@ def charge_polynomial_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = read_orders(spark, tables_dir, ORDER, *level, weight, "charges").dropna(subset=[*level, "weight"])
     tariffs = regression.fit_polynomials(orders, level, "weight", "charges", degree=2)
     fitted = regression.evaluate_polynomial(F.col("polynomial"), F.col("weight")).alias("fitted_charges")
-    return attach(orders, tariffs, level, "inner").select(ORDER, *level, fitted, "training_rows")
+    priced = attach(orders, tariffs, level, "inner", hot=find_hot_keys(orders, level, spread_by=ORDER))
+    return priced.select(ORDER, *level, fitted, "training_rows")
 
 
 def transit_time_regression(spark: SparkSession, tables_dir: str) -> DataFrame:

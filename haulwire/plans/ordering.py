@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from haulwire.feed.model import FEED_FIELDS
 from haulwire.functions.columns import nulls_last
 from haulwire.operators import ranks, sets
-from haulwire.operators.lookups import with_group_values
+from haulwire.operators.measures import Min
 from haulwire.operators.ranks import Rank
 from haulwire.operators.reshape import category_code
+from haulwire.operators.series import Series
 from haulwire.operators.sizing import reusable
 from haulwire.plans.orders import ACCOUNT, ORDER, SERVICE_LEVELS, read_orders
 from haulwire.sources.tables import read_table
@@ -74,4 +75,5 @@ def row_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     hashed = feed.select(
         "input_seq", sets.fingerprint(FEED_FIELDS).alias("fingerprint"), sets.content_key(FEED_FIELDS).alias("content")
     )
-    return with_group_values(reusable(hashed, feed), ["content"], first_seq=F.min("input_seq")).drop("content")
+    copies = Series(reusable(hashed), ["content"], ["input_seq"])
+    return copies.with_columns(first_seq=Min("input_seq")).drop("content")

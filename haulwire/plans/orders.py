@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwire.functions.columns import ColumnOrName
+from haulwire.operators.hot_keys import HotKeys, find_hot_keys
 from haulwire.operators.series import Series
 from haulwire.sources.tables import read_table
 
@@ -29,3 +30,8 @@ def account_orders(spark: SparkSession, tables_dir: str, *columns: ColumnOrName)
 def by_account(orders: DataFrame) -> Series:
     """Each account's orders in the sequence in which they were placed."""
     return Series(orders, [ACCOUNT], [ORDERED_AT, ORDER])
+
+
+def busy_accounts(orders: DataFrame) -> HotKeys:
+    """The accounts whose orders must be spread out when figures of the account are joined onto them."""
+    return find_hot_keys(orders, [ACCOUNT], spread_by=ORDER)

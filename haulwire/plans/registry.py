@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwire.registry import batches
+from haulwire.registry.stores import EventTypes, Subscriptions
 from haulwire.sources.storage import work_folder
 from haulwire.sources.tables import read_table, stream_table
 from haulwire.streaming.subscription_registry import SubscriptionRegistry
@@ -15,19 +15,19 @@ from haulwire.streaming.subscription_registry import SubscriptionRegistry
 def subscription_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the waiting subscribe requests; returns the answer that each caller gets."""
     requests, registry, topics = _tables(spark, tables_dir)
-    return batches.create_subscriptions(requests, registry, topics, work_folder(spark, "registry"))
+    return Subscriptions(work_folder(spark, "subscriptions"), registry).subscribe(requests, topics)
 
 
 def subscription_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the waiting unsubscribe requests; returns each answer and the subscription that it ended."""
     requests, registry, _ = _tables(spark, tables_dir)
-    return batches.delete_subscriptions(requests, registry, work_folder(spark, "registry"))
+    return Subscriptions(work_folder(spark, "subscriptions"), registry).unsubscribe(requests)
 
 
 def event_types_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the waiting requests for new event types; returns each answer and the two topics that it created."""
     requests, _, topics = _tables(spark, tables_dir)
-    return batches.register_event_types(requests, topics, work_folder(spark, "registry"))
+    return EventTypes(work_folder(spark, "event-types"), topics).register(requests)
 
 
 def event_types_list(spark: SparkSession, tables_dir: str) -> DataFrame:

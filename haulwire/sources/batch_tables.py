@@ -99,29 +99,40 @@ class KeyedTable(BatchTable):
     Changes are appended, and ``fold`` reduces them to the current rows when the table is read. ``fold`` must keep
     the schema and give the same result when some of its input has been folded before; deletes therefore stay as
     marker rows. After ``compact_after`` batches the folded state is stored, so reads never replay a long history.
+
+    A batch is folded before it is stored, unless ``log_every_change`` keeps it whole for readers of the stream.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame], compact_after: int = 64
+        self,
+        spark: SparkSession,
+        path: str,
+        fold: Callable[[DataFrame], DataFrame],
+        compact_after: int = 64,
+        *,
+        log_every_change: bool = False,
     ) -> None:
         super().__init__(spark, path)
         self.fold = fold
         self.compact_after = compact_after
+        self.log_every_change = log_every_change
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Apply ``changes`` atomically, once per ``batch_id``, and return them as stored."""
-        stored = self.append(changes, batch_id)
+        stored = self.append(changes if self.log_every_change else self.fold(changes), batch_id)
         if len(self._layers()[1]) >= self.compact_after:
             self.compact()
         return stored
 
     def current(self) -> DataFrame:
+        """The rows as they stand after all batches."""
         compacted, later = self._layers()
         layers = [self.read(later)] if later or compacted is None else []
         if compacted is not None:
             layers.append(self.spark.read.schema(self.schema).parquet(self.folder / f"{_COMPACTED}{compacted}/rows"))
         rows = reduce(DataFrame.unionByName, layers)
-        return self.fold(rows) if later else rows
+        is_one_folded_batch = compacted is None and len(later) == 1 and not self.log_every_change
+        return rows if is_one_folded_batch or not later else self.fold(rows)
 
     def compact(self) -> None:
         """Store the current rows. Older files stay in place for readers that are still using them."""

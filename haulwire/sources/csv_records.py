@@ -1,18 +1,27 @@
-"""RFC 4180 CSV that loses nothing, and reading it in record order."""
+"""RFC 4180 CSV that loses nothing, and reading it in parallel with each record's number.
+
+Spark's own reader needs one task per file as soon as values may hold line breaks, rewrites those breaks in CRLF files
+and cannot number records. Here files are read as lines, which split freely. A line with an odd number of quotes opens
+a value that goes on, and the next such line closes it. A first pass counts the records of each split for both states
+in which it may begin; prefix sums over the splits then settle state and numbering. Only the records that span lines
+are ever shuffled.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwire.operators.measures import Extent, count_rows, shifted
-from haulwire.operators.series import Series
+from haulwire.sources.storage import materialize
 
 # Null is written as nothing and empty text as "". Naming a null marker that no file contains keeps Spark from
 # reading both back as null; U+FFFF is a noncharacter.
-_PARSE_OPTIONS = {"escape": '"', "nullValue": "\uffffnull\uffff"}
+_PARSE_OPTIONS = {"escape": '"', "nullValue": "￿null￿"}
 READ_OPTIONS = {**_PARSE_OPTIONS, "header": "true", "multiLine": "true"}
 WRITE_OPTIONS = {
     "header": "true",
@@ -25,34 +34,112 @@ WRITE_OPTIONS = {
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
+_SPLIT = ["file_path", "file_block_start"]
+_COUNTED_LINES = """
+    file_path string, file_block_start bigint, value string, toggles boolean, ends_run boolean,
+    lines bigint, toggled bigint, opened_from_outside bigint, opened_from_inside bigint"""
 
-def numbered_records(lines: DataFrame, unit: str, fields: Sequence[str], number: str) -> DataFrame:
-    """Parse the physical lines of CSV files into all-text records, counted from 1 as ``number`` within each ``unit``.
 
-    ``lines`` has the ``unit``, the ``part`` that orders its files, the ``file_block_start`` of Spark's file metadata
-    and the line's ``value``, straight from a text scan. Every file starts with a header.
+def numbered_records(
+    text_scan: DataFrame,
+    fields: Sequence[str],
+    unit_of: Callable[[Column], Column] = lambda path: path,
+    part_of: Callable[[Column], Column] = lambda path: path,
+) -> DataFrame:
+    """``unit``, ``record_no`` from 1 and the text ``fields`` of CSV files that were read by ``spark.read.text``.
 
-    Spark's own reader needs one task per file as soon as values may hold line breaks, and rewrites those breaks in
-    CRLF files. Lines split freely instead: one with an odd number of quotes opens a record that goes on and the next
-    such line closes it, so counting them tells where records start. Only records that span lines are then grouped.
+    Files whose paths have the same ``unit_of`` are numbered as one, in the order of their ``part_of``. Each file's
+    header says where its fields are; a field that it lacks is null.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    marked = lines.withColumns(
-        {"line": F.monotonically_increasing_id(), "toggles": quotes % 2 == 1, "blank": F.col("value").isin("", "\r")}
+    lines = text_scan.select(*(f"_metadata.{name}" for name in _SPLIT), "value").mapInArrow(_count_lines, _COUNTED_LINES)
+    splits = materialize(_describe_splits(lines, fields, unit_of, part_of))
+    width = splits.agg(F.max("width")).first()[0] or 1
+
+    inside, toggles = F.col("starts_inside"), F.col("toggles")
+    continues = ((F.col("toggled") - toggles.cast("int")) % 2 == 1) != inside
+    opened = _opened(inside) - F.col("header_ahead").cast("int")
+    numbered = (
+        lines.join(splits, _SPLIT)
+        .where((~F.col("header_ahead") | (opened > 0)) & (continues | ~F.col("value").isin("", "\r")))
+        .withColumns({"record_no": F.col("records_before") + opened, "spans_lines": toggles | continues})
     )
-    series = Series(marked, [unit], ["part", "file_block_start", "line"], derived_from=lines).extend(
-        toggles_before=count_rows(F.col("toggles"), Extent.BEFORE), part_before=shifted("part", 1)
+    whole_lines = numbered.where(~F.col("spans_lines")).select("unit", "record_no", "positions", "value")
+    records = whole_lines.unionByName(_join_lines(numbered.where("spans_lines")))
+
+    columns = ", ".join(f"c{position} string" for position in range(width))
+    parsed = F.from_csv(F.rtrim("value", F.lit("\r")), columns, _PARSE_OPTIONS)
+    cells = records.select("unit", "record_no", "positions", F.inline(F.array(parsed)))
+    picked = (F.elt(F.col("positions")[index], *cells.columns[3:]).alias(name) for index, name in enumerate(fields))
+    return cells.select("unit", "record_no", *picked)
+
+
+def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add running counts within each split: of lines, of those that toggle the quoting, and of opened records."""
+    current_split, so_far = None, np.zeros(4, dtype=np.int64)
+    for run in (run for batch in batches for run in _runs_of_one_split(batch)):
+        split = [run[name][0].as_py() for name in _SPLIT]
+        if split != current_split:
+            current_split, so_far = split, np.zeros(4, dtype=np.int64)
+        toggles = pc.count_substring(run["value"], '"').to_numpy() % 2 == 1
+        filled = ~pc.is_in(run["value"], pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
+        flipped = (so_far[1] + np.cumsum(toggles) - toggles) % 2 == 1
+        steps = [np.ones(len(run), dtype=np.int64), toggles, filled & ~flipped, filled & flipped]
+        counts = so_far[:, None] + np.cumsum(steps, axis=1)
+        so_far = counts[:, -1]
+        added = {"toggles": toggles, "ends_run": counts[0] == so_far[0]}
+        added.update(zip(("lines", "toggled", "opened_from_outside", "opened_from_inside"), counts))
+        yield pa.record_batch({**dict(zip(run.schema.names, run.columns)), **added})
+
+
+def _runs_of_one_split(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """A task reads its splits one after the other, so a batch consists of a few runs."""
+    if not len(batch):
+        return []
+    changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _SPLIT))
+    starts = [0, *(np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1)]
+    return [batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)])]
+
+
+def _opened(starts_inside: Column) -> Column:
+    return F.when(starts_inside, F.col("opened_from_inside")).otherwise(F.col("opened_from_outside"))
+
+
+def _describe_splits(
+    lines: DataFrame, fields: Sequence[str], unit_of: Callable[[Column], Column], part_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Per split: whether it starts inside quotes or ahead of the header, the records before it, and the layout."""
+    opens_split = (F.col("opened_from_outside") == 1) & ~F.col("value").isin("", "\r")
+    totals = (F.max(name).alias(name) for name in ("toggled", "opened_from_outside", "opened_from_inside"))
+    first_line = F.min_by("value", F.when(opens_split, F.col("lines"))).alias("first_line")
+    splits = lines.where(F.col("ends_run") | opens_split).groupBy(*_SPLIT).agg(*totals, first_line)
+
+    path, earlier = F.col("file_path"), (Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("unit", path).orderBy("file_block_start")
+    in_unit = Window.partitionBy("unit").orderBy(part_of(path), *_SPLIT).rowsBetween(*earlier)
+    header = F.first("first_line", ignorenulls=True).over(in_file)
+    quoted_names = F.regexp_extract_all(F.rtrim(header, F.lit("\r")), F.lit(rf"(?:\A|(?<=,))\G({_FIELD}),?"))
+    names = F.transform(quoted_names, lambda name: F.btrim(name, F.lit('"')))
+    records = F.greatest(F.col("opened") - F.col("header_ahead").cast("int"), F.lit(0))
+    return (
+        splits.withColumn("unit", unit_of(path))
+        .withColumn("starts_inside", F.zeroifnull(F.sum("toggled").over(in_file.rowsBetween(*earlier))) % 2 == 1)
+        .withColumns({"opened": _opened(F.col("starts_inside")), "names": names})
+        .withColumn("header_ahead", F.zeroifnull(F.sum("opened").over(in_file.rowsBetween(*earlier))) == 0)
+        .select(
+            *_SPLIT,
+            "unit",
+            "starts_inside",
+            "header_ahead",
+            F.zeroifnull(F.sum(records).over(in_unit)).alias("records_before"),
+            F.size("names").alias("width"),
+            F.array(*(F.nullifzero(F.array_position("names", name)).cast("int") for name in fields)).alias("positions"),
+        )
     )
-    continues = F.col("toggles_before") % 2 == 1
-    opens_record = ~continues & ~F.col("blank") & (F.col("part_before") == F.col("part"))
-    numbered = series.with_columns(**{number: count_rows(opens_record)}).where(opens_record | continues)
-
-    spans_lines = F.col("toggles") | continues
-    pieces = F.sort_array(F.collect_list(F.struct("part", "file_block_start", "line", "value")))
-    joined = numbered.where(spans_lines).groupBy(unit, number).agg(F.array_join(pieces["value"], "\n").alias("value"))
-    complaint = F.raise_error(F.format_string("record %d of %s has a stray quote", number, unit))
-    checked = joined.withColumn("value", F.when(F.col("value").rlike(_RECORD), F.col("value")).otherwise(complaint))
-    texts = numbered.where(~spans_lines).select(unit, number, "value").unionByName(checked)
-    schema = ", ".join(f"`{name}` string" for name in fields)
-    record = F.from_csv(F.rtrim("value", F.lit("\r")), schema, _PARSE_OPTIONS)
-    return texts.select(number, unit, F.inline(F.array(record)))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Put the records that span lines together. A quote inside an unquoted value would swallow records, and raises."""
+    pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "lines", "value")))
+    joined = lines.groupBy("unit", "record_no", "positions").agg(F.array_join(pieces["value"], "\n").alias("value"))
+    complaint = F.raise_error(F.format_string("record %d of %s has a stray quote", "record_no", "unit"))
+    return joined.withColumn("value", F.when(F.col("value").rlike(_RECORD), F.col("value")).otherwise(complaint))

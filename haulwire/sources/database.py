@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from haulwire.sources.storage import is_local, work_folder
 
 URL_SETTING = "spark.haulwire.jdbcUrl"
 PAGE_SIZE = 100
+LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -41,16 +44,31 @@ class Database:
         return cls(spark, "jdbc:derby:memory:haulwire;create=true")
 
     def replace(self, rows: DataFrame, table: str, page_size: int = PAGE_SIZE) -> None:
-        """Create ``table`` anew from the rows' schema and insert them, ``page_size`` per statement batch."""
-        self._write(rows, table, "overwrite", page_size)
+        """Create ``table`` anew from the rows' schema and insert them, ``page_size`` per statement batch.
+
+        A task that is lost right after its commit is run again and inserts its rows twice. The load is therefore
+        counted, and started over if the count is wrong.
+        """
+        expected = rows.count()
+        for _ in range(LOAD_ATTEMPTS):
+            self._write(rows, table, page_size)
+            if self._first(f"SELECT COUNT(*) AS loaded FROM {table}")[0] == expected:
+                return
+        raise RuntimeError(f"{table} did not hold exactly {expected} rows after {LOAD_ATTEMPTS} loads")
 
     def append(self, rows: DataFrame, table: str, page_size: int = PAGE_SIZE) -> None:
-        self._write(rows, table, "append", page_size)
+        """Add rows that have the table's columns, all or none: they are staged, and moved by a single statement."""
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        self.replace(rows.select(self._reader().option("dbtable", table).load().columns), staging, page_size)
+        try:
+            self._execute(f"INSERT INTO {table} SELECT * FROM {staging}")
+        finally:
+            self._execute(f"DROP TABLE {staging}")
 
     def read_table(self, table: str, split_by: str) -> DataFrame:
         """The table, read in parallel ranges of the integer column ``split_by``, named as the database quotes it."""
         extremes = f"SELECT MIN({split_by}) AS lowest, MAX({split_by}) AS highest FROM {table}"
-        low, high = self._reader().option("query", extremes).load().first()
+        low, high = self._first(extremes)
         ranges = {"partitionColumn": split_by, "lowerBound": low or 0, "upperBound": high or 0}
         return self._reader().options(dbtable=table, numPartitions=self.connections, **ranges).load()
 
@@ -61,6 +79,18 @@ class Database:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, fetchsize=10_000).options(**self.options)
 
-    def _write(self, rows: DataFrame, table: str, mode: str, page_size: int) -> None:
+    def _first(self, query: str) -> Row:
+        return self._reader().option("query", query).load().first()
+
+    def _write(self, rows: DataFrame, table: str, page_size: int) -> None:
         writer = rows.write.options(**self.options).options(batchsize=page_size, numPartitions=self.connections)
-        writer.jdbc(self.url, table, mode)
+        writer.jdbc(self.url, table, "overwrite")
+
+    def _execute(self, statement: str) -> None:
+        """Run a statement that returns no rows, for which Spark's JDBC source has no call."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)

@@ -100,7 +100,7 @@ class ExtractPublisher(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         extracts = batch.where(F.isnotnull("event_type"))
         feed = self.source.records(extracts.select("object_key"))
-        events = paginate(signed_events(feed, self.lookups()), feed, self.page_size)
+        events = paginate(signed_events(feed, self.lookups()), self.page_size)
         self.pages.append(_pages(self.outbox.publish(events, batch_id), extracts), batch_id)
         self.quarantine.append(batch.where(F.isnull("event_type")).select("object_key"), batch_id)
 

@@ -7,19 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwire.milestones.event_status import fold_process_states, process_states, status_changes
+from haulwire.milestones.event_status import fold_process_states, latest_per_id, process_states, status_changes
 from haulwire.milestones.orders import OrderLookups
-from haulwire.milestones.payloads import DEFAULT_RETAILER, assess
+from haulwire.milestones.payloads import DEFAULT_RETAILER, assess, busy_orders
 from haulwire.milestones.records import to_process
-from haulwire.operators.lookups import last_per_key
-from haulwire.operators.sizing import is_small
+from haulwire.operators.sizing import input_bytes
 from haulwire.sources.batch_tables import KeyedTable
 from haulwire.streaming.job import StreamJob
 
 
 def status_table_at(spark: SparkSession, path: str) -> KeyedTable:
     """The status table of the job that lives at ``path``. Its stream of changes is the input of stage two."""
-    return KeyedTable(spark, f"{path}/event_status", lambda changes: last_per_key(changes, ["id"], "sequence_no"))
+    return KeyedTable(spark, f"{path}/event_status", latest_per_id, log_every_change=True)
 
 
 class MilestoneUpdates(StreamJob):
@@ -48,9 +47,10 @@ class MilestoneUpdates(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lookups = self.lookups()
-        if not is_small(lookups.addresses):
+        if input_bytes(batch) < input_bytes(lookups.addresses):
             lookups = lookups.narrowed_to(batch)
-        stored = self.statuses.merge(status_changes(assess(batch, lookups, self.retailer)), batch_id)
+        assessed = assess(batch, lookups, self.retailer, busy_orders(batch))
+        stored = self.statuses.merge(status_changes(assessed), batch_id)
         # Derived from the stored rows, so nothing can be marked Processed whose status row was not written.
         self.process_states.merge(process_states(stored), batch_id)
 

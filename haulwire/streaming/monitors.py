@@ -90,7 +90,7 @@ class OrderSessions(StreamJob):
         return records.selectExpr("fk_order_no", "event_time AS first_time", "event_time AS last_time", "1L AS record_count")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.bursts.merge(self._unite(batch), batch_id)
+        self.bursts.merge(batch, batch_id)
 
     def sessions(self) -> DataFrame:
         return self.bursts.current()
@@ -151,7 +151,7 @@ class StreamHealth(StreamJob):
         new = batch.where("is_new")
         poison = new.where(F.isnotnull("reason")).select("sequence_no", "created_day", "reason", "image")
         self.quarantine.append(poison, batch_id)
-        self.records.merge(self._sum_days(new.withColumn("record_count", F.lit(1))), batch_id)
+        self.records.merge(new.withColumn("record_count", F.lit(1)), batch_id)
         repeated = batch.where(F.col("copies") > 1).select("sequence_no", "created_day", "category", "copies")
         self.redelivered.merge(repeated, batch_id)
 

@@ -7,13 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwire.feed.events import fan_out, route
+from haulwire.feed.events import busy_customers, fan_out, route
 from haulwire.feed.model import FULL
 from haulwire.functions.columns import first_label
 from haulwire.functions.json_text import with_json_object
 from haulwire.functions.text import strip
-from haulwire.milestones.event_status import DELIVERED, PENDING
-from haulwire.operators.lookups import last_per_key
+from haulwire.milestones.event_status import DELIVERED, PENDING, latest_per_id
 from haulwire.sources.batch_tables import BatchTable, KeyedTable
 from haulwire.streaming.job import StreamJob
 
@@ -47,7 +46,7 @@ class PendingEvents(StreamJob):
         self.messages = BatchTable(spark, self.folder / "messages", partition_by=["topic_arn"])
         self.deliveries = BatchTable(spark, self.folder / "deliveries")
         self.quarantine = BatchTable(spark, self.folder / "quarantine")
-        self.delivered = KeyedTable(spark, self.folder / "delivered", _latest_per_id)
+        self.delivered = KeyedTable(spark, self.folder / "delivered", latest_per_id)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         pending = stream.where(F.col("delivery_status") == PENDING)
@@ -61,7 +60,8 @@ class PendingEvents(StreamJob):
         records = route(typed, self.topics()).withColumn("reason", reason)
         messages = self.messages.append(_messages(records.where(F.isnull("reason"))), batch_id)
         if self.subscriptions is not None:
-            self.deliveries.append(fan_out(messages, self.subscriptions()), batch_id)
+            busy = busy_customers(messages, row_id="sequence_no")
+            self.deliveries.append(fan_out(messages, self.subscriptions(), busy), batch_id)
         # Derived from the stored batch, which holds all of a record's messages or none.
         published = messages.where(F.col("piece_no") == 0)
         self.delivered.merge(published.select("id", "sequence_no", F.lit(DELIVERED).alias("delivery_status")), batch_id)
@@ -83,7 +83,3 @@ def _messages(records: DataFrame) -> DataFrame:
 def _set_aside(records: DataFrame) -> DataFrame:
     notification = F.format_string("Status row %s (change %d) was not published: %s", "id", "sequence_no", "reason")
     return records.select("sequence_no", "id", "customers", "payload", "reason", notification.alias("notification"))
-
-
-def _latest_per_id(marks: DataFrame) -> DataFrame:
-    return last_per_key(marks, ["id"], "sequence_no")

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach, first_per_key
-from haulwire.registry.batches import subscription_arn
 from haulwire.registry.requests import SUBSCRIBE, SUBSCRIPTION, UNSUBSCRIBE, parse_requests
+from haulwire.registry.stores import subscription_arn
 from haulwire.sources.batch_tables import BatchTable, KeyedTable
 from haulwire.streaming.job import StreamJob
 
@@ -31,7 +32,7 @@ class SubscriptionRegistry(StreamJob):
         self.registry = KeyedTable(spark, self.folder / "subscriptions", _since_last_unsubscribe)
         self.quarantine = BatchTable(spark, self.folder / "quarantine")
         held = initial.selectExpr(*_COLUMNS, f"'{SUBSCRIBE}' AS op", "CAST(NULL AS bigint) AS request_seq")
-        self.registry.merge(held, _INITIAL_BATCH)
+        self.registry.append(held, _INITIAL_BATCH)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_requests(stream, SUBSCRIBE, UNSUBSCRIBE)
@@ -58,4 +59,5 @@ def _since_last_unsubscribe(requests: DataFrame) -> DataFrame:
     unsubscribes = requests.where(F.col("op") == UNSUBSCRIBE)
     cleared = unsubscribes.groupBy(*SUBSCRIPTION).agg(F.max("request_seq").alias("cleared_at"))
     in_force = F.isnull("cleared_at") | (F.col("request_seq") >= F.col("cleared_at"))
-    return attach(requests, cleared, SUBSCRIPTION).where(in_force).drop("cleared_at")
+    persistent_callers = find_hot_keys(requests, SUBSCRIPTION, spread_by="request_seq")
+    return attach(requests, cleared, SUBSCRIPTION, hot=persistent_callers).where(in_force).drop("cleared_at")

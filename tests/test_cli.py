@@ -49,7 +49,7 @@ def test_stage_two_follows_stage_one(haulwire, spark, tmp_path):
     [
         ("merge-current", ""),
         ("compact-status", ""),
-        ("apply-requests register", "event_topics"),
+        ("apply-requests register", "event_types/rows"),
         ("stream-registry", "subscriptions"),
         ("stream-monitor distinct-milestones", "received"),
     ],

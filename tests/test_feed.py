@@ -118,12 +118,20 @@ def test_reruns_publish_and_deliver_nothing_twice_and_store_no_secret(spark, loo
     outbox = Outbox(spark, str(tmp_path))
     for keys, count in (([SHIPMENTS], 2), (None, 3), (None, 3)):
         publish_extracts(feed, lookups, outbox, object_keys=keys)
-        outbox.deliver(outbox.published(), lookups.subscriptions)
+        outbox.deliver(lookups.subscriptions)
         assert outbox.published().count() == count
     assert tuples(outbox.deliveries.read().select("input_seq", "sns_flag")) == [(1, "DIFF")]
     assert SECRET not in str(tuples(outbox.messages.read()) + tuples(outbox.deliveries.read()))
 
 
+def test_a_later_subscription_gets_no_old_messages(spark, lookups, tmp_path):
+    outbox = Outbox(spark, str(tmp_path))
+    publish_extracts(feed_of(spark, {}), lookups, outbox)
+    outbox.deliver(lookups.subscriptions)
+    outbox.deliver(lookups.subscriptions.withColumn("subscription_preference", F.lit("fullPayload")))
+    assert outbox.deliveries.read().count() == 0
+
+
 def test_events_wait_in_quarantine_until_their_topic_exists(spark, lookups, tmp_path):
     feed, outbox = feed_of(spark, {}), Outbox(spark, str(tmp_path))
     publish_extracts(feed, replace(lookups, topics=lookups.topics.limit(0)), outbox)
@@ -163,6 +171,24 @@ def test_landed_extracts_keep_their_text_and_order(spark, tmp_path, split):
         assert_same_rows(found, [(f"{folder.name}/shipment-info.csv000", n, *row) for n, row in enumerate(texts, 1)])
 
 
+def test_fields_are_found_by_the_header_of_each_extract(spark, tmp_path):
+    (tmp_path / "a.csv000").write_text("\ufeffid,remarks\n1,dry\n\n2,wet\n")
+    (tmp_path / "b.csv000").write_text('\n"door, side",,"remarks",id\n7,,cold,3\n')
+    (tmp_path / "c.csv000").write_text("id\n4\n")
+    (tmp_path / "d.csv000").write_text("")
+    found = read_extracts(spark, str(tmp_path), fields=["id", "remarks"])
+    expected = [("a", 1, "1", "dry"), ("a", 2, "2", "wet"), ("b", 1, "3", "cold"), ("c", 1, "4", None)]
+    assert_same_rows(found, [(f"{name}.csv000", *record) for name, *record in expected])
+
+
+def test_a_value_may_span_many_splits(spark, tmp_path):
+    remarks = "\n".join(["x,y"] * 60)
+    (tmp_path / "a.csv000").write_text(f'id,remarks\n1,"{remarks}"\n2,end\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "23"}):
+        found = read_extracts(spark, str(tmp_path), fields=["id", "remarks"]).drop("object_key")
+        assert_same_rows(found, [(1, "1", remarks), (2, "2", "end")])
+
+
 def test_a_stray_quote_is_an_error_and_swallows_no_records(spark, tmp_path):
     # This extract is deliberately malformed for the test.
     (tmp_path / "shipment-info.csv000").write_text('id,remarks\n1,12" pipe\n2,dry\n3,9" pipe\n')

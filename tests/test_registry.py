@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 
-from haulwire.registry import batches
+import pytest
+
 from haulwire.registry.requests import parse_requests
+from haulwire.registry.stores import EventTypes, Subscriptions
 from tests.support import assert_same_rows, table_of, tuples
 
 VALID = {"EventType": "Milestone", "Endpoint": "https://a.example/in", "SharedSecret": "made-up", "Preference": "Change"}
@@ -53,10 +55,11 @@ def test_subscribing_writes_the_same_registry_on_a_rerun(spark, tmp_path):
     calls = [("old", VALID), ("new", VALID), ("new", {**VALID, "SharedSecret": "made-up-2"}), ("new", unknown), ("new", unknown)]
     stored = []
     for _ in range(2):
-        answers = batches.create_subscriptions(requests_of(spark, "subscribe", *calls), registry, topics, str(tmp_path))
-        stored.append(sorted(tuples(spark.read.parquet(f"{tmp_path}/subscriptions"))))
+        subscriptions = Subscriptions(str(tmp_path), registry)
+        answers = subscriptions.subscribe(requests_of(spark, "subscribe", *calls), topics)
+        stored.append(sorted(tuples(subscriptions.read())))
     assert outcomes(answers) == ["already_exists", "added", "already_exists", *["unknown_event_type"] * 2]
-    assert "made-up" not in str(tuples(spark.read.parquet(f"{tmp_path}/answers")))
+    assert "made-up" not in str(tuples(spark.read.parquet(f"{tmp_path}/answers/subscribe")))
     assert stored[0] == stored[1] and len(stored[0]) == 2
     assert stored[0][0][:5] == ("new", "Milestone", "Change", VALID["Endpoint"], "made-up") and stored[0][0][5]
 
@@ -64,15 +67,47 @@ def test_subscribing_writes_the_same_registry_on_a_rerun(spark, tmp_path):
 def test_unsubscribing_removes_a_pair_once(spark, tmp_path):
     registry = table_of(spark, "subscriptions", *({"customer_id": name, "event_type": "Milestone"} for name in "ab"))
     requests = requests_of(spark, "unsubscribe", ("b", {"EventType": "Milestone"}), ("a", VALID), ("a", VALID))
-    answers = batches.delete_subscriptions(requests, registry, str(tmp_path))
+    subscriptions = Subscriptions(str(tmp_path), registry)
+    answers = subscriptions.unsubscribe(requests)
     assert outcomes(answers) == ["invalid_body", "removed", "not_found"]
-    assert tuples(spark.read.parquet(f"{tmp_path}/subscriptions").select("customer_id")) == [("b",)]
+    assert tuples(subscriptions.read().select("customer_id")) == [("b",)]
 
 
 def test_registering_creates_two_topics(spark, tmp_path):
     body = {"EventType": "Claims"}
     requests = requests_of(spark, "register", ("guest", body), ("admin", body), ("admin", body))
-    answers = batches.register_event_types(requests, table_of(spark, "event_topics"), str(tmp_path))
+    event_types = EventTypes(str(tmp_path), table_of(spark, "event_topics"))
+    answers = event_types.register(requests)
     assert outcomes(answers) == ["denied", "created", "already_exists"]
     topics = [text for name in ("Claims_change", "Claims_fullPayload") for text in (f"arn:haulwire:topic:{name}", name)]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/event_topics"), [("Claims", *topics)])
+    assert_same_rows(event_types.read(), [("Claims", *topics)])
+
+
+def test_batches_of_different_kinds_build_on_each_other(spark, tmp_path):
+    subscriptions = Subscriptions(str(tmp_path), table_of(spark, "subscriptions"))
+    topics = table_of(spark, "event_topics", {"event_type": "Milestone"})
+
+    def later(op: str, first_seq: int, callers: str):
+        requests = requests_of(spark, op, *((caller, VALID) for caller in callers))
+        return requests.withColumn("request_seq", requests.request_seq + first_seq)
+
+    subscriptions.subscribe(later("subscribe", 0, "abc"), topics)
+    assert outcomes(subscriptions.unsubscribe(later("unsubscribe", 10, "abd"))) == ["removed", "removed", "not_found"]
+    assert outcomes(subscriptions.subscribe(later("subscribe", 20, "ac"), topics))[3:] == ["added", "already_exists"]
+    assert_same_rows(subscriptions.read().select("customer_id"), [("a",), ("c",)])
+
+
+def test_a_stop_between_the_change_and_its_answer_leaves_the_answer_the_same(spark, tmp_path, monkeypatch):
+    held = {"customer_id": "a", "event_type": "Milestone", "subscription_arn": "first"}
+    subscriptions = Subscriptions(str(tmp_path), table_of(spark, "subscriptions", held))
+    requests, merge = requests_of(spark, "unsubscribe", ("a", VALID), ("a", VALID)), subscriptions.versions.merge
+
+    def merge_and_stop(*arguments):
+        merge(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(subscriptions.versions, "merge", merge_and_stop)
+        subscriptions.unsubscribe(requests)
+    answers = subscriptions.unsubscribe(requests).select("request_seq", "outcome", "subscription_arn")
+    assert_same_rows(answers, [(0, "removed", "first"), (1, "not_found", None)])

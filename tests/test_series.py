@@ -143,6 +143,6 @@ def test_spark_can_split_the_hot_key_of_a_join_with_group_values(spark):
     }
     rows = spark.range(50_000).select("id", F.when(F.col("id") % 4 > 0, -1).otherwise(F.col("id")).alias("key"))
     with settings(spark, sensitive):
-        joined = with_group_values(rows, ["key"], first=F.min("id"))
+        joined = with_group_values(rows, ["key"], spread_by="id", first=F.min("id"))
         assert len(joined.collect()) == 50_000
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
