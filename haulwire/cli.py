@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulwire.feed import snapshots
 from haulwire.feed.current_state import CurrentState
+from haulwire.feed.dispatch import Dispatcher
 from haulwire.feed.extracts import ingest_extracts, read_extracts
 from haulwire.feed.model import EVENT_TYPES
 from haulwire.feed.outbox import FeedLookups, Outbox, publish_extracts
@@ -21,11 +23,12 @@ from haulwire.plans.catalog import named_jobs
 from haulwire.registry.requests import REGISTER, SUBSCRIBE, UNSUBSCRIBE
 from haulwire.registry.stores import EventTypes, Subscriptions
 from haulwire.session import LARGE_STATE_SETTINGS, build_session
+from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.sql_scripts import ScriptStore
 from haulwire.sources.tables import read_table, stream_table
 from haulwire.streaming import monitors
+from haulwire.streaming.change_loader import CHANGE_TABLES, ChangeLoader, landed_lines, loaded_changes_at
 from haulwire.streaming.extract_publisher import ExtractPublisher, FeedTable, LandingFolder
-from haulwire.streaming.job import StreamJob
 from haulwire.streaming.milestone_updates import MilestoneUpdates, status_table_at
 from haulwire.streaming.pending_events import PendingEvents, split_customer_lists
 from haulwire.streaming.subscription_registry import SubscriptionRegistry
@@ -33,6 +36,7 @@ from haulwire.streaming.subscription_registry import SubscriptionRegistry
 # Each monitor and the change stream that it follows.
 MONITORS = {
     "distinct-milestones": (monitors.DistinctMilestones, "milestone_changes"),
+    "order-statuses": (monitors.OrderStatuses, "milestone_changes"),
     "status-counts": (monitors.StatusCounts, "milestone_changes"),
     "order-sessions": (monitors.OrderSessions, "milestone_changes"),
     "stream-health": (monitors.StreamHealth, "milestone_changes"),
@@ -43,7 +47,9 @@ OPTIONS = {
     "job": {"help": "a name from the list command"},
     "op": {"choices": [SUBSCRIBE, UNSUBSCRIBE, REGISTER]},
     "monitor": {"choices": list(MONITORS)},
-    "landing": {"help": "the folder in which CSV extracts land"},
+    "table": {"choices": list(CHANGE_TABLES)},
+    "landing": {"help": "the folder in which the files land"},
+    "transport": {"help": "the function that sends a page of deliveries, as package.module:function"},
     "scripts": {"help": "the folder of stored SQL scripts"},
     "key": {"help": "the script's path within that folder"},
     "--tables": {"required": True, "help": "the folder of input tables"},
@@ -58,6 +64,7 @@ OPTIONS = {
     "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "a value for the script's :NAME"},
     "--every": {"help": 'keep running, with a batch at this interval ("1 minute"); by default stop when caught up'},
     "--horizon": {"help": 'bound the state by giving up on records that come later than this ("30 days")'},
+    "--changes": {"help": "read the changes of the stream-changes job with this state folder instead of the table"},
     "--follow": {"help": "read the status changes of the stream-milestones job with this state folder"},
 }
 
@@ -127,18 +134,29 @@ def apply_requests(spark: SparkSession, args: Namespace) -> None:
         subscriptions.unsubscribe(requests)
 
 
+def send(spark: SparkSession, args: Namespace) -> None:
+    """Send a job's new deliveries through a transport, and keep a receipt for each."""
+    deliveries, receipts = (BatchTable(spark, f"{args.state}/{name}") for name in ("deliveries", "receipts"))
+    Dispatcher(pkgutil.resolve_name(args.transport)).send_new(deliveries, receipts)
+
+
+def stream_changes(spark: SparkSession, args: Namespace) -> None:
+    """Load JSON change records as they land, setting damaged lines aside."""
+    ChangeLoader(spark, args.state, args.table).run(landed_lines(spark, args.landing), args.every)
+
+
 def stream_extracts(spark: SparkSession, args: Namespace) -> None:
     """Publish each extract as it arrives."""
     source = LandingFolder(spark, args.landing) if args.landing else FeedTable(spark, args.tables)
     job = ExtractPublisher(spark, args.state, source, partial(FeedLookups.read, spark, args.tables))
-    _follow(job, source.arrivals(), args)
+    job.run(source.arrivals(), args.every)
 
 
 def stream_milestones(spark: SparkSession, args: Namespace) -> None:
     """Turn milestone changes into Pending and Error status rows."""
     lookups = partial(OrderLookups.read, spark, args.tables)
     job = MilestoneUpdates(spark, args.state, lookups, redelivery_horizon=args.horizon)
-    _follow(job, stream_table(spark, args.tables, "milestone_changes"), args)
+    job.run(_change_stream(spark, args, "milestone_changes"), args.every)
 
 
 def stream_pending(spark: SparkSession, args: Namespace) -> None:
@@ -146,22 +164,22 @@ def stream_pending(spark: SparkSession, args: Namespace) -> None:
     topics, registry = (partial(read_table, spark, args.tables, name) for name in ("event_topics", "subscriptions"))
     job = PendingEvents(spark, args.state, topics, registry, redelivery_horizon=args.horizon)
     if args.follow:
-        _follow(job, status_table_at(spark, args.follow).stream(), args)
+        job.run(status_table_at(spark, args.follow).stream(), args.every)
     else:
-        _follow(job, split_customer_lists(stream_table(spark, args.tables, "event_status_changes")), args)
+        job.run(split_customer_lists(_change_stream(spark, args, "event_status_changes")), args.every)
 
 
 def stream_registry(spark: SparkSession, args: Namespace) -> None:
     """Keep the subscription registry current."""
     table = partial(read_table, spark, args.tables)
     job = SubscriptionRegistry(spark, args.state, table("subscriptions"), partial(table, "event_topics"))
-    _follow(job, stream_table(spark, args.tables, "registry_requests"), args)
+    job.run(stream_table(spark, args.tables, "registry_requests"), args.every)
 
 
 def stream_monitor(spark: SparkSession, args: Namespace) -> None:
     """Run one of the stream monitors."""
     kind, table = MONITORS[args.monitor]
-    _follow(kind(spark, args.state, redelivery_horizon=args.horizon), stream_table(spark, args.tables, table), args)
+    kind(spark, args.state, redelivery_horizon=args.horizon).run(_change_stream(spark, args, table), args.every)
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
@@ -174,11 +192,13 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     merge_current: "--tables --state",
     compact_status: "--tables --state",
     apply_requests: "op --tables --state",
+    send: "transport --state",
+    stream_changes: "table landing --state --every",
     stream_extracts: "--tables --state --landing --every",
-    stream_milestones: "--tables --state --every --horizon",
-    stream_pending: "--tables --state --follow --every --horizon",
+    stream_milestones: "--tables --state --changes --every --horizon",
+    stream_pending: "--tables --state --changes --follow --every --horizon",
     stream_registry: "--tables --state --every",
-    stream_monitor: "monitor --tables --state --every --horizon",
+    stream_monitor: "monitor --tables --state --changes --every --horizon",
 }
 
 
@@ -214,5 +234,5 @@ def _emit(result: DataFrame, output: str | None) -> None:
         result.show()
 
 
-def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
-    job.start(stream, args.every).awaitTermination()
+def _change_stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    return loaded_changes_at(spark, args.changes).stream() if args.changes else stream_table(spark, args.tables, table)

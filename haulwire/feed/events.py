@@ -15,7 +15,7 @@ from haulwire.operators.lookups import attach
 from haulwire.registry.requests import CHANGES_ONLY, FULL_PAYLOAD, SUBSCRIPTION
 
 # The kind of event that each subscription preference asks for.
-_PREFERRED_FLAG = {FULL_PAYLOAD: FULL, CHANGES_ONLY: DIFF}
+PREFERRED_FLAG = {FULL_PAYLOAD: FULL, CHANGES_ONLY: DIFF}
 
 _SIGNED_ENDING = ',"Signature":"%s"}'
 _SIGNED_ENDING_LENGTH = len(_SIGNED_ENDING % ("0" * 64))
@@ -62,7 +62,7 @@ def route(events: DataFrame, topics: DataFrame) -> DataFrame:
 
 def fan_out(events: DataFrame, subscriptions: DataFrame, busy: HotKeys = NO_HOT_KEYS) -> DataFrame:
     """One row per event that its customer's subscription asks for, with ``endpoint`` and ``subscription_arn``."""
-    wanted = recode("subscription_preference", _PREFERRED_FLAG).alias("sns_flag")
+    wanted = recode("subscription_preference", PREFERRED_FLAG).alias("sns_flag")
     listeners = subscriptions.select(*SUBSCRIPTION, wanted, "endpoint", "subscription_arn")
     return attach(events, listeners, [*SUBSCRIPTION, "sns_flag"], "inner", hot=busy)
 

@@ -12,7 +12,8 @@ from haulwire.feed.events import build_events, busy_customers, fan_out, route, s
 from haulwire.feed.model import ALL_EVENT_TYPES, DIFF
 from haulwire.feed.prepare import prepare
 from haulwire.functions.clock import floor_div
-from haulwire.operators.hot_keys import HotKeys
+from haulwire.operators.hot_keys import HotKeys, find_hot_keys
+from haulwire.operators.lookups import attach
 from haulwire.operators.measures import count_rows
 from haulwire.operators.series import Series
 from haulwire.operators.sizing import reusable
@@ -85,6 +86,13 @@ class Outbox:
             return self.messages.append(messages, batch_id)
         return self.messages.append_missing(messages, ["object_key", "disposition"])
 
+    def unpublished(self, feed: DataFrame) -> DataFrame:
+        """The records of the extracts that have no published message yet."""
+        if not self.messages.exists():
+            return feed
+        longest = find_hot_keys(feed, ["object_key"], spread_by="input_seq")
+        return attach(feed, self.published().select("object_key").distinct(), ["object_key"], "left_anti", hot=longest)
+
     def published(self) -> DataFrame:
         return self.messages.read().where(F.col("disposition") == PUBLISHED)
 
@@ -112,4 +120,4 @@ def publish_extracts(
     """Publish the named extracts of ``feed``, by default all. A rerun publishes nothing twice."""
     if object_keys is not None:
         feed = feed.where(F.col("object_key").isin(list(object_keys)))
-    outbox.publish(signed_events(feed, lookups, event_types))
+    outbox.publish(signed_events(outbox.unpublished(feed), lookups, event_types))

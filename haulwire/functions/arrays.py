@@ -28,6 +28,22 @@ def take(array: ColumnOrName, positions: Column) -> Column:
     return F.transform(positions, lambda index: F.get(array, index))
 
 
+def delete_at(array: ColumnOrName, positions: Column) -> Column:
+    """Without the elements at the given positions."""
+    return F.filter(array, lambda _, index: ~F.array_contains(positions, index))
+
+
+def reshape_rows(array: ColumnOrName, width: int) -> Column:
+    """Consecutive rows of ``width`` elements, the last one shorter if need be."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(array), F.lit(width)), lambda start: start < F.size(array))
+    return F.transform(starts, lambda start: F.slice(array, start + 1, width))
+
+
+def transpose_rows(matrix: ColumnOrName) -> Column:
+    """The columns of an array of rows, as many as the first row has; null where a later row is too short."""
+    return F.transform(F.flatten(F.slice(matrix, 1, 1)), lambda _, at: F.transform(matrix, lambda row: F.get(row, at)))
+
+
 def trim_zeros(array: ColumnOrName) -> Column:
     """Without leading and trailing zeros."""
     kept = nonzero_positions(array)
@@ -58,6 +74,15 @@ def array_total(array: ColumnOrName) -> Column:
     return F.aggregate(array, F.lit(0.0), lambda total, value: total + value)
 
 
+def running_totals(array: ColumnOrName) -> Column:
+    """The sum up to each element."""
+
+    def extended(totals: Column, value: Column) -> Column:
+        return F.array_append(totals, F.element_at(totals, -1) + value)
+
+    return F.slice(F.aggregate(array, F.lit([0.0]).cast("array<double>"), extended), 2, F.size(array))
+
+
 def dot(first: ColumnOrName, second: ColumnOrName) -> Column:
     """The inner product; null if the lengths differ."""
     return array_total(F.zip_with(first, second, lambda a, b: a * b))
@@ -66,3 +91,17 @@ def dot(first: ColumnOrName, second: ColumnOrName) -> Column:
 def norm(array: ColumnOrName) -> Column:
     """The Euclidean length."""
     return F.sqrt(dot(array, array))
+
+
+def cross(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """The vector product of two arrays of three."""
+    a, b = as_column(first), as_column(second)
+    return F.array(*(a[i] * b[j] - a[j] * b[i] for i, j in ((1, 2), (2, 0), (0, 1))))
+
+
+def spaced(first: Column, last: Column, count: int, *, geometric: bool = False) -> Column:
+    """``count`` values from ``first`` to ``last`` in equal steps, or in equal ratios if both have the same sign."""
+    shares = [place / (count - 1) for place in range(1, count - 1)]
+    if geometric:
+        return F.when(first * last > 0, F.array(first, *(first * (last / first) ** share for share in shares), last))
+    return F.when(F.isnotnull(last - first), F.array(first, *(first + (last - first) * share for share in shares), last))

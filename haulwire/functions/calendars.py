@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from haulwire.functions.clock import DAY, floor_div, micros, plus_micros, utc_date, utc_midnight
 from haulwire.functions.columns import ColumnOrName, as_column
+from haulwire.functions.numbers import clip
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY, SUNDAY = range(7)
 
@@ -147,3 +149,38 @@ def add_workdays(instant: ColumnOrName, count: int) -> Column:
     # A weekend day counts as the Friday before it going forward, and as the Monday after it going back.
     target = F.least(weekday, F.lit(FRIDAY if count > 0 else FRIDAY + 1)) + count
     return plus_micros(instant, (floor_div(target, 5) * 7 + F.pmod(target, F.lit(5)) - weekday) * DAY)
+
+
+def half_month_end(day: ColumnOrName, middle: int = 15) -> Column:
+    """The first date strictly after this one that is the ``middle`` or the last day of a month."""
+    tomorrow = F.date_add(day, 1)
+    mid_month = F.date_add(F.trunc(tomorrow, "month"), middle - 1)
+    return F.when(tomorrow <= mid_month, mid_month).otherwise(F.last_day(tomorrow))
+
+
+@dataclass(frozen=True)
+class RetailCalendar:
+    """Fiscal years of 52 or 53 whole weeks, ending on the last ``weekday`` of a month or on the one nearest its end."""
+
+    last_month: int = 1
+    weekday: int = SATURDAY
+    nearest: bool = True
+
+    def year_bounds(self, day: ColumnOrName) -> tuple[Column, Column]:
+        """The first and the last date of the fiscal year that holds the date."""
+        # A week belongs to the month of its last day, or under the "nearest" rule to that of its middle day.
+        slack = 3 if self.nearest else 0
+        deciding_day = F.date_sub(weekday_on_or_after(day, self.weekday), slack)
+        closing_year = F.year(F.add_months(deciding_day, 12 - self.last_month))
+
+        def year_end(year: Column) -> Column:
+            month_end = F.last_day(F.make_date(year, F.lit(self.last_month), F.lit(1)))
+            return weekday_on_or_before(F.date_add(month_end, slack), self.weekday)
+
+        return F.date_add(year_end(closing_year - 1), 1), year_end(closing_year)
+
+
+def week_and_quarter(day: ColumnOrName, year_start: ColumnOrName) -> tuple[Column, Column]:
+    """The week and the 13-week quarter of a fiscal year, both from 1. A 53rd week belongs to the last quarter."""
+    weeks_before = F.floor(F.date_diff(day, year_start) / 7)
+    return (weeks_before + 1).cast("int"), clip(F.floor(weeks_before / 13) + 1, upper=4).cast("int")

@@ -5,12 +5,15 @@ Both stay in the JVM, read times without an offset as UTC, and give null instead
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwire.functions.calendars import iso_week_date, weekday_on_or_after
 from haulwire.functions.clock import HOUR, MINUTE, SECOND, plus_micros, utc_midnight
-from haulwire.functions.columns import ColumnOrName, let
+from haulwire.functions.columns import ColumnOrName, let, with_columns_once
 
 MONTH_NAMES = "january february march april may june july august september october november december".split()
 WEEKDAY_NAMES = "monday tuesday wednesday thursday friday saturday sunday".split()
@@ -18,28 +21,61 @@ WEEKDAY_NAMES = "monday tuesday wednesday thursday friday saturday sunday".split
 _MONTH = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTH_NAMES)
 _WEEKDAY = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in WEEKDAY_NAMES)
 _ORDINAL = r"(?:st|nd|rd|th)"
+_YEAR = r"(?!0000)\d{4}"
+_UP_TO_12 = r"(?:0?\d|1[0-2])"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+
+# What the tolerant reader looks for, in three passes over the lower-case text.
+_CLOCK = (
+    r"(?:(?<=\d)t|(?<![\d:]))(\d\d?)(?=:\d\d|\s?[ap]\.?m\b)(?::(\d\d)(?::(\d\d)(?:\.\d+)?)?)?"
+    r"(?:\s?([ap])\.?m\b)?(?:z\b|([+-])(\d\d):?(\d\d)\b)?"
+)
+_CLOCK_PATTERNS = {"clock": _CLOCK, "noon": r"\b(noon)\b"}
+_DIGIT_PATTERNS = {
+    "week": r"(?<!\d)([1-9]\d{3})-w(\d\d)-(\d)(?!\d)",
+    "year_first": r"(?<!\d)(\d{4})(?:([-/.])(\d\d?)\2(\d\d?)|(?<=19\d\d|20\d\d)(\d\d)(\d\d))(?!\d)",
+    "year_last": r"(?<![\d/.-])(\d\d?)(?=/|[-.]\d\d?[-.]\d)([-/.])(\d\d?)(?:\2(\d{4}|\d\d))?(?!\d)",
+}
+_MONTH_WORD = rf"(?<![a-z])({_MONTH}|sept)(?![a-z])"
+_WORD_PATTERNS = {
+    "year": r"(?<![\d#])((?:19|20)\d\d)(?!\d)",
+    "month": _MONTH_WORD,
+    "day_before_month": rf"(?<!\d)(\d\d?){_ORDINAL}?(?: of)?[ -]*{_MONTH_WORD}",
+    "day_after_month": rf"{_MONTH_WORD}\.?[ -]*(?:the )?(\d\d?)(?!\d)",
+    "ordinal": rf"\b(\d\d?){_ORDINAL}\b",
+    "weekday": rf"\b({_WEEKDAY}|tues|thurs?)\b",
+}
+
+
+def _with_matches(rows: DataFrame, text: str, patterns: Mapping[str, str]) -> DataFrame:
+    """Add the groups of each pattern's first match as an array, where ``regexp_extract`` would search once per group."""
+
+    def groups(pattern: str) -> Column:
+        listed = "|".join(f"${group}" for group in range(1, re.compile(pattern).groups + 1))
+        found = F.regexp_replace(text, rf"(?s)\A.*?(?:{pattern}).*", listed)
+        return F.when(F.col(text).rlike(pattern), F.split(found, r"\|"))
+
+    return with_columns_once(rows, {f"_{name}": groups(pattern) for name, pattern in patterns.items()})
 
 
 class _Match:
-    """The groups of a pattern's first match in a text; each is null if it took no part."""
+    """The match of a named pattern. Its groups are null without a match, and empty if they took no part in it."""
 
-    def __init__(self, text: Column, pattern: str) -> None:
-        self.text, self.pattern = text, pattern
-        self.found = text.rlike(pattern)
+    def __init__(self, name: str) -> None:
+        self.groups = F.col(f"_{name}")
+        self.found = self.groups.isNotNull()
 
     def __getitem__(self, group: int) -> Column:
-        return F.regexp_extract(self.text, self.pattern, group)
+        return self.groups[group - 1]
 
     def number(self, group: int) -> Column:
-        return self[group].try_cast("int")
+        return F.when(self[group] != "", self[group].cast("int"))
 
     def numbers(self, *groups: int) -> list[Column]:
         return [self.number(group) for group in groups]
 
     def name_number(self, group: int, names: list[str]) -> Column:
-        """The position from 1 of a full or three-letter English name."""
-        initials = F.lit(",".join(name[:3] for name in names))
-        return F.nullifzero(F.find_in_set(F.lower(F.left(self[group], F.lit(3))), initials))
+        return _name_number(self[group], names)
 
     def offset_minutes(self, sign_group: int) -> Column:
         """A zone offset from the three groups sign, hours and minutes: 0 if absent, null if impossible."""
@@ -47,8 +83,11 @@ class _Match:
         sign = F.when(self[sign_group] == "-", -1).otherwise(1)
         return F.when((hours < 24) & (minutes < 60), sign * (hours * 60 + minutes))
 
-    def removed(self) -> Column:
-        return F.regexp_replace(self.text, self.pattern, " ")
+
+def _name_number(name: Column, names: list[str]) -> Column:
+    """The position from 1 of a full or three-letter English name."""
+    initials = F.lit(",".join(known[:3] for known in names))
+    return F.nullifzero(F.find_in_set(F.lower(F.left(name, F.lit(3))), initials))
 
 
 def _date(year: Column, month: Column, day: Column) -> Column:
@@ -76,41 +115,61 @@ def parse_mixed_date(text: ColumnOrName, *, day_first: bool = False) -> Column:
     """
     trimmed = F.trim(text)
 
-    def layout(pattern: str) -> _Match:
-        return _Match(trimmed, rf"\A{pattern}\z")
-
-    plain = layout(r"(\d{4})(-?)(\d\d)\2(\d\d)")
-    stamped = layout(r"(\d{4})-(\d\d)-(\d\d)T(\d\d):(\d\d):(\d\d)(?:Z|([+-])(\d\d):(\d\d))?")
-    week = layout(r"(?!0000)(\d{4})-W(\d\d)-(\d)")
-    slashed = layout(r"(\d\d?)/(\d\d?)/(\d{4})(?: (\d\d?):(\d\d))?")
-    day_named = layout(rf"(?i)(\d\d?) ({_MONTH}) (\d{{4}})")
-    named_day = layout(rf"(?i)({_MONTH}) (\d\d?), (\d{{4}})")
-    slashed_day = _date(slashed.number(3), *_month_and_day(*slashed.numbers(1, 2), day_first))
-    readings = {
-        plain: utc_midnight(_date(*plain.numbers(1, 3, 4))),
-        slashed: _instant(slashed_day, *slashed.numbers(4, 5), F.lit(0)),
-        stamped: _instant(_date(*stamped.numbers(1, 2, 3)), *stamped.numbers(4, 5, 6), stamped.offset_minutes(7)),
-        week: utc_midnight(iso_week_date(*week.numbers(1, 2, 3))),
-        day_named: utc_midnight(_date(day_named.number(3), day_named.name_number(2, MONTH_NAMES), day_named.number(1))),
-        named_day: utc_midnight(_date(named_day.number(3), named_day.name_number(1, MONTH_NAMES), named_day.number(2))),
-    }
-    return F.coalesce(*(F.when(match.found, instant) for match, instant in readings.items()))
+    def fits(pattern: str) -> Column:
+        return trimmed.rlike(rf"\A{pattern}\z")
+
+    def named_month(name: Column, day: Column) -> Column:
+        number = _name_number(name, MONTH_NAMES).cast("string")
+        return F.concat(F.concat_ws("-", F.right(trimmed, F.lit(4)), number, day), F.lit(" 0:0:0"))
+
+    # Every layout is rewritten as "year-month-day hour:minute:second", so that a single cast checks the calendar.
+    month_leads = trimmed.rlike(rf"\A\d++/(?!{_UP_TO_12}/)" if day_first else rf"\A{_UP_TO_12}/")
+    slashed = F.regexp_replace(
+        F.concat(trimmed, F.lit(" 0:0")),
+        r"(\d++)/(\d++)/(\d++) (\S++).*",
+        F.when(month_leads, "$3-$1-$2 $4:0").otherwise("$3-$2-$1 $4:0"),
+    )
+    first_word, second_word = (F.split_part(trimmed, F.lit(" "), F.lit(place)) for place in (1, 2))
+    stamp = (
+        F.when(fits(rf"\d\d?/\d\d?/{_YEAR}(?: \d\d?:\d\d)?"), slashed)
+        .when(fits(rf"{_YEAR}(-?)\d\d\1\d\d"), F.regexp_replace(trimmed, r"(....)-?(..)-?(..)", "$1-$2-$3 0:0:0"))
+        .when(fits(rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|{_OFFSET})?"), F.left(trimmed, F.lit(19)))
+        .when(fits(rf"(?i)\d\d? (?:{_MONTH}) {_YEAR}"), named_month(second_word, first_word))
+        .when(fits(rf"(?i)(?:{_MONTH}) \d\d?, {_YEAR}"), named_month(first_word, F.rtrim(second_word, F.lit(","))))
+    )
+    # Of all layouts only the stamp with an offset is this long; as an interval, "+05:30" carries its own sign.
+    offset = F.when(F.length(trimmed) == 25, F.right(trimmed, F.lit(6)).try_cast("interval hour to minute"))
+    instant = F.concat(stamp, F.lit("Z")).try_cast("timestamp")
+    stated = plus_micros(instant, -MINUTE * F.coalesce(offset.cast("bigint"), F.lit(0)))
+
+    def week_date(week: Column) -> Column:
+        return utc_midnight(iso_week_date(*(F.substring(week, *span).cast("int") for span in ((1, 4), (7, 2), (10, 1)))))
+
+    return F.when(fits(rf"{_YEAR}-W\d\d-\d"), let(trimmed, week_date)).otherwise(stated)
 
 
 def with_fuzzy_date(rows: DataFrame, text: str, default: Column, name: str, *, day_first: bool = False) -> DataFrame:
     """Add ``name``: the time that a free text mentions, or null if it mentions none or an impossible one.
 
     Unknown words are skipped. A missing year, month or day comes from the date ``default`` (cut back to the month's
-    length), a missing clock time is midnight, and a weekday without a day means the next such day. Each step below
+    length), a missing clock time is midnight, and a weekday without a day means the next such day. Each pass below
     takes what it recognises out of the text, so no number is read twice.
     """
-    parts = rows.withColumn("_rest", F.lower(text))
-    for name_of_part, read in (("_clock", _read_clock), ("_digits", _read_digit_date), ("_words", _read_worded_date)):
-        fields, rest = read(F.col("_rest"), day_first)
-        parts = parts.withColumns({name_of_part: F.struct(*(f.alias(n) for n, f in fields.items())), "_rest": rest})
+    # Most texts fit a usual layout. They skip the passes, none of which spends time on a null.
+    parts = rows.withColumn("_strict", parse_mixed_date(text, day_first=day_first))
+    passes = (
+        (F.when(F.isnull("_strict"), F.lower(text)), _CLOCK_PATTERNS),
+        (F.regexp_replace("_rest", _CLOCK, " "), _DIGIT_PATTERNS),
+        (F.regexp_replace("_rest", r"\d++(?:[-/.]w?\d++)++", " "), _WORD_PATTERNS),
+    )
+    for rest, patterns in passes:
+        parts = _with_matches(parts.withColumn("_rest", rest), "_rest", patterns)
+    readings = {"_time": _read_clock(), "_digits": _read_digit_date(day_first), "_words": _read_worded_date()}
+    for reading, fields in readings.items():
+        parts = parts.withColumn(reading, F.struct(*(value.alias(field) for field, value in fields.items())))
 
     year, month, day = (F.coalesce(f"_digits.{part}", f"_words.{part}") for part in ("year", "month", "day"))
-    weekday, clock = F.col("_words.weekday"), F.col("_clock")
+    weekday, clock = F.col("_words.weekday"), F.col("_time")
     first = _date(F.coalesce(year, F.year(default)), F.coalesce(month, F.month(default)), F.lit(1))
 
     def within_month(start: Column) -> Column:
@@ -121,51 +180,43 @@ def with_fuzzy_date(rows: DataFrame, text: str, default: Column, name: str, *, d
 
     mentioned = F.coalesce(year, month, day, weekday, clock["hour"]).isNotNull()
     guess = _instant(let(first, within_month), clock["hour"], clock["minute"], clock["second"], clock["offset"])
-    return parts.select(*rows.columns, F.when(mentioned, guess).alias(name))
+    return parts.select(*rows.columns, F.coalesce("_strict", F.when(mentioned, guess)).alias(name))
 
 
-def _read_clock(text: Column, _day_first: bool) -> tuple[dict[str, Column], Column]:
+def _read_clock() -> dict[str, Column]:
     """``14:30``, ``2:30:15 pm`` or ``2pm``, with an optional zone offset; or the word noon."""
-    digits = r"(?:(?<=\d)t|(?<![\d:]))(\d\d?)(?=:\d\d|\s?[ap]\.?m\b)(?::(\d\d)(?::(\d\d)(?:\.\d+)?)?)?"
-    clock = _Match(text, digits + r"(?:\s?([ap])\.?m\b)?(?:z\b|([+-])(\d\d):?(\d\d)\b)?")
+    clock = _Match("clock")
     hour, half = clock.number(1), clock[4]
     on_dial = F.when(hour <= 12, hour % 12 + F.when(half == "p", 12).when(half == "a", 0))
-    fields = {
-        "hour": F.coalesce(on_dial, hour, F.when(text.rlike(r"\bnoon\b"), 12)),
+    return {
+        "hour": F.coalesce(on_dial, hour, F.when(_Match("noon").found, 12)),
         "minute": clock.number(2),
         "second": clock.number(3),
         "offset": clock.offset_minutes(5),
     }
-    return fields, clock.removed()
 
 
-def _read_digit_date(text: Column, day_first: bool) -> tuple[dict[str, Column], Column]:
+def _read_digit_date(day_first: bool) -> dict[str, Column]:
     """``2024-03-01``, ``2024/3/1``, ``20240301``, ``2024-w09-5``, ``3/1/2024``, ``3.1.24`` or ``3/1``."""
-    week = _Match(text, r"(?<!\d)([1-9]\d{3})-w(\d\d)-(\d)(?!\d)")
-    year_first = _Match(text, r"(?<!\d)(\d{4})(?:([-/.])(\d\d?)\2(\d\d?)|(?<=19\d\d|20\d\d)(\d\d)(\d\d))(?!\d)")
-    year_last = _Match(text, r"(?<![\d/.-])(\d\d?)(?=/|[-.]\d\d?[-.]\d)([-/.])(\d\d?)(?:\2(\d{4}|\d\d))?(?!\d)")
+    week, year_first, year_last = _Match("week"), _Match("year_first"), _Match("year_last")
     week_day = iso_week_date(*week.numbers(1, 2, 3))
     short_year = year_last.number(4)
     full_year = F.when(F.length(year_last[4]) == 4, short_year).otherwise(1969 + F.pmod(short_year - 69, F.lit(100)))
     month, day = _month_and_day(*year_last.numbers(1, 3), day_first)
-    fields = {
+    return {
         "year": F.coalesce(F.year(week_day), year_first.number(1), full_year),
         "month": F.coalesce(F.month(week_day), *year_first.numbers(3, 5), month),
         # Day 0 makes an impossible week date fail instead of falling back to the default.
         "day": F.coalesce(F.day(week_day), F.when(week.found, 0), *year_first.numbers(4, 6), day),
     }
-    return fields, F.regexp_replace(text, r"\d++(?:[-/.]w?\d++)++", " ")
 
 
-def _read_worded_date(text: Column, _day_first: bool) -> tuple[dict[str, Column], Column]:
+def _read_worded_date() -> dict[str, Column]:
     """Month and weekday names, a day next to the month or written as ``3rd``, and a lone four-digit year."""
-    month = _Match(text, rf"(?<![a-z])({_MONTH}|sept)(?![a-z])")
-    before = _Match(text, rf"(?<!\d)(\d\d?){_ORDINAL}?(?: of)?[ -]*+{month.pattern}")
-    after = _Match(text, rf"{month.pattern}\.?[ -]*+(?:the )?(\d\d?)(?!\d)")
-    fields = {
-        "year": _Match(text, r"(?<![\d#])((?:19|20)\d\d)(?!\d)").number(1),
-        "month": month.name_number(1, MONTH_NAMES),
-        "day": F.coalesce(after.number(2), before.number(1), _Match(text, rf"\b(\d\d?){_ORDINAL}\b").number(1)),
-        "weekday": _Match(text, rf"\b({_WEEKDAY}|tues|thurs?)\b").name_number(1, WEEKDAY_NAMES) - 1,
+    days = _Match("day_after_month").number(2), _Match("day_before_month").number(1), _Match("ordinal").number(1)
+    return {
+        "year": _Match("year").number(1),
+        "month": _Match("month").name_number(1, MONTH_NAMES),
+        "day": F.coalesce(*days),
+        "weekday": _Match("weekday").name_number(1, WEEKDAY_NAMES) - 1,
     }
-    return fields, text

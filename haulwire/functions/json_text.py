@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,17 +47,54 @@ def object_text(*members: ColumnOrName) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def lower_case_escapes(json: ColumnOrName) -> Column:
+def lower_case_escapes(text: ColumnOrName) -> Column:
     """Rewrite Spark's ``\\u001F`` escapes as ``\\u001f``, the spelling that JavaScript and Python produce."""
-    json = lowered = as_column(json)
+    text = lowered = as_column(text)
     # An escaped backslash is parked as a control character, which cannot occur unescaped in JSON.
     lowered = F.replace(lowered, F.lit("\\\\"), F.lit("\x01"))
     for code in _LETTERED_ESCAPES:
         lowered = F.replace(lowered, F.lit(f"\\u00{code}"), F.lit(f"\\u00{code.lower()}"))
-    return F.when(json.contains("\\u00"), F.replace(lowered, F.lit("\x01"), F.lit("\\\\"))).otherwise(json)
+    return F.when(text.contains("\\u00"), F.replace(lowered, F.lit("\x01"), F.lit("\\\\"))).otherwise(text)
 
 
-def append_member(json: ColumnOrName, name: str, value: ColumnOrName) -> Column:
+def append_member(text: ColumnOrName, name: str, value: ColumnOrName) -> Column:
     """Add a last member to the text of a non-empty JSON object, leaving the bytes before it untouched."""
-    opened = F.substring(json, 1, F.length(json) - 1)
+    opened = F.substring(text, 1, F.length(text) - 1)
     return F.concat(opened, F.lit(","), F.substr(object_text(as_column(value).alias(name)), F.lit(2)))
+
+
+def json_leaves(rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
+    """``ids`` with the ``path``, ``kind`` and ``value`` of every leaf of JSON objects of any shape and depth.
+
+    Members are joined by dots and all elements of an array share the step ``[]``. Other texts give no rows.
+    """
+    leaves = F.udtf(_Leaves, returnType="path string, kind string, value string", useArrow=True)
+    return rows.select(*ids, text).lateralJoin(leaves(F.col(text).outer())).select(*ids, "path", "kind", "value")
+
+
+class _Number(str):
+    """A JSON number as it was written, so that no digit is lost."""
+
+
+class _Leaves:
+    """The table function behind :func:`json_leaves`; Spark's own JSON functions need the depth to be known."""
+
+    KINDS = {str: "string", _Number: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+
+    def eval(self, text: str | None) -> Iterator[tuple[str, str, str]]:
+        try:
+            # ``int`` refuses NaN and the infinities, which are not JSON.
+            document = json.loads(text or "", parse_int=_Number, parse_float=_Number, parse_constant=int)
+        except (ValueError, RecursionError):
+            return
+        waiting = list(document.items()) if isinstance(document, dict) else []
+        while waiting:
+            path, value = waiting.pop()
+            if value and isinstance(value, dict):
+                waiting += [(f"{path}.{name}", member) for name, member in value.items()]
+            elif value and isinstance(value, list):
+                waiting += [(f"{path}[]", element) for element in value]
+            else:
+                leaf = path, self.KINDS[type(value)], value if isinstance(value, str) else json.dumps(value)
+                # An escape may spell half a surrogate pair, which UTF-8 cannot hold.
+                yield tuple(part.encode(errors="replace").decode() for part in leaf)

@@ -75,6 +75,24 @@ def strict_max(first: Column, second: Column) -> Column:
     return F.when(first.isNotNull() & second.isNotNull(), F.greatest(first, second))
 
 
+def log_add_exp(first: Column, second: Column) -> Column:
+    """The logarithm of the sum of two exponentials, without overflowing on the way."""
+    gap = F.when(first == second, 0.0).otherwise(F.abs(first - second))
+    return strict_max(first, second) + F.log1p(F.exp(-gap))
+
+
+def sinc(value: ColumnOrName) -> Column:
+    """The sine of pi times the value over that product, and 1 at 0."""
+    angle = as_column(value) * math.pi
+    return F.when(angle == 0, 1.0).otherwise(F.sin(angle) / angle)
+
+
+def is_close(value: Column, target: Column, relative: float = 1e-5, absolute: float = 1e-8) -> Column:
+    """Whether the value equals the target up to both tolerances. NaN is close to nothing, infinity only to itself."""
+    within = F.abs(value - target) <= absolute + relative * F.abs(target)
+    return F.when(is_finite(value) & is_finite(target), within).otherwise((value == target) & ~F.isnan(value))
+
+
 def gcd(first: ColumnOrName, second: Column | int) -> Column:
     """The non-negative greatest common divisor of two integers."""
 

@@ -46,7 +46,9 @@ def assess(
 
 def _with_payload(records_with_orders: DataFrame, retailer: str) -> DataFrame:
     fields = _payload_fields(retailer)
-    blank_fields = ", ".join(f"IF(payload.{name} <> '', '', '{name}')" for name in sorted(fields))
+    blank_fields = ", ".join(f"IF(payload.{name} <> '', NULL, '{name}')" for name in sorted(fields))
+    # The event's place repeats one of the other two, so it is never the only blank one.
+    all_filled = " AND ".join(f"payload.{name} <> ''" for name in fields if not name.startswith("event"))
     reason = first_label(
         {
             "missing_order_no": is_blank("fk_order_no"),
@@ -54,12 +56,12 @@ def _with_payload(records_with_orders: DataFrame, retailer: str) -> DataFrame:
             "missing_mandatory": (
                 is_blank("event_date_time") | is_blank("housebill") | F.isnull("shipper") | F.isnull("consignee")
             ),
-            "invalid_payload": F.size("blank_fields") > 0,
+            "invalid_payload": F.expr(f"({all_filled}) IS NOT TRUE"),
         }
     )
     return (
         records_with_orders.withColumn("payload", F.struct(*(value.alias(name) for name, value in fields.items())))
-        .withColumn("blank_fields", F.expr(f"array_remove(array({blank_fields}), '')"))
+        .withColumn("blank_fields", F.expr(f"array_compact(array({blank_fields}))"))
         .withColumn("reason", reason)
     )
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwire.functions.clock import DAY, HOUR, micros_between, usable_time, utc_date
 from haulwire.functions.columns import is_blank
+from haulwire.milestones.event_status import PENDING
 from haulwire.milestones.records import is_known_status, unpack
-from haulwire.operators.measures import shifted
+from haulwire.operators.measures import Sum, shifted
 from haulwire.operators.quantiles import median, sorted_values
+from haulwire.operators.resample import Frequency, downsample
 from haulwire.operators.series import Series
 from haulwire.operators.sizing import reusable
+from haulwire.sources.storage import materialize
 
 PICKED_UP, DELIVERED, CANCELLED = "PUP", "DEL", "CAN"
 
@@ -89,6 +94,18 @@ def status_periods(changes: DataFrame) -> DataFrame:
     return periods.withColumnRenamed("event_time", "since")
 
 
+def pending_backlog(status_changes: DataFrame) -> DataFrame:
+    """Per hour of capture: the status rows that became Pending, those that ceased to be, and the ``backlog`` left."""
+    is_pending = (F.col("event_name") != "REMOVE") & F.col("delivery_status").eqNullSafe(PENDING)
+    changes = status_changes.select("id", "sequence_no", "created_at", is_pending.alias("pending")).distinct()
+    moves = Series(reusable(changes), ["id"], ["sequence_no"]).with_columns(was_pending=shifted("pending", 1, False))
+    pending, was_pending = F.col("pending"), F.col("was_pending")
+    counts = {"opened": F.count_if(pending & ~was_pending), "closed": F.count_if(was_pending & ~pending)}
+    hours = downsample(moves, [], "created_at", {"hourly": Frequency.fixed(timedelta(hours=1))}, **counts)
+    timeline = materialize(hours.select(F.col("bucket_label").alias("hour"), *counts).fillna(0))
+    return Series(timeline, [], ["hour"]).with_columns(backlog=Sum(F.col("opened") - F.col("closed")))
+
+
 def _order_events(changes: DataFrame) -> Series:
     usable = ~is_blank("fk_order_no") & is_known_status() & F.isnotnull("event_time")
     events = unpack(changes).where(usable).select("fk_order_no", "event_time", "status_code").distinct()

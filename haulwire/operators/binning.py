@@ -11,8 +11,20 @@ from pyspark.sql import functions as F
 
 from haulwire.functions.clock import floor_div
 from haulwire.functions.columns import ColumnOrName, as_column
-from haulwire.functions.numbers import is_finite
-from haulwire.operators.quantiles import quantile_brackets
+from haulwire.functions.numbers import finite, is_finite
+from haulwire.operators.hot_keys import find_hot_keys
+from haulwire.operators.lookups import attach
+from haulwire.operators.quantiles import bracket, interpolate, quantile_brackets, sorted_values
+from haulwire.operators.sizing import reusable
+
+# The usual rules for the number of equal bins, from the count, the span, the deviation and the interquartile range.
+BIN_COUNT_RULES = {
+    "square_root": "sqrt(n)",
+    "sturges": "log2(n) + 1",
+    "rice": "2 * cbrt(n)",
+    "scott": "try_divide(span, deviation * cbrt(24 * sqrt(pi()) / n))",
+    "freedman_diaconis": "try_divide(span * cbrt(n), 2 * iqr)",
+}
 
 
 def cut(value: ColumnOrName, edges: Sequence, *, right: bool = True, include_outer: bool = True) -> Column:
@@ -102,3 +114,27 @@ def histogram(rows: DataFrame, axes: Mapping[str, Axis], weight: str) -> DataFra
     volume = math.prod(axis.width for axis in axes.values())
     density = F.try_divide("row_count", cells.agg(F.sum("row_count")).scalar() * volume)
     return cells.select(*indices.values(), "row_count", "weight_total", density.alias("density"))
+
+
+def fitted_histograms(rows: DataFrame, keys: Sequence[str], value: str, rules: Sequence[str]) -> DataFrame:
+    """Per key and ``rule`` of ``BIN_COUNT_RULES``: the occupied bins of the finite values, with edges and counts."""
+    values = reusable(sorted_values(rows.select(*keys, finite(value).alias("x")), keys, "x"))
+    n, shifted = F.sum("copies"), F.col("x") - F.col("low")
+    quartiles = [interpolate(bracket("x", quarter, 4)) for quarter in (1, 3)]
+    ranges = values.groupBy(*keys).agg(
+        F.min("x").alias("low"), (F.max("x") - F.min("x")).alias("span"), (quartiles[1] - quartiles[0]).alias("iqr")
+    )
+    largest = find_hot_keys(values, keys, spread_by="x")
+    mean, mean_square = (F.sum(F.col("copies") * shifted**power) / n for power in (1, 2))
+    figures = (
+        attach(values, ranges, keys, match_nulls=True, hot=largest)
+        .groupBy(*ranges.columns)
+        .agg(n.alias("n"), F.sqrt(F.abs(mean_square - mean * mean)).alias("deviation"))
+    )
+    counts = (part for rule in rules for part in (F.lit(rule), F.expr(f"greatest(ceil(round({BIN_COUNT_RULES[rule]}, 9)), 1)")))
+    grids = figures.select(*keys, "low", "span", F.stack(F.lit(len(rules)), *counts).alias("rule", "bins"))
+    bin_no = F.least(F.zeroifnull(F.floor(F.try_divide(shifted, "span") * F.col("bins"))), F.col("bins") - 1)
+    placed = attach(values, grids, keys, match_nulls=True, hot=largest).withColumn("bin_no", bin_no)
+    occupied = placed.groupBy(*grids.columns, "bin_no").agg(n.alias("row_count"))
+    edges = ["low + span * bin_no / bins AS lower_edge", "low + span * (bin_no + 1) / bins AS upper_edge"]
+    return occupied.selectExpr(*keys, "rule", "bins", "bin_no", *edges, "row_count")

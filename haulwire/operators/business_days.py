@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwire.functions.calendars import MONDAY, SATURDAY, SUNDAY, THURSDAY
-from haulwire.functions.clock import HOUR, micros, micros_of_day, utc_date
+from haulwire.functions.clock import HOUR, floor_div, micros, micros_of_day, plus_micros, utc_date, utc_midnight
 from haulwire.functions.columns import ColumnOrName
 from haulwire.functions.numbers import clip
 from haulwire.operators.lookups import attach
@@ -105,11 +105,28 @@ class BusinessCalendar:
     def open_hours(self, rows: DataFrame, start: str, end: str, opens: timedelta, closes: timedelta) -> DataFrame:
         """Add ``business_hours`` from one instant to another, counting ``opens`` to ``closes`` of UTC business days."""
         calendar = self.covering(rows, [utc_date(start), utc_date(end)])
-        shift, counted = micros(closes - opens), rows
-        for instant in (start, end):
-            into_shift = clip(micros_of_day(instant) - micros(opens), 0, shift)
-            worked = F.col("elapsed").cast("bigint") * shift + F.when(F.col("is_business_day"), into_shift).otherwise(0)
-            dated = attach(counted.withColumn("day", utc_date(instant)), calendar, ["day"])
-            counted = dated.select(*counted.columns, worked.alias(f"_worked_by_{instant}"))
-        hours = (F.col(f"_worked_by_{end}") - F.col(f"_worked_by_{start}")) / HOUR
-        return counted.select(*rows.columns, hours.alias("business_hours"))
+        started = _with_time_worked(rows, calendar, start, opens, closes, "_at_start")
+        counted = _with_time_worked(started, calendar, end, opens, closes, "_at_end")
+        return counted.select(*rows.columns, ((F.col("_at_end") - F.col("_at_start")) / HOUR).alias("business_hours"))
+
+    def deadline(self, rows: DataFrame, start: str, after: timedelta, opens: timedelta, closes: timedelta) -> DataFrame:
+        """Add ``due_at``, the instant ``after`` that much opening time. Closing time counts as the next opening."""
+        shift = micros(closes - opens)
+        calendar = self.covering(rows, [utc_date(start)], reach=abs(micros(after)) // shift + 2)
+        due = F.col("_worked") + micros(after)
+        started = _with_time_worked(rows, calendar, start, opens, closes, "_worked")
+        open_days = calendar.where("is_business_day").selectExpr("elapsed AS _shifts", "day AS _due_day")
+        dated = attach(started.withColumn("_shifts", floor_div(due, shift)), open_days, ["_shifts"])
+        due_at = plus_micros(utc_midnight("_due_day"), micros(opens) + F.pmod(due, F.lit(shift)))
+        return dated.select(*rows.columns, due_at.alias("due_at"))
+
+
+def _with_time_worked(
+    rows: DataFrame, calendar: DataFrame, instant: str, opens: timedelta, closes: timedelta, name: str
+) -> DataFrame:
+    """Add ``name``: the microseconds of opening time from the start of the calendar to ``instant``."""
+    shift = micros(closes - opens)
+    into_shift = clip(micros_of_day(instant) - micros(opens), 0, shift)
+    worked = F.col("elapsed").cast("bigint") * shift + F.when(F.col("is_business_day"), into_shift).otherwise(0)
+    dated = attach(rows.withColumn("day", utc_date(instant)), calendar, ["day"])
+    return dated.select(*rows.columns, worked.alias(name))

@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulwire.functions.columns import all_of
 from haulwire.functions.numbers import is_finite
+from haulwire.functions.statistics import total
 from haulwire.functions.vectors import from_matrix, to_matrix
 from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach
@@ -18,17 +20,56 @@ from haulwire.operators.sizing import is_small, reusable, shuffle_width
 from haulwire.sources.tables import literal_rows
 
 
-def sparse_product(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The non-zero cells of a matrix product. Each matrix has three columns: row label, column label and value.
+def einsum(notation: str, *tensors: DataFrame) -> DataFrame:
+    """Sums of products in index notation, such as ``"ij,jk->ik"``, ``"ii->"`` (the trace) or ``"ij->ji"``.
 
-    The result takes its names from the left matrix's rows and values and from the right one's columns.
+    A tensor has a label column per index and then a value column. The result has a column per output index and
+    ``value``, without its zeros. Each operand must share an index with those before it, so no step forms all pairs.
     """
-    (row, _, value), column = left.columns, right.columns[1]
-    first = reusable(left.toDF("row", "inner", "a").where(F.col("a") != 0))
-    second = right.toDF("inner", "column", "b").where(F.col("b") != 0)
-    products = attach(first, second, ["inner"], "inner", hot=find_hot_keys(first, ["inner"], spread_by="row"))
-    cells = products.groupBy("row", "column").agg(F.expr("sum(a * b) AS value"))
-    return cells.where(F.col("value") != 0).toDF(row, column, value)
+    operands, output = notation.split("->")
+    labels = operands.split(",")
+    result, *others = (_labelled(tensor, indices) for tensor, indices in zip(tensors, labels, strict=True))
+    for place, tensor in enumerate(others, start=1):
+        shared = [index for index in tensor.columns[:-1] if index in result.columns]
+        if not shared:
+            raise ValueError(f"operand {place} of {notation!r} shares no index with those before it")
+        result = reusable(_sum_over_others(result, "".join(labels[place:]) + output)).withColumn("_cell", F.hash("*"))
+        densest = find_hot_keys(result, shared, spread_by="_cell")
+        pairs = attach(result, tensor.withColumnRenamed("value", "_factor"), shared, "inner", hot=densest)
+        result = pairs.withColumn("value", F.col("value") * F.col("_factor")).drop("_cell", "_factor")
+    return result.groupBy(*output).agg(F.sum("value").alias("value")).where(F.col("value") != 0)
+
+
+def _labelled(tensor: DataFrame, indices: str) -> DataFrame:
+    """The non-zero cells under their index names; an index that is repeated selects the diagonal."""
+    *axes, value = map(F.col, tensor.columns)
+    first_axis = {index: axes[indices.index(index)] for index in indices}
+    on_diagonal = all_of(axis == first_axis[index] for axis, index in zip(axes, indices, strict=True))
+    cells = tensor.where(on_diagonal & (value != 0))
+    return cells.select(*(axis.alias(index) for index, axis in first_axis.items()), value.alias("value"))
+
+
+def _sum_over_others(cells: DataFrame, needed: str) -> DataFrame:
+    indices = [name for name in cells.columns if name != "value"]
+    kept = [index for index in indices if index in needed]
+    return cells if kept == indices else cells.groupBy(*kept).agg(F.sum("value").alias("value"))
+
+
+def sparse_product(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The matrix product, under the names of the left matrix's rows and values and of the right one's columns."""
+    return einsum("ij,jk->ik", left, right).toDF(left.columns[0], right.columns[1], left.columns[2])
+
+
+def to_coordinates(rows: DataFrame, label: str, vector: str) -> DataFrame:
+    """A dense matrix with an array per row as its non-zero cells: ``label``, ``position`` from 0 and ``value``."""
+    return rows.select(label, F.posexplode(vector).alias("position", "value")).where(F.col("value") != 0)
+
+
+def from_coordinates(cells: DataFrame, width: int, name: str) -> DataFrame:
+    """Cells of row label, position and value as an array of ``width`` sums per label, with 0 where there is no cell."""
+    label, position, value = cells.columns
+    sums = (total(F.when(F.col(position) == place, F.col(value))) for place in range(width))
+    return cells.groupBy(label).agg(F.array(*sums).alias(name))
 
 
 def dense_rows(rows: DataFrame, vector: str, width: int) -> DataFrame:

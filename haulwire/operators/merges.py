@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,26 @@ def align(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "ou
     return joined.select(*(F.coalesce(f"_left_{key}", f"_right_{key}").alias(key) for key in keys), "left", "right")
 
 
+def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The columns of any number of tables that are unique in ``keys``, over all their keys, in a single shuffle."""
+    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+    values = [name for table in tables for name in table.columns if name not in keys]
+    if len(set(values)) < len(values):
+        raise ValueError(f"the tables may share no column but their keys, got {values}")
+    return stacked.groupBy(*keys).agg(*(F.any_value(name, True).alias(name) for name in values))
+
+
+def reindex(rows: DataFrame, index: DataFrame, **fill_values: object) -> DataFrame:
+    """One row per row of ``index``, whose columns are unique in ``rows``. Only absent rows get the ``fill_values``."""
+    aligned = align(index.withColumn("_wanted", F.lit(True)), rows, index.columns, "left")
+    values = (
+        F.when(F.isnull("right"), fill_values.get(name)).otherwise(F.col("right")[name]).alias(name)
+        for name in rows.columns
+        if name not in index.columns
+    )
+    return aligned.select(*index.columns, *values)
+
+
 def merge(
     left: DataFrame,
     right: DataFrame,

@@ -7,10 +7,12 @@ along the sorted values in parallel blocks, and a quantile is picked by an ordin
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulwire.functions.clock import floor_div
 from haulwire.functions.columns import ColumnOrName, as_column
 from haulwire.operators.measures import Extent, Sum
 from haulwire.operators.series import Series
@@ -53,6 +55,13 @@ def bracket(value: str, numerator: Column | int, denominator: int) -> Column:
     )
 
 
+def bracket_of(lower: Column, higher: Column, size: Column, share: Fraction) -> Column:
+    """A :func:`bracket` from the two values that lie around ``share`` of ``size`` sorted values."""
+    scaled = (size - 1) * share.numerator
+    position, fraction = floor_div(scaled, share.denominator), scaled % share.denominator / share.denominator
+    return F.struct(lower.alias("lower"), higher.alias("higher"), position.alias("position"), fraction.alias("fraction"))
+
+
 def interpolate(around: ColumnOrName, interpolation: str = "linear") -> Column:
     """The quantile within a :func:`bracket`, as a double. For "nearest", a half goes to the even position."""
     around = as_column(around)

@@ -1,4 +1,4 @@
-"""Ranks, positions, dense codes and top-k selections."""
+"""Ranks, dense codes and top-k selections."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwire.functions.clock import floor_div
-from haulwire.functions.columns import ColumnOrName
 from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach
 from haulwire.operators.measures import Count, Extent, Sum, count_rows
@@ -19,23 +17,6 @@ from haulwire.operators.sizing import reusable
 from haulwire.sources.storage import materialize
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_no``, the position from 0 within the key, and ``rows_after``."""
-    numbered = Series(rows, keys, order).with_columns(
-        row_no=count_rows(extent=Extent.BEFORE), rows_after=count_rows(extent=Extent.ALL)
-    )
-    return numbered.withColumn("rows_after", F.col("rows_after") - F.col("row_no") - 1)
-
-
-def chunk_of(chunks: int) -> Column:
-    """On numbered rows: the index among ``chunks`` consecutive parts of nearly equal size, the larger ones first."""
-    row_no = F.col("row_no")
-    total = row_no + F.col("rows_after") + 1
-    size, larger = floor_div(total, chunks), total % chunks
-    in_larger = row_no < larger * (size + 1)
-    return F.when(in_larger, floor_div(row_no, size + 1)).otherwise(floor_div(row_no - larger, size)).cast("int")
-
-
 @dataclass(frozen=True)
 class Rank:
     """How ties and nulls are ranked. Nulls get no rank, or tie at the top or the bottom; ``share`` scales to 1."""
@@ -112,14 +93,3 @@ def top_with_ties(rows: DataFrame, k: int, value: str, *, largest: bool = True)
     if largest:
         return rows.where(F.col(value) >= present.orderBy(F.desc(value)).limit(k).agg(F.min(value)).scalar())
     return rows.where(F.col(value) <= present.orderBy(value).limit(k).agg(F.max(value)).scalar())
-
-
-def weighted_sample(rows: DataFrame, keys: Sequence[str], k: int, weight: str, identity: str, seed: int) -> DataFrame:
-    """Draw ``k`` rows per key without replacement, with chances in proportion to a positive ``weight``.
-
-    Each row waits an exponential time at the rate of its weight, and the earliest are drawn (Efraimidis and
-    Spirakis). The wait is a hash of ``identity`` and ``seed``, so neither storage order nor retries change the sample.
-    """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), identity), 12) + 0.5) / 2.0**52
-    waiting = rows.where(F.col(weight) > 0).withColumn("_wait", -F.ln(uniform) / F.col(weight).cast("double"))
-    return top_rows(waiting, keys, k, [F.col("_wait"), F.col(identity)], place="draw_no").drop("_wait")

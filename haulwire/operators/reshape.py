@@ -48,6 +48,16 @@ def unstack(
     return rows.where(F.col(column).isin(list(levels))).groupBy(*keys).agg(*firsts, ambiguous.alias("ambiguous"))
 
 
+def transpose(rows: DataFrame, label: str, labels: Sequence[str], name: str) -> DataFrame:
+    """The rows with the given unique ``labels`` as columns, and the other columns as rows called ``name``.
+
+    Naming the labels keeps the plan lazy; Spark's own ``transpose`` collects the table to find them.
+    """
+    cells = rows.unpivot([label], [column for column in rows.columns if column != label], name, "_cell")
+    columns = (F.any_value(F.when(F.col(label) == wanted, F.col("_cell")), True).alias(wanted) for wanted in labels)
+    return cells.groupBy(name).agg(*columns)
+
+
 def indicators(members: Column, names: Mapping[str, str]) -> dict[str, Column]:
     """A 0/1 column per entry of ``names``: whether the array ``members`` holds its value. A null array holds none."""
     return {name: F.array_contains(members, level).eqNullSafe(True).cast("int") for name, level in names.items()}

@@ -11,10 +11,10 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from haulwire.functions import statistics
-from haulwire.functions.columns import ColumnOrName, as_column
+from haulwire.functions.columns import ColumnOrName, as_column, let
 from haulwire.functions.statistics import Over
 from haulwire.operators.measures import Framed
-from haulwire.operators.quantiles import interpolate
+from haulwire.operators.quantiles import bracket_of, interpolate
 
 
 @dataclass(frozen=True)
@@ -89,15 +89,19 @@ class Rolling:
 
 def frame_quantile(values: ColumnOrName, share: Fraction, interpolation: str = "linear") -> Column:
     """An exact quantile of a frame's values."""
-    ordered, scaled = F.sort_array(values), (F.size(values) - 1) * share.numerator
-    position, remainder = F.floor(scaled / share.denominator).cast("int"), scaled % share.denominator
-    around = F.struct(
-        F.get(ordered, position).alias("lower"),
-        F.get(ordered, position + (remainder > 0).cast("int")).alias("higher"),
-        position.alias("position"),
-        (remainder / share.denominator).alias("fraction"),
-    )
-    return interpolate(around, interpolation)
+    ordered, position = F.sort_array(values), (F.size(values) - 1) * share.numerator / share.denominator
+    lower, higher = (F.get(ordered, whole(position).cast("int")) for whole in (F.floor, F.ceil))
+    return interpolate(bracket_of(lower, higher, F.size(values), share), interpolation)
+
+
+def convolution(value: ColumnOrName, kernel: Sequence[float]) -> Framed:
+    """The convolution centred on each row, with zeros beyond the ends of the series; null if it meets a null."""
+    ahead = (len(kernel) - 1) // 2
+
+    def over(window: WindowSpec) -> Column:
+        return sum(F.lag(value, age, 0).over(window) * float(weight) for age, weight in enumerate(kernel, start=-ahead))
+
+    return Framed(over, len(kernel) - 1 - ahead, ahead)
 
 
 def convolve(values: ColumnOrName, kernel: Sequence[float]) -> Column:
@@ -111,6 +115,20 @@ def frame_mean(values: ColumnOrName, weights: Sequence[float]) -> Column:
     return convolve(values, list(weights)[::-1]) / float(sum(weights))
 
 
+def frame_variance(values: ColumnOrName, weights: Sequence[float], ddof: int = 1) -> Column:
+    """The weighted mean squared deviation of a full frame, times ``n / (n - ddof)`` for its ``n`` rows."""
+
+    def around(mean: Column) -> Column:
+        return let(F.transform(values, lambda value: (value - mean) ** 2), lambda squares: frame_mean(squares, weights))
+
+    return let(frame_mean(values, weights), around) * (len(weights) / (len(weights) - ddof))
+
+
+def gaussian_taper(size: int, deviation: float) -> list[float]:
+    """The weights of a bell-shaped window whose ``deviation`` is given in rows."""
+    return np.exp(-0.5 * ((np.arange(size) - (size - 1) / 2) / deviation) ** 2).tolist()
+
+
 def taper(shape: str, size: int) -> list[float]:
     """The weights of a symmetric smoothing window: triangular, hamming, hanning, blackman or bartlett."""
     if shape == "triangular":

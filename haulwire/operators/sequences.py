@@ -72,6 +72,17 @@ def gradient(value: ColumnOrName) -> Framed:
     return Framed(over, 1, 1)
 
 
+def slope(y: Column, x: Column, x_unit: float = 1) -> Framed:
+    """The gradient per ``x_unit`` where ``x`` rises strictly but unevenly: each secant weighs as the other is wide."""
+
+    def over(window: WindowSpec) -> Column:
+        width_before, width_after = (x - F.lag(x).over(window)) / x_unit, (F.lead(x).over(window) - x) / x_unit
+        before, after = (y - F.lag(y).over(window)) / width_before, (F.lead(y).over(window) - y) / width_after
+        return F.coalesce((before * width_after + after * width_before) / (width_before + width_after), before, after)
+
+    return Framed(over, 1, 1)
+
+
 def trapezoid_strip(y: Column, x: Column, x_unit: float = 1) -> Framed:
     """The area under ``y`` over ``x / x_unit`` since the previous row. Its running sum is the integral."""
 

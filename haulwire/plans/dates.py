@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from haulwire.functions import calendars, clock
 from haulwire.functions.date_text import parse_mixed_date, with_fuzzy_date
+from haulwire.functions.durations import iso_duration
 from haulwire.functions.statistics import first_present, last_present
 from haulwire.functions.zones import localize
 from haulwire.milestones.event_status import OFFICE_ZONE, office_stamp
@@ -104,6 +105,27 @@ def calendar_ages_and_anchors(spark: SparkSession, tables_dir: str, *, as_of: da
     )
 
 
+def retail_calendar_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sales order's week and quarter in a retailer's year of 52 or 53 weeks, and its half-monthly billing date."""
+    year_start, year_end = calendars.RetailCalendar().year_bounds("day")
+    week, quarter = calendars.week_and_quarter("day", "year_start")
+    days = _sales_order_days(spark, tables_dir).withColumns({"year_start": year_start, "year_end": year_end})
+    periods = {"fiscal_week": week, "fiscal_quarter": quarter, "billed_on": calendars.half_month_end("day")}
+    return days.withColumns(periods).drop("day")
+
+
+def period_charge_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's charges per month, rolled up to quarters and years, with the last instant of each period."""
+    month = F.trunc(clock.utc_date(ORDERED_AT), "month").alias("month")
+    orders = read_orders(spark, tables_dir, STATION, month, "charges").dropna(subset=[STATION, "month"])
+    months = orders.groupBy(STATION, "month").agg(F.count("*").alias("orders"), F.sum("charges").alias("charges"))
+    periods = ("month", "quarter", "year")
+    bounds = (part for period in periods for part in (F.lit(period), *calendars.period_bounds("month", period)))
+    named = ["period", "period_start", "period_end"]
+    spread = months.select("*", F.stack(F.lit(len(periods)), *bounds).alias(*named))
+    return spread.groupBy(STATION, *named).agg(F.sum("orders").alias("orders"), F.sum("charges").alias("charges"))
+
+
 def zone_localize_dst(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Promised arrival times read on the Chicago clock, with its skipped and repeated hours, and shown for Berlin."""
     orders = read_orders(spark, tables_dir, ORDER, ORDERED_AT, clock.usable_time("eta_date_time").alias("wall"))
@@ -132,6 +154,13 @@ def business_hour_transit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BusinessCalendar().open_hours(orders, ORDERED_AT, "delivered_at", *office).select(ORDER, "business_hours")
 
 
+def business_hour_deadline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each order must be confirmed: twelve office hours after it was placed, and how long that is on the clock."""
+    orders, office_hours = read_orders(spark, tables_dir, ORDER, ORDERED_AT), (timedelta(hours=9), timedelta(hours=17))
+    due = BusinessCalendar().deadline(orders, ORDERED_AT, timedelta(hours=12), *office_hours)
+    return due.select(ORDER, "due_at", iso_duration(clock.micros_between(ORDERED_AT, "due_at")).alias("time_allowed"))
+
+
 def recurrence_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dates of each standing pickup during the year after its order, except on the days the carrier is closed."""
     start = clock.utc_date(ORDERED_AT)

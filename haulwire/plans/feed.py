@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwire.feed import events, snapshots
+from haulwire.feed import events, reports, snapshots
 from haulwire.feed.changes import change_steps, field_changes
 from haulwire.feed.current_state import CurrentState
 from haulwire.feed.model import CUSTOMER_INVOICES, EVENT_TYPES, FEED_FIELDS, MILESTONE, SHIPMENT_UPDATES
@@ -114,6 +114,22 @@ def feed_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(read_table(spark, tables_dir, "diff_feed"), read_table(spark, tables_dir, "api_token"))
 
 
+def feed_delivery_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each customer's events are delivered, and what about their subscription stops the others."""
+    prepared = reusable(_prepared(spark, tables_dir))
+    return reports.delivery_coverage(prepared, read_table(spark, tables_dir, "subscriptions"))
+
+
+def extract_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after the last of its type each extract arrived, flagged if that took over twice as long as usual."""
+    return reports.arrival_gaps(read_table(spark, tables_dir, "diff_feed"))
+
+
+def snapshot_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each version of each warehouse record, with the snapshot at which it appeared and the one at which it was gone."""
+    return reports.record_history(read_table(spark, tables_dir, "warehouse_snapshots"))
+
+
 def feed_current_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all extracts as upserts and deletes; returns the current shipments, invoices and milestones."""
     state = CurrentState(spark, work_folder(spark, "current-state"))

@@ -11,10 +11,11 @@ from haulwire.functions.columns import is_blank
 from haulwire.functions.numbers import finite, nan_to_null
 from haulwire.milestones.records import unpack
 from haulwire.operators import correlation, pivots, quantiles, summaries
-from haulwire.operators.binning import Axis, histogram
+from haulwire.operators.binning import BIN_COUNT_RULES, Axis, fitted_histograms, histogram
 from haulwire.operators.lookups import attach, with_group_values
 from haulwire.operators.measures import Extent, Product, count_rows
-from haulwire.operators.ranks import weighted_sample
+from haulwire.operators.reshape import transpose
+from haulwire.operators.sampling import stratified_sample, weighted_sample
 from haulwire.operators.scans import Counter, walk
 from haulwire.operators.series import Series
 from haulwire.operators.sizing import reusable
@@ -110,6 +111,12 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.profile(read_orders(spark, tables_dir, *MEASURES, *texts), MEASURES, texts)
 
 
+def measure_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order measures in the layout of a printed summary: a row per statistic and a column per measure."""
+    figures = summaries.profile_numbers(read_orders(spark, tables_dir, *MEASURES), MEASURES)
+    return transpose(figures, "column_name", MEASURES, "statistic")
+
+
 def value_counts_and_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each status occurs in each account's feed records, and which are the most common."""
     return summaries.value_counts(read_table(spark, tables_dir, "diff_feed"), [ACCOUNT], "order_status")
@@ -159,7 +166,7 @@ def crosstab_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Covariance, Pearson's and Spearman's correlation between pieces, weight, volume and charges."""
-    return correlation.correlation_matrix(read_orders(spark, tables_dir, *MEASURES), MEASURES)
+    return correlation.correlation_matrix(read_orders(spark, tables_dir, ORDER, *MEASURES), MEASURES)
 
 
 def kendall_rank_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,6 +183,12 @@ def histogram_two_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.withColumnRenamed("weight_total", "piece_count").withColumn("weight_bin_count", per_weight)
 
 
+def charge_histogram_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histograms of each service level's charges, with as many bins as each of the usual rules suggests."""
+    orders = read_orders(spark, tables_dir, "service_level", "charges").dropna()
+    return fitted_histograms(orders, ["service_level"], "charges", list(BIN_COUNT_RULES))
+
+
 def weighted_group_sample(spark: SparkSession, tables_dir: str, *, seed: int = 42) -> DataFrame:
     """A repeatable audit sample of five orders per origin station, dearer ones being likelier."""
     eligible = read_orders(spark, tables_dir, ORDER, "origin_station", "charges").dropna().where(F.col("charges") > 0)
@@ -184,6 +197,12 @@ def weighted_group_sample(spark: SparkSession, tables_dir: str, *, seed: int = 4
     return drawn.join(populations, "origin_station").select("origin_station", "draw_no", "population", ORDER)
 
 
+def stratified_order_sample(spark: SparkSession, tables_dir: str, *, share: float = 0.1, seed: int = 42) -> DataFrame:
+    """A repeatable sample of exactly a tenth of the orders of every service level."""
+    orders = read_orders(spark, tables_dir, ORDER, "service_level")
+    return stratified_sample(orders, ["service_level"], share, ORDER, seed)
+
+
 def approx_distinct_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An estimate of the distinct shipment files in the feed: per month, per source system and overall."""
     month = F.substring_index(clock_text("arrived_at"), "-", 2)

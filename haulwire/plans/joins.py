@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from haulwire.functions.clock import parse_time_text, usable_time, utc_date
 from haulwire.functions.numbers import finite, nan_to_null
+from haulwire.milestones.records import unpack
 from haulwire.milestones.reports import status_periods
 from haulwire.operators import intervals, merges
 from haulwire.operators.asof import Match, Position, asof_join, interval_lookup, read_off_curve
@@ -41,6 +42,24 @@ def join_cardinality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stack_tables({name: merges.cardinality(*sides) for name, sides in relations.items()}, "relation")
 
 
+def account_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account that any table names, with its orders, charges, feed records and tokens side by side."""
+    orders, feed, tokens = (read_table(spark, tables_dir, name) for name in ("shipment_header", "diff_feed", "api_token"))
+    totals = [
+        orders.groupBy(ACCOUNT).agg(F.count("*").alias("orders"), F.sum("charges").alias("charges")),
+        feed.groupBy(ACCOUNT).agg(F.count("*").alias("feed_records")),
+        tokens.groupBy(F.col("cust_nbr").alias(ACCOUNT)).agg(F.count("*").alias("tokens")),
+    ]
+    return merges.side_by_side(totals, [ACCOUNT])
+
+
+def order_milestone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change records of exactly the orders that have a header, with 0 for an order that the stream never names."""
+    records = unpack(read_table(spark, tables_dir, "milestone_changes")).groupBy(F.col("fk_order_no").alias(ORDER))
+    counts = records.agg(F.count_distinct("sequence_no").alias("records"), F.max("event_time").alias("latest_event"))
+    return merges.reindex(counts, read_orders(spark, tables_dir, ORDER), records=0)
+
+
 def ordered_merge_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's daily order and delivery counts on one timeline, each carried forward over its gaps."""
     orders = read_orders(spark, tables_dir, ACCOUNT, ORDERED_AT, "delivered_at")

@@ -77,6 +77,11 @@ def event_status_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read().select("id", "sequence_no", *row, "versions", "first_created_at")
 
 
+def pending_backlog_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many status rows were waiting to be published at the end of each hour."""
+    return reports.pending_backlog(read_table(spark, tables_dir, "event_status_changes"))
+
+
 def housebill_customer_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who may see each housebill: as the comma list that status rows carry, and as an array of distinct customers."""
     return housebill_customers(read_table(spark, tables_dir, "entitlements")).select(

@@ -20,6 +20,11 @@ def stream_milestone_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(monitors.DistinctMilestones, spark, tables_dir).events()
 
 
+def stream_order_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each order stands now: its latest known status by event time, in whatever order the records came."""
+    return _run(monitors.OrderStatuses, spark, tables_dir).statuses()
+
+
 def stream_status_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Milestones per status in each clock hour, and in each 24 hours that start at a multiple of six."""
     job = _run(monitors.StatusCounts, spark, tables_dir)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwire.functions import arrays, numbers
-from haulwire.functions.clock import HOUR, micros_between, utc_instant
+from haulwire.functions.clock import HOUR, micros_between, utc_date, utc_instant
+from haulwire.milestones.reports import status_transitions
 from haulwire.operators import matrices, regression
 from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach
-from haulwire.plans.orders import ACCOUNT, ORDER, ORDERED_AT, SERVICE_LEVELS, read_orders
+from haulwire.operators.multivariate import correlation_factors, mahalanobis
+from haulwire.plans.orders import ACCOUNT, MEASURES, ORDER, ORDERED_AT, SERVICE_LEVELS, account_orders, read_orders
+from haulwire.sources.storage import materialize
 from haulwire.sources.tables import read_table
 
 EMBEDDING_WIDTH = 64
@@ -58,6 +61,48 @@ def array_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def pallet_weight_layout(spark: SparkSession, tables_dir: str, *, per_pallet: int = 4) -> DataFrame:
+    """Each order's pieces stacked four to a pallet: by pallet and by tier, and the load after each pallet."""
+    weights = F.col("weights")
+    orders = read_orders(spark, tables_dir, ORDER, arrays.finite_elements("piece_weights").alias("weights"))
+    return orders.withColumn("pallets", arrays.reshape_rows(weights, per_pallet)).select(
+        ORDER,
+        "pallets",
+        arrays.transpose_rows("pallets").alias("tiers"),
+        arrays.running_totals(F.transform("pallets", arrays.array_total)).alias("loaded_kg"),
+        arrays.delete_at(weights, F.slice(arrays.sort_positions(weights), 1, 1)).alias("without_lightest"),
+        arrays.spaced(F.array_min(weights), F.array_max(weights), 5).alias("weight_class_edges"),
+    )
+
+
+def account_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's orders from Monday to Sunday as a dense array, with 0 for a weekday on which it never orders."""
+    cells = account_orders(spark, tables_dir).select(ACCOUNT, F.weekday(utc_date(ORDERED_AT)), F.lit(1))
+    return matrices.from_coordinates(cells.toDF(ACCOUNT, "weekday", "orders"), 7, "orders_by_weekday")
+
+
+def status_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of each status three milestones after each other, from the observed shares of transitions."""
+    transitions = status_transitions(read_table(spark, tables_dir, "milestone_changes"))
+    step = materialize(transitions.select("from_status", "to_status", "share"))
+    return matrices.einsum("ij,jk,kl->il", step, step, step).toDF("from_status", "to_status", "chance")
+
+
+def station_measure_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How independent pieces, weight, volume and charges are per origin station: rank, determinant and eigenvalues."""
+    orders = read_orders(spark, tables_dir, "origin_station", *MEASURES).dropna()
+    return correlation_factors(orders, ["origin_station"], MEASURES).drop("means", "deviations", "inverse")
+
+
+def unusual_order_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each order's mix of pieces, weight, volume and charges is at its origin, as a Mahalanobis distance."""
+    station = ["origin_station"]
+    orders = read_orders(spark, tables_dir, ORDER, *station, *MEASURES)
+    busiest = find_hot_keys(orders, station, spread_by=ORDER)
+    compared = attach(orders, correlation_factors(orders, station, MEASURES), station, hot=busiest)
+    return compared.select(ORDER, *station, mahalanobis(MEASURES).alias("distance"))
+
+
 def sparse_matrix_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly each account is tied to each destination: its orders per origin times that origin's pieces."""
     orders = read_orders(spark, tables_dir, ACCOUNT, "origin_station", "dest_station", "pieces")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwire.feed.model import FEED_FIELDS
-from haulwire.functions.columns import nulls_last
-from haulwire.operators import ranks, sets
+from haulwire.functions.columns import all_labels, all_of, nulls_last
+from haulwire.operators import positions, ranks, sets
 from haulwire.operators.measures import Min
 from haulwire.operators.ranks import Rank
 from haulwire.operators.reshape import category_code
 from haulwire.operators.series import Series
 from haulwire.operators.sizing import reusable
-from haulwire.plans.orders import ACCOUNT, ORDER, SERVICE_LEVELS, read_orders
+from haulwire.plans.orders import ACCOUNT, ORDER, ORDERED_AT, SERVICE_LEVELS, account_orders, read_orders
 from haulwire.sources.tables import read_table
 
 
@@ -34,7 +34,33 @@ def global_sort_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     code = category_code("service_level", SERVICE_LEVELS[::-1]).alias("service_code")
     orders = read_orders(spark, tables_dir, ORDER, code, "charges")
     order = [F.col("service_code") < 0, "service_code", *nulls_last(-F.col("charges")), ORDER]
-    return ranks.number_rows(orders, order).drop("charges").withColumn("chunk_no", ranks.chunk_of(16))
+    return positions.number_rows(orders, order).drop("charges").withColumn("chunk_no", positions.chunk_of(16))
+
+
+def account_order_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's place in its account's history, and which positional selections, such as "last two", hold it."""
+    selections = {
+        "first_two": slice(2),
+        "last_two": slice(-2, None),
+        "inner": slice(1, -1),
+        "alternate_from_end": slice(None, None, -2),
+        "third_or_third_last": [2, -3],
+    }
+    placed = positions.number_rows(account_orders(spark, tables_dir), [ORDERED_AT, ORDER], [ACCOUNT])
+    held_by = all_labels({name: positions.at_positions(chosen) for name, chosen in selections.items()})
+    return placed.select(ORDER, ACCOUNT, "row_no", held_by.alias("selections"))
+
+
+def delivery_order_overtaking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's n-th order beside its n-th delivery, which shows where later orders overtook earlier ones."""
+
+    def queue(time: str) -> Series:
+        return Series(read_orders(spark, tables_dir, ACCOUNT, time, ORDER).dropna(), [ACCOUNT], [time, ORDER])
+
+    placed, delivered = F.col("left")[ORDER], F.col("right")[ORDER]
+    return positions.zip_by_position(queue(ORDERED_AT), queue("delivered_at")).select(
+        ACCOUNT, "row_no", placed.alias("placed"), delivered.alias("delivered"), (placed == delivered).alias("in_turn")
+    )
 
 
 def top_k_with_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,6 +80,14 @@ def factorize_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks.factorize(feed, "file_nbr", "input_seq")
 
 
+def lane_group_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A dense number for each order's lane, counted along the sorted pairs of stations; -1 if a station is missing."""
+    stations = ["origin_station", "dest_station"]
+    lane = F.when(all_of(map(F.isnotnull, stations)), F.struct(*stations)).alias("lane")
+    numbered = ranks.factorize(read_orders(spark, tables_dir, ORDER, *stations, lane), "lane", ORDER)
+    return numbered.selectExpr(ORDER, *stations, "sorted_code AS lane_no", "occurrences AS lane_orders")
+
+
 def duplicate_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each feed record's id, side and date were seen before it, come again after it, or either."""
     subset = ["id", "record_type", "event_date"]

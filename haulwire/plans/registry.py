@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulwire.registry import history
 from haulwire.registry.stores import EventTypes, Subscriptions
 from haulwire.sources.storage import work_folder
 from haulwire.sources.tables import read_table, stream_table
@@ -44,5 +45,15 @@ def subscription_registry_stream(spark: SparkSession, tables_dir: str) -> DataFr
     return job.subscriptions().drop("shared_secret", "subscription_arn")
 
 
+def registry_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer to each subscribe and unsubscribe request when both kinds are applied in the order of the calls."""
+    return history.request_outcomes(*_tables(spark, tables_dir))
+
+
+def subscription_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subscription that was ever held, with the requests that began and ended it."""
+    return history.subscription_periods(*_tables(spark, tables_dir))
+
+
 def _tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, name) for name in ("registry_requests", "subscriptions", "event_topics")]

@@ -12,15 +12,26 @@ from pyspark.sql import functions as F
 
 from haulwire.functions.arrays import steps
 from haulwire.functions.calendars import add_workdays
-from haulwire.functions.clock import DAY, HOUR, SECOND, floor_div, micros_of_day
+from haulwire.functions.clock import DAY, HOUR, SECOND, floor_div, micros_of_day, utc_date
 from haulwire.functions.columns import nulls_last
 from haulwire.functions.numbers import finite
 from haulwire.functions.statistics import complete_pairs
 from haulwire.operators import gaps, sequences, trailing
+from haulwire.operators.expanding import expanding_quantile, expanding_shape
 from haulwire.operators.exponential import Decay, exponential_statistics
 from haulwire.operators.measures import Max, Min, Spread, Sum, shifted
-from haulwire.operators.rolling import Rolling, convolve, frame_mean, frame_quantile, taper
+from haulwire.operators.rolling import (
+    Rolling,
+    convolution,
+    convolve,
+    frame_mean,
+    frame_quantile,
+    frame_variance,
+    gaussian_taper,
+    taper,
+)
 from haulwire.operators.series import Series
+from haulwire.operators.sizing import reusable
 from haulwire.plans.orders import ACCOUNT, ORDER, ORDERED_AT, account_orders, by_account, read_orders
 
 SMOOTHING_ROWS = 5
@@ -116,6 +127,16 @@ def rolling_weighted_and_custom(
     )
 
 
+def rolling_gaussian_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges under a bell-shaped window of seven orders: their mean and variance, and a centred convolution."""
+    bell = gaussian_taper(7, deviation=2)
+    rows = by_account(account_orders(spark, tables_dir, _amount())).with_columns(
+        frame=Rolling.trailing(len(bell)).values("amount"), centred=convolution("amount", (0.25, 0.5, 0.25))
+    )
+    moments = frame_mean("frame", bell).alias("mean"), frame_variance("frame", bell).alias("variance")
+    return rows.select(ORDER, *moments, "centred")
+
+
 def exponential_weighted_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's charges with fading memory: four kinds of mean, their variance and correlation with weight."""
     alpha = 0.25
@@ -141,6 +162,18 @@ def expanding_pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.select(ORDER, "so_far.*")
 
 
+def expanding_shape_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How lopsided and how heavy-tailed all of an account's charges so far are."""
+    series = by_account(account_orders(spark, tables_dir, _amount()))
+    return expanding_shape(series, F.col("amount")).select(ORDER, "n", "skew", "kurt")
+
+
+def expanding_median_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact median of all of an account's charges up to each order."""
+    series = by_account(account_orders(spark, tables_dir, _amount()))
+    return expanding_quantile(series, F.col("amount"), Fraction(1, 2), "median_so_far").select(ORDER, "median_so_far")
+
+
 def running_totals_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running and expanding figures of the charges of all orders as one series."""
     orders = read_orders(spark, tables_dir, ORDER, ORDERED_AT, "charges")
@@ -172,6 +205,14 @@ def series_gradient_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summed.select(ORDER, "gradient", "area", "unwrapped_second")
 
 
+def daily_charge_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's charges per day with orders, and how fast they change per day over these uneven steps."""
+    orders = account_orders(spark, tables_dir, "charges").dropna()
+    days = orders.groupBy(ACCOUNT, utc_date(ORDERED_AT).alias("order_day")).agg(F.sum("charges").alias("charges"))
+    per_day = sequences.slope(F.col("charges").cast("double"), F.unix_date("order_day"))
+    return Series(reusable(days), [ACCOUNT], ["order_day"]).with_columns(change_per_day=per_day)
+
+
 def series_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each account's charges follow their predecessors or only rise, and whether its orders come regularly."""
     findings = sequences.diagnose(by_account(account_orders(spark, tables_dir, "charges")), ORDERED_AT, "charges")

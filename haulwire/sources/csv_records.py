@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulwire.functions.columns import with_columns_once
 from haulwire.sources.storage import materialize
 
 # Null is written as nothing and empty text as "". Naming a null marker that no file contains keeps Spark from
@@ -68,8 +69,8 @@ def numbered_records(
 
     columns = ", ".join(f"c{position} string" for position in range(width))
     parsed = F.from_csv(F.rtrim("value", F.lit("\r")), columns, _PARSE_OPTIONS)
-    cells = records.select("unit", "record_no", "positions", F.inline(F.array(parsed)))
-    picked = (F.elt(F.col("positions")[index], *cells.columns[3:]).alias(name) for index, name in enumerate(fields))
+    cells = with_columns_once(records.withColumn("parsed", parsed), {"cells": F.expr("array(parsed.*)")})
+    picked = (F.get("cells", F.col("positions")[index] - 1).alias(name) for index, name in enumerate(fields))
     return cells.select("unit", "record_no", *picked)
 
 
@@ -132,7 +133,7 @@ def _describe_splits(
             "header_ahead",
             F.zeroifnull(F.sum(records).over(in_unit)).alias("records_before"),
             F.size("names").alias("width"),
-            F.array(*(F.nullifzero(F.array_position("names", name)).cast("int") for name in fields)).alias("positions"),
+            F.array(*(F.array_position("names", name).cast("int") for name in fields)).alias("positions"),
         )
     )
 

@@ -5,12 +5,17 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SCHEMA_FILE = "_schema.json"
 
+_scope_cleanup: ContextVar[ExitStack | None] = ContextVar("scope_cleanup", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
@@ -67,13 +72,21 @@ class Folder:
         if self.exists(name) or not self._files.rename(self._at(staged), self._at(name)):
             raise FileExistsError(f"could not publish {self / name}; is another writer using this folder?")
 
-    def create_for_session(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+
+class _WorkFolder(Folder):
+    """A folder that this application has just made, and which is therefore its own to remove."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__(spark, f"{shared_root(spark)}/haulwire-{label}-{uuid.uuid4().hex}")
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._at(""))
         self._files.deleteOnExit(self._at(""))
 
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._at(""))
+        self._files.delete(self._at(""), True)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
@@ -93,12 +106,24 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A new folder on shared storage that lasts as long as the application."""
-    folder = Folder(spark, f"{shared_root(spark)}/haulwire-{label}-{uuid.uuid4().hex}")
-    folder.create_for_session()
+    """A new folder on shared storage that lasts as long as the application, or as the enclosing :func:`work_scope`."""
+    folder = _WorkFolder(spark, label)
+    if cleanup := _scope_cleanup.get():
+        cleanup.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def work_scope() -> Iterator[None]:
+    """Remove the work folders made inside the block at its end, so that a job that never stops does not pile them up.
+
+    DataFrames that were built inside the block must not be used after it.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope_cleanup.reset, _scope_cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor, and read them back."""
     spark = rows.sparkSession

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from haulwire.feed.extracts import EXTRACT_FILE_PATTERN, object_key_of, read_extracts
 from haulwire.feed.model import DIFF, FULL, event_type_of
 from haulwire.feed.outbox import PAGE_SIZE, FeedLookups, Outbox, paginate, signed_events
+from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach
+from haulwire.operators.sizing import is_small
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.storage import Folder
 from haulwire.sources.tables import read_table, stream_table
@@ -65,7 +67,12 @@ class FeedTable:
         return stream_table(self.spark, self.tables_dir, "diff_feed", self.files_per_batch).select("object_key")
 
     def records(self, keys: DataFrame) -> DataFrame:
-        return attach(read_table(self.spark, self.tables_dir, "diff_feed"), keys, ["object_key"], "left_semi")
+        feed = read_table(self.spark, self.tables_dir, "diff_feed")
+        if not is_small(feed):
+            # The range reaches the Parquet reader, so a micro-batch skips the row groups of other extracts.
+            feed = feed.where(F.col("object_key").between(*keys.agg(F.min("object_key"), F.max("object_key")).first()))
+        longest = find_hot_keys(feed, ["object_key"], spread_by="input_seq")
+        return attach(feed, keys, ["object_key"], "left_semi", hot=longest)
 
 
 class ExtractPublisher(StreamJob):

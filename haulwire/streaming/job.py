@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulwire.sources.batch_tables import BatchTable
-from haulwire.sources.storage import Folder
+from haulwire.sources.storage import Folder, work_scope
 
 _NOTIFICATION_SCHEMA = "job string, batch_id bigint, raised_at timestamp, error string"
+_PROGRESS_SCHEMA = """
+    batch_id bigint, started_at timestamp, seconds double, input_rows bigint, state_rows bigint, beyond_horizon bigint"""
+_PROGRESS_POLL_SECONDS = 30
 
 
 class StreamJob:
@@ -49,14 +52,22 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.option("checkpointLocation", self.folder / "checkpoint").trigger(**trigger).start()
 
-    def run(self, stream: DataFrame) -> None:
-        """Work off everything that has arrived since the last run."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Like :meth:`start`, but wait for the job to end and keep a log of its :meth:`progress` meanwhile."""
+        query, logged_through, ended = self.start(stream, every), -1, False
+        while not ended:
+            try:
+                ended = query.awaitTermination(_PROGRESS_POLL_SECONDS)
+            finally:
+                logged_through = self._log_progress(query, logged_through)
+
+    def progress(self) -> DataFrame:
+        """One row per finished micro-batch, which also counts the rows that were given up as ``beyond_horizon``."""
+        return self._read_log("progress", _PROGRESS_SCHEMA)
 
     def notifications(self) -> DataFrame:
         """One row per micro-batch that failed."""
-        paths = [self.folder / f"notifications/{name}" for name in self.folder.names("notifications")]
-        return self.spark.read.schema(_NOTIFICATION_SCHEMA).json(paths)
+        return self._read_log("notifications", _NOTIFICATION_SCHEMA)
 
     def once_per_record(self, stream: DataFrame) -> DataFrame:
         """Drop redelivered copies. State holds only the sequence numbers, and the trigger size bounds each task."""
@@ -83,7 +94,9 @@ class StreamJob:
                 # Stateful operators only commit a micro-batch that has been read to its end.
                 batch.write.format("noop").mode("append").save()
             # The stored copy is read by the job's own session, in which adaptive execution handles skewed joins.
-            self.process(self.received.append(batch, batch_id), batch_id)
+            stored = self.received.append(batch, batch_id)
+            with work_scope():
+                self.process(stored, batch_id)
         except Exception as error:
             self._notify(batch_id, error)
             raise
@@ -93,3 +106,26 @@ class StreamJob:
         raised_at = datetime.now(timezone.utc).isoformat()
         note = {"job": type(self).__name__, "batch_id": batch_id, "raised_at": raised_at, "error": summary}
         self.folder.write_text(f"notifications/{batch_id}-{uuid.uuid4().hex}.json", json.dumps(note))
+
+    def _log_progress(self, query: StreamingQuery, logged_through: int) -> int:
+        """Store the figures of the micro-batches after ``logged_through``, and return the last one's id."""
+        # Spark also reports on triggers that found nothing to do.
+        reports = [r for r in query.recentProgress if r.batchId > logged_through and "addBatch" in r.durationMs]
+        entries = (
+            {
+                "batch_id": report.batchId,
+                "started_at": report.timestamp,
+                "seconds": report.batchDuration / 1000,
+                "input_rows": report.numInputRows,
+                "state_rows": sum(state.numRowsTotal for state in report.stateOperators),
+                "beyond_horizon": sum(state.numRowsDroppedByWatermark for state in report.stateOperators),
+            }
+            for report in reports
+        )
+        if not reports:
+            return logged_through
+        self.folder.write_text(f"progress/{reports[-1].batchId}.json", "\n".join(map(json.dumps, entries)))
+        return reports[-1].batchId
+
+    def _read_log(self, log: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).json([self.folder / f"{log}/{name}" for name in self.folder.names(log)])

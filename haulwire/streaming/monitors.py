@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulwire.functions.clock import NO_TIME, SECOND, floor_div, micros, micros_between, utc_date
 from haulwire.functions.columns import first_label, is_blank
 from haulwire.milestones.event_status import DELIVERED, PENDING
-from haulwire.milestones.records import unpack
+from haulwire.milestones.records import is_known_status, unpack
 from haulwire.operators.followers import first_follower
 from haulwire.operators.intervals import merge_intervals
 from haulwire.operators.lookups import attach, first_per_key, last_per_key
@@ -38,6 +38,30 @@ class DistinctMilestones(StreamJob):
         return self.received.read()
 
 
+class OrderStatuses(StreamJob):
+    """Keeps each order's latest known status by event time, so a late record never sets an order back."""
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, path: str, *, redelivery_horizon: str | None = None) -> None:
+        if redelivery_horizon is not None:
+            raise ValueError("an order's status never expires, so this job takes no horizon")
+        super().__init__(spark, path)
+        self.received = KeyedTable(spark, self.folder / "order_statuses", self._latest)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        usable = ~is_blank("fk_order_no") & is_known_status() & F.isnotnull("event_time")
+        return self._latest(unpack(stream).where(usable).select("fk_order_no", "status_code", "event_time", "sequence_no"))
+
+    def statuses(self) -> DataFrame:
+        """One row per order, with the record that its status comes from."""
+        return self.received.current()
+
+    @staticmethod
+    def _latest(records: DataFrame) -> DataFrame:
+        return last_per_key(records, ["fk_order_no"], F.struct("event_time", "sequence_no"))
+
+
 class StatusCounts(StreamJob):
     """Counts inserted milestones per status and hour of event time.
 

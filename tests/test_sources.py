@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from haulwire.sources.formats import FORMATS, read_copy, write_copy
 from haulwire.sources.html_tables import table_cells
 from haulwire.sources.split_store import SplitStore
 from haulwire.sources.sql_scripts import ScriptStore, split_statements
-from haulwire.sources.storage import materialize, shared_root
+from haulwire.sources.storage import materialize, shared_root, work_folder, work_scope
 from haulwire.sources.tables import literal_rows
 from tests.support import assert_same_rows, tuples, utc
 
@@ -126,3 +128,25 @@ def test_html_cells_with_spans_comments_and_missing_end_tags(spark):
     }
     expected = [(1, 0, *place, *cell) for place, cell in first.items()] + [(1, 1, 0, 0, False, "only")]
     assert_same_rows(table_cells(rows, ["id"], "html"), expected)
+
+
+def test_a_work_scope_removes_its_own_folders_only(spark):
+    outside = Path(urlsplit(work_folder(spark, "test")).path)
+    with pytest.raises(InterruptedError), work_scope():
+        inside = Path(urlsplit(work_folder(spark, "test")).path)
+        assert inside.is_dir()
+        raise InterruptedError
+    assert outside.is_dir() and not inside.exists()
+
+
+def test_a_database_load_that_a_retried_task_doubled_is_started_over(spark, monkeypatch):
+    database, rows, write = Database.of_session(spark), spark.range(5), Database._write
+    database.replace(rows, "retried")
+    extra_copies = [rows.limit(2)]
+
+    def write_with_one_retried_task(self, loaded, table, page_size):
+        write(self, loaded.union(extra_copies.pop()) if extra_copies else loaded, table, page_size)
+
+    monkeypatch.setattr(Database, "_write", write_with_one_retried_task)
+    database.append(spark.range(5, 8), "retried")
+    assert_same_rows(database.read_table("retried", split_by='"id"'), [(n,) for n in range(8)])

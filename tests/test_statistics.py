@@ -22,6 +22,7 @@ from haulwire.operators.exponential import Decay, exponential_statistics, smooth
 from haulwire.operators.resample import Frequency, downsample
 from haulwire.operators.reshape import flatten_structs, repeat_rows
 from haulwire.operators.rolling import Rolling, taper
+from haulwire.operators.sampling import weighted_sample
 from haulwire.operators.series import Series
 from haulwire.operators.sets import fingerprint
 from haulwire.plans import groups, ordering
@@ -80,7 +81,7 @@ def test_first_draws_follow_the_weights(spark):
     trials, weights = 4000, [1, 2, 7]
     rows = spark.range(trials).select("id", F.explode(F.lit([*weights, 0, -1])).alias("weight"))
     named = rows.withColumn("name", F.concat_ws("-", "id", "weight"))
-    firsts = Counter(row["weight"] for row in records(ranks.weighted_sample(named, ["id"], 1, "weight", "name", seed=1)))
+    firsts = Counter(row["weight"] for row in records(weighted_sample(named, ["id"], 1, "weight", "name", seed=1)))
     assert set(firsts) == set(weights)
     for weight in weights:
         share = weight / sum(weights)
@@ -90,7 +91,7 @@ def test_first_draws_follow_the_weights(spark):
 def test_a_sample_depends_on_its_seed_but_not_on_storage(spark):
     rows = spark.range(1, 200).withColumn("key", F.col("id") % 3)
     first, again, other = (
-        sorted(tuples(ranks.weighted_sample(stored, ["key"], 5, "id", "id", seed)))
+        sorted(tuples(weighted_sample(stored, ["key"], 5, "id", "id", seed)))
         for stored, seed in ((rows, 1), (rows.repartition(5), 1), (rows, 2))
     )
     assert first == again != other

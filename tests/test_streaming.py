@@ -21,6 +21,7 @@ from haulwire.milestones.event_status import CompactedStatus
 from haulwire.milestones.orders import OrderLookups
 from haulwire.operators.sets import stack_tables
 from haulwire.plans.equivalent_sql import equivalent_sql
+from haulwire.sources.storage import Folder, shared_root
 from haulwire.sources.tables import read_table, stream_table
 from haulwire.streaming import monitors
 from haulwire.streaming.extract_publisher import ExtractPublisher, LandingFolder
@@ -180,6 +181,28 @@ def test_status_counts(spark, rehearsal, horizon):
     rehearsal.check(windows, "stream_status_window_counts")
 
 
+def test_order_statuses(spark, rehearsal):
+    job = rehearsal.run(partial(monitors.OrderStatuses, spark, rehearsal.state), "milestone_changes")
+    rehearsal.check(job.statuses(), "stream_order_current_status")
+
+
+@pytest.mark.parametrize(("horizon", "gives_up"), [(None, False), ("1 day", True)])
+def test_the_progress_log_counts_rows_and_those_beyond_the_horizon(spark, rehearsal, horizon, gives_up):
+    for stream in rehearsal.instalments("milestone_changes"):
+        job = monitors.OrderSessions(spark, rehearsal.state, redelivery_horizon=horizon)
+        job.run(stream)
+    input_rows, given_up = job.progress().agg(F.sum("input_rows"), F.sum("beyond_horizon")).first()
+    assert input_rows == rehearsal.table("milestone_changes").count()
+    assert (given_up > 0) == gives_up
+
+
+def test_a_micro_batch_leaves_no_intermediate_tables(spark, rehearsal, as_if_large):
+    shared = Folder(spark, shared_root(spark))
+    before = set(shared.names())
+    monitors.OrderSessions(spark, rehearsal.state).run(next(rehearsal.instalments("milestone_changes")))
+    assert set(shared.names()) == before
+
+
 def test_order_sessions(spark, rehearsal):
     job = rehearsal.run(partial(monitors.OrderSessions, spark, rehearsal.state), "milestone_changes")
     rehearsal.check(job.sessions(), "stream_order_sessions")

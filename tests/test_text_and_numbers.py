@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulwire.functions import arrays, literals, numbers, text
+from haulwire.functions.json_text import json_leaves
 from haulwire.functions.signing import hmac_sha256, signing_key
 from haulwire.plans import texts
 from haulwire.sources.tables import literal_rows
@@ -162,3 +163,41 @@ def test_pairs_with_escapes_repeats_and_great_length(spark):
     expected = [(0, 'a,=>"', "\\"), (0, "n", None), (0, "q", "NULL"), (1, "k0", "4998"), (1, "k1", "4999")]
     assert_same_rows(literals.explode_pairs(rows, ["id"], "x", "key", "value"), expected)
     assert_same_rows(literals.malformed_pair_lists(rows, ["id"], "x").select("id"), [(2,), (3,)])
+
+
+@pytest.mark.parametrize(("start", "stop"), [(0, -3), (1, 3), (-2, None), (3, 1), (9, 12)])
+def test_replacing_a_slice(spark, start, stop):
+    texts = ["", "ab", "a😀cdef"]
+    rests = [value[start:] if not value[start:stop] else value[stop:] if stop else "" for value in texts]
+    expected = [f"{value[:start]}#{rest}" for value, rest in zip(texts, rests)]
+    assert evaluate(spark, text.replace_slice("x", start, stop, F.lit("#")), [*texts, None]) == [*expected, None]
+
+
+def test_a_required_part_must_occur(spark):
+    assert evaluate(spark, text.require_position("x", "-"), ["a-b", None]) == [1, None]
+    with pytest.raises(Exception, match="does not contain '-'"):
+        evaluate(spark, text.require_position("x", "-"), ["ab"])
+
+
+def test_special_functions_and_closeness(spark):
+    values, x = [0.0, 0.5, -3.25, 1000.0, 1000.001], F.col("x")
+    assert evaluate(spark, numbers.sinc(x), values, "double") == pytest.approx(np.sinc(values))
+    assert evaluate(spark, numbers.log_add_exp(x, x * 2), values, "double") == pytest.approx(np.logaddexp(values, np.multiply(values, 2)))
+    for target in (1000.0, np.inf, np.nan):
+        odd = [*values, np.inf, np.nan]
+        assert evaluate(spark, numbers.is_close(x, F.lit(target)), odd, "double") == np.isclose(odd, target).tolist()
+
+
+def test_vector_products_and_geometric_steps(spark):
+    crossed = evaluate(spark, arrays.cross("x", F.lit([4.0, -5.0, 6.0])), [[1.0, 2.0, 3.0]], "array<double>")
+    assert crossed == [np.cross([1, 2, 3], [4, -5, 6]).tolist()]
+    growing = arrays.spaced(F.col("x"), F.lit(16.0), 5, geometric=True)
+    assert evaluate(spark, growing, [1.0, 0.0, -1.0], "double") == [[1.0, 2.0, 4.0, 8.0, 16.0], None, None]
+
+
+def test_json_leaves_of_any_depth(spark):
+    texts = ['{"a":{"b":[1.50,{"c":null}],"d":{}},"e":[[true]],"f":"\\ud800"}', '{"a":NaN}', "[1]", '{"a":', None]
+    leaves = json_leaves(literal_rows(spark, list(enumerate(texts)), "n int, body string"), ["n"], "body")
+    expected = [("a.b[]", "number", "1.50"), ("a.b[].c", "null", "null"), ("a.d", "object", "{}")]
+    expected += [("e[][]", "boolean", "true"), ("f", "string", "?")]
+    assert_same_rows(leaves, [(0, *leaf) for leaf in expected])
