@@ -203,6 +203,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session if there is one."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":

@@ -21,10 +21,13 @@ class CurrentState:
 
     def apply(self, feed: DataFrame) -> None:
         """Merge whole extracts: a key's last NEW row is an upsert, and OLD rows alone are a delete."""
-        rows = feed.select(event_type_of("object_key").alias("event_type"), "object_key", "input_seq", *record_fields(feed))
+        rows = feed.select(
+            event_type_of("object_key").alias("event_type"), "object_key", "input_seq", *record_fields(feed)
+        )
         usable = rows.where(F.isnotnull("event_type") & ~is_blank("id") & F.col("record_type").isin(OLD, NEW))
         new_rows_win = F.struct(F.col("record_type") == NEW, "input_seq")
         self.table.merge(last_per_key(usable, [*_KEY, "object_key"], new_rows_win, decided_at_seq=F.max("input_seq")))
 
     def read(self) -> DataFrame:
+        """The current row of every key that is not deleted."""
         return self.table.current().where(F.col("record_type") == NEW).drop("record_type", "decided_at_seq")

@@ -79,6 +79,7 @@ def extract_name(subject: str) -> str:
 
 
 def extract_key(subject: str, snapshot_date: date) -> str:
+    """Where a subject's extract for a day lies within the landing folder."""
     return f"snapshot_date={snapshot_date.isoformat()}/extract={extract_name(subject)}"
 
 

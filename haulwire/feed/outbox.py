@@ -38,6 +38,7 @@ class FeedLookups:
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> FeedLookups:
+        """The lookups as they lie in a folder of input tables."""
         names = ("api_token", "x12_cross_ref", "subscriptions", "event_topics")
         return cls(*(read_table(spark, tables_dir, name) for name in names))
 
@@ -94,9 +95,11 @@ class Outbox:
         return attach(feed, self.published().select("object_key").distinct(), ["object_key"], "left_anti", hot=longest)
 
     def published(self) -> DataFrame:
+        """The stored messages that have a topic."""
         return self.messages.read().where(F.col("disposition") == PUBLISHED)
 
     def quarantined(self) -> DataFrame:
+        """The stored messages whose event type had no topic at the time."""
         return self.messages.read().where(F.col("disposition") == QUARANTINED)
 
     def deliver(self, subscriptions: DataFrame) -> None:

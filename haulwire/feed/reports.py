@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulwire.feed.events import PREFERRED_FLAG, build_events
 from haulwire.feed.model import event_type_of
+from haulwire.feed.prepare import prepare
 from haulwire.functions.clock import HOUR, micros_between
 from haulwire.functions.columns import first_label, recode
 from haulwire.operators.hot_keys import find_hot_keys
@@ -14,17 +15,20 @@ from haulwire.operators.lookups import attach
 from haulwire.operators.measures import shifted
 from haulwire.operators.quantiles import median, sorted_values
 from haulwire.operators.series import Series
+from haulwire.operators.sizing import reusable
 from haulwire.registry.requests import SUBSCRIPTION
 from haulwire.sources.storage import materialize
 
 _SNAPSHOT = ["subject", "snapshot_date"]
 
 
-def delivery_coverage(prepared: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def delivery_coverage(feed: DataFrame, tokens: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Count each customer's events by their ``fate``: delivered, or what about the subscription stops them.
 
     This continues :func:`~haulwire.feed.prepare.reconcile`, which ends where records become events.
     """
+    deciding = ["id", "file_nbr", "bill_to_nbr", "source_system", "record_type", "event_date", "order_status"]
+    prepared = reusable(prepare(feed.select("input_seq", "object_key", *deciding), tokens))
     events = build_events(prepared).groupBy(*SUBSCRIPTION, "sns_flag").agg(F.count("*").alias("events"))
     listeners = subscriptions.select(
         *SUBSCRIPTION,

@@ -28,7 +28,9 @@ class Comparison:
     snapshot_date: date
 
 
-def comparisons(snapshots: DataFrame, subject: str | None = None, snapshot_date: date | None = None) -> list[Comparison]:
+def comparisons(
+    snapshots: DataFrame, subject: str | None = None, snapshot_date: date | None = None
+) -> list[Comparison]:
     """The comparisons that are due, optionally of one subject or date. There is one per table and day."""
     if subject is not None:
         snapshots = snapshots.where(F.col("subject") == subject)

@@ -10,6 +10,7 @@ from haulwire.functions.numbers import is_finite
 
 
 def finite_elements(array: ColumnOrName) -> Column:
+    """Without the null, NaN and infinite elements."""
     return F.filter(array, is_finite)
 
 
@@ -20,6 +21,7 @@ def sort_positions(array: ColumnOrName) -> Column:
 
 
 def nonzero_positions(array: ColumnOrName) -> Column:
+    """The positions of the elements that are neither 0 nor null."""
     return F.array_compact(F.transform(array, lambda value, index: F.when(value != 0, index)))
 
 
@@ -52,7 +54,7 @@ def trim_zeros(array: ColumnOrName) -> Column:
 
 
 def pad_array(array: ColumnOrName, before: int, after: int, mode: str = "edge") -> Column:
-    """Extend both ends by the "edge" value, by the other end ("wrap") or by mirroring ("reflect"). Empty stays empty."""
+    """Extend both ends of a non-empty array by the "edge" value, the other end ("wrap") or a mirror ("reflect")."""
     size = F.size(array)
     period = F.greatest(2 * size - 2, F.lit(1))
     sources = {
@@ -71,6 +73,7 @@ def steps(array: ColumnOrName) -> Column:
 
 
 def array_total(array: ColumnOrName) -> Column:
+    """The sum of the elements, 0 for none."""
     return F.aggregate(array, F.lit(0.0), lambda total, value: total + value)
 
 
@@ -104,4 +107,6 @@ def spaced(first: Column, last: Column, count: int, *, geometric: bool = False)
     shares = [place / (count - 1) for place in range(1, count - 1)]
     if geometric:
         return F.when(first * last > 0, F.array(first, *(first * (last / first) ** share for share in shares), last))
-    return F.when(F.isnotnull(last - first), F.array(first, *(first + (last - first) * share for share in shares), last))
+    return F.when(
+        F.isnotnull(last - first), F.array(first, *(first + (last - first) * share for share in shares), last)
+    )

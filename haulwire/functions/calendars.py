@@ -20,10 +20,12 @@ _PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 
 
 def is_leap_year(day: ColumnOrName) -> Column:
+    """Whether the date's year has 366 days."""
     return F.dayofyear(F.make_date(F.year(day), F.lit(12), F.lit(31))) == 366
 
 
 def iso_year(day: ColumnOrName) -> Column:
+    """The year that the date's ISO week belongs to."""
     return F.extract(F.lit("YEAROFWEEK"), day)
 
 
@@ -46,14 +48,17 @@ def period_bounds(day: ColumnOrName, period: str) -> tuple[Column, Column]:
 
 
 def julian_day(instant: ColumnOrName) -> Column:
+    """The astronomers' day number, whose days begin at noon UTC."""
     return F.unix_micros(instant) / DAY + _JULIAN_DAY_OF_1970
 
 
 def floor_time(instant: ColumnOrName, step: timedelta) -> Column:
+    """The last multiple of ``step`` since 1970 at or before the instant."""
     return plus_micros(instant, -F.pmod(F.unix_micros(instant), F.lit(micros(step))))
 
 
 def ceil_time(instant: ColumnOrName, step: timedelta) -> Column:
+    """The first multiple of ``step`` since 1970 at or after the instant."""
     return plus_micros(instant, F.pmod(-F.unix_micros(instant), F.lit(micros(step))))
 
 
@@ -66,10 +71,12 @@ def round_time(instant: ColumnOrName, step: timedelta) -> Column:
 
 
 def weekday_on_or_after(day: ColumnOrName, weekday: int | Column) -> Column:
+    """The date itself if it is that weekday, from Monday as 0, else the next one that is."""
     return F.date_add(day, (weekday + 7 - F.weekday(day)) % 7)
 
 
 def weekday_on_or_before(day: ColumnOrName, weekday: int) -> Column:
+    """The date itself if it is that weekday, from Monday as 0, else the last one that was."""
     return F.date_sub(day, (F.weekday(day) + 7 - weekday) % 7)
 
 
@@ -81,6 +88,7 @@ def nth_weekday_of_month(day: ColumnOrName, weekday: int, n: int) -> Column:
 
 
 def period_end(day: ColumnOrName, period: str) -> Column:
+    """The last date of the date's month, quarter or year."""
     return F.last_day(F.add_months(F.trunc(day, period), _PERIOD_MONTHS[period] - 1))
 
 

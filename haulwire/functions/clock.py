@@ -21,6 +21,7 @@ _WHOLE_SECONDS = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5]
 
 
 def micros(span: timedelta) -> int:
+    """A span in microseconds, the unit of all time arithmetic here."""
     return span // timedelta(microseconds=1)
 
 
@@ -51,18 +52,22 @@ def utc_instant(text: str) -> Column:
 
 
 def utc_date(instant: ColumnOrName) -> Column:
+    """The date in UTC; a plain cast would use the session's zone."""
     return F.date_from_unix_date(floor_div(F.unix_micros(instant), DAY).cast("int"))
 
 
 def utc_midnight(day: ColumnOrName) -> Column:
+    """The instant at which the date begins in UTC."""
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * DAY)
 
 
 def micros_of_day(instant: ColumnOrName) -> Column:
+    """The microseconds since midnight UTC."""
     return F.pmod(F.unix_micros(instant), F.lit(DAY))
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The elapsed microseconds, negative if the end is earlier."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
@@ -73,6 +78,7 @@ def duration_parts(duration: Column) -> list[Column]:
 
 
 def plus_micros(instant: ColumnOrName, amount: Column | int) -> Column:
+    """The instant that much elapsed time later; adding an interval would follow the session's clock changes."""
     return F.timestamp_micros(F.unix_micros(instant) + amount)
 
 
@@ -82,7 +88,9 @@ def wall_clock(instant: ColumnOrName, zone: str = "UTC") -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
 
 
-def clock_text(instant: ColumnOrName, zone: str = "UTC", *, date_separator: str = "-", before_time: str = " ") -> Column:
+def clock_text(
+    instant: ColumnOrName, zone: str = "UTC", *, date_separator: str = "-", before_time: str = " "
+) -> Column:
     """The clock of ``zone`` as ``yyyy-MM-dd HH:mm:ss``, fractions cut, with other single separators on request."""
     text = F.substring_index(wall_clock(instant, zone).cast("string"), ".", 1)
     separators = date_separator + before_time

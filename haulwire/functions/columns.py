@@ -13,6 +13,7 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the one of that name."""
     return F.col(column) if isinstance(column, str) else column
 
 
@@ -30,10 +31,12 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction, true for no conditions."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction, false for no conditions."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 

@@ -48,7 +48,7 @@ _WORD_PATTERNS = {
 
 
 def _with_matches(rows: DataFrame, text: str, patterns: Mapping[str, str]) -> DataFrame:
-    """Add the groups of each pattern's first match as an array, where ``regexp_extract`` would search once per group."""
+    """Add the groups of each pattern's first match as an array; ``regexp_extract`` would search once per group."""
 
     def groups(pattern: str) -> Column:
         listed = "|".join(f"${group}" for group in range(1, re.compile(pattern).groups + 1))
@@ -143,7 +143,9 @@ def parse_mixed_date(text: ColumnOrName, *, day_first: bool = False) -> Column:
     stated = plus_micros(instant, -MINUTE * F.coalesce(offset.cast("bigint"), F.lit(0)))
 
     def week_date(week: Column) -> Column:
-        return utc_midnight(iso_week_date(*(F.substring(week, *span).cast("int") for span in ((1, 4), (7, 2), (10, 1)))))
+        return utc_midnight(
+            iso_week_date(*(F.substring(week, *span).cast("int") for span in ((1, 4), (7, 2), (10, 1))))
+        )
 
     return F.when(fits(rf"{_YEAR}-W\d\d-\d"), let(trimmed, week_date)).otherwise(stated)
 

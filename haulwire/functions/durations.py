@@ -23,7 +23,7 @@ _CLOCK = r"(\d{1,9}):([0-5]\d):([0-5]\d(?:\.\d{1,6})?)"
 
 
 def parse_duration(text: ColumnOrName) -> Column:
-    """Read ``1h 30min``, ``2.5 days``, ``3 days 04:05:06`` or ISO 8601 ``P3DT4H``; a leading minus negates the whole."""
+    """Read ``1h 30min``, ``2.5 days``, ``3 days 04:05:06`` or ISO 8601 ``P3DT4H``; a minus negates the whole."""
     spelled = F.regexp_replace(F.lower(F.trim(text)), r"\A(-?)p((?:[\d.]++[wd])*+)(?:t|\z)", "$1$2")
     terms = "".join(rf"(?:({_AMOUNT}) *+{unit}(?![a-z]),? *+)?" for unit in _UNITS)
     pattern = rf"\A-?(?=\d){terms}(?:{_CLOCK})?\z"
@@ -46,7 +46,9 @@ def iso_duration(duration: ColumnOrName) -> Column:
 def parse_clock_time(text: ColumnOrName) -> Column:
     """The time since midnight of ``14:05``, ``1405``, ``14:05:09`` or ``140509``, or of these with am or pm."""
     spelled, pattern = F.lower(F.trim(text)), r"\A(\d\d?)(:?)([0-5]\d)(?:\2([0-5]\d))? ?(?:([ap])m)?\z"
-    hour, minute, second = (F.concat(F.lit("0"), F.regexp_extract(spelled, pattern, n)).cast("bigint") for n in (1, 3, 4))
+    hour, minute, second = (
+        F.concat(F.lit("0"), F.regexp_extract(spelled, pattern, n)).cast("bigint") for n in (1, 3, 4)
+    )
     half = F.regexp_extract(spelled, pattern, 5)
     on_dial = F.when(hour.between(1, 12), hour % 12 + F.when(half == "p", 12).otherwise(0))
     full_hour = F.when(half != "", on_dial).when(hour < 24, hour)

@@ -38,7 +38,9 @@ def with_string_members(rows: DataFrame, text: ColumnOrName, members: Sequence[s
     """Add a column per top-level member: its value if the text is a JSON object and the member a string, else null."""
     parsed = with_json_object(rows, text, ", ".join(f"`{member}` variant" for member in members), "_object")
     values = {member: F.col("_object")[member] for member in members}
-    strings = {name: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) for name, value in values.items()}
+    strings = {
+        name: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) for name, value in values.items()
+    }
     return parsed.withColumns(strings).drop("_object")
 
 

@@ -33,7 +33,9 @@ def with_time_range(rows: DataFrame, text: str) -> DataFrame:
             "bounds": F.concat(opening, closing),
         }
     )
-    readable = F.expr("bounds <> '' AND (_lower = '' OR lower_bound IS NOT NULL) AND (_upper = '' OR upper_bound IS NOT NULL)")
+    readable = F.expr(
+        "bounds <> '' AND (_lower = '' OR lower_bound IS NOT NULL) AND (_upper = '' OR upper_bound IS NOT NULL)"
+    )
     kind = first_label({RANGE: readable, EMPTY: F.col(text) == EMPTY, MALFORMED: F.isnotnull(text)})
     parts = (F.when(readable, F.col(name)).alias(name) for name in ("lower_bound", "upper_bound", "bounds"))
     return parsed.select(*rows.columns, kind.alias("range_kind"), *parts)

@@ -32,10 +32,12 @@ def product(value: ColumnOrName) -> Column:
 
 
 def any_true(flag: ColumnOrName) -> Column:
+    """Whether some flag is true; false for no flags."""
     return F.coalesce(F.bool_or(flag), F.lit(False))
 
 
 def all_true(flag: ColumnOrName) -> Column:
+    """Whether no flag is false; true for no flags."""
     return F.coalesce(F.bool_and(flag), F.lit(True))
 
 
@@ -45,6 +47,7 @@ def first_present(value: ColumnOrName, *order: ColumnOrName) -> Column:
 
 
 def last_present(value: ColumnOrName, *order: ColumnOrName) -> Column:
+    """The last non-null value in a stated order."""
     return F.max_by(value, F.when(F.isnotnull(value), F.struct(*order)))
 
 
@@ -73,6 +76,7 @@ def variance(value: ColumnOrName, ddof: int = 1, over: Over = _grouped) -> Colum
 
 
 def standard_error(value: ColumnOrName) -> Column:
+    """The standard error of the mean: the sample deviation over the root of ``n``."""
     return F.sqrt(F.try_divide(F.var_samp(value), F.count(value)))
 
 

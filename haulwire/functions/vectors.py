@@ -14,5 +14,6 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:
+    """One array per row of the matrix."""
     height, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(height + 1) * width, matrix.ravel())

@@ -103,9 +103,11 @@ class CompactedStatus:
         self.table.merge(versions.withColumnRenamed("created_at", "first_created_at"))
 
     def compact(self) -> None:
+        """Store the current table, so that reading it no longer goes through the log."""
         self.table.compact()
 
     def read(self) -> DataFrame:
+        """The latest change of every id that is not removed."""
         return self.table.current().where(F.col("event_name") != "REMOVE").drop("event_name")
 
     @staticmethod

@@ -29,12 +29,15 @@ def housebill_customers(entitlements: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class OrderLookups:
+    """The tables from which a milestone gets its payload and its audience."""
+
     headers: DataFrame
     addresses: DataFrame
     entitlements: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> OrderLookups:
+        """The lookups as they lie in a folder of input tables."""
         names = ("shipment_header", "shipment_addresses", "entitlements")
         return cls(*(read_table(spark, tables_dir, name) for name in names))
 
@@ -51,7 +54,9 @@ class OrderLookups:
 
     def orders(self) -> DataFrame:
         """One row per header with its addresses. Joining these first leaves one join for the skewed records."""
-        headers = self.headers.selectExpr("pk_order_no AS fk_order_no", "housebill", "eta_date_time", "true AS has_header")
+        headers = self.headers.selectExpr(
+            "pk_order_no AS fk_order_no", "housebill", "eta_date_time", "true AS has_header"
+        )
         return headers.join(order_addresses(self.addresses).drop("ambiguous"), "fk_order_no", "left")
 
     def entitled_orders(self) -> DataFrame:

@@ -32,6 +32,7 @@ def unpack(changes: DataFrame) -> DataFrame:
 
 
 def is_known_status() -> Column:
+    """On unpacked records: whether the code is one of the carrier's; never null."""
     return F.coalesce(F.col("status_code").isin(*STATUSES), F.lit(False))
 
 

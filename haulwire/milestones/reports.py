@@ -85,7 +85,9 @@ def status_transitions(changes: DataFrame) -> DataFrame:
         )
     )
     # At most one row per known status falls in this window.
-    return totals.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_status")))
+    return totals.withColumn(
+        "share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_status"))
+    )
 
 
 def status_periods(changes: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ class Match:
 
     @property
     def reach(self) -> float | None:
+        """The tolerance as a number, in microseconds if it is a time span."""
         return micros(self.tolerance) if isinstance(self.tolerance, timedelta) else self.tolerance
 
     def places(self) -> dict[Extent, int]:
@@ -59,6 +60,7 @@ class Position:
     exact: bool = False
 
     def places(self) -> dict[Extent, int]:
+        """The direction to count in, with the copy of the right rows that is counted."""
         return {Extent.THROUGH: _AHEAD if self.exact else _BEHIND}
 
 

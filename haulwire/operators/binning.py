@@ -90,9 +90,11 @@ class Axis:
 
     @property
     def width(self) -> float:
+        """The width of one bin."""
         return (self.high - self.low) / self.bins
 
     def index(self) -> Column:
+        """Each row's bin from 0; null outside the axis."""
         edges = [self.low + self.width * step for step in range(self.bins)] + [self.high]
         return cut(self.column, edges, right=False)
 
@@ -104,7 +106,8 @@ def histogram(rows: DataFrame, axes: Mapping[str, Axis], weight: str) -> DataFra
         cell += axis.index().cast("bigint") * cell_count
         indices[name] = (floor_div(F.col("id"), cell_count) % axis.bins).cast("int").alias(name)
         cell_count *= axis.bins
-    placed = rows.select(cell.alias("id"), F.lit(1).alias("present"), F.col(weight).alias("weight")).dropna(subset=["id"])
+    entries = rows.select(cell.alias("id"), F.lit(1).alias("present"), F.col(weight).alias("weight"))
+    placed = entries.dropna(subset=["id"])
     every_cell = rows.sparkSession.range(cell_count, numPartitions=1 + cell_count // 1_000_000)
     cells = (
         placed.unionByName(every_cell, allowMissingColumns=True)
@@ -131,7 +134,11 @@ def fitted_histograms(rows: DataFrame, keys: Sequence[str], value: str, rules: S
         .groupBy(*ranges.columns)
         .agg(n.alias("n"), F.sqrt(F.abs(mean_square - mean * mean)).alias("deviation"))
     )
-    counts = (part for rule in rules for part in (F.lit(rule), F.expr(f"greatest(ceil(round({BIN_COUNT_RULES[rule]}, 9)), 1)")))
+    counts = (
+        part
+        for rule in rules
+        for part in (F.lit(rule), F.expr(f"greatest(ceil(round({BIN_COUNT_RULES[rule]}, 9)), 1)"))
+    )
     grids = figures.select(*keys, "low", "span", F.stack(F.lit(len(rules)), *counts).alias("rule", "bins"))
     bin_no = F.least(F.zeroifnull(F.floor(F.try_divide(shifted, "span") * F.col("bins"))), F.col("bins") - 1)
     placed = attach(values, grids, keys, match_nulls=True, hot=largest).withColumn("bin_no", bin_no)

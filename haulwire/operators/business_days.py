@@ -35,6 +35,8 @@ def on_or_after(weekday: int) -> dict[int, int]:
 
 @dataclass(frozen=True)
 class Holiday:
+    """A yearly date, moved by its ``observance`` and kept from ``first_year`` to ``last_year``."""
+
     name: str
     month: int
     day: int
@@ -43,6 +45,7 @@ class Holiday:
     last_year: int = date.max.year
 
     def dates(self, first_year: int, last_year: int) -> list[date]:
+        """The days off for the holidays of these years; one may be moved into a neighbouring year."""
         years = range(max(first_year, self.first_year), min(last_year, self.last_year) + 1)
         nominal = (date(year, self.month, self.day) for year in years)
         return [day + timedelta(self.observance.get(day.weekday(), 0)) for day in nominal]
@@ -64,13 +67,15 @@ US_FEDERAL_HOLIDAYS = (
 
 @dataclass(frozen=True)
 class BusinessCalendar:
+    """The days on which an office is open: all but the ``weekend`` and the ``holidays``."""
+
     holidays: Sequence[Holiday] = US_FEDERAL_HOLIDAYS
     weekend: Sequence[int] = (SATURDAY, SUNDAY)
 
     def table(self, spark: SparkSession, first: date, last: date, reach: int = 0) -> DataFrame:
-        """``day``, ``is_business_day`` and ``elapsed``, the business days before it, ``reach`` of them beyond both ends.
+        """Each ``day`` to ``reach`` business days beyond both ends, with ``is_business_day`` and those ``elapsed``.
 
-        Its size follows the span of dates, never the number of rows that use it.
+        Its size follows the span of dates, never the number of rows that use it, so it is marked for broadcast.
         """
         margin = 2 + reach // 50
         holidays = [day for rule in self.holidays for day in rule.dates(first.year - margin, last.year + margin)]
@@ -79,7 +84,8 @@ class BusinessCalendar:
         days = np.arange(start, np.busday_offset(last, reach, roll="forward", busdaycal=rules) + 1)
         is_open = np.is_busday(days, busdaycal=rules)
         elapsed = (np.cumsum(is_open) - is_open).astype(np.int32)
-        return spark.createDataFrame(pa.table({"day": days, "is_business_day": is_open, "elapsed": elapsed}))
+        table = pa.table({"day": days, "is_business_day": is_open, "elapsed": elapsed})
+        return F.broadcast(spark.createDataFrame(table))
 
     def covering(self, rows: DataFrame, days: Sequence[ColumnOrName], reach: int = 0) -> DataFrame:
         """The :meth:`table` for the span of the given date columns."""
@@ -98,7 +104,7 @@ class BusinessCalendar:
         due = calendar.where("is_business_day").selectExpr(f"elapsed - ({due_after}) AS elapsed", "day AS due_day")
         starts = calendar.join(due, "elapsed").withColumnsRenamed({"day": start, "elapsed": "_at_start"})
         ends = calendar.select(F.col("day").alias(end), F.col("elapsed").alias("_at_end"))
-        counted = attach(attach(rows, starts, [start]), ends, [end])
+        counted = attach(attach(rows, F.broadcast(starts), [start]), ends, [end])
         business_days = (F.col("_at_end") - F.col("_at_start")).alias("business_days")
         return counted.select(*rows.columns, "is_business_day", business_days, "due_day")
 

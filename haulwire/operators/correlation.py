@@ -145,7 +145,9 @@ def _inversions_between_blocks(by_y: Series) -> DataFrame:
     """The pairs whose points differ in both blocks, by prefix sums over a grid whose sides are bounded."""
     keys = by_y.keys
     cells = by_y.cut_rows.groupBy(*keys, "x_block", BLOCK).agg(F.sum("copies").alias("copies"))
-    strips = cells.groupBy(*keys, "x_block").agg(F.map_from_entries(F.collect_list(F.struct(BLOCK, "copies"))).alias("cells"))
+    strips = cells.groupBy(*keys, "x_block").agg(
+        F.map_from_entries(F.collect_list(F.struct(BLOCK, "copies"))).alias("cells")
+    )
     spans = cells.groupBy(*keys).agg(F.sequence(F.min(BLOCK), F.max(BLOCK)).alias("span"))
     grid = attach(strips, spans, keys, match_nulls=True).withColumn("y_block", F.explode("span"))
     earlier = (Window.unboundedPreceding, -1)

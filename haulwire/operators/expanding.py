@@ -121,7 +121,9 @@ def _lent_values(series: Series, value: Column, share: float) -> DataFrame:
     requests = cells.select("_series", "_band", "_source").join(borrowers, ["_series", "_band"])
     offered = banded.join(requests, ["_series", "_band", "_source"]).withColumn(BLOCK, F.explode("_blocks"))
     lent = offered.where(F.col("_source") < F.col(BLOCK)).unionByName(beyond_reach, allowMissingColumns=True)
-    return lent.groupBy(*series.keys, BLOCK, "_value").agg(F.sum("_copies").alias("_copies"), F.lit(True).alias(BORROWED))
+    return lent.groupBy(*series.keys, BLOCK, "_value").agg(
+        F.sum("_copies").alias("_copies"), F.lit(True).alias(BORROWED)
+    )
 
 
 def _bands_seen_from_each_block(cells: DataFrame, group: list[str], share: float) -> DataFrame:

@@ -47,6 +47,7 @@ class Decay:
 
     @classmethod
     def per_observation(cls, alpha: float) -> Decay:
+        """Weights fall only with the rows that hold an observation."""
         return cls(F.col("_observation_no"), _rate(alpha), F.lit(1.0))
 
     @classmethod
@@ -61,6 +62,7 @@ class Decay:
 
     @classmethod
     def over_time(cls, time: str, half_life: timedelta) -> Decay:
+        """Weights halve with every ``half_life`` that passes on the timestamp column ``time``."""
         return cls(F.unix_micros(time), math.log(2) / micros(half_life), F.lit(1.0))
 
 
@@ -70,7 +72,9 @@ def _rate(alpha: float) -> float:
     return math.inf if alpha == 1 else -math.log1p(-alpha)
 
 
-def exponential_statistics(series: Series, x: Column, decays: Mapping[str, Decay], y: Column | None = None) -> DataFrame:
+def exponential_statistics(
+    series: Series, x: Column, decays: Mapping[str, Decay], y: Column | None = None
+) -> DataFrame:
     """Add a struct per decay: ``mean``, unbiased ``variance``, and ``covariance`` and ``correlation`` with ``y``.
 
     Observations are the rows that have both values. The others repeat the result before them. Nothing is cut off:
@@ -80,7 +84,9 @@ def exponential_statistics(series: Series, x: Column, decays: Mapping[str, Decay
     observed = x.isNotNull() & y.isNotNull()
     counted = series.extend(_row_no=count_rows(), _observation_no=count_rows(observed))
     zero, values = F.lit(0.0), (x.cast("double"), y.cast("double"))
-    singles = [part for d in decays.values() for part in (d.clock.cast("double"), d.weight, zero, *values, zero, zero, zero)]
+    singles = [
+        part for d in decays.values() for part in (d.clock.cast("double"), d.weight, zero, *values, zero, zero, zero)
+    ]
     state = F.when(observed, F.array(*singles)).otherwise(F.array_repeat(zero, len(singles)))
     rates = np.array([decay.rate for decay in decays.values()])
     scanned = scan(counted, "_state", state, lambda earlier, later: _merge(earlier, later, rates))

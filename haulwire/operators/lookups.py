@@ -30,7 +30,9 @@ def _pick(
         choose(F.struct(*carried), order).alias("_picked"), *(total.alias(name) for name, total in totals.items())
     )
     added = [name for name in totals if name not in rows.columns]
-    return picked.selectExpr(*(f"_picked.`{name}`" if name in carried else f"`{name}`" for name in rows.columns + added))
+    return picked.selectExpr(
+        *(f"_picked.`{name}`" if name in carried else f"`{name}`" for name in rows.columns + added)
+    )
 
 
 def attach(

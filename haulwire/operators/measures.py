@@ -46,6 +46,7 @@ class Extent(Enum):
 
     @property
     def looks_ahead(self) -> bool:
+        """Whether the extent runs to the end of the series instead of from its start."""
         return self in (Extent.ONWARD, Extent.AFTER)
 
 
@@ -78,6 +79,8 @@ class Running:
 
 
 class Sum(Running):
+    """The total of the values."""
+
     def over(self, value: Column, window: WindowSpec) -> Column:
         return F.sum(value).over(window)
 
@@ -107,6 +110,8 @@ def count_rows(condition: Column | None = None, extent: Extent = Extent.THROUGH)
 
 
 class Product(Running):
+    """The product of the values."""
+
     def over(self, value: Column, window: WindowSpec) -> Column:
         return F.product(value).over(window)
 
@@ -118,6 +123,8 @@ class Product(Running):
 
 
 class Min(Running):
+    """The least value."""
+
     def over(self, value: Column, window: WindowSpec) -> Column:
         return F.min(value).over(window)
 
@@ -129,6 +136,8 @@ class Min(Running):
 
 
 class Max(Running):
+    """The greatest value."""
+
     def over(self, value: Column, window: WindowSpec) -> Column:
         return F.max(value).over(window)
 

@@ -22,7 +22,7 @@ _FACTORS = "struct<rank: int, determinant: double, eigenvalues: array<double>, i
 
 
 def correlation_factors(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, from the ``n`` rows that are finite in all ``columns``: their ``means``, ``deviations`` and correlations.
+    """Per key, from the ``n`` rows that are finite in all ``columns``: ``means``, ``deviations`` and correlations.
 
     The correlation matrix is given by its ``rank``, ``determinant``, falling ``eigenvalues`` and flattened
     pseudo-``inverse``. Keys in which a column is constant are left out.

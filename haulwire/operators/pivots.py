@@ -11,6 +11,7 @@ from haulwire.operators.lookups import attach
 from haulwire.operators.measures import Extent, Sum, count_rows
 from haulwire.operators.series import Series
 from haulwire.sources.storage import materialize
+from haulwire.sources.tables import literal_rows
 
 
 def pivot_table(
@@ -29,10 +30,15 @@ def pivot_table(
     ``levels`` maps output names to values of ``column``; rows at other levels or with a null are left out. Totals
     aggregate the rows themselves, never the cells. ``is_total`` tells the total row from an index of the same name.
     """
-    used = rows.where(F.isnotnull(index) & value.isNotNull() & F.col(column).isin(list(levels.values())))
-    cells = (aggregate(F.when(F.col(column) == level, value)).alias(name) for name, level in levels.items())
-    table = used.rollup(index).agg((F.grouping(index) == 1).alias("is_total"), *cells, aggregate(value).alias(margin_column))
-    return table.withColumn(index, F.coalesce(F.col(index).cast("string"), F.lit(margin_label)))
+    used = rows.select(index, column, value.alias("_value")).dropna().where(F.col(column).isin(list(levels.values())))
+    # A row of nulls adds nothing to any aggregate, and gives even an empty table its total row.
+    padded = used.unionByName(literal_rows(rows.sparkSession, [(True,)], "_padding boolean"), allowMissingColumns=True)
+    amount = F.col("_value")
+    cells = (aggregate(F.when(F.col(column) == level, amount)).alias(name) for name, level in levels.items())
+    is_total = (F.grouping(index) == 1).alias("is_total")
+    table = padded.rollup(index).agg(is_total, *cells, aggregate(amount).alias(margin_column))
+    labelled = F.when(F.col("is_total"), margin_label).otherwise(F.col(index).cast("string"))
+    return table.withColumn(index, labelled).where(F.isnotnull(index))
 
 
 def crosstab(rows: DataFrame, index: str, column: str) -> DataFrame:

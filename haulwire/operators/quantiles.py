@@ -59,7 +59,9 @@ def bracket_of(lower: Column, higher: Column, size: Column, share: Fraction) ->
     """A :func:`bracket` from the two values that lie around ``share`` of ``size`` sorted values."""
     scaled = (size - 1) * share.numerator
     position, fraction = floor_div(scaled, share.denominator), scaled % share.denominator / share.denominator
-    return F.struct(lower.alias("lower"), higher.alias("higher"), position.alias("position"), fraction.alias("fraction"))
+    return F.struct(
+        lower.alias("lower"), higher.alias("higher"), position.alias("position"), fraction.alias("fraction")
+    )
 
 
 def interpolate(around: ColumnOrName, interpolation: str = "linear") -> Column:

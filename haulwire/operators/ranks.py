@@ -32,7 +32,8 @@ class Rank:
     def expression(self) -> str:
         """The rank from the tie statistics, in which null sorts first. Dense ranks count values instead of rows."""
         dense = self.ties == "dense"
-        through, size, nulls = ("_runs_through", "_runs", "least(_nulls, 1)") if dense else ("_through", "_size", "_nulls")
+        through, size = ("_runs_through", "_runs") if dense else ("_through", "_size")
+        nulls = "least(_nulls, 1)" if dense else "_nulls"
         below_last = {"min": "_copies - 1", "average": "(_copies - 1) / 2", "first": "_through - _position"}
         shift = {
             "top": "0",
@@ -77,7 +78,9 @@ def factorize(rows: DataFrame, value: str, order: str) -> DataFrame:
     return coded.fillna(-1, ["appearance_code", "sorted_code"])
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], k: int, order: Sequence[Column], place: str | None = None) -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], k: int, order: Sequence[Column], place: str | None = None
+) -> DataFrame:
     """The first ``k`` rows of each key in a total ``order``, optionally with their ``place`` from 1.
 
     Spark applies the limit in each task before the shuffle, so a hot key sends on only ``k`` rows per task.
@@ -88,7 +91,7 @@ def top_rows(rows: DataFrame, keys: Sequence[str], k: int, order: Sequence[Colum
 
 
 def top_with_ties(rows: DataFrame, k: int, value: str, *, largest: bool = True) -> DataFrame:
-    """Every row that fewer than ``k`` rows surpass. The ties at the edge are filtered in place, however many they are."""
+    """Every row that fewer than ``k`` rows surpass. Ties at the edge are filtered in place, however many they are."""
     present = rows.select(value).dropna()
     if largest:
         return rows.where(F.col(value) >= present.orderBy(F.desc(value)).limit(k).agg(F.min(value)).scalar())

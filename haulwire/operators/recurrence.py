@@ -38,7 +38,9 @@ def expand_recurrences(rows: DataFrame, ids: Sequence[str], rule: str, start: Co
     """
     rules = _parse(rows.select(*ids, F.col(rule).alias("rule"), start.alias("start"), end.alias("end")))
     last = F.least("end", "until")
-    days = F.filter(F.flatten(F.transform(_periods(last), _days_of_period)), lambda day: day.between(F.col("start"), last))
+    days = F.filter(
+        F.flatten(F.transform(_periods(last), _days_of_period)), lambda day: day.between(F.col("start"), last)
+    )
     numbered = rules.where(last >= F.col("start")).select(*ids, F.posexplode(F.slice(days, 1, F.col("count"))))
     return numbered.select(*ids, F.col("col").alias("day"), (F.col("pos") + 1).alias("occurrence_no"))
 

@@ -27,6 +27,7 @@ def fit_linear(rows: DataFrame, inputs: Sequence[Column], target: Column) -> lis
 
 
 def predict_linear(inputs: Sequence[Column], coefficients: Sequence[float]) -> Column:
+    """The value of a model that :func:`fit_linear` fitted on the same inputs."""
     return sum(column.cast("double") * weight for column, weight in zip(inputs, coefficients, strict=True))
 
 

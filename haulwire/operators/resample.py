@@ -67,7 +67,9 @@ def downsample(
     Buckets without rows are present, with null aggregates. All frequencies share one scan and need one label type.
     """
     numbers = [part for name, frequency in frequencies.items() for part in (F.lit(name), frequency.number(F.col(time)))]
-    bucketed = rows.where(F.isnotnull(time)).select("*", F.stack(F.lit(len(frequencies)), *numbers).alias("freq", "_no"))
+    bucketed = rows.where(F.isnotnull(time)).select(
+        "*", F.stack(F.lit(len(frequencies)), *numbers).alias("freq", "_no")
+    )
     results = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     filled = bucketed.groupBy("freq", *keys, "_no").agg(results.alias("_results"))
     spans = Series(reusable(filled), ["freq", *keys], ["_no"]).with_columns(_next=shifted("_no", -1))
@@ -93,7 +95,9 @@ def upsample(rows: DataFrame, keys: Sequence[str], time: str, value: str, tie_br
     width = micros(step)
     last = floor_div(F.col("known_after.time"), width)
     first = F.coalesce(floor_div(F.col("_previous.time"), width) + 1, last)
-    grid = paired.where(first <= last).withColumn("_at", F.explode(F.sequence(first * width, last * width, F.lit(width))))
+    grid = paired.where(first <= last).withColumn(
+        "_at", F.explode(F.sequence(first * width, last * width, F.lit(width)))
+    )
     exact = F.col("_at") == F.col("known_after.time")
     return grid.select(
         *keys,

@@ -43,6 +43,7 @@ class Rolling:
 
     @classmethod
     def forward(cls, size: int, min_values: int | None = None) -> Rolling:
+        """``size`` rows from this one on."""
         return cls(0, size - 1, size if min_values is None else min_values)
 
     def count(self, value: ColumnOrName) -> Framed:
@@ -54,6 +55,7 @@ class Rolling:
         return self._gated(value, lambda over: over(function(value)))
 
     def variance(self, value: ColumnOrName, ddof: int = 1) -> Framed:
+        """The variance with the divisor ``n - ddof``."""
         return self._gated(value, lambda over: statistics.variance(value, ddof, over))
 
     def standard_error(self, value: ColumnOrName) -> Framed:
@@ -61,15 +63,19 @@ class Rolling:
         return self._gated(value, lambda over: F.sqrt(F.try_divide(over(F.var_samp(value)), over(F.count(value)) - 1)))
 
     def skew(self, value: ColumnOrName) -> Framed:
+        """The bias-corrected skewness; null if all values are equal."""
         return self._gated(value, lambda over: statistics.skew(value, if_constant=None, over=over))
 
     def kurtosis(self, value: ColumnOrName) -> Framed:
+        """The bias-corrected excess kurtosis; null if all values are equal."""
         return self._gated(value, lambda over: statistics.excess_kurtosis(value, if_constant=None, over=over))
 
     def covariance(self, x: ColumnOrName, y: ColumnOrName) -> Framed:
+        """The sample covariance of the rows that have both values."""
         return self._gated(statistics.complete_pairs(x, y)[0], lambda over: over(F.covar_samp(x, y)))
 
     def correlation(self, x: ColumnOrName, y: ColumnOrName) -> Framed:
+        """Pearson's correlation of the rows that have both values; null if a side is constant."""
         return self._gated(statistics.complete_pairs(x, y)[0], lambda over: statistics.correlation(x, y, over))
 
     def values(self, value: ColumnOrName) -> Framed:

@@ -52,6 +52,7 @@ class Series:
 
     @property
     def block_window(self) -> WindowSpec:
+        """An unordered window over each block."""
         return Window.partitionBy(*self.block_columns)
 
     @property
@@ -74,7 +75,9 @@ class Series:
         )
         block, own = self.block_window, ~F.col(BORROWED)
         ascending = block.orderBy(*self.order)
-        frames = {extent: frame_of(extent, block, self.order, own=True) for extent in {m.extent for m in running.values()}}
+        frames = {
+            extent: frame_of(extent, block, self.order, own=True) for extent in {m.extent for m in running.values()}
+        }
         columns = {name: measure.over(ascending) for name, measure in framed.items()}
         for name, measure in running.items():
             columns[name] = measure.over(F.when(own, as_column(measure.value)), frames[measure.extent])

@@ -25,7 +25,8 @@ _SKETCH_BITS = 14
 
 def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column that has finite values: their count, mean, deviation, extremes and exact quartiles."""
-    cells = rows.select(*(finite(name).alias(name) for name in columns)).unpivot([], list(columns), "column_name", "value")
+    numbers = rows.select(*(finite(name).alias(name) for name in columns))
+    cells = numbers.unpivot([], list(columns), "column_name", "value")
     moments = cells.dropna().groupBy("column_name").agg(
         F.count("*").alias("n"),
         F.avg("value").alias("mean"),

@@ -92,7 +92,9 @@ def measures_over_span(
     width, at = micros(span), F.unix_micros(time)
     ends = F.stack(F.lit(2), at, F.lit(_ROW), F.col(value), at - width, F.lit(_AFTER_ROWS), F.lit(None))
     markers = rows.select(*keys, row_id, ends.alias("_at", "_tag", value))
-    slots = Series(markers.withColumn("_slot", floor_div(F.col("_at"), width)), [*keys, "_slot"], ["_at", "_tag", row_id])
+    slots = Series(
+        markers.withColumn("_slot", floor_div(F.col("_at"), width)), [*keys, "_slot"], ["_at", "_tag", row_id]
+    )
     parts = slots.with_columns(
         **{f"_late_{name}": kind(value) for name, kind in kinds.items()},
         **{f"_early_{name}": kind(value, Extent.ONWARD) for name, kind in kinds.items()},
@@ -109,7 +111,9 @@ def measures_over_span(
 
 def _running_totals(series: Series, value: str, is_row: Column | None = None) -> DataFrame:
     totals = series.with_columns(_rows=count_rows(is_row), _values=Count(value), _total=Sum(value))
-    return totals.select(*series.columns, F.struct(*(F.col(f"_{part}").alias(part) for part in _PARTS)).alias("_so_far"))
+    return totals.select(
+        *series.columns, F.struct(*(F.col(f"_{part}").alias(part) for part in _PARTS)).alias("_so_far")
+    )
 
 
 def _minus(rows: DataFrame, whole: str, part: Column) -> Column:

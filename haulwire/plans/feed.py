@@ -116,8 +116,8 @@ def feed_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_delivery_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of each customer's events are delivered, and what about their subscription stops the others."""
-    prepared = reusable(_prepared(spark, tables_dir))
-    return reports.delivery_coverage(prepared, read_table(spark, tables_dir, "subscriptions"))
+    tables = (read_table(spark, tables_dir, name) for name in ("diff_feed", "api_token", "subscriptions"))
+    return reports.delivery_coverage(*tables)
 
 
 def extract_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def extract_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each version of each warehouse record, with the snapshot at which it appeared and the one at which it was gone."""
+    """Each version of each warehouse record, with the snapshots at which it appeared and at which it was gone."""
     return reports.record_history(read_table(spark, tables_dir, "warehouse_snapshots"))
 
 

@@ -14,6 +14,7 @@ from haulwire.operators import correlation, pivots, quantiles, summaries
 from haulwire.operators.binning import BIN_COUNT_RULES, Axis, fitted_histograms, histogram
 from haulwire.operators.lookups import attach, with_group_values
 from haulwire.operators.measures import Extent, Product, count_rows
+from haulwire.operators.merges import reindex
 from haulwire.operators.reshape import transpose
 from haulwire.operators.sampling import stratified_sample, weighted_sample
 from haulwire.operators.scans import Counter, walk
@@ -30,7 +31,7 @@ from haulwire.plans.orders import (
     by_account,
     read_orders,
 )
-from haulwire.sources.tables import read_table
+from haulwire.sources.tables import literal_rows, read_table
 
 
 def group_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +115,8 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def measure_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order measures in the layout of a printed summary: a row per statistic and a column per measure."""
     figures = summaries.profile_numbers(read_orders(spark, tables_dir, *MEASURES), MEASURES)
-    return transpose(figures, "column_name", MEASURES, "statistic")
+    every_measure = literal_rows(spark, [(name,) for name in MEASURES], "column_name string")
+    return transpose(reindex(figures, every_measure, n=0), "column_name", MEASURES, "statistic")
 
 
 def value_counts_and_modes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def join_cardinality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every account that any table names, with its orders, charges, feed records and tokens side by side."""
-    orders, feed, tokens = (read_table(spark, tables_dir, name) for name in ("shipment_header", "diff_feed", "api_token"))
+    orders, feed, tokens = (
+        read_table(spark, tables_dir, name) for name in ("shipment_header", "diff_feed", "api_token")
+    )
     totals = [
         orders.groupBy(ACCOUNT).agg(F.count("*").alias("orders"), F.sum("charges").alias("charges")),
         feed.groupBy(ACCOUNT).agg(F.count("*").alias("feed_records")),

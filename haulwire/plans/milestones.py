@@ -65,7 +65,9 @@ def milestone_webhook_delivery(spark: SparkSession, tables_dir: str) -> DataFram
     stage_two = PendingEvents(spark, work_folder(spark, "pending"), topics, subscriptions)
     stage_two.run(_run_stage_one(spark, tables_dir).statuses.stream())
     subject = F.json_tuple("message", "trackingNo", "statusCode").alias("tracking_no", "status_code")
-    deliveries = stage_two.deliveries.read().select("sequence_no", "customer_id", "id", subject, "topic_arn", "endpoint")
+    deliveries = stage_two.deliveries.read().select(
+        "sequence_no", "customer_id", "id", subject, "topic_arn", "endpoint"
+    )
     return deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("copies"))
 
 

@@ -28,7 +28,9 @@ def stream_order_current_status(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_status_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Milestones per status in each clock hour, and in each 24 hours that start at a multiple of six."""
     job = _run(monitors.StatusCounts, spark, tables_dir)
-    return stack_tables({"tumbling": job.counts(hours=1), "sliding": job.counts(hours=24, every_hours=6)}, "window_kind")
+    return stack_tables(
+        {"tumbling": job.counts(hours=1), "sliding": job.counts(hours=24, every_hours=6)}, "window_kind"
+    )
 
 
 def stream_order_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

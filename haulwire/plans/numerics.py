@@ -95,7 +95,7 @@ def station_measure_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unusual_order_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How unusual each order's mix of pieces, weight, volume and charges is at its origin, as a Mahalanobis distance."""
+    """How unusual each order's mix of pieces, weight, volume and charges is at its origin (Mahalanobis distance)."""
     station = ["origin_station"]
     orders = read_orders(spark, tables_dir, ORDER, *station, *MEASURES)
     busiest = find_hot_keys(orders, station, spread_by=ORDER)
@@ -139,7 +139,9 @@ def transit_time_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_orders(spark, tables_dir, ORDER, ORDERED_AT, "service_level", "pieces", *derived)
         .dropna(subset=[ORDERED_AT, "pieces", "weight"])
         .where(F.col("service_level").isin(*SERVICE_LEVELS))
-        .withColumn("is_training", F.isnotnull("actual_hours") & (F.col(ORDERED_AT) < utc_instant("2024-10-01 00:00:00")))
+        .withColumn(
+            "is_training", F.isnotnull("actual_hours") & (F.col(ORDERED_AT) < utc_instant("2024-10-01 00:00:00"))
+        )
     )
     inputs = [F.col("pieces"), F.col("weight"), *(F.col("service_level") == level for level in SERVICE_LEVELS)]
     coefficients = regression.fit_linear(orders.where("is_training"), inputs, F.col("actual_hours"))

@@ -1,7 +1,8 @@
 WITH sums AS (
     SELECT bill_to_nbr, count(d) AS n, sum(d ** 2) AS s2, sum(d ** 3) AS s3, sum(d ** 4) AS s4,
            min(charges) = max(charges) AS constant, avg(abs(d)) AS mean_abs_dev,
-           sum(charges * pieces)::DOUBLE / nullif(sum(pieces) FILTER (charges IS NOT NULL), 0) AS weighted_mean
+           sum(charges::DECIMAL(24, 2) * pieces)::DOUBLE / nullif(sum(pieces) FILTER (charges IS NOT NULL), 0)
+               AS weighted_mean
     FROM (SELECT *, charges::DOUBLE - avg(charges) OVER (PARTITION BY bill_to_nbr) AS d FROM shipment_header)
     WHERE bill_to_nbr IS NOT NULL
     GROUP BY ALL

@@ -3,7 +3,7 @@ WITH numbers AS (
            {{finite charges}} AS charges
     FROM shipment_header
 )
-SELECT 'n' AS statistic, nullif(count(COLUMNS(*)), 0)::DOUBLE FROM numbers
+SELECT 'n' AS statistic, count(COLUMNS(*))::DOUBLE FROM numbers
 UNION ALL SELECT 'mean', avg(COLUMNS(*)) FROM numbers
 UNION ALL SELECT 'sample_std', stddev_samp(COLUMNS(*)) FROM numbers
 UNION ALL SELECT 'smallest', min(COLUMNS(*)) FROM numbers

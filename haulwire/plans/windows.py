@@ -35,7 +35,9 @@ from haulwire.operators.sizing import reusable
 from haulwire.plans.orders import ACCOUNT, ORDER, ORDERED_AT, account_orders, by_account, read_orders
 
 SMOOTHING_ROWS = 5
-SMOOTHING_WEIGHTS = MappingProxyType({f"{shape}_mean": taper(shape, SMOOTHING_ROWS) for shape in ("triangular", "hamming")})
+SMOOTHING_WEIGHTS = MappingProxyType(
+    {f"{shape}_mean": taper(shape, SMOOTHING_ROWS) for shape in ("triangular", "hamming")}
+)
 
 
 def rolling_row_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +193,9 @@ def shift_diff_change(spark: SparkSession, tables_dir: str) -> DataFrame:
         difference=sequences.difference("charges"),
         second_difference=sequences.difference("charges", order=2),
     )
-    return rows.select(ORDER, "previous_value", "second_next", "rolled", "difference", "second_difference", "pct_change")
+    return rows.select(
+        ORDER, "previous_value", "second_next", "rolled", "difference", "second_difference", "pct_change"
+    )
 
 
 def series_gradient_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:

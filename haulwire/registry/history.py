@@ -35,7 +35,8 @@ def subscription_periods(requests: DataFrame, initial: DataFrame, topics: DataFr
     The first is null for an initial subscription, and the second for one that is still held.
     """
     changes = _steps(requests, initial, topics).where(F.col("outcome").isin(ADDED, REMOVED))
-    periods = Series(reusable(changes), SUBSCRIPTION, ["request_seq"]).with_columns(removed_by=shifted("request_seq", -1))
+    pairs = Series(reusable(changes), SUBSCRIPTION, ["request_seq"])
+    periods = pairs.with_columns(removed_by=shifted("request_seq", -1))
     added_by = F.col("request_seq").alias("added_by")
     return periods.where(F.col("outcome") == ADDED).select(*SUBSCRIPTION, *_TERMS, added_by, "removed_by")
 

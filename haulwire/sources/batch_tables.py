@@ -36,21 +36,26 @@ class BatchTable:
 
     @cached_property
     def schema(self) -> StructType:
+        """The columns and types that the first batch fixed."""
         return self.folder.read_schema()
 
     def batch_ids(self) -> list[int]:
+        """The numbers of the finished batches, ascending."""
         return self._numbers(_BATCH)
 
     def exists(self) -> bool:
+        """Whether any batch is finished, even an empty one."""
         return bool(self.batch_ids())
 
     def check_schema(self, rows: DataFrame) -> None:
         """Raise unless ``rows`` have the table's column names and types, in its order."""
         if rows.schema.simpleString() != self.schema.simpleString():
-            raise SchemaMismatch(f"{self.folder.path} holds {self.schema.simpleString()}, got {rows.schema.simpleString()}")
+            raise SchemaMismatch(
+                f"{self.folder.path} holds {self.schema.simpleString()}, got {rows.schema.simpleString()}"
+            )
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Store ``rows`` as batch ``batch_id`` (by default the next) unless it is there, and return the stored batch."""
+        """Store ``rows`` as batch ``batch_id`` (by default the next) unless it is there, and return that batch."""
         stored = self.batch_ids()
         if stored:
             self.check_schema(rows)

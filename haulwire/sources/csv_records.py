@@ -52,7 +52,8 @@ def numbered_records(
     Files whose paths have the same ``unit_of`` are numbered as one, in the order of their ``part_of``. Each file's
     header says where its fields are; a field that it lacks is null.
     """
-    lines = text_scan.select(*(f"_metadata.{name}" for name in _SPLIT), "value").mapInArrow(_count_lines, _COUNTED_LINES)
+    placed = text_scan.select(*(f"_metadata.{name}" for name in _SPLIT), "value")
+    lines = placed.mapInArrow(_count_lines, _COUNTED_LINES)
     splits = materialize(_describe_splits(lines, fields, unit_of, part_of))
     width = splits.agg(F.max("width")).first()[0] or 1
 

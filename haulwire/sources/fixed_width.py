@@ -24,6 +24,7 @@ class Field:
     decimals: int | None = None
 
     def parse(self, text: Column) -> Column:
+        """The field's text as a value of its type."""
         value = F.nullif(F.trim(text), F.lit(""))
         return F.to_date(value, self.pattern) if self.pattern else value.cast(self.type)
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampType
 
+from haulwire.functions.clock import SECOND
 from haulwire.sources.csv_records import READ_OPTIONS, WRITE_OPTIONS
 from haulwire.sources.storage import Folder
 
@@ -21,7 +23,7 @@ _EXACT_TIMES = {
 _WRITE = {"csv": {**WRITE_OPTIONS, **_EXACT_TIMES}, "json": _EXACT_TIMES}
 _READ = {"csv": {**READ_OPTIONS, **_EXACT_TIMES, "mode": "FAILFAST"}, "json": {**_EXACT_TIMES, "mode": "FAILFAST"}}
 
-# A folder name cannot tell empty text from null, so a text column that names folders is also kept in the files.
+# Starts the name of a column that backs up what the format would lose of another.
 _KEPT = "_kept_"
 
 
@@ -29,8 +31,7 @@ def write_copy(rows: DataFrame, path: str, file_format: str, partition_by: Seque
     """Write ``rows`` with their schema to ``<path>/<file_format>``, in place of an earlier copy."""
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
-    texts = [name for name, data_type in rows.dtypes if name in partition_by and data_type == "string"]
-    stored = rows.select("*", *(F.col(name).alias(_KEPT + name) for name in texts))
+    stored = rows.select("*", *_backups(rows, file_format, partition_by))
     folder = Folder(rows.sparkSession, f"{path}/{file_format}")
     writer = stored.write.options(**_WRITE.get(file_format, {}), partitionOverwriteMode="static")
     writer.save(folder.path, file_format, mode="overwrite", partitionBy=list(partition_by) or None)
@@ -42,5 +43,24 @@ def read_copy(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     folder = Folder(spark, f"{path}/{file_format}")
     schema = folder.read_schema()
     rows = spark.read.load(folder.path, file_format, schema, **_READ.get(file_format, {}))
-    names = [name for name in schema.names if not name.startswith(_KEPT)]
-    return rows.select(*(F.col(_KEPT + name).alias(name) if _KEPT + name in schema.names else name for name in names))
+
+    def restored(field: StructField) -> Column:
+        kept = _KEPT + field.name
+        if kept not in schema.names:
+            return F.col(field.name)
+        if isinstance(field.dataType, TimestampType):
+            return F.coalesce(F.timestamp_micros(kept), field.name)
+        return F.col(kept)
+
+    return rows.select(*(restored(field).alias(field.name) for field in schema if not field.name.startswith(_KEPT)))
+
+
+def _backups(rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> Iterator[Column]:
+    for name, data_type in rows.dtypes:
+        if data_type == "string" and name in partition_by:
+            # A folder name cannot tell empty text from null.
+            yield F.col(name).alias(_KEPT + name)
+        elif data_type == "timestamp" and file_format == "orc":
+            # ORC moves the instants within the last second of 1969 a second ahead.
+            instant = F.unix_micros(name)
+            yield F.when(instant.between(-SECOND, -1), instant).alias(_KEPT + name)

@@ -111,7 +111,9 @@ def _grid(document: str) -> Iterator[tuple[int, int, int, bool, str]]:
             for cell in cells:
                 while (row_no, column_no) in taken:
                     column_no += 1
-                covered = {(row_no + down, column_no + right) for down in range(cell.rows) for right in range(cell.columns)}
+                covered = {
+                    (row_no + down, column_no + right) for down in range(cell.rows) for right in range(cell.columns)
+                }
                 text = " ".join("".join(cell.text).split())
                 yield from ((table_no, *place, cell.is_header, text) for place in sorted(covered - taken))
                 taken |= covered

@@ -29,6 +29,7 @@ class ScriptStore:
         self.folder = Folder(spark, path)
 
     def fetch(self, key: str) -> str:
+        """The text of a script. A key cannot lead out of the folder."""
         if ".." in PurePosixPath(key).parts or not self.folder.exists(key):
             raise KeyError(f"no script {key!r} in {self.folder.path}")
         return self.folder.read_text(key)

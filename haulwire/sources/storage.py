@@ -32,9 +32,11 @@ class Folder:
         return self._hadoop_path(self / name)
 
     def exists(self, name: str = "") -> bool:
+        """Whether there is such a file or folder."""
         return self._files.exists(self._at(name))
 
     def is_file(self, name: str = "") -> bool:
+        """Whether an entry, which must exist, is a file."""
         return self._files.getFileStatus(self._at(name)).isFile()
 
     def uri(self) -> str:
@@ -48,6 +50,7 @@ class Folder:
         return [status.getPath().getName() for status in self._files.listStatus(self._at(name))]
 
     def read_text(self, name: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._files.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
@@ -55,6 +58,7 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file."""
         stream = self._files.create(self._at(name), True)
         try:
             stream.write(text.encode("utf-8"))
@@ -62,9 +66,11 @@ class Folder:
             stream.close()
 
     def read_schema(self) -> StructType:
+        """The schema that is stored beside the folder's data."""
         return StructType.fromJson(json.loads(self.read_text(SCHEMA_FILE)))
 
     def write_schema(self, schema: StructType) -> None:
+        """Store a schema beside the folder's data, under a name that Spark's readers skip."""
         self.write_text(SCHEMA_FILE, schema.json())
 
     def publish(self, staged: str, name: str) -> None:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,8 @@ from haulwire.sources.storage import Folder, work_scope
 
 _NOTIFICATION_SCHEMA = "job string, batch_id bigint, raised_at timestamp, error string"
 _PROGRESS_SCHEMA = """
-    batch_id bigint, started_at timestamp, seconds double, input_rows bigint, state_rows bigint, beyond_horizon bigint"""
+    batch_id bigint, started_at timestamp, seconds double,
+    input_rows bigint, state_rows bigint, beyond_horizon bigint"""
 _PROGRESS_POLL_SECONDS = 30
 
 
@@ -70,10 +73,15 @@ class StreamJob:
         return self._read_log("notifications", _NOTIFICATION_SCHEMA)
 
     def once_per_record(self, stream: DataFrame) -> DataFrame:
-        """Drop redelivered copies. State holds only the sequence numbers, and the trigger size bounds each task."""
+        """Drop redelivered copies. State holds only the sequence numbers.
+
+        A stream's ``dropDuplicates`` shuffles every copy to one task, so each task first drops the copies it can see.
+        """
+        thinned = stream.mapInArrow(_one_copy_per_batch, stream.schema)
         if self.redelivery_horizon is None:
-            return stream.dropDuplicates(["sequence_no"])
-        return stream.withWatermark("created_at", self.redelivery_horizon).dropDuplicatesWithinWatermark(["sequence_no"])
+            return thinned.dropDuplicates(["sequence_no"])
+        watermarked = thinned.withWatermark("created_at", self.redelivery_horizon)
+        return watermarked.dropDuplicatesWithinWatermark(["sequence_no"])
 
     def sightings(self, stream: DataFrame, keys: Sequence[str], time: str | None = None, **totals: Column) -> DataFrame:
         """For update mode: each key that a micro-batch touches, its running ``totals``, and whether it ``is_new``.
@@ -129,3 +137,8 @@ class StreamJob:
 
     def _read_log(self, log: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).json([self.folder / f"{log}/{name}" for name in self.folder.names(log)])
+
+
+def _one_copy_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["sequence_no"].to_numpy(), return_index=True)[1])

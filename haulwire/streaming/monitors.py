@@ -35,6 +35,7 @@ class DistinctMilestones(StreamJob):
         return seen.where("is_new").drop("is_new")
 
     def events(self) -> DataFrame:
+        """Every event so far, with the ``sequence_no`` of one record that carried it."""
         return self.received.read()
 
 
@@ -51,7 +52,9 @@ class OrderStatuses(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = ~is_blank("fk_order_no") & is_known_status() & F.isnotnull("event_time")
-        return self._latest(unpack(stream).where(usable).select("fk_order_no", "status_code", "event_time", "sequence_no"))
+        return self._latest(
+            unpack(stream).where(usable).select("fk_order_no", "status_code", "event_time", "sequence_no")
+        )
 
     def statuses(self) -> DataFrame:
         """One row per order, with the record that its status comes from."""
@@ -83,7 +86,9 @@ class StatusCounts(StreamJob):
         """Counts in windows of ``hours`` that tumble, or that start ``every_hours``, aligned to midnight UTC."""
         window = F.window("hour", f"{hours} hours", f"{every_hours or hours} hours")
         totals = self.received.current().groupBy(window, "status_code").agg(F.sum("record_count").alias("record_count"))
-        return totals.selectExpr("window.start AS window_start", "status_code", "window.end AS window_end", "record_count")
+        return totals.selectExpr(
+            "window.start AS window_start", "status_code", "window.end AS window_end", "record_count"
+        )
 
     @staticmethod
     def _latest_counts(counts: DataFrame) -> DataFrame:
@@ -111,12 +116,15 @@ class OrderSessions(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         records = self.once_per_record(_timed_inserts(stream, "fk_order_no"))
-        return records.selectExpr("fk_order_no", "event_time AS first_time", "event_time AS last_time", "1L AS record_count")
+        return records.selectExpr(
+            "fk_order_no", "event_time AS first_time", "event_time AS last_time", "1L AS record_count"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.bursts.merge(batch, batch_id)
 
     def sessions(self) -> DataFrame:
+        """Each order's bursts so far, with their ``first_time``, ``last_time`` and ``record_count``."""
         return self.bursts.current()
 
     def _unite(self, bursts: DataFrame) -> DataFrame:
@@ -180,8 +188,11 @@ class StreamHealth(StreamJob):
         self.redelivered.merge(repeated, batch_id)
 
     def daily_counts(self) -> DataFrame:
+        """Per day of capture and category, the distinct records and the ``redeliveries`` beyond them."""
         records = self.records.current().withColumn("redeliveries", F.lit(0))
-        extra = self.redelivered.current().selectExpr("created_day", "category", "0 AS record_count", "copies - 1 AS redeliveries")
+        extra = self.redelivered.current().selectExpr(
+            "created_day", "category", "0 AS record_count", "copies - 1 AS redeliveries"
+        )
         days = records.unionByName(extra).groupBy("created_day", "category")
         return days.agg(F.sum("record_count").alias("record_count"), F.sum("redeliveries").alias("redeliveries"))
 
@@ -231,6 +242,7 @@ class DeliveryLatency(StreamJob):
         self.matches.merge(matches, batch_id)
 
     def latencies(self) -> DataFrame:
+        """One row per Pending change so far, with nulls while it has no mark in time."""
         return self.matches.current()
 
     def _earlier_partners(self, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwire.feed.events import busy_customers, fan_out, route
+from haulwire.feed.events import busy_customers, fan_out
 from haulwire.feed.model import FULL
 from haulwire.functions.columns import first_label
 from haulwire.functions.json_text import with_json_object
@@ -55,9 +55,10 @@ class PendingEvents(StreamJob):
         return checked.withColumn("readable", F.isnotnull("readable"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        typed = batch.withColumns({"event_type": F.lit(TRACKING_EVENT_TYPE), "sns_flag": F.lit(FULL)})
+        topic = self.topics().where(F.col("event_type") == TRACKING_EVENT_TYPE).select("full_payload_topic_arn")
+        address = {"event_type": F.lit(TRACKING_EVENT_TYPE), "sns_flag": F.lit(FULL), "topic_arn": topic.scalar()}
         reason = first_label({"unreadable_payload": ~F.col("readable"), "no_topic": F.isnull("topic_arn")})
-        records = route(typed, self.topics()).withColumn("reason", reason)
+        records = batch.withColumns(address).withColumn("reason", reason)
         messages = self.messages.append(_messages(records.where(F.isnull("reason"))), batch_id)
         if self.subscriptions is not None:
             busy = busy_customers(messages, row_id="sequence_no")

@@ -55,7 +55,7 @@ class SubscriptionRegistry(StreamJob):
 
 
 def _since_last_unsubscribe(requests: DataFrame) -> DataFrame:
-    """Forget what a pair's last unsubscribe has overruled. Later subscribes all stay, as a late request may clear one."""
+    """Forget what a pair's last unsubscribe overruled. Later subscribes all stay, as a late request may clear one."""
     unsubscribes = requests.where(F.col("op") == UNSUBSCRIBE)
     cleared = unsubscribes.groupBy(*SUBSCRIPTION).agg(F.max("request_seq").alias("cleared_at"))
     in_force = F.isnull("cleared_at") | (F.col("request_seq") >= F.col("cleared_at"))

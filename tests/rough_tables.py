@@ -63,6 +63,14 @@ def write_rough_tables(source: Path, target: Path) -> None:
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
 
 
+def write_bare_tables(source: Path, target: Path, rows: int) -> None:
+    """Copy the first ``rows`` of each table with null wherever it is allowed."""
+    for name in {*SCHEMAS, *NEVER_NULL}:
+        table = pq.read_table(source / f"{name}.parquet")[:rows]
+        kept = table.select(sorted(NEVER_NULL.get(name, table.column_names)))
+        pq.write_table(pa.Table.from_pylist(kept.to_pylist(), table.schema), target / f"{name}.parquet")
+
+
 def _roughen(name: str, rows: list[dict], chance: random.Random) -> None:
     hot_values = {
         column: Counter(row[column] for row in rows if row[column] is not None).most_common(1)[0][0]

@@ -35,7 +35,8 @@ def test_records_take_the_shape_of_their_table(spark):
 
 
 def test_a_removal_keeps_its_key_and_other_attribute_types_count_as_absent(spark):
-    put = record(1, NewImage={"id": "a", "customerId": "1, 2", "trackingNo": "?"}).replace('{"S": "?"}', '{"NULL": true}')
+    put = record(1, NewImage={"id": "a", "customerId": "1, 2", "trackingNo": "?"})
+    put = put.replace('{"S": "?"}', '{"NULL": true}')
     rows = as_status_changes(parsed(spark, put, record(2, "REMOVE", Keys={"id": "a"})))
     captured = utc("2024-03-01 08:00:00.000001")
     expected = [(1, captured, "a", "1, 2", None), (2, captured, "a", None, None)]

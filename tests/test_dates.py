@@ -44,8 +44,10 @@ def test_mixed_layouts(spark):
     }
     impossible = ["2024-W53-1", "2024-W00-1", "2024-W01-8", "2024-0301", "13/13/2024", "2/3/2024 24:00", "Sept 3, 2024"]
     impossible += ["31 Apr 2024", "2024-01-01T00:00:60", "0000-01-01", "\t2024-01-01", None]
-    assert evaluate(spark, parse_mixed_date("x"), [*cases, *impossible]) == instants(cases.values()) + [None] * len(impossible)
-    assert evaluate(spark, parse_mixed_date("x", day_first=True), ["2/3/2024", "2/13/2024"]) == instants(["2024-03-02", "2024-02-13"])
+    found = evaluate(spark, parse_mixed_date("x"), [*cases, *impossible])
+    assert found == instants(cases.values()) + [None] * len(impossible)
+    day_first = evaluate(spark, parse_mixed_date("x", day_first=True), ["2/3/2024", "2/13/2024"])
+    assert day_first == instants(["2024-03-02", "2024-02-13"])
 
 
 def test_dates_inside_prose(spark):
@@ -160,7 +162,9 @@ def occurrences(rule: str, start: date, days: int) -> list[date]:
     for number, group in groupby((start + timedelta(step) for step in range(-366, days + 367)), key=period):
         if (number - period(start)) % numbers.get("INTERVAL", [1])[0] == 0:
             fitting = list(filter(fits, group))
-            found += sorted({day for n in numbers["BYSETPOS"] for day in nth(fitting, n)}) if "BYSETPOS" in parts else fitting
+            if "BYSETPOS" in parts:
+                fitting = sorted({day for n in numbers["BYSETPOS"] for day in nth(fitting, n)})
+            found += fitting
     within = [d for d in found if 0 <= (d - start).days <= days and f"{d:%Y%m%d}" <= parts.get("UNTIL", ["9"])[0]]
     return within[: numbers.get("COUNT", [None])[0]]
 
@@ -199,7 +203,9 @@ INVALID_RULES = [
 
 def test_recurrence_rules(spark):
     starts = [date(2024, 1, 31), date(2024, 2, 29), date(2023, 12, 31)]
-    rows = literal_rows(spark, [(rule, start) for rule in VALID_RULES + INVALID_RULES for start in starts], "r string, s date")
+    rows = literal_rows(
+        spark, [(rule, start) for rule in VALID_RULES + INVALID_RULES for start in starts], "r string, s date"
+    )
     expected = [
         (rule, start, day, number)
         for rule in VALID_RULES
@@ -221,9 +227,14 @@ def test_standing_pickups_and_account_calendars(spark, data_root):
     open_pickups = [row[1:] for row in pickups if f"{row[2]:%m-%d}" not in ("12-25", "01-01")]
     assert_same_rows(dates.recurrence_expand(spark, str(tables_dir)), open_pickups)
 
-    ready = f"SELECT bill_to_nbr, ready_at::DATE FROM ({equivalent_sql()['mixed_date_parse']}) JOIN shipment_header USING (pk_order_no)"
+    parsed = equivalent_sql()["mixed_date_parse"]
+    ready = f"SELECT bill_to_nbr, ready_at::DATE FROM ({parsed}) JOIN shipment_header USING (pk_order_no)"
     workdays = "SELECT DATE '2023-01-01' + range::INT AS d FROM range(1500) WHERE {{is_business_day d}}"
     business_days = {day for (day,) in tuples(run_sql(workdays, tables_dir))}
     standing, one_off = Counter((row[0], row[2]) for row in pickups), Counter(tuples(run_sql(ready, tables_dir)))
-    expected = [(*key, standing[key], one_off[key]) for key in standing | one_off if key[0] is not None and key[1] in business_days]
+    expected = [
+        (*key, standing[key], one_off[key])
+        for key in standing | one_off
+        if key[0] is not None and key[1] in business_days
+    ]
     assert_same_rows(dates.account_pickup_calendar(spark, str(tables_dir)), expected)

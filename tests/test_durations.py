@@ -31,13 +31,23 @@ def test_duration_texts(spark):
 
 def test_iso_durations_read_back(spark):
     durations = [0, 1, -HOUR, 10 * SECOND, 3 * DAY + 4 * HOUR + 6_500_000, 2**62, None]
-    assert evaluate(spark, iso_duration("x"), durations[2:5], "bigint") == ["-P0DT1H0M0S", "P0DT0H0M10S", "P3DT4H0M6.5S"]
+    assert evaluate(spark, iso_duration("x"), durations[2:5], "bigint") == [
+        "-P0DT1H0M0S",
+        "P0DT0H0M10S",
+        "P3DT4H0M6.5S",
+    ]
     assert evaluate(spark, parse_duration(iso_duration("x")), durations, "bigint") == durations
 
 
 def test_clock_times(spark):
     afternoon = 14 * HOUR + 5 * MINUTE
-    cases = {"14:05": afternoon, "1405": afternoon, "2:05 PM": afternoon, "140509": afternoon + 9 * SECOND, "12:00am": 0}
+    cases = {
+        "14:05": afternoon,
+        "1405": afternoon,
+        "2:05 PM": afternoon,
+        "140509": afternoon + 9 * SECOND,
+        "12:00am": 0,
+    }
     unreadable = ["24:00", "13:00pm", "14:0509", "14:60", "14", "", None]
     assert evaluate(spark, parse_clock_time("x"), [*cases, *unreadable]) == [*cases.values(), *[None] * len(unreadable)]
 

@@ -48,17 +48,25 @@ def test_expanding_quantiles(spark, either_size, share, method):
     for key, values in groups.items():
         for at in range(len(values)):
             known = [value for value in values[: at + 1] if value is not None]
-            expected.append((key, at, float(np.quantile(known, float(Fraction(share)), method=method)) if known else None))
+            expected.append(
+                (key, at, float(np.quantile(known, float(Fraction(share)), method=method)) if known else None)
+            )
     found = expanding_quantile(series_of(spark, groups), F.col("x"), Fraction(share), "quantile", method)
     assert_same_rows(found.drop("x"), expected)
 
 
 def test_the_shape_of_constant_values_is_undefined_and_a_large_mean_does_no_harm(spark, either_size):
-    groups = {"flat": [0.1] * 40, "low": [None, *[0.0, 0.0, 0.0, 4.0] * 10], "high": [None, *[1e6, 1e6, 1e6, 1e6 + 4] * 10]}
+    groups = {
+        "flat": [0.1] * 40,
+        "low": [None, *[0.0, 0.0, 0.0, 4.0] * 10],
+        "high": [None, *[1e6, 1e6, 1e6, 1e6 + 4] * 10],
+    }
     shapes = expanding_shape(series_of(spark, groups), F.col("x")).drop("x")
     flat, low, high = (shapes.where(F.col("key") == key).drop("key") for key in groups)
     assert_same_rows(flat, [(at, at + 1, None, None) for at in range(40)])
-    assert_same_rows(low.where("at <= 4 AND n <> 3"), [(0, 0, None, None), (1, 1, None, None), (2, 2, None, None), (4, 4, 2.0, 4.0)])
+    assert_same_rows(
+        low.where("at <= 4 AND n <> 3"), [(0, 0, None, None), (1, 1, None, None), (2, 2, None, None), (4, 4, 2.0, 4.0)]
+    )
     assert_same_rows(high, low.toArrow())
 
 

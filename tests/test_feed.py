@@ -32,14 +32,19 @@ def signature(secret: str, body: str) -> str:
 
 def feed_of(spark, *rows: dict):
     usual = {"object_key": SHIPMENTS, "file_nbr": "F", "bill_to_nbr": "1", "source_system": "TA", "record_type": "NEW"}
-    return table_of(spark, "diff_feed", *({"input_seq": n, "id": f"r{n}", **usual, **row} for n, row in enumerate(rows)))
+    return table_of(
+        spark, "diff_feed", *({"input_seq": n, "id": f"r{n}", **usual, **row} for n, row in enumerate(rows))
+    )
 
 
 @pytest.fixture
 def lookups(spark) -> FeedLookups:
     kinds = ("ShipmentUpdates", "Milestone")
     subscription = {"customer_id": "C", "shared_secret": SECRET, "subscription_preference": "Change"}
-    topics = [{"event_type": k, "full_payload_topic_arn": f"{k}:full", "event_payload_topic_arn": f"{k}:change"} for k in kinds]
+    topics = [
+        {"event_type": k, "full_payload_topic_arn": f"{k}:full", "event_payload_topic_arn": f"{k}:change"}
+        for k in kinds
+    ]
     return FeedLookups(
         table_of(spark, "api_token", {"token_seq": 1, "id": "C", "cust_nbr": "1", "source_system": "TA"}),
         table_of(spark, "x12_cross_ref", {"ref_seq": 1, "x12_cd": "D1", "status_cd": "DEL"}),
@@ -81,7 +86,9 @@ def test_bodies_and_signatures_match_the_standard_library(spark, rough_tables, e
         secret = secrets.get((row["customer_id"], row["event_type"]))
         if secret is not None:
             body = json.dumps({**content, "SNS_FLAG": flag, "published": False}, ensure_ascii=False, separators=",:")
-            expected.append((row["input_seq"], flag, row["event_type"], row["customer_id"], body, signature(secret, body)))
+            expected.append(
+                (row["input_seq"], flag, row["event_type"], row["customer_id"], body, signature(secret, body))
+            )
     assert any("\\u001f" in event[4] for event in expected)
     assert_same_rows(feed_event_signatures(spark, str(rough_tables)), expected)
 
@@ -109,7 +116,9 @@ def test_verification_notices_a_changed_message_and_an_unknown_customer(spark, l
     genuine = signed_events(feed_of(spark, {}), lookups).select("customer_id", "event_type", "message")
     altered = genuine.withColumn("message", F.replace("message", F.lit("r0"), F.lit("r1")))
     misdirected = genuine.withColumn("customer_id", F.lit("other"))
-    verdicts = [events.verify(rows, lookups.subscriptions).first().authentic for rows in (genuine, altered, misdirected)]
+    verdicts = [
+        events.verify(rows, lookups.subscriptions).first().authentic for rows in (genuine, altered, misdirected)
+    ]
     assert verdicts == [True, False, False]
 
 

@@ -46,10 +46,17 @@ def test_stacking_can_keep_only_shared_columns(spark):
 
 def test_asof_join_on_numbers(spark, either_size):
     chance = random.Random(2)
-    left, right = ([(n, chance.choice("aab") if n % 9 else None, chance.randint(0, 25)) for n in range(70)] for _ in "lr")
+    left, right = (
+        [(n, chance.choice("aab") if n % 9 else None, chance.randint(0, 25)) for n in range(70)] for _ in "lr"
+    )
     left.append((99, "a", None))
-    lookups = {f"{way}_{exact}": Match(way, exact, 3) for way in ("backward", "forward", "nearest") for exact in (True, False)}
-    sides = literal_rows(spark, left, "id int, key string, at int"), literal_rows(spark, right, "tag int, key string, t int")
+    lookups = {
+        f"{way}_{exact}": Match(way, exact, 3) for way in ("backward", "forward", "nearest") for exact in (True, False)
+    }
+    sides = (
+        literal_rows(spark, left, "id int, key string, at int"),
+        literal_rows(spark, right, "tag int, key string, t int"),
+    )
     found = asof_join(*sides, "at", "t", {**lookups, "earlier": Position()}, by=["key"], tie_break="tag")
 
     def best(key, at, match):
@@ -63,7 +70,9 @@ def test_asof_join_on_numbers(spark, either_size):
         (n, *(best(key, at, match) for match in lookups.values()), sum(k == key and t < at for _, k, t in right))
         for n, key, at in left[:-1]
     ]
-    assert_same_rows(found.select("id", *(f"{name}.tag" for name in lookups), "earlier"), [*expected, (99, *[None] * 7)])
+    assert_same_rows(
+        found.select("id", *(f"{name}.tag" for name in lookups), "earlier"), [*expected, (99, *[None] * 7)]
+    )
 
 
 def test_a_negative_tolerance_is_refused():
@@ -99,7 +108,11 @@ def test_intervals_that_touch_each_other_and_the_points(spark, either_size):
 
     real = [span[:3] for span in spans if span[1] < span[2]]
     expected = [
-        (label, sum(s < end and start < e for _, s, e in real) - 1, sum(s <= end and start <= e for _, s, e in real) - 1)
+        (
+            label,
+            sum(s < end and start < e for _, s, e in real) - 1,
+            sum(s <= end and start <= e for _, s, e in real) - 1,
+        )
         for label, start, end in real
     ]
     assert_same_rows(overlap_counts(intervals, [], "start", "end", "label"), expected)

@@ -50,7 +50,9 @@ def test_dependent_columns_lower_the_rank_and_a_constant_one_gives_no_row(spark)
 def test_station_factors_and_distances(spark, data_root, either_size):
     tables, stations = data_root / "sf0.01", defaultdict(dict)
     columns = ", ".join(f"{{{{finite {name}}}}}" for name in MEASURES)
-    for order, station, *point in tuples(run_sql(f"SELECT pk_order_no, origin_station, {columns} FROM shipment_header", tables)):
+    for order, station, *point in tuples(
+        run_sql(f"SELECT pk_order_no, origin_station, {columns} FROM shipment_header", tables)
+    ):
         if station is not None and None not in point:
             stations[station][order] = point
 

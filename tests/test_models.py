@@ -32,7 +32,9 @@ def dense_spline(values: list[float | None]) -> dict[int, float]:
     for knot in range(n - 1):
         for place in range(x[knot] + 1, x[knot + 1]):
             shares = np.array([x[knot + 1] - place, place - x[knot]]) / h[knot]
-            filled[place] = float(shares @ y[knot : knot + 2] + (shares**3 - shares) @ bends[knot : knot + 2] * h[knot] ** 2 / 6)
+            filled[place] = float(
+                shares @ y[knot : knot + 2] + (shares**3 - shares) @ bends[knot : knot + 2] * h[knot] ** 2 / 6
+            )
     return filled
 
 
@@ -51,7 +53,8 @@ def test_points_on_a_cubic_give_that_cubic(spark):
 
 
 def test_account_splines(spark, data_root):
-    statement = "SELECT bill_to_nbr, list(pk_order_no ORDER BY place), list(weight ORDER BY place) FROM {{account_series}} GROUP BY 1"
+    statement = """SELECT bill_to_nbr, list(pk_order_no ORDER BY place), list(weight ORDER BY place)
+                   FROM {{account_series}} GROUP BY 1"""
     expected = [
         (orders[place], account, value)
         for account, orders, weights in tuples(run_sql(statement, data_root / "sf0.01"))
@@ -107,10 +110,16 @@ def test_transit_model_matches_least_squares_and_beats_the_mean_on_later_orders(
     statement = """SELECT *, epoch(delivered_at - ordered_at) / 3600 AS span, if(span > 0, span, NULL) AS hours,
                           hours IS NOT NULL AND ordered_at < DATE '2024-10-01' AS training
                    FROM {{headers}} WHERE ordered_at IS NOT NULL AND pieces IS NOT NULL AND isfinite(weight_kg)"""
-    orders = [row for row in records(run_sql(statement, data_root / "sf0.01")) if row["service_level"] in SERVICE_LEVELS]
-    inputs = np.array([[o["pieces"], o["weight_kg"], *(o["service_level"] == s for s in SERVICE_LEVELS)] for o in orders])
+    orders = [
+        row for row in records(run_sql(statement, data_root / "sf0.01")) if row["service_level"] in SERVICE_LEVELS
+    ]
+    inputs = np.array(
+        [[o["pieces"], o["weight_kg"], *(o["service_level"] == s for s in SERVICE_LEVELS)] for o in orders]
+    )
     hours, training = np.array([o["hours"] for o in orders], dtype=float), np.array([o["training"] for o in orders])
     predicted = inputs @ np.linalg.lstsq(inputs[training], hours[training])[0]
     expected = [(o["pk_order_no"], o["training"], o["hours"], guess) for o, guess in zip(orders, predicted.tolist())]
     assert_same_rows(numerics.transit_time_regression(spark, str(data_root / "sf0.01")), expected)
-    assert np.nanmean((predicted - hours)[~training] ** 2) < np.nanmean((hours[training].mean() - hours[~training]) ** 2)
+    assert np.nanmean((predicted - hours)[~training] ** 2) < np.nanmean(
+        (hours[training].mean() - hours[~training]) ** 2
+    )

@@ -10,12 +10,22 @@ from haulwire.registry.requests import parse_requests
 from haulwire.registry.stores import EventTypes, Subscriptions
 from tests.support import assert_same_rows, table_of, tuples
 
-VALID = {"EventType": "Milestone", "Endpoint": "https://a.example/in", "SharedSecret": "made-up", "Preference": "Change"}
+VALID = {
+    "EventType": "Milestone",
+    "Endpoint": "https://a.example/in",
+    "SharedSecret": "made-up",
+    "Preference": "Change",
+}
 
 
 def requests_of(spark, op: str, *calls: tuple[str, dict | str | None]):
     rows = (
-        {"request_seq": n, "op": op, "customer_id": caller, "request_body": json.dumps(body) if isinstance(body, dict) else body}
+        {
+            "request_seq": n,
+            "op": op,
+            "customer_id": caller,
+            "request_body": json.dumps(body) if isinstance(body, dict) else body,
+        }
         for n, (caller, body) in enumerate(calls)
     )
     return table_of(spark, "registry_requests", *rows)
@@ -52,7 +62,13 @@ def test_subscribing_writes_the_same_registry_on_a_rerun(spark, tmp_path):
     registry = table_of(spark, "subscriptions", {"customer_id": "old", "event_type": "Milestone"})
     topics = table_of(spark, "event_topics", {"event_type": "Milestone"})
     unknown = {**VALID, "EventType": "Other"}
-    calls = [("old", VALID), ("new", VALID), ("new", {**VALID, "SharedSecret": "made-up-2"}), ("new", unknown), ("new", unknown)]
+    calls = [
+        ("old", VALID),
+        ("new", VALID),
+        ("new", {**VALID, "SharedSecret": "made-up-2"}),
+        ("new", unknown),
+        ("new", unknown),
+    ]
     stored = []
     for _ in range(2):
         subscriptions = Subscriptions(str(tmp_path), registry)

@@ -64,7 +64,9 @@ def test_running_measures(series, groups, extent):
 
 
 def test_frames_may_be_longer_than_blocks(series, groups):
-    found = series.with_columns(near=over_rows(F.sum("value"), -30, 17), back=shifted("at", 25), on=shifted("at", -1, 0))
+    found = series.with_columns(
+        near=over_rows(F.sum("value"), -30, 17), back=shifted("at", 25), on=shifted("at", -1, 0)
+    )
     expected = [
         (
             *row,

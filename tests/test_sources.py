@@ -35,7 +35,9 @@ def test_a_batch_is_stored_once_and_a_failed_one_not_at_all(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.append(spark.range(3), 0)
     table.append(spark.range(100), 0)
-    failing = spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(100).select(
+        F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("stop")).alias("id")
+    )
     with pytest.raises(Exception, match="stop"):
         table.append(failing)
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
@@ -53,7 +55,10 @@ def test_a_keyed_table_compacts_itself(spark, tmp_path):
 @pytest.mark.parametrize("partition_by", [[], ["kind", "day"]])
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_copies_lose_nothing_and_replace_earlier_ones(spark, tmp_path, file_format, partition_by):
-    values = [(text, "" if text else None, date(2024, 3, 10), utc("2024-11-03 04:00:00.000001"), Decimal("-0.10")) for text in TEXTS]
+    values = [
+        (text, "" if text else None, date(2024, 3, 10), utc("2024-11-03 04:00:00.000001"), Decimal("-0.10"))
+        for text in TEXTS
+    ]
     values += [values[-1], (None,) * 5]
     rows = literal_rows(spark, values, "text string, kind string, day date, at timestamp, amount decimal(12,2)")
     write_copy(rows.withColumn("kind", F.lit("stale")), str(tmp_path), file_format, partition_by)
@@ -65,7 +70,9 @@ def test_fixed_width_round_trip(spark, tmp_path):
     fields = [Field("id", 4, "int"), Field("amount", 7, "double", decimals=2), Field("day", 9, "date", "yyyyMMdd")]
     amounts = {1.005: 1.01, -2.675: -2.68, 1e9: None, float("nan"): None, float("inf"): None, None: None}
     day, path = date(2024, 2, 29), str(tmp_path / "lines")
-    rows = literal_rows(spark, [(7, amount, day) for amount in amounts] + [(None,) * 3], "id int, amount double, day date")
+    rows = literal_rows(
+        spark, [(7, amount, day) for amount in amounts] + [(None,) * 3], "id int, amount double, day date"
+    )
     fixed_width.write_fixed_width(rows, path, fields)
     expected = [(7, amount, day) for amount in amounts.values()] + [(None,) * 3]
     assert_same_rows(fixed_width.read_fixed_width(spark, path, fields), expected)
@@ -87,7 +94,8 @@ def test_database_keeps_text_exactly_and_replaces_a_table(spark):
 
 
 def test_split_store_refuses_another_schema_without_writing(spark, tmp_path):
-    store, rows = SplitStore(spark, str(tmp_path), "id", ["size"]), spark.range(4).selectExpr("id", "id AS size", "'x' AS note")
+    store = SplitStore(spark, str(tmp_path), "id", ["size"])
+    rows = spark.range(4).selectExpr("id", "id AS size", "'x' AS note")
     store.append(rows)
     for different in (rows.withColumn("size", F.lit("big")), rows.drop("size"), rows.withColumn("more", F.lit(1))):
         with pytest.raises(SchemaMismatch):
@@ -102,7 +110,8 @@ def test_semicolons_in_text_and_comments_do_not_end_statements():
 
 
 def test_a_stored_script_runs_in_order_with_bound_values(spark, tmp_path):
-    script = "CREATE OR REPLACE TEMP VIEW evens AS SELECT id FROM numbers WHERE id % 2 = 0;\nSELECT count(*), :label, 'é' FROM evens;"
+    script = """CREATE OR REPLACE TEMP VIEW evens AS SELECT id FROM numbers WHERE id % 2 = 0;
+                SELECT count(*), :label, 'é' FROM evens;"""
     (tmp_path / "count.sql").write_text(script, encoding="utf-8")
     store = ScriptStore(spark, str(tmp_path))
     assert tuples(store.run("count.sql", {"numbers": spark.range(5)}, {"label": "'; --"})) == [(3, "'; --", "é")]
@@ -150,3 +159,10 @@ def test_a_database_load_that_a_retried_task_doubled_is_started_over(spark, monk
     monkeypatch.setattr(Database, "_write", write_with_one_retried_task)
     database.append(spark.range(5, 8), "retried")
     assert_same_rows(database.read_table("retried", split_by='"id"'), [(n,) for n in range(8)])
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_instants_around_the_epoch_survive(spark, tmp_path, file_format):
+    instants = [(utc(text),) for text in ("1969-12-31 23:59:58.5", "1969-12-31 23:59:59.999999", "1970-01-01")]
+    write_copy(literal_rows(spark, instants, "at timestamp"), str(tmp_path), file_format)
+    assert_same_rows(read_copy(spark, str(tmp_path), file_format), instants)

@@ -33,24 +33,33 @@ from tests.support import assert_same_rows, evaluate, records, run_sql, tuples,
 def test_quantiles_in_every_interpolation(spark, either_size):
     chance, percents = random.Random(5), [0, 10, 25, 50, 75, 100]
     samples = {size: [chance.randint(0, 20) for _ in range(size)] for size in (1, 2, 3, 4, 7, 120)}
-    rows = literal_rows(spark, [(size, v) for size, values in samples.items() for v in [*values, None]], "key int, v int")
+    rows = literal_rows(
+        spark, [(size, v) for size, values in samples.items() for v in [*values, None]], "key int, v int"
+    )
     readings = (quantiles.interpolate("around", mode).alias(mode) for mode in quantiles.INTERPOLATIONS)
     expected = [
         (size, percent, *(float(np.percentile(values, percent, method=mode)) for mode in quantiles.INTERPOLATIONS))
         for size, values in samples.items()
         for percent in percents
     ]
-    assert_same_rows(quantiles.quantile_brackets(rows, ["key"], "v", percents).select("key", "step", *readings), expected)
+    assert_same_rows(
+        quantiles.quantile_brackets(rows, ["key"], "v", percents).select("key", "step", *readings), expected
+    )
 
 
 def test_kendall_counts_every_pair(spark, either_size):
     chance = random.Random(6)
-    points = {key: [(chance.randint(0, 30), chance.randint(0, 30)) for _ in range(size)] for key, size in enumerate((1, 5, 400))}
+    points = {
+        key: [(chance.randint(0, 30), chance.randint(0, 30)) for _ in range(size)]
+        for key, size in enumerate((1, 5, 400))
+    }
     expected = []
     for key, group in points.items():
         signs = Counter(np.sign((a[0] - b[0]) * (a[1] - b[1])) for a, b in combinations(group, 2))
         expected.append((key, len(group), signs[1], signs[-1]))
-    rows = literal_rows(spark, [(key, *point) for key, group in points.items() for point in group], "key int, a int, b int")
+    rows = literal_rows(
+        spark, [(key, *point) for key, group in points.items() for point in group], "key int, a int, b int"
+    )
     assert_same_rows(kendall_tau(rows, ["key"], "a", "b").drop("tau_b"), expected)
 
 
@@ -99,7 +108,9 @@ def test_a_sample_depends_on_its_seed_but_not_on_storage(spark):
 
 def test_the_audit_sample_draws_up_to_five_eligible_orders(spark, rough_tables):
     statement = "SELECT origin_station, list(pk_order_no) FROM shipment_header WHERE charges > 0 GROUP BY ALL"
-    eligible = {station: set(orders) for station, orders in tuples(run_sql(statement, rough_tables)) if station is not None}
+    eligible = {
+        station: set(orders) for station, orders in tuples(run_sql(statement, rough_tables)) if station is not None
+    }
     drawn = tuples(groups.weighted_group_sample(spark, str(rough_tables)))
     draws = [(station, n + 1, len(orders)) for station, orders in eligible.items() for n in range(min(5, len(orders)))]
     assert_same_rows([row[:3] for row in drawn], draws)
@@ -125,7 +136,8 @@ def test_distinct_file_estimates_are_close(spark, data_root):
     exact = """SELECT unnest(['month', 'system', 'all']) AS grain, file_nbr,
                       unnest([strftime(timezone('UTC', arrived_at), '%Y-%m'), source_system, 'all']) AS name
                FROM diff_feed WHERE file_nbr IS NOT NULL"""
-    counted = f"SELECT grain, name, count(*), count(DISTINCT file_nbr) FROM ({exact}) WHERE name IS NOT NULL GROUP BY ALL"
+    counted = f"""SELECT grain, name, count(*), count(DISTINCT file_nbr)
+                  FROM ({exact}) WHERE name IS NOT NULL GROUP BY ALL"""
     expected = sorted(tuples(run_sql(counted, data_root / "sf0.1")))
     found = sorted(tuples(groups.approx_distinct_files(spark, str(data_root / "sf0.1"))))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
@@ -191,7 +203,8 @@ def test_fixed_and_quarterly_buckets(spark):
     hours = downsample(rows, [], "at", {"hour": Frequency.fixed(timedelta(hours=1), closed_right=True)}, n=F.count("*"))
     labels = [utc("2024-03-31 21:00:00") + timedelta(hours=step) for step in range(4)]
     assert_same_rows(hours.drop("freq"), list(zip(labels, [1, 1, None, 1])))
-    assert tuples(downsample(rows, [], "at", {"q": Frequency.months(3)}, n=F.count("*"))) == [("q", date(2024, 3, 31), 3)]
+    quarters = downsample(rows, [], "at", {"q": Frequency.months(3)}, n=F.count("*"))
+    assert tuples(quarters) == [("q", date(2024, 3, 31), 3)]
     assert selection.first_span(rows, "at", timedelta(seconds=1)).count() == 1
 
 
@@ -202,9 +215,12 @@ def test_rows_repeat_across_runs(spark):
 
 def test_structs_flatten_down_to_a_level(spark):
     rows = spark.sql("SELECT struct(1 AS b, struct(2 AS d) AS c) AS a")
-    assert (flatten_structs(rows).columns, flatten_structs(rows, max_level=1).columns) == (["a_b", "a_c_d"], ["a_b", "a_c"])
+    assert flatten_structs(rows).columns == ["a_b", "a_c_d"]
+    assert flatten_structs(rows, max_level=1).columns == ["a_b", "a_c"]
 
 
 def test_expression_values_are_bound_and_not_pasted(spark):
-    found = selection.evaluate(spark.range(5), ["id > :least"], {"note": "concat('{', :text)"}, {"least": 3, "text": "' OR 1"})
+    found = selection.evaluate(
+        spark.range(5), ["id > :least"], {"note": "concat('{', :text)"}, {"least": 3, "text": "' OR 1"}
+    )
     assert tuples(found) == [(4, "{' OR 1")]

@@ -92,7 +92,9 @@ def test_milestone_updates(rehearsal, rough_tables, as_if_large):
     assert len({row["id"] for row in rows}) == len(rows)
     assert all(re.fullmatch(r"\d{4}:\d\d:\d\d \d\d:\d\d:\d\d", row["inserted_time_stamp"]) for row in rows)
 
-    payloads = {row.pop("sequence_no"): row for row in records(run_sql(equivalent_sql()["milestone_payloads"], rough_tables))}
+    payloads = {
+        row.pop("sequence_no"): row for row in records(run_sql(equivalent_sql()["milestone_payloads"], rough_tables))
+    }
     for row in rows:
         payload = json.loads(row["payload"])
         if row["reason"]:
@@ -127,7 +129,9 @@ def test_both_stages_end_with_delivered_status_rows(spark, rehearsal):
         stage_two.run(stage_one.statuses.stream())
     subject = F.json_tuple("message", "trackingNo", "statusCode").alias("tracking_no", "status_code")
     deliveries = stage_two.deliveries.read().select("*", subject).drop("piece_no")
-    rehearsal.check(deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("copies")), "milestone_webhook_delivery")
+    rehearsal.check(
+        deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("copies")), "milestone_webhook_delivery"
+    )
     statuses = stage_two.with_delivery_marks(stage_one.status_table())
     assert set(tuples(statuses.select("delivery_status"))) == {("Delivered",), ("Error",)}
 
@@ -167,7 +171,9 @@ def test_subscription_registry(spark, rehearsal):
 
 
 def test_distinct_milestones(spark, rehearsal, rough_tables):
-    found = tuples(rehearsal.run(partial(monitors.DistinctMilestones, spark, rehearsal.state), "milestone_changes").events())
+    found = tuples(
+        rehearsal.run(partial(monitors.DistinctMilestones, spark, rehearsal.state), "milestone_changes").events()
+    )
     expected = tuples(run_sql(equivalent_sql()["stream_milestone_dedup"], rough_tables))
     assert_same_rows([row[:3] for row in found], [row[:3] for row in expected])
     carriers = "SELECT fk_order_no, status_code, event_time, sequence_no FROM {{milestone_records}}"
@@ -176,7 +182,9 @@ def test_distinct_milestones(spark, rehearsal, rough_tables):
 
 @pytest.mark.parametrize("horizon", [None, "1000 days"])
 def test_status_counts(spark, rehearsal, horizon):
-    job = rehearsal.run(partial(monitors.StatusCounts, spark, rehearsal.state, redelivery_horizon=horizon), "milestone_changes")
+    job = rehearsal.run(
+        partial(monitors.StatusCounts, spark, rehearsal.state, redelivery_horizon=horizon), "milestone_changes"
+    )
     windows = stack_tables({"tumbling": job.counts(), "sliding": job.counts(24, 6)}, "window_kind")
     rehearsal.check(windows, "stream_status_window_counts")
 
@@ -210,7 +218,9 @@ def test_order_sessions(spark, rehearsal):
 
 @pytest.mark.parametrize("horizon", [None, "1000 days"])
 def test_stream_health(spark, rehearsal, horizon):
-    job = rehearsal.run(partial(monitors.StreamHealth, spark, rehearsal.state, redelivery_horizon=horizon), "milestone_changes")
+    job = rehearsal.run(
+        partial(monitors.StreamHealth, spark, rehearsal.state, redelivery_horizon=horizon), "milestone_changes"
+    )
     rehearsal.check(job.daily_counts(), "stream_late_and_poison_records")
     poison = job.daily_counts().where("category = 'poison'").agg(F.sum("record_count")).first()[0]
     set_aside = [row["sequence_no"] for row in records(job.quarantine.read())]

@@ -128,14 +128,16 @@ def test_integer_functions(spark):
 
 
 def test_division_by_zero_is_defined(spark):
-    assert evaluate(spark, numbers.divide("x", F.lit(0)), [2.0, -2.0, 0.0, None], "double") == [math.inf, -math.inf, None, None]
+    found = evaluate(spark, numbers.divide("x", F.lit(0)), [2.0, -2.0, 0.0, None], "double")
+    assert found == [math.inf, -math.inf, None, None]
 
 
 @pytest.mark.parametrize("mode", ["edge", "wrap", "reflect"])
 def test_array_padding(spark, mode):
     values = [[1.0], [1.0, 2.0], [1.0, 2.0, 3.0, 4.0]]
     expected = [np.pad(array, (3, 5), mode).tolist() for array in values]
-    assert evaluate(spark, arrays.pad_array("x", 3, 5, mode), [*values, [], None], "array<double>") == [*expected, [], None]
+    found = evaluate(spark, arrays.pad_array("x", 3, 5, mode), [*values, [], None], "array<double>")
+    assert found == [*expected, [], None]
 
 
 def test_range_literals_at_their_bounds(spark):
@@ -182,7 +184,9 @@ def test_a_required_part_must_occur(spark):
 def test_special_functions_and_closeness(spark):
     values, x = [0.0, 0.5, -3.25, 1000.0, 1000.001], F.col("x")
     assert evaluate(spark, numbers.sinc(x), values, "double") == pytest.approx(np.sinc(values))
-    assert evaluate(spark, numbers.log_add_exp(x, x * 2), values, "double") == pytest.approx(np.logaddexp(values, np.multiply(values, 2)))
+    assert evaluate(spark, numbers.log_add_exp(x, x * 2), values, "double") == pytest.approx(
+        np.logaddexp(values, np.multiply(values, 2))
+    )
     for target in (1000.0, np.inf, np.nan):
         odd = [*values, np.inf, np.nan]
         assert evaluate(spark, numbers.is_close(x, F.lit(target)), odd, "double") == np.isclose(odd, target).tolist()
