@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -25,13 +26,14 @@ from haulwire.registry.stores import EventTypes, Subscriptions
 from haulwire.session import LARGE_STATE_SETTINGS, build_session
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.sql_scripts import ScriptStore
+from haulwire.sources.storage import Folder
 from haulwire.sources.tables import read_table, stream_table
 from haulwire.streaming import monitors
 from haulwire.streaming.change_loader import CHANGE_TABLES, ChangeLoader, landed_lines, loaded_changes_at
 from haulwire.streaming.extract_publisher import ExtractPublisher, FeedTable, LandingFolder
 from haulwire.streaming.milestone_updates import MilestoneUpdates, status_table_at
 from haulwire.streaming.pending_events import PendingEvents, split_customer_lists
-from haulwire.streaming.subscription_registry import SubscriptionRegistry
+from haulwire.streaming.subscription_registry import SubscriptionRegistry, streamed_subscriptions
 
 # Each monitor and the change stream that it follows.
 MONITORS = {
@@ -64,6 +66,7 @@ OPTIONS = {
     "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "a value for the script's :NAME"},
     "--every": {"help": 'keep running, with a batch at this interval ("1 minute"); by default stop when caught up'},
     "--horizon": {"help": 'bound the state by giving up on records that come later than this ("30 days")'},
+    "--registry": {"help": "take subscriptions from the state folder of apply-requests or of stream-registry"},
     "--changes": {"help": "read the changes of the stream-changes job with this state folder instead of the table"},
     "--follow": {"help": "read the status changes of the stream-milestones job with this state folder"},
 }
@@ -91,7 +94,7 @@ def deliver_diffs(spark: SparkSession, args: Namespace) -> None:
     """Run the whole batch chain, from warehouse snapshots to deliveries."""
     warehouse = read_table(spark, args.tables, "warehouse_snapshots")
     due = snapshots.comparisons(warehouse, args.subject, args.date)
-    snapshots.deliver_snapshot_diffs(warehouse, due, FeedLookups.read(spark, args.tables), args.state)
+    snapshots.deliver_snapshot_diffs(warehouse, due, _feed_lookups(spark, args), args.state)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +105,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish extracts as signed events and record their deliveries."""
     feed = read_extracts(spark, args.landing) if args.landing else read_table(spark, args.tables, "diff_feed")
-    lookups, outbox = FeedLookups.read(spark, args.tables), Outbox(spark, args.state)
+    lookups, outbox = _feed_lookups(spark, args), Outbox(spark, args.state)
     event_types = args.event_type or list(EVENT_TYPES.values())
     publish_extracts(feed, lookups, outbox, event_types=event_types, object_keys=args.extract)
     outbox.deliver(lookups.subscriptions)
@@ -148,7 +151,7 @@ def stream_changes(spark: SparkSession, args: Namespace) -> None:
 def stream_extracts(spark: SparkSession, args: Namespace) -> None:
     """Publish each extract as it arrives."""
     source = LandingFolder(spark, args.landing) if args.landing else FeedTable(spark, args.tables)
-    job = ExtractPublisher(spark, args.state, source, partial(FeedLookups.read, spark, args.tables))
+    job = ExtractPublisher(spark, args.state, source, partial(_feed_lookups, spark, args), deliver=True)
     job.run(source.arrivals(), args.every)
 
 
@@ -161,8 +164,10 @@ def stream_milestones(spark: SparkSession, args: Namespace) -> None:
 
 def stream_pending(spark: SparkSession, args: Namespace) -> None:
     """Publish Pending status rows, deliver them and mark them Delivered."""
-    topics, registry = (partial(read_table, spark, args.tables, name) for name in ("event_topics", "subscriptions"))
-    job = PendingEvents(spark, args.state, topics, registry, redelivery_horizon=args.horizon)
+    lookups = partial(_feed_lookups, spark, args)
+    job = PendingEvents(
+        spark, args.state, lambda: lookups().topics, lambda: lookups().subscriptions, redelivery_horizon=args.horizon
+    )
     if args.follow:
         job.run(status_table_at(spark, args.follow).stream(), args.every)
     else:
@@ -186,17 +191,17 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     run: "job --tables --output",
     run_script: "scripts key --tables --view --set --output",
     extract_diffs: "landing --tables --subject --date",
-    deliver_diffs: "--tables --state --subject --date",
+    deliver_diffs: "--tables --state --registry --subject --date",
     ingest: "landing --state",
-    publish: "--tables --state --landing --extract --event-type",
+    publish: "--tables --state --registry --landing --extract --event-type",
     merge_current: "--tables --state",
     compact_status: "--tables --state",
     apply_requests: "op --tables --state",
     send: "transport --state",
     stream_changes: "table landing --state --every",
-    stream_extracts: "--tables --state --landing --every",
+    stream_extracts: "--tables --state --registry --landing --every",
     stream_milestones: "--tables --state --changes --every --horizon",
-    stream_pending: "--tables --state --changes --follow --every --horizon",
+    stream_pending: "--tables --state --registry --changes --follow --every --horizon",
     stream_registry: "--tables --state --every",
     stream_monitor: "monitor --tables --state --changes --every --horizon",
 }
@@ -235,5 +240,22 @@ def _emit(result: DataFrame, output: str | None) -> None:
         result.show()
 
 
+def _feed_lookups(spark: SparkSession, args: Namespace) -> FeedLookups:
+    """The input tables' lookups, with the stored registry in place of theirs if one is named."""
+    lookups = FeedLookups.read(spark, args.tables)
+    if not args.registry:
+        return lookups
+    state = Folder(spark, args.registry)
+    if state.exists("checkpoint"):
+        return replace(lookups, subscriptions=streamed_subscriptions(spark, state.path))
+    if not state.exists():
+        raise FileNotFoundError(f"there is no registry in {state.path}")
+    if state.exists("subscriptions"):
+        lookups = replace(lookups, subscriptions=Subscriptions(state / "subscriptions", lookups.subscriptions).read())
+    if state.exists("event_types"):
+        lookups = replace(lookups, topics=EventTypes(state / "event_types", lookups.topics).read())
+    return lookups
+
+
 def _change_stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     return loaded_changes_at(spark, args.changes).stream() if args.changes else stream_table(spark, args.tables, table)

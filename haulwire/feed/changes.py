@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulwire.feed.model import MILESTONE, NEW, X12_FIELDS, record_fields
 from haulwire.functions.columns import nulls_last
-from haulwire.operators.measures import count_rows, shifted
+from haulwire.operators.measures import Extent, count_rows, shifted
 from haulwire.operators.series import Series
 
 FILE = ["file_nbr", "object_key"]
@@ -35,11 +35,12 @@ def change_steps(prepared: DataFrame) -> DataFrame:
     series = Series(prepared, FILE, [is_new, *nulls_last("event_time"), "input_seq"])
     rows = series.with_columns(
         previous=shifted(F.struct(*record_fields(prepared), "x12", "customer_id"), 1),
-        next_seq=shifted("input_seq", -1),
         old_rows=count_rows(~is_new),
         new_rows=count_rows(is_new),
+        all_new_rows=count_rows(is_new, Extent.ALL),
     )
-    reported = is_new & (F.col("old_rows") > 0) & (F.isnull("next_seq") | (F.col("event_type") == MILESTONE))
+    is_last = F.col("new_rows") == F.col("all_new_rows")
+    reported = is_new & (F.col("old_rows") > 0) & (is_last | (F.col("event_type") == MILESTONE))
     return rows.where(reported).select(*prepared.columns, "previous", (F.col("new_rows") - 1).cast("int").alias("step"))
 
 

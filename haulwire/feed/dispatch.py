@@ -17,14 +17,11 @@ from pyspark.sql import functions as F
 from haulwire.feed.outbox import PAGE_SIZE
 from haulwire.sources.batch_tables import BatchTable
 
-# Sends one page of deliveries, each a dict of its columns.
+# Sends one page of deliveries, each a dict of its columns. An ``OSError``, such as a connection error, a timeout or
+# an HTTP error, means that the page was refused. Any other error is taken for a bug and fails the task.
 Transport = Callable[[list[dict]], None]
 
 
-class Refused(Exception):
-    """What a transport raises when the receiver turns a page down. Any other error fails the task."""
-
-
 @dataclass(frozen=True)
 class Dispatcher:
     """Retries a refused page, and then halves it until the deliveries at fault stand alone and the rest get through."""
@@ -58,7 +55,7 @@ class Dispatcher:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             try:
                 self.transport(page)
-            except Refused as error:
+            except OSError as error:
                 refusal = str(error)
             else:
                 return [None] * len(page)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +19,18 @@ _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _PAIR = rf"(?s)({_QUOTED}) *+=> *+({_QUOTED}|NULL)"
 
 
-def with_time_range(rows: DataFrame, text: str) -> DataFrame:
+def with_range(rows: DataFrame, text: str, parse_bound: Callable[[str], Column] = parse_time_text) -> DataFrame:
     """Parse literals like ``["2024-03-01 08:00:00",)`` into ``range_kind``, both bounds and the two brackets.
 
     A bound that is left out is unbounded and null. For the kinds "empty" and "malformed", all three are null.
+    ``parse_bound`` gives null for text that it cannot read; pass another one for ranges of numbers or dates.
     """
     opening, lower, upper, closing = (F.regexp_extract(text, _RANGE, group) for group in range(1, 5))
     texts = {"_lower": F.btrim(lower, F.lit('"')), "_upper": F.btrim(upper, F.lit('"'))}
     parsed = rows.withColumns(texts).withColumns(
         {
-            "lower_bound": parse_time_text("_lower"),
-            "upper_bound": parse_time_text("_upper"),
+            "lower_bound": parse_bound("_lower"),
+            "upper_bound": parse_bound("_upper"),
             "bounds": F.concat(opening, closing),
         }
     )
@@ -41,13 +42,13 @@ def with_time_range(rows: DataFrame, text: str) -> DataFrame:
     return parsed.select(*rows.columns, kind.alias("range_kind"), *parts)
 
 
-def range_holds(instant: ColumnOrName) -> Column:
-    """On parsed ranges: whether the instant is inside. Null without an instant or for a malformed literal."""
-    instant, bounds = as_column(instant), F.col("bounds")
+def range_holds(value: ColumnOrName) -> Column:
+    """On parsed ranges: whether the value is inside. Null without a value or for a malformed literal."""
+    value, bounds = as_column(value), F.col("bounds")
     lower, upper = F.col("lower_bound"), F.col("upper_bound")
-    not_early = lower.isNull() | (instant > lower) | ((instant == lower) & bounds.startswith("["))
-    not_late = upper.isNull() | (instant < upper) | ((instant == upper) & bounds.endswith("]"))
-    decidable = instant.isNotNull() & (F.col("range_kind") != MALFORMED)
+    not_early = lower.isNull() | (value > lower) | ((value == lower) & bounds.startswith("["))
+    not_late = upper.isNull() | (value < upper) | ((value == upper) & bounds.endswith("]"))
+    decidable = value.isNotNull() & (F.col("range_kind") != MALFORMED)
     return F.when(decidable, (F.col("range_kind") == RANGE) & not_early & not_late)
 
 

@@ -67,10 +67,10 @@ def latest_per_id(changes: DataFrame) -> DataFrame:
     return last_per_key(changes, ["id"], "sequence_no")
 
 
-def process_states(changes: DataFrame) -> DataFrame:
-    """Each status change as one attempt to process its order and status."""
-    failed = F.col("delivery_status") == ERROR
-    return changes.where(F.col("fk_order_no") != "").select(
+def process_states(assessed: DataFrame) -> DataFrame:
+    """Each assessed record, or its status change, as one attempt to process its order and status."""
+    failed = F.isnotnull("reason")
+    return assessed.where(F.col("fk_order_no") != "").select(
         *_MILESTONE,
         F.when(failed, ERROR).otherwise(PROCESSED).alias("process_state"),
         F.col("sequence_no").alias("last_sequence_no"),

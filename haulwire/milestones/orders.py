@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwire.operators.hot_keys import find_hot_keys
-from haulwire.operators.lookups import attach
+from haulwire.operators.lookups import attach, matching
 from haulwire.operators.reshape import sorted_lists, unstack
+from haulwire.operators.sizing import reusable
 from haulwire.sources.tables import read_table
 
 SIDES = ("shipper", "consignee")
 ADDRESS_FIELDS = ("company_name", "city", "state_cd", "zip", "country_cd")
 
+_HEADER = ("pk_order_no", "housebill", "eta_date_time")
+
 
 def order_addresses(addresses: DataFrame) -> DataFrame:
     """Per order, its first stored ``shipper`` and ``consignee`` as structs, and whether a side is ``ambiguous``."""
@@ -42,14 +45,13 @@ class OrderLookups:
         return cls(*(read_table(spark, tables_dir, name) for name in names))
 
     def narrowed_to(self, records: DataFrame) -> OrderLookups:
-        """Only the rows that ``records`` can match, so that a micro-batch does not shuffle the whole tables."""
-        orders = records.select("fk_order_no").distinct()
-        headers = self.headers.join(orders.toDF("pk_order_no"), "pk_order_no", "left_semi")
-        housebills = headers.select(F.col("housebill").alias("house_bill_number")).distinct()
+        """Only the rows that ``records`` can match, so that a micro-batch does not go through the whole tables."""
+        orders = records.select("fk_order_no")
+        headers = reusable(matching(self.headers.select(*_HEADER), "pk_order_no", orders, spread_by="pk_order_no"))
         return OrderLookups(
             headers,
-            attach(self.addresses, orders, ["fk_order_no"], "left_semi"),
-            attach(self.entitlements, housebills, ["house_bill_number"], "left_semi"),
+            matching(self.addresses, "fk_order_no", orders, spread_by="address_seq"),
+            matching(self.entitlements, "house_bill_number", headers.select("housebill"), spread_by="customer_id"),
         )
 
     def orders(self) -> DataFrame:
@@ -60,7 +62,12 @@ class OrderLookups:
         return headers.join(order_addresses(self.addresses).drop("ambiguous"), "fk_order_no", "left")
 
     def entitled_orders(self) -> DataFrame:
-        """:meth:`orders` with the housebill's ``customers``, null if it has no entitlement."""
-        customers = housebill_customers(self.entitlements).withColumnRenamed("house_bill_number", "housebill")
+        """:meth:`orders` with ``is_entitled`` and the housebill's ``customers``, both null without an entitlement.
+
+        The lists are only put together if a caller goes on to use them.
+        """
+        customers = housebill_customers(self.entitlements).selectExpr(
+            "house_bill_number AS housebill", "true AS is_entitled", "customers"
+        )
         shared = find_hot_keys(self.headers, ["housebill"], spread_by="fk_order_no")
         return attach(self.orders(), customers, ["housebill"], hot=shared)

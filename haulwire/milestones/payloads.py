@@ -37,7 +37,7 @@ def assess(
 ) -> DataFrame:
     """Add to each gated record its ``payload``, ``customers``, failure ``reason`` if any, and ``invalid_fields``."""
     rows = _with_payload(attach(records, lookups.entitled_orders(), ["fk_order_no"], hot=busy), retailer)
-    reason = F.coalesce("reason", F.when(F.isnull("customers"), "no_customer"))
+    reason = F.coalesce("reason", F.when(F.isnull("is_entitled"), "no_customer"))
     invalid_fields = F.when(F.col("reason") == "invalid_payload", F.col("blank_fields")).otherwise(F.array())
     return rows.select(
         *records.columns, "payload", "customers", reason.alias("reason"), invalid_fields.alias("invalid_fields")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from haulwire.functions.columns import ColumnOrName, all_of
 from haulwire.operators.hot_keys import NO_HOT_KEYS, SALT, HotKeys, find_hot_keys
+from haulwire.operators.sizing import is_small
+
+MAX_LISTED_KEYS = 2000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, **totals: Column) -> DataFrame:
@@ -63,6 +66,20 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values(), SALT)
 
 
+def matching(rows: DataFrame, key: str, wanted: DataFrame, *, spread_by: str) -> DataFrame:
+    """The rows whose ``key`` is among the values of the one-column table ``wanted``.
+
+    Up to ``MAX_LISTED_KEYS`` values become a filter by which Parquet skips row groups, so that a small micro-batch
+    does not read a whole table. More are matched by a semi join, in which ``spread_by`` splits the hot keys.
+    """
+    keys = wanted.toDF(key).dropna().distinct()
+    if not is_small(rows):
+        listed = [row[key] for row in keys.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) <= MAX_LISTED_KEYS:
+            return rows.where(F.col(key).isin(listed))
+    return attach(rows, keys, [key], "left_semi", hot=find_hot_keys(rows, [key], spread_by))
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], *, spread_by: str, match_nulls: bool = False, **values: Column
 ) -> DataFrame:

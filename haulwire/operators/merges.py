@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from haulwire.functions.clock import precise_text
 from haulwire.functions.columns import ColumnOrName, all_of, first_label
+from haulwire.operators.hot_keys import SALT, find_hot_keys
+from haulwire.operators.lookups import attach
 from haulwire.operators.measures import Nearest
 from haulwire.operators.series import Series
 from haulwire.operators.sizing import reusable
 
 LEFT_ONLY, RIGHT_ONLY, BOTH = "left_only", "right_only", "both"
 _MERGE_KINDS = ("1:1", "1:m", "m:1", "m:m")
+# The sides whose unmatched rows each kind of merge keeps.
+_KEPT_SIDES = {"inner": [], "left": ["left"], "right": ["right"], "outer": ["left", "right"]}
 
 
 class CardinalityError(ValueError):
@@ -64,22 +68,16 @@ def merge(
     indicator: str | None = None,
     validate: str | None = None,
 ) -> DataFrame:
-    """An inner, left, right or outer merge.
+    """An inner, left, right or outer merge, in which either side may have hot keys. Both should be reusable.
 
     Columns that both sides have get ``suffixes``. ``indicator`` names a column that tells each row's origin.
     ``validate`` ("1:1", "1:m", "m:1") raises :class:`CardinalityError` if a side marked 1 repeats a key.
     """
+    if how not in _KEPT_SIDES:
+        raise ValueError(f"how must be one of {list(_KEPT_SIDES)}, not {how!r}")
     if validate is not None:
         _validate(left, right, keys, validate)
-    if how == "outer":
-        # Spark cannot split a hot key of a full outer join, but it can for each of these three parts.
-        left_only = align(left, right.select(*keys).distinct(), keys, "left").where(F.isnull("right")).drop("right")
-        right_only = align(left.select(*keys).distinct(), right, keys, "right").where(F.isnull("left")).drop("left")
-        aligned = align(left, right, keys, "inner")
-        for part in (left_only, right_only):
-            aligned = aligned.unionByName(part, allowMissingColumns=True)
-    else:
-        aligned = align(left, right, keys, how)
+    aligned = _align_skewed(left, right, keys, how)
     shared = set(left.columns) & set(right.columns)
     columns = [
         F.col(side)[name].alias(name + suffix if name in shared else name)
@@ -92,6 +90,27 @@ def merge(
     return aligned.select(*keys, *columns)
 
 
+def _align_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """:func:`align`, with each side's hot keys salted. Salting copies rows, so unmatched ones are found separately."""
+    sides = {
+        side: rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias(side))
+        for side, rows in (("left", left), ("right", right))
+    }
+    hot = {side: find_hot_keys(rows, keys, spread_by=side) for side, rows in sides.items()}
+    if not any(hot.values()):
+        return align(left, right, keys, how)
+
+    salted = hot["right"].salt(sides["right"], sides["left"])
+    right_pieces, left_copies = (rows.withColumnRenamed(SALT, "_piece") for rows in salted)
+    pairs = attach(left_copies, right_pieces, [*keys, "_piece"], "inner", match_nulls=True, hot=hot["left"])
+    aligned = pairs.drop("_piece")
+    for side in _KEPT_SIDES[how]:
+        other_keys = (right if side == "left" else left).select(*keys).distinct()
+        unmatched = attach(sides[side], other_keys, keys, "left_anti", match_nulls=True, hot=hot[side])
+        aligned = aligned.unionByName(unmatched, allowMissingColumns=True)
+    return aligned
+
+
 def cardinality(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
     """What a merge of two tables of key columns would be like, without running it.
 

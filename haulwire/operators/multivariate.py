@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwire.functions.columns import all_of
+from haulwire.functions.arrays import dot
+from haulwire.functions.columns import all_of, let
 from haulwire.functions.numbers import is_finite
 from haulwire.functions.statistics import varies
 from haulwire.functions.vectors import from_matrix, to_matrix
@@ -60,6 +61,9 @@ def correlation_factors(rows: DataFrame, keys: Sequence[str], columns: Sequence[
 
 def mahalanobis(columns: Sequence[str]) -> Column:
     """On rows joined with their :func:`correlation_factors`: how many deviations they lie from their group's centre."""
-    scores = [(F.col(name) - F.col("means")[i]) / F.col("deviations")[i] for i, name in enumerate(columns)]
-    terms = (F.col("inverse")[cell] * first * second for cell, (first, second) in enumerate(product(scores, repeat=2)))
-    return F.when(all_of(map(is_finite, columns)), F.sqrt(F.abs(sum(terms))))
+    scores = F.array(*((F.col(name) - F.col("means")[i]) / F.col("deviations")[i] for i, name in enumerate(columns)))
+
+    def outer_square(vector: Column) -> Column:
+        return F.array(*(vector[i] * vector[j] for i, j in product(range(len(columns)), repeat=2)))
+
+    return F.when(all_of(map(is_finite, columns)), F.sqrt(F.abs(dot("inverse", let(scores, outer_square)))))

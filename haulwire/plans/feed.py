@@ -7,7 +7,7 @@ jobs against a lasting one.
 from __future__ import annotations
 
 from functools import reduce
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from haulwire.sources.storage import work_folder
 from haulwire.sources.tables import read_table
 from haulwire.streaming.extract_publisher import ExtractPublisher, FeedTable
 
-BUNDLED_SCRIPTS = f"file:{Path(snapshots.__file__).parent / 'scripts'}"
+DIFF_SCRIPT = resources.files("haulwire.feed") / "scripts" / "latest_diff.sql"
 
 _EVENT = ["input_seq", "sns_flag"]
 
@@ -38,9 +38,10 @@ def snapshot_diff_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_sql_script_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the stored diff script once per subject: the OLD and NEW rows between its two latest snapshots."""
-    store = ScriptStore(spark, BUNDLED_SCRIPTS)
     tables = {"warehouse_snapshots": read_table(spark, tables_dir, "warehouse_snapshots")}
-    results = (store.run("latest_diff.sql", tables, {"subject": subject}) for subject in EVENT_TYPES)
+    with resources.as_file(DIFF_SCRIPT) as script:
+        store = ScriptStore(spark, f"file:{script.parent}")
+        results = [store.run(script.name, tables, {"subject": subject}) for subject in EVENT_TYPES]
     return reduce(DataFrame.unionByName, results)
 
 

@@ -24,7 +24,7 @@ def null_safe_outer_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = [ACCOUNT, "source_system"]
     accounts = read_table(spark, tables_dir, "diff_feed").groupBy(*keys).agg(F.count("*").alias("feed_rows"))
     tokens = read_table(spark, tables_dir, "api_token").withColumnsRenamed({"cust_nbr": ACCOUNT, "id": "customer_id"})
-    return merges.merge(accounts, tokens, keys, "outer", indicator="merge_side")
+    return merges.merge(reusable(accounts), tokens, keys, "outer", indicator="merge_side")
 
 
 def join_cardinality_check(spark: SparkSession, tables_dir: str) -> DataFrame:

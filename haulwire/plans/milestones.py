@@ -15,7 +15,7 @@ from haulwire.milestones.records import to_process, unpack, with_verdict
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.storage import work_folder
 from haulwire.sources.tables import read_table, stream_table
-from haulwire.streaming.milestone_updates import MilestoneUpdates
+from haulwire.streaming.milestone_updates import MilestoneStates, MilestoneUpdates
 from haulwire.streaming.pending_events import PendingEvents, split_customer_lists
 
 
@@ -49,7 +49,9 @@ def milestone_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def milestone_process_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the milestone changes; returns how each order's statuses ended and how many attempts that took."""
-    return _run_stage_one(spark, tables_dir).process_states.current()
+    job = MilestoneStates(spark, work_folder(spark, "states"), partial(OrderLookups.read, spark, tables_dir))
+    job.run(stream_table(spark, tables_dir, "milestone_changes"))
+    return job.process_states.current()
 
 
 def pending_events_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from haulwire.operators.lookups import attach
-from haulwire.sources.storage import Folder
+from haulwire.sources.storage import SCHEMA_FILE, Folder
 from haulwire.sources.tables import MAX_BYTES_PER_TRIGGER
 
 _BATCH = "batch="
@@ -37,6 +37,8 @@ class BatchTable:
     @cached_property
     def schema(self) -> StructType:
         """The columns and types that the first batch fixed."""
+        if not self.folder.exists(SCHEMA_FILE):
+            raise FileNotFoundError(f"{self.folder.path} holds no table yet; run the job that writes it first")
         return self.folder.read_schema()
 
     def batch_ids(self) -> list[int]:
@@ -124,7 +126,11 @@ class KeyedTable(BatchTable):
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Apply ``changes`` atomically, once per ``batch_id``, and return them as stored."""
-        stored = self.append(changes if self.log_every_change else self.fold(changes), batch_id)
+        return self.append(changes if self.log_every_change else self.fold(changes), batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Like :meth:`merge`, for changes that are folded already."""
+        stored = super().append(rows, batch_id)
         if len(self._layers()[1]) >= self.compact_after:
             self.compact()
         return stored

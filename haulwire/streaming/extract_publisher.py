@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from haulwire.feed.extracts import EXTRACT_FILE_PATTERN, object_key_of, read_extracts
 from haulwire.feed.model import DIFF, FULL, event_type_of
 from haulwire.feed.outbox import PAGE_SIZE, FeedLookups, Outbox, paginate, signed_events
-from haulwire.operators.hot_keys import find_hot_keys
-from haulwire.operators.lookups import attach
-from haulwire.operators.sizing import is_small
+from haulwire.operators.lookups import matching
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.storage import Folder
 from haulwire.sources.tables import read_table, stream_table
@@ -68,15 +66,11 @@ class FeedTable:
 
     def records(self, keys: DataFrame) -> DataFrame:
         feed = read_table(self.spark, self.tables_dir, "diff_feed")
-        if not is_small(feed):
-            # The range reaches the Parquet reader, so a micro-batch skips the row groups of other extracts.
-            feed = feed.where(F.col("object_key").between(*keys.agg(F.min("object_key"), F.max("object_key")).first()))
-        longest = find_hot_keys(feed, ["object_key"], spread_by="input_seq")
-        return attach(feed, keys, ["object_key"], "left_semi", hot=longest)
+        return matching(feed, "object_key", keys, spread_by="input_seq")
 
 
 class ExtractPublisher(StreamJob):
-    """Publishes each extract once, in pages, and keeps a record of the pages.
+    """Publishes each extract once, in pages, and keeps a record of the pages and, to ``deliver``, of the deliveries.
 
     The stream only announces extracts. Their records are then read as a batch, so an extract is never cut by a
     micro-batch boundary and a huge one is still read in parallel.
@@ -91,11 +85,14 @@ class ExtractPublisher(StreamJob):
         source: ExtractSource,
         lookups: Callable[[], FeedLookups],
         page_size: int = PAGE_SIZE,
+        *,
+        deliver: bool = False,
     ) -> None:
         super().__init__(spark, path)
         self.source = source
         self.lookups = lookups
         self.page_size = page_size
+        self.deliver = deliver
         self.outbox = Outbox(spark, path)
         self.pages = BatchTable(spark, self.folder / "pages")
         self.quarantine = BatchTable(spark, self.folder / "quarantine")
@@ -107,8 +104,11 @@ class ExtractPublisher(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         extracts = batch.where(F.isnotnull("event_type"))
         feed = self.source.records(extracts.select("object_key"))
-        events = paginate(signed_events(feed, self.lookups()), self.page_size)
+        lookups = self.lookups()
+        events = paginate(signed_events(feed, lookups), self.page_size)
         self.pages.append(_pages(self.outbox.publish(events, batch_id), extracts), batch_id)
+        if self.deliver:
+            self.outbox.deliver(lookups.subscriptions)
         self.quarantine.append(batch.where(F.isnull("event_type")).select("object_key"), batch_id)
 
 

@@ -51,6 +51,9 @@ class StreamJob:
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: for what has arrived so far, or for good with a batch ``every`` interval."""
+        if self.received.exists() and not self.folder.exists("checkpoint"):
+            # Batch ids would start from 0 again, and the new batches would be taken for ones that are stored.
+            raise RuntimeError(f"{self.folder.path} holds tables but no checkpoint; restore it or use a new folder")
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.option("checkpointLocation", self.folder / "checkpoint").trigger(**trigger).start()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ def status_table_at(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, f"{path}/event_status", latest_per_id, log_every_change=True)
 
 
-class MilestoneUpdates(StreamJob):
-    """Builds and validates each milestone's payload, and upserts its status row and its processing state.
+class MilestoneStates(StreamJob):
+    """Validates each milestone and upserts the processing state of its order and status.
 
     ``lookups`` is called for every micro-batch, so orders and entitlements that arrive meanwhile are seen.
     """
@@ -39,18 +40,31 @@ class MilestoneUpdates(StreamJob):
         super().__init__(spark, path, redelivery_horizon=redelivery_horizon)
         self.lookups = lookups
         self.retailer = retailer
-        self.statuses = status_table_at(spark, path)
         self.process_states = KeyedTable(spark, self.folder / "process_state", fold_process_states)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self.once_per_record(to_process(stream))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.process_states.merge(process_states(self._assess(batch)), batch_id)
+
+    def _assess(self, batch: DataFrame) -> DataFrame:
         lookups = self.lookups()
         if input_bytes(batch) < input_bytes(lookups.addresses):
             lookups = lookups.narrowed_to(batch)
-        assessed = assess(batch, lookups, self.retailer, busy_orders(batch))
-        stored = self.statuses.merge(status_changes(assessed), batch_id)
+        return assess(batch, lookups, self.retailer, busy_orders(batch))
+
+
+class MilestoneUpdates(MilestoneStates):
+    """The whole first stage: it also upserts each milestone's status row, with its payload and its customers."""
+
+    @cached_property
+    def statuses(self) -> KeyedTable:
+        """The status table, with every change that was made to it."""
+        return status_table_at(self.spark, self.folder.path)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        stored = self.statuses.merge(status_changes(self._assess(batch)), batch_id)
         # Derived from the stored rows, so nothing can be marked Processed whose status row was not written.
         self.process_states.merge(process_states(stored), batch_id)
 

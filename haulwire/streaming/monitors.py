@@ -13,7 +13,7 @@ from haulwire.milestones.event_status import DELIVERED, PENDING
 from haulwire.milestones.records import is_known_status, unpack
 from haulwire.operators.followers import first_follower
 from haulwire.operators.intervals import merge_intervals
-from haulwire.operators.lookups import attach, first_per_key, last_per_key
+from haulwire.operators.lookups import first_per_key, last_per_key, matching
 from haulwire.sources.batch_tables import BatchTable, KeyedTable
 from haulwire.streaming.job import StreamJob
 
@@ -251,7 +251,7 @@ class DeliveryLatency(StreamJob):
         span = batch.agg(F.min(times) - micros(self.limit), F.max(times) + micros(self.limit)).first()
         first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span)
         nearby = self.received.read(range(batch_id)).where(F.col("created_at").between(first, last))
-        return attach(nearby, batch.select("id").distinct(), ["id"], "left_semi")
+        return matching(nearby, "id", batch.select("id"), spread_by="sequence_no")
 
     @staticmethod
     def _best_match(matches: DataFrame) -> DataFrame:

@@ -47,11 +47,16 @@ class SubscriptionRegistry(StreamJob):
         self.quarantine.append(refused, batch_id)
 
     def subscriptions(self) -> DataFrame:
-        """The registry as it stands, with ``added_by``, the request behind each row; null for an initial row."""
-        candidates = self.registry.current().where(F.col("op") == SUBSCRIBE)
-        # Inside a struct, the null of an initial row sorts first instead of being skipped.
-        held = first_per_key(candidates, SUBSCRIPTION, F.struct("request_seq"))
-        return held.select(*_COLUMNS, F.col("request_seq").alias("added_by"))
+        """See :func:`streamed_subscriptions`."""
+        return streamed_subscriptions(self.spark, self.folder.path)
+
+
+def streamed_subscriptions(spark: SparkSession, path: str) -> DataFrame:
+    """The registry of the job at ``path``, with ``added_by``, the request behind each row; null for an initial row."""
+    requests = KeyedTable(spark, f"{path}/subscriptions", _since_last_unsubscribe).current()
+    # Inside a struct, the null of an initial row sorts first instead of being skipped.
+    held = first_per_key(requests.where(F.col("op") == SUBSCRIBE), SUBSCRIPTION, F.struct("request_seq"))
+    return held.select(*_COLUMNS, F.col("request_seq").alias("added_by"))
 
 
 def _since_last_unsubscribe(requests: DataFrame) -> DataFrame:

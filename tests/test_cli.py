@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from haulwire.cli import main
 from haulwire.plans.catalog import named_jobs
+from tests.support import tuples
 
 
 @pytest.fixture
@@ -18,6 +22,11 @@ def test_list_describes_every_job(capsys):
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == sorted(named_jobs())
 
 
+def test_the_documentation_lists_every_job():
+    listed = re.findall(r"^- `(\w+)`", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(named_jobs())
+
+
 def test_an_unknown_job_is_a_usage_error(haulwire):
     with pytest.raises(SystemExit):
         haulwire("run", "no_such_job")
@@ -38,6 +47,22 @@ def test_one_subject_and_date_is_extracted_and_published(haulwire, spark, tmp_pa
     assert spark.read.parquet(str(tmp_path / "outbox" / "messages")).count() > 0
 
 
+@pytest.mark.parametrize("command", ["apply-requests unsubscribe", "stream-registry"])
+def test_publishing_follows_a_stored_registry(haulwire, spark, data_root, tmp_path, command):
+    haulwire(*command.split(), "--state", tmp_path / "registry")
+    haulwire("publish", "--state", tmp_path / "outbox", "--registry", tmp_path / "registry")
+
+    pair, jobs, tables = ["customer_id", "event_type"], named_jobs(), str(data_root / "sf0.001")
+    before = set(tuples(jobs["feed_event_signatures"](spark, tables).select(*pair)))
+    if command == "stream-registry":
+        ended = before - set(tuples(jobs["subscription_registry_stream"](spark, tables).select(*pair)))
+    else:
+        answers = jobs["subscription_delete"](spark, tables)
+        ended = before & set(tuples(answers.where("outcome = 'removed'").select(*pair)))
+    addressed = set(tuples(spark.read.parquet(str(tmp_path / "outbox" / "messages")).select(*pair)))
+    assert ended and addressed & before == before - ended
+
+
 def test_stage_two_follows_stage_one(haulwire, spark, tmp_path):
     haulwire("stream-milestones", "--state", tmp_path / "one")
     haulwire("stream-pending", "--state", tmp_path / "two", "--follow", tmp_path / "one", "--horizon", "400 days")

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from haulwire.cli import main
-from haulwire.feed.dispatch import Dispatcher, Refused
+from haulwire.feed.dispatch import Dispatcher
 from haulwire.sources.batch_tables import BatchTable
 from tests.support import assert_same_rows
 
@@ -29,7 +29,7 @@ def recording(folder: Path, refuses=lambda page, calls: False):
         refused = refuses(ids, len(list(folder.glob("*.call"))))
         (folder / f"{uuid.uuid4()}.call").write_text(json.dumps([] if refused else ids))
         if refused:
-            raise Refused("too large")
+            raise ConnectionError("too large")
 
     return transport
 

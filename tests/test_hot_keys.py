@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulwire.operators.hot_keys import find_hot_keys
-from haulwire.operators.lookups import attach
-from tests.support import assert_same_rows, settings, tuples
+from haulwire.operators.lookups import MAX_LISTED_KEYS, attach, matching
+from haulwire.operators.merges import merge
+from tests.support import AS_IF_LARGE, assert_same_rows, settings, tuples
 
 PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -55,3 +56,20 @@ def test_keys_that_would_hash_differently_are_refused(spark, as_if_large):
     rows = spark.range(100).selectExpr("id", "1L AS key")
     with pytest.raises(TypeError, match="same types"):
         attach(rows, rows.selectExpr("int(key) AS key"), ["key"], hot=find_hot_keys(rows, ["key"], spread_by="id"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "outer"])
+def test_a_merge_is_the_same_with_hot_keys_on_both_sides(spark, how):
+    keys = "CASE id % 5 WHEN 0 THEN 'both' WHEN 1 THEN '{0}' WHEN 2 THEN string(id + {1}) WHEN 3 THEN '{2}' END AS key"
+    left = spark.range(60).selectExpr("id", keys.format("left only", 0, "mostly left"))
+    right = spark.range(60).selectExpr("id", keys.format("right only", 30, "2"))
+    expected = tuples(merge(left, right, ["key"], how, indicator="side"))
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(merge(left, right, ["key"], how, indicator="side"), expected)
+
+
+@pytest.mark.parametrize(("count", "is_filter"), [(0, True), (MAX_LISTED_KEYS, True), (MAX_LISTED_KEYS + 1, False)])
+def test_few_keys_become_a_filter_and_many_a_join(spark, as_if_large, count, is_filter):
+    found = matching(spark.range(9000), "id", spark.range(0, 2 * count, 2).toDF("wanted"), spread_by="id")
+    assert_same_rows(found, [(n,) for n in range(0, 2 * count, 2)])
+    assert ("Join" not in found._jdf.queryExecution().analyzed().toString()) == is_filter

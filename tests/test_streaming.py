@@ -25,7 +25,7 @@ from haulwire.sources.storage import Folder, shared_root
 from haulwire.sources.tables import read_table, stream_table
 from haulwire.streaming import monitors
 from haulwire.streaming.extract_publisher import ExtractPublisher, LandingFolder
-from haulwire.streaming.milestone_updates import MilestoneUpdates
+from haulwire.streaming.milestone_updates import MilestoneStates, MilestoneUpdates
 from haulwire.streaming.pending_events import PendingEvents, split_customer_lists
 from haulwire.streaming.subscription_registry import SubscriptionRegistry
 from tests.support import assert_same_rows, records, run_sql, tuples
@@ -141,7 +141,8 @@ def test_extract_publisher_follows_a_landing_folder(spark, rehearsal, rough_tabl
         return "" if value is None else '"' + value.replace('"', '""') + '"'
 
     def make_job():
-        return ExtractPublisher(spark, rehearsal.state, source, partial(FeedLookups.read, spark, str(rough_tables)))
+        lookups = partial(FeedLookups.read, spark, str(rough_tables))
+        return ExtractPublisher(spark, rehearsal.state, source, lookups, deliver=True)
 
     feed = records(run_sql("FROM diff_feed ORDER BY input_seq", rough_tables))
     keys, source = sorted({row["object_key"] for row in feed}), LandingFolder(spark, str(tmp_path / "landing"))
@@ -156,6 +157,8 @@ def test_extract_publisher_follows_a_landing_folder(spark, rehearsal, rough_tabl
         job = make_job()
         job.run(source.arrivals())
     rehearsal.check(job.pages.read(), "diff_feed_stream_publish")
+    delivered = run_sql(equivalent_sql()["feed_subscriber_fan_out"], rough_tables).drop_columns("input_seq")
+    assert_same_rows(job.outbox.deliveries.read().select(*delivered.column_names), delivered)
     assert_same_rows(job.quarantine.read(), [(key,) for key in keys if "yard-checks" in key])
 
 
@@ -211,6 +214,19 @@ def test_a_micro_batch_leaves_no_intermediate_tables(spark, rehearsal, as_if_lar
     assert set(shared.names()) == before
 
 
+def test_a_job_refuses_tables_whose_checkpoint_is_gone(spark, rehearsal):
+    job = monitors.DistinctMilestones(spark, rehearsal.state)
+    job.received.append(spark.range(1))
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        job.run(next(rehearsal.instalments("milestone_changes")))
+
+
+def test_milestone_states_without_the_status_table(spark, rehearsal, rough_tables):
+    lookups = partial(OrderLookups.read, spark, str(rough_tables))
+    job = rehearsal.run(partial(MilestoneStates, spark, rehearsal.state, lookups), "milestone_changes")
+    rehearsal.check(job.process_states.current(), "milestone_process_state")
+
+
 def test_order_sessions(spark, rehearsal):
     job = rehearsal.run(partial(monitors.OrderSessions, spark, rehearsal.state), "milestone_changes")
     rehearsal.check(job.sessions(), "stream_order_sessions")

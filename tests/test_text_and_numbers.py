@@ -154,7 +154,7 @@ def test_range_literals_at_their_bounds(spark):
         "(,)\n": ("malformed", None),
     }
     rows = literal_rows(spark, [(literal, utc(noon)) for literal in cases], "x string, at timestamp")
-    found = literals.with_time_range(rows, "x").select("x", "range_kind", literals.range_holds("at"))
+    found = literals.with_range(rows, "x").select("x", "range_kind", literals.range_holds("at"))
     assert_same_rows(found, [(literal, *result) for literal, result in cases.items()])
 
 
@@ -205,3 +205,11 @@ def test_json_leaves_of_any_depth(spark):
     expected = [("a.b[]", "number", "1.50"), ("a.b[].c", "null", "null"), ("a.d", "object", "{}")]
     expected += [("e[][]", "boolean", "true"), ("f", "string", "?")]
     assert_same_rows(leaves, [(0, *leaf) for leaf in expected])
+
+
+def test_ranges_of_numbers(spark):
+    cases = {"[1,2.5)": False, "(1,2.5]": True, "(,1e3)": True, "[3,)": False, "empty": False, "[a,9]": None}
+    ranges = literals.with_range(
+        literal_rows(spark, [(case,) for case in cases], "x string"), "x", numbers.parse_double
+    )
+    assert_same_rows(ranges.select("x", literals.range_holds(F.lit(2.5))), cases.items())
