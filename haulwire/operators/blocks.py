@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType
 
@@ -122,3 +122,17 @@ def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
         return F.struct(*(column.alias(f"c{index}") for index, column in enumerate(columns)))
 
     return F.struct(terms(keys).alias("key"), terms(order).alias("at"))
+
+
+def complete_grid(cells: DataFrame, keys: Sequence[str], row: str, column: str, amount: str) -> DataFrame:
+    """Fill each key's grid of two block numberings with zeros, so that prefix sums can run along both of its sides.
+
+    Every ``row`` that occurs gets every ``column`` from the key's first to its last. Both are bounded in number.
+    """
+    whole_grid = Window.partitionBy(*keys)
+    strips = cells.groupBy(*keys, row).agg(F.min(column).alias("_first"), F.max(column).alias("_last"))
+    spanned = strips.withColumns({"_first": F.min("_first").over(whole_grid), "_last": F.max("_last").over(whole_grid)})
+    # Adaptive execution would leave the few strips in one task, not knowing how much they are about to grow.
+    spread = spanned.repartition(shuffle_width(cells), *keys, row)
+    zeros = spread.select(*keys, row, F.explode(F.sequence("_first", "_last")).alias(column), F.lit(0).alias(amount))
+    return cells.unionByName(zeros).groupBy(*keys, row, column).agg(F.sum(amount).alias(amount))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haulwire.functions.numbers import finite
 from haulwire.functions.statistics import correlation
 from haulwire.operators.block_tasks import map_blocks
-from haulwire.operators.blocks import BLOCK
+from haulwire.operators.blocks import BLOCK, complete_grid
 from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach
 from haulwire.operators.measures import Sum
@@ -145,16 +145,9 @@ def _inversions_between_blocks(by_y: Series) -> DataFrame:
     """The pairs whose points differ in both blocks, by prefix sums over a grid whose sides are bounded."""
     keys = by_y.keys
     cells = by_y.cut_rows.groupBy(*keys, "x_block", BLOCK).agg(F.sum("copies").alias("copies"))
-    strips = cells.groupBy(*keys, "x_block").agg(
-        F.map_from_entries(F.collect_list(F.struct(BLOCK, "copies"))).alias("cells")
-    )
-    spans = cells.groupBy(*keys).agg(F.sequence(F.min(BLOCK), F.max(BLOCK)).alias("span"))
-    grid = attach(strips, spans, keys, match_nulls=True).withColumn("y_block", F.explode("span"))
+    grid = complete_grid(cells.withColumnRenamed(BLOCK, "y_block"), keys, "x_block", "y_block", "copies")
     earlier = (Window.unboundedPreceding, -1)
     higher_in_strip = Window.partitionBy(*keys, "x_block").orderBy(F.desc("y_block")).rowsBetween(*earlier)
     strips_to_the_left = Window.partitionBy(*keys, "y_block").orderBy("x_block").rowsBetween(*earlier)
-    return (
-        grid.select(*keys, "x_block", "y_block", F.try_element_at("cells", F.col("y_block")).alias("copies"))
-        .withColumn("higher", F.sum("copies").over(higher_in_strip))
-        .select(*keys, (F.col("copies") * F.sum("higher").over(strips_to_the_left)).alias("amount"))
-    )
+    counted = grid.withColumn("higher", F.sum("copies").over(higher_in_strip))
+    return counted.select(*keys, (F.col("copies") * F.sum("higher").over(strips_to_the_left)).alias("amount"))

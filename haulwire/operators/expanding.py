@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwire.operators.block_tasks import map_blocks
-from haulwire.operators.blocks import BLOCK, CUT_GROUP
+from haulwire.operators.blocks import BLOCK, CUT_GROUP, complete_grid
 from haulwire.operators.quantiles import bracket_of, interpolate
 from haulwire.operators.scans import scan
 from haulwire.operators.series import BORROWED, Series
@@ -111,7 +111,8 @@ def _lent_values(series: Series, value: Column, share: float) -> DataFrame:
     sources = series.cut_rows.withColumnsRenamed({CUT_GROUP: "_series", BLOCK: "_source"})
     distinct = sources.groupBy(*group, "_source", value.cast("double").alias("_value"))
     tallies = materialize(distinct.agg(F.count(value).alias("_copies")))
-    banded = Series(tallies, ["_series"], ["_value"]).rows.withColumnRenamed(BLOCK, "_band")
+    # Without keys, even a small table is cut. That matters here, because a band is copied to many blocks.
+    banded = Series(tallies, [], ["_series", "_value"]).rows.withColumnRenamed(BLOCK, "_band")
     cells = materialize(banded.groupBy(*group, "_band", "_source").agg(F.sum("_copies").alias("_copies")))
     grid = materialize(_bands_seen_from_each_block(cells, group, share))
 
@@ -127,16 +128,9 @@ def _lent_values(series: Series, value: Column, share: float) -> DataFrame:
 
 
 def _bands_seen_from_each_block(cells: DataFrame, group: list[str], share: float) -> DataFrame:
-    """Per block and band of values: the earlier ``_copies``, and whether they lie below (-1) or above (1) its reach.
-
-    Blocks and bands are both bounded in number.
-    """
-    blocks = cells.groupBy("_series").agg(F.sequence(F.min("_source"), F.max("_source")).alias("_blocks"))
-    by_source = F.map_from_entries(F.collect_list(F.struct("_source", "_copies"))).alias("_by_source")
-    bands = cells.groupBy(*group, "_band").agg(by_source).join(blocks, "_series")
-    grid = bands.withColumn(BLOCK, F.explode("_blocks"))
-    grid = grid.select(*group, "_band", BLOCK, F.zeroifnull(F.try_element_at("_by_source", F.col(BLOCK))).alias("_own"))
-
+    """Per block and band of values: the earlier ``_copies``, and whether they are below (-1) or above (1) its reach."""
+    own = cells.withColumnsRenamed({"_source": BLOCK, "_copies": "_own"})
+    grid = complete_grid(own, group, "_band", BLOCK, "_own")
     earlier_blocks = Window.partitionBy("_series", "_band").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     block = Window.partitionBy(BLOCK)
     through = F.sum("_copies").over(block.orderBy("_band"))

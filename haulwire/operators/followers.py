@@ -8,12 +8,13 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwire.functions.clock import floor_div, micros
 from haulwire.operators.block_tasks import block_ranges, map_blocks
 from haulwire.operators.blocks import BLOCK, CUT_GROUP
+from haulwire.operators.measures import Extent, frame_of
 from haulwire.operators.series import Series
 from haulwire.operators.sizing import reusable
 
@@ -48,16 +49,24 @@ def first_follower(
 
 def _forwarded_questions(series: Series) -> DataFrame:
     """A copy of each question for the first later block that has a follower high enough to answer it."""
-    peaks = series.cut_rows.where(~F.col("asks")).groupBy(CUT_GROUP, BLOCK).agg(F.max("level").alias("peak"))
-    by_group = peaks.groupBy(CUT_GROUP).agg(F.collect_list(F.struct(BLOCK, "peak")).alias("peaks"))
+    peak = F.max(F.when(~F.col("asks"), F.col("level"))).alias("peak")
+    peaks = series.cut_rows.groupBy(CUT_GROUP, BLOCK).agg(peak)
+    later_blocks = frame_of(Extent.AFTER, Window.partitionBy(CUT_GROUP), [BLOCK], own=False)
+    entry = F.when(F.isnotnull("peak"), F.struct(BLOCK, "peak"))
+    outlook = peaks.select(
+        BLOCK, F.last(entry, True).over(later_blocks).alias("next"), F.max("peak").over(later_blocks).alias("highest")
+    )
+    by_group = peaks.groupBy(CUT_GROUP).agg(F.collect_list(entry).alias("peaks"))
 
     def answers_it(block: Column) -> Column:
         return (block[BLOCK] > F.col(BLOCK)) & (block["peak"] >= F.col("level"))
 
-    # One entry per block, and the number of blocks is bounded.
-    questions = series.cut_rows.where("asks").join(F.broadcast(by_group), CUT_GROUP)
-    forwarded = questions.withColumn(BLOCK, F.array_min(F.filter("peaks", answers_it)[BLOCK]))
-    return forwarded.where(F.isnotnull(BLOCK)).drop("peaks")
+    # Both tables have one entry per block, and the number of blocks is bounded.
+    questions = series.cut_rows.where("asks").join(F.broadcast(outlook), BLOCK).join(F.broadcast(by_group), CUT_GROUP)
+    # Clocks mostly agree with sequence numbers, so the next block or none settles nearly all without a search.
+    first_fit = F.when(answers_it(F.col("next")), F.col("next")).otherwise(F.array_min(F.filter("peaks", answers_it)))
+    forwarded = questions.where(F.col("level") <= F.col("highest")).withColumn(BLOCK, first_fit[BLOCK])
+    return forwarded.select(*series.rows.columns)
 
 
 def _answer(table: pa.Table, opens: np.ndarray) -> pa.Table:

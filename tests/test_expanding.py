@@ -11,12 +11,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from haulwire.operators.expanding import expanding_quantile, expanding_shape, kth_smallest
+from haulwire.operators.blocks import MIN_BLOCK_ROWS_SETTING
+from haulwire.operators.expanding import _lent_values, expanding_quantile, expanding_shape, kth_smallest
 from haulwire.operators.rolling import convolution
 from haulwire.operators.sequences import slope
 from haulwire.operators.series import Series
 from haulwire.sources.tables import literal_rows
-from tests.support import assert_same_rows
+from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
 
 def series_of(spark, groups: dict) -> Series:
@@ -55,6 +56,14 @@ def test_expanding_quantiles(spark, either_size, share, method):
     assert_same_rows(found.drop("x"), expected)
 
 
+def test_blocks_borrow_a_few_blocks_worth_of_values_and_not_their_whole_past(spark):
+    rows = spark.range(40_000).selectExpr("'hot' AS key", "id", "double(hash(id)) AS x")
+    with settings(spark, {MIN_BLOCK_ROWS_SETTING: "2", "spark.sql.shuffle.partitions": "32"}):
+        with settings(spark, AS_IF_LARGE):
+            series = Series(rows, ["key"], ["id"])
+        assert _lent_values(series, F.col("x"), 0.5).count() < 4 * 40_000
+
+
 def test_the_shape_of_constant_values_is_undefined_and_a_large_mean_does_no_harm(spark, either_size):
     groups = {
         "flat": [0.1] * 40,
