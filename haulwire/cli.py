@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -26,7 +27,7 @@ from haulwire.registry.stores import EventTypes, Subscriptions
 from haulwire.session import LARGE_STATE_SETTINGS, build_session
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.sql_scripts import ScriptStore
-from haulwire.sources.storage import Folder
+from haulwire.sources.storage import Folder, materialize
 from haulwire.sources.tables import read_table, stream_table
 from haulwire.streaming import monitors
 from haulwire.streaming.change_loader import CHANGE_TABLES, ChangeLoader, landed_lines, loaded_changes_at
@@ -104,7 +105,10 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish extracts as signed events and record their deliveries."""
-    feed = read_extracts(spark, args.landing) if args.landing else read_table(spark, args.tables, "diff_feed")
+    if args.landing:
+        feed = materialize(read_extracts(spark, args.landing, within=args.extract or [""]))
+    else:
+        feed = read_table(spark, args.tables, "diff_feed")
     lookups, outbox = _feed_lookups(spark, args), Outbox(spark, args.state)
     event_types = args.event_type or list(EVENT_TYPES.values())
     publish_extracts(feed, lookups, outbox, event_types=event_types, object_keys=args.extract)
@@ -211,6 +215,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session if there is one."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("haulwire").setLevel(logging.INFO)
     if args.command == "list":
         for name, job in sorted(named_jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")

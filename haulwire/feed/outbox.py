@@ -120,7 +120,7 @@ def publish_extracts(
     event_types: Collection[str] = ALL_EVENT_TYPES,
     object_keys: Collection[str] | None = None,
 ) -> None:
-    """Publish the named extracts of ``feed``, by default all. A rerun publishes nothing twice."""
+    """Publish the named extracts of a stored ``feed``, by default all. A rerun publishes nothing twice."""
     if object_keys is not None:
         feed = feed.where(F.col("object_key").isin(list(object_keys)))
     outbox.publish(signed_events(outbox.unpublished(feed), lookups, event_types))

@@ -81,7 +81,7 @@ def deliver_snapshot_diffs(snapshots: DataFrame, due: list[Comparison], lookups:
     # The warehouse keeps microseconds, which the extracts of other sources never carry.
     feed = feed.withColumn("event_time", parse_time_text("event_date", microseconds=True))
     outbox = Outbox(spark, path)
-    publish_extracts(feed, lookups, outbox)
+    publish_extracts(materialize(feed), lookups, outbox)
     outbox.deliver(lookups.subscriptions)
     return outbox
 

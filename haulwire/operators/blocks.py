@@ -6,6 +6,7 @@ the row: every pass and every retried task agrees on it, and no result depends o
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType
 from haulwire.functions.columns import with_columns_once
 from haulwire.operators.sizing import shuffle_width
 
+_log = logging.getLogger(__name__)
+
 # Number of the row's block, rising along its group and unique across groups; WHOLE in a group that is not cut.
 BLOCK = "_block"
 # Number of the row's group among those that are cut; null in the others.
@@ -103,7 +106,9 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         .select(F.inline(F.filter(sample, ends_full_block)))
         .select(F.to_json("key", _EXACT_JSON), F.to_json("at", _EXACT_JSON))
     )
-    return Cuts(keys, order, [Point(*point) for point in points.collect()])
+    cuts = Cuts(keys, order, [Point(*point) for point in points.collect()])
+    _log.info("cutting %d rows grouped by %s at %d points", row_count, list(keys), len(cuts.points))
+    return cuts
 
 
 def _block_count(rows: DataFrame, row_count: int, keyed: bool) -> int:

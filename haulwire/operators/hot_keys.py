@@ -7,6 +7,7 @@ a few rows instead of by a factor.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from haulwire.operators.sizing import input_bytes, is_small, shuffle_width
 
+_log = logging.getLogger(__name__)
+
 SALT = "_salt"
 
 # Any key beyond these holds less than a thousandth of the rows. It is joined like an ordinary one.
@@ -78,4 +81,5 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> HotKe
         tasks_filled = width * count / total
         if tasks_filled > 0.5:
             hashes_by_pieces[2 ** math.ceil(math.log2(tasks_filled * _PIECES_PER_TASK))].append(key)
+    _log.info("salting %d hot values of %s", sum(map(len, hashes_by_pieces.values())), list(keys))
     return HotKeys(tuple(keys), spread_by, dict(hashes_by_pieces))

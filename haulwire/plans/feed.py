@@ -31,13 +31,20 @@ _EVENT = ["input_seq", "sns_flag"]
 
 
 def snapshot_diff_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unload what changed between consecutive warehouse snapshots as CSV extracts; returns their OLD and NEW rows."""
+    """Unload what changed between consecutive warehouse snapshots as CSV extracts; returns their OLD and NEW rows.
+
+    Records are compared as a whole, because the warehouse enforces no key: an edit gives an OLD and a NEW row, an
+    insert a NEW one and a delete an OLD one. Copies within a snapshot count once.
+    """
     warehouse = read_table(spark, tables_dir, "warehouse_snapshots")
     return snapshots.extract_snapshot_diffs(warehouse, snapshots.comparisons(warehouse), work_folder(spark, "extracts"))
 
 
 def stored_sql_script_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the stored diff script once per subject: the OLD and NEW rows between its two latest snapshots."""
+    """Run the stored diff script once per subject: the OLD and NEW rows between its two latest snapshots.
+
+    The warehouse team keeps its extraction logic as SQL files, so that it can change without a release of the jobs.
+    """
     tables = {"warehouse_snapshots": read_table(spark, tables_dir, "warehouse_snapshots")}
     with resources.as_file(DIFF_SCRIPT) as script:
         store = ScriptStore(spark, f"file:{script.parent}")
@@ -46,7 +53,10 @@ def stored_sql_script_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_webhook_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole batch chain, and count what each subscriber received per snapshot date and event type."""
+    """Run the whole batch chain, and count what each subscriber received per snapshot date and event type.
+
+    The extracts are really written and read back, so this exercises the same files that a daily run hands over.
+    """
     warehouse = read_table(spark, tables_dir, "warehouse_snapshots")
     lookups, path = FeedLookups.read(spark, tables_dir), work_folder(spark, "chain")
     outbox = snapshots.deliver_snapshot_diffs(warehouse, snapshots.comparisons(warehouse), lookups, path)
@@ -56,20 +66,32 @@ def snapshot_webhook_delivery(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def shipment_invoice_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish shipment and invoice extracts; returns each stored event with its topic and changed fields."""
+    """Publish shipment and invoice extracts; returns each stored event with its topic and changed fields.
+
+    Every NEW record is a FULL event. A shipment file with both OLD and NEW records also has a DIFF event, which reports
+    the last change only. Customers who share no secret for the event type get nothing.
+    """
     messages = _published(spark, tables_dir, SHIPMENT_UPDATES, CUSTOMER_INVOICES)
     shown = ["object_key", "event_type", "id", "file_nbr", "customer_id", "changed_fields", "topic_arn"]
     return messages.select(*_EVENT, *shown)
 
 
 def milestone_feed_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish milestone extracts; returns each stored event with its topic, interchange code and path of statuses."""
+    """Publish milestone extracts; returns each stored event with its topic, interchange code and path of statuses.
+
+    Unlike shipments, a file's milestones are a history: repeated records stay, and its DIFF event holds one change set
+    for every NEW record.
+    """
     messages = _published(spark, tables_dir, MILESTONE)
     return messages.select(*_EVENT, "object_key", "id", "file_nbr", "customer_id", "x12.*", "status_path", "topic_arn")
 
 
 def diff_feed_stream_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish every extract as it arrives; returns the FULL and DIFF events on each page of twenty."""
+    """Publish every extract as it arrives; returns the FULL and DIFF events on each page of twenty.
+
+    FULL events fill the pages before DIFF events. An extract without events still gets an empty first page, which shows
+    that it has been handled.
+    """
     source = FeedTable(spark, tables_dir)
     job = ExtractPublisher(spark, work_folder(spark, "publisher"), source, lambda: FeedLookups.read(spark, tables_dir))
     job.run(source.arrivals())
@@ -77,18 +99,29 @@ def diff_feed_stream_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_prepared_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The screened, filled and deduplicated OLD and NEW rows, with their customer and interchange code."""
+    """The screened, filled and deduplicated OLD and NEW rows, with their customer and interchange code.
+
+    Rows without an account or a customer cannot be addressed and are dropped. Null fields become "NA". Of a shipment or
+    invoice record that an extract repeats, the last copy counts.
+    """
     prepared = _prepared(spark, tables_dir)
     return prepared.select("input_seq", "object_key", "event_type", *FEED_FIELDS, "x12.*", "customer_id")
 
 
 def feed_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The old and the new value of every field that a DIFF event reports."""
+    """The old and the new value of every field that a DIFF event reports.
+
+    Step 0 leads from a file's last OLD record to its first NEW one, and each later step to the next NEW one, by event
+    date. Milestones report every step, the other feeds only the last.
+    """
     return field_changes(change_steps(reusable(_prepared(spark, tables_dir))))
 
 
 def feed_event_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each event's exact JSON body, and the HMAC-SHA256 by which its subscriber can verify it."""
+    """Each event's exact JSON body, and the HMAC-SHA256 by which its subscriber can verify it.
+
+    A signature covers bytes, so the order of members, the escapes and the absence of white space are all fixed.
+    """
     signed, _ = _signed(spark, tables_dir)
     return signed.select(*_EVENT, "event_type", "customer_id", "body", "signature")
 
@@ -102,7 +135,10 @@ def feed_signature_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_subscriber_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliver each signed event to its customer's subscription, if that asks for this kind of event."""
+    """Deliver each signed event to its customer's subscription, if that asks for this kind of event.
+
+    A subscription asks either for full payloads or for changes, so no subscriber gets both events of one record.
+    """
     outbox = Outbox(spark, work_folder(spark, "outbox"))
     signed, busy = _signed(spark, tables_dir)
     outbox.deliveries.append(deliveries_of(signed, read_table(spark, tables_dir, "subscriptions"), busy))
@@ -111,7 +147,10 @@ def feed_subscriber_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Account for every record of every extract: why it was dropped, or which sides its shipment file has."""
+    """Account for every record of every extract: why it was dropped, or which sides its shipment file has.
+
+    Each record has exactly one fate, so an extract's counts add up to its length.
+    """
     return reconcile(read_table(spark, tables_dir, "diff_feed"), read_table(spark, tables_dir, "api_token"))
 
 
@@ -132,7 +171,11 @@ def snapshot_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_current_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all extracts as upserts and deletes; returns the current shipments, invoices and milestones."""
+    """Apply all extracts as upserts and deletes; returns the current shipments, invoices and milestones.
+
+    The latest extract that names a record decides: its last NEW row is the current one, and OLD rows alone mean that
+    the record was deleted.
+    """
     state = CurrentState(spark, work_folder(spark, "current-state"))
     state.apply(read_table(spark, tables_dir, "diff_feed"))
     shown = ["file_nbr", "bill_to_nbr", "event_date", "order_status", "weight_kg", "total_charges"]

@@ -20,20 +20,32 @@ from haulwire.streaming.pending_events import PendingEvents, split_customer_list
 
 
 def milestone_status_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each change record's decoded status, and whether it is to be processed or why not."""
+    """Each change record's decoded status, and whether it is to be processed or why not.
+
+    Removals, unknown status codes, the placeholder for "no time" and records that are already being handled are passed
+    over. A redelivered record appears once.
+    """
     records = with_verdict(unpack(read_table(spark, tables_dir, "milestone_changes")))
     shown = ["sequence_no", "fk_order_no", "status_code", "description", "stop_sequence", "verdict"]
     return records.select(*shown).distinct()
 
 
 def milestone_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 21 fields that tell a retailer where a shipment is, for each milestone that can fill them all."""
+    """The 21 fields that tell a retailer where a shipment is, for each milestone that can fill them all.
+
+    The origin is the order's first stored shipper and the destination its first stored consignee. The event takes place
+    at one of the two, depending on the status.
+    """
     records = to_process(read_table(spark, tables_dir, "milestone_changes"))
     return valid_payloads(records.distinct(), OrderLookups.read(spark, tables_dir), busy=busy_orders(records))
 
 
 def milestone_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine the milestones that cannot be published; returns their reason and every invalid payload field."""
+    """Quarantine the milestones that cannot be published; returns their reason and every invalid payload field.
+
+    The reason is the first step that fails: finding the order, its header, the mandatory parts, all payload fields, or
+    a customer who may see it.
+    """
     records = to_process(read_table(spark, tables_dir, "milestone_changes"))
     assessed = assess(records.distinct(), OrderLookups.read(spark, tables_dir), busy=busy_orders(records))
     failed = assessed.where(F.isnotnull("reason"))
@@ -42,27 +54,41 @@ def milestone_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def milestone_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the milestone changes into the event status table; returns its Pending and Error rows."""
+    """Stream the milestone changes into the event status table; returns its Pending and Error rows.
+
+    A valid milestone is upserted as Pending under its own id, with the customers entitled to its housebill. Each
+    failure gets an Error row that keeps the order number.
+    """
     shown = ["sequence_no", "id", "fk_order_no", "tracking_no", "customer_id", "delivery_status", "inserted_time_stamp"]
     return _run_stage_one(spark, tables_dir).status_table().select(*shown)
 
 
 def milestone_process_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the milestone changes; returns how each order's statuses ended and how many attempts that took."""
+    """Stream the milestone changes; returns how each order's statuses ended and how many attempts that took.
+
+    The record with the highest sequence number decides between Processed and Error, in whatever order records arrive.
+    """
     job = MilestoneStates(spark, work_folder(spark, "states"), partial(OrderLookups.read, spark, tables_dir))
     job.run(stream_table(spark, tables_dir, "milestone_changes"))
     return job.process_states.current()
 
 
 def pending_events_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the status changes and publish the Pending ones; returns one message per listed customer."""
+    """Stream the status changes and publish the Pending ones; returns one message per listed customer.
+
+    A row is marked Delivered only after all its messages are stored. One whose payload is not a JSON object is
+    quarantined instead.
+    """
     job = PendingEvents(spark, work_folder(spark, "pending"), partial(read_table, spark, tables_dir, "event_topics"))
     job.run(split_customer_lists(stream_table(spark, tables_dir, "event_status_changes")))
     return job.messages.read().select("sequence_no", "piece_no", "id", "customer_id", "topic_arn", "message")
 
 
 def milestone_webhook_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run both stream stages in a row; returns how many copies of each milestone reached each subscriber."""
+    """Run both stream stages in a row; returns how many copies of each milestone reached each subscriber.
+
+    A milestone is published once per entitlement of its housebill, so a repeated entitlement shows as several copies.
+    """
     topics, subscriptions = (partial(read_table, spark, tables_dir, name) for name in ("event_topics", "subscriptions"))
     stage_two = PendingEvents(spark, work_folder(spark, "pending"), topics, subscriptions)
     stage_two.run(_run_stage_one(spark, tables_dir).statuses.stream())
@@ -74,7 +100,10 @@ def milestone_webhook_delivery(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def event_status_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compact the status change log into the current table, with each row's number of versions."""
+    """Compact the status change log into the current table, with each row's number of versions.
+
+    The change with the highest sequence number is the whole current row, nulls included; a removal leaves none.
+    """
     table = CompactedStatus(spark, work_folder(spark, "event-status"))
     table.merge(read_table(spark, tables_dir, "event_status_changes"))
     row = ["fk_order_no", "tracking_no", "customer_id", "payload", "delivery_status"]

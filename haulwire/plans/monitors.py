@@ -16,7 +16,10 @@ Monitor = TypeVar("Monitor", bound=StreamJob)
 
 
 def stream_milestone_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each milestone event exactly once, although the stream redelivers, echoes and resends it."""
+    """Each milestone event exactly once, although the stream redelivers, echoes and resends it.
+
+    An event is an order, a status and a time, so a corrected time is a new event.
+    """
     return _run(monitors.DistinctMilestones, spark, tables_dir).events()
 
 
@@ -26,7 +29,10 @@ def stream_order_current_status(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_status_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Milestones per status in each clock hour, and in each 24 hours that start at a multiple of six."""
+    """Milestones per status in each clock hour, and in each 24 hours that start at a multiple of six.
+
+    Windows go by event time, and a late record still counts in its own window.
+    """
     job = _run(monitors.StatusCounts, spark, tables_dir)
     return stack_tables(
         {"tumbling": job.counts(hours=1), "sliding": job.counts(hours=24, every_hours=6)}, "window_kind"
@@ -34,12 +40,19 @@ def stream_status_window_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_order_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each order's bursts of milestones, separated by more than twelve quiet hours."""
+    """Each order's bursts of milestones, separated by more than twelve quiet hours.
+
+    A late record may extend a burst or join two of them.
+    """
     return _run(monitors.OrderSessions, spark, tables_dir).sessions()
 
 
 def stream_late_and_poison_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day of capture, how many records were on time, late, unusable or redelivered."""
+    """Per day of capture, how many records were on time, late, unusable or redelivered.
+
+    A record is late if it was captured more than a day after its event. One without an order, a status or a readable
+    time is quarantined and holds up no other.
+    """
     return _run(monitors.StreamHealth, spark, tables_dir).daily_counts()
 
 

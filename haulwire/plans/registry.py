@@ -14,19 +14,29 @@ from haulwire.streaming.subscription_registry import SubscriptionRegistry
 
 
 def subscription_create(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the waiting subscribe requests; returns the answer that each caller gets."""
+    """Apply the waiting subscribe requests; returns the answer that each caller gets.
+
+    A request needs a known event type, an https endpoint, a secret and a preference. It never replaces a subscription
+    that the customer already has.
+    """
     requests, registry, topics = _tables(spark, tables_dir)
     return Subscriptions(work_folder(spark, "subscriptions"), registry).subscribe(requests, topics)
 
 
 def subscription_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the waiting unsubscribe requests; returns each answer and the subscription that it ended."""
+    """Apply the waiting unsubscribe requests; returns each answer and the subscription that it ended.
+
+    Of several valid requests for one subscription, the first removes it and the others do not find it.
+    """
     requests, registry, _ = _tables(spark, tables_dir)
     return Subscriptions(work_folder(spark, "subscriptions"), registry).unsubscribe(requests)
 
 
 def event_types_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the waiting requests for new event types; returns each answer and the two topics that it created."""
+    """Apply the waiting requests for new event types; returns each answer and the two topics that it created.
+
+    Only the administrator may register a type, and each name only once.
+    """
     requests, _, topics = _tables(spark, tables_dir)
     return EventTypes(work_folder(spark, "event-types"), topics).register(requests)
 
@@ -37,7 +47,10 @@ def event_types_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subscription_registry_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream interleaved subscribe and unsubscribe requests into the registry; returns it without its secrets."""
+    """Stream interleaved subscribe and unsubscribe requests into the registry; returns it without its secrets.
+
+    Requests take effect in the order of their sequence numbers, even if they arrive in another.
+    """
     table = partial(read_table, spark, tables_dir)
     path = work_folder(spark, "registry")
     job = SubscriptionRegistry(spark, path, table("subscriptions"), partial(table, "event_topics"))

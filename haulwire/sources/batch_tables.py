@@ -7,6 +7,7 @@ renames atomically and one writer per table.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
@@ -18,6 +19,8 @@ from haulwire.operators.lookups import attach
 from haulwire.sources.storage import SCHEMA_FILE, Folder
 from haulwire.sources.tables import MAX_BYTES_PER_TRIGGER
 
+_log = logging.getLogger(__name__)
+
 _BATCH = "batch="
 _COMPACTED = "_compacted-through-"
 
@@ -66,7 +69,9 @@ class BatchTable:
             self.folder.write_schema(rows.schema)
         if batch_id is None:
             batch_id = max(stored, default=-1) + 1
-        if batch_id not in stored:
+        if batch_id in stored:
+            _log.info("%s already holds batch %d", self.folder.path, batch_id)
+        else:
             self._publish(rows, f"{_BATCH}{batch_id}")
         return self.read([batch_id])
 
@@ -98,6 +103,7 @@ class BatchTable:
         staged = f"_staged-{uuid.uuid4().hex}"
         rows.write.parquet(self.folder / f"{staged}/{inside}", partitionBy=self.partition_by or None)
         self.folder.publish(staged, name)
+        _log.info("stored %s", self.folder / name)
 
 
 class KeyedTable(BatchTable):

@@ -14,7 +14,7 @@ from haulwire.feed.model import DIFF, FULL, event_type_of
 from haulwire.feed.outbox import PAGE_SIZE, FeedLookups, Outbox, paginate, signed_events
 from haulwire.operators.lookups import matching
 from haulwire.sources.batch_tables import BatchTable
-from haulwire.sources.storage import Folder
+from haulwire.sources.storage import Folder, materialize
 from haulwire.sources.tables import read_table, stream_table
 from haulwire.streaming.job import StreamJob
 
@@ -26,7 +26,7 @@ class ExtractSource(Protocol):
         """A stream that names each arriving extract's ``object_key`` at least once."""
 
     def records(self, keys: DataFrame) -> DataFrame:
-        """The named extracts as a feed."""
+        """The named extracts as a feed that is cheap to read several times."""
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class LandingFolder:
 
     def records(self, keys: DataFrame) -> DataFrame:
         # A micro-batch names at most ``files_per_batch`` extracts.
-        return read_extracts(self.spark, self.path, within=[row.object_key for row in keys.collect()])
+        return materialize(read_extracts(self.spark, self.path, within=[row.object_key for row in keys.collect()]))
 
 
 @dataclass(frozen=True)
