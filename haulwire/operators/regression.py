@@ -35,12 +35,13 @@ def fit_polynomials(rows: DataFrame, keys: Sequence[str], x: str, y: str, degree
     """Per key with more than ``degree`` distinct ``x``: its ``training_rows`` and its fitted ``polynomial``.
 
     Powers are taken of ``x`` centred and scaled per key, which keeps the fit well conditioned wherever ``x`` lies.
+    The centre is a rough median, because one outlier would pull a mean far away from all other points.
     """
     point = F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
     training = rows.select(*keys, *point, F.hash(*rows.columns).alias("_row")).dropna(subset=["x", "y"])
     scales = training.groupBy(*keys).agg(
         F.count("*").alias("training_rows"),
-        F.avg("x").alias("centre"),
+        F.percentile_approx("x", 0.5, 100).alias("centre"),
         F.stddev_pop("x").alias("scale"),
         F.count_distinct("x").alias("points"),
     )
@@ -53,14 +54,23 @@ def fit_polynomials(rows: DataFrame, keys: Sequence[str], x: str, y: str, degree
 
     @F.arrow_udf("array<double>")
     def solve(factors: pa.Array) -> pa.Array:
-        factor = to_matrix(factors).reshape(-1, degree + 2, degree + 2)
-        return from_matrix((np.linalg.pinv(factor[:, :, :-1]) @ factor[:, :, -1:])[:, :, 0])
+        return from_matrix(_back_substitute(to_matrix(factors).reshape(-1, degree + 2, degree + 2)))
 
     factors = triangular_factors(design, keys, degree + 2)
     polynomial = F.struct("centre", "scale", solve("factor").alias("coefficients")).alias("polynomial")
     return attach(factors, scales, keys, "inner", match_nulls=True).select(*keys, "training_rows", polynomial)
 
 
+def _back_substitute(factors: np.ndarray) -> np.ndarray:
+    """Solve triangular factors whose last column is the target. An input that adds nothing gets the coefficient 0."""
+    coefficients = np.zeros((len(factors), factors.shape[1] - 1))
+    for row in reversed(range(coefficients.shape[1])):
+        unexplained = factors[:, row, -1] - (factors[:, row, :-1] * coefficients).sum(axis=1)
+        pivots = factors[:, row, row]
+        np.divide(unexplained, pivots, out=coefficients[:, row], where=pivots != 0)
+    return coefficients
+
+
 def evaluate_polynomial(polynomial: Column, x: Column) -> Column:
     """A fitted polynomial's value at ``x``, by Horner's rule."""
     scaled = (x - polynomial["centre"]) / polynomial["scale"]

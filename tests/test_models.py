@@ -65,7 +65,8 @@ def test_account_splines(spark, data_root):
 
 
 def test_singular_vectors(spark, rough_tables, either_size):
-    matrix = np.array([row[0] for row in tuples(run_sql("SELECT embedding FROM embeddings", rough_tables)) if row[0]])
+    usable = "SELECT embedding FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = 64"
+    matrix = np.array([row[0] for row in tuples(run_sql(usable, rough_tables))])
     found = sorted(records(numerics.top_singular_vectors(spark, str(rough_tables))), key=itemgetter("component"))
     values, directions = np.linalg.svd(matrix, compute_uv=False)[:5], np.array([row["direction"] for row in found])
     assert [row["singular_value"] for row in found] == pytest.approx(values)
