@@ -12,6 +12,7 @@ from haulwire.functions.json_text import append_member, lower_case_escapes, obje
 from haulwire.functions.signing import hmac_sha256, signing_key
 from haulwire.operators.hot_keys import NO_HOT_KEYS, HotKeys, find_hot_keys
 from haulwire.operators.lookups import attach
+from haulwire.operators.sizing import broadcast_if_tiny
 from haulwire.registry.requests import CHANGES_ONLY, FULL_PAYLOAD, SUBSCRIPTION
 
 # The kind of event that each subscription preference asks for.
@@ -57,7 +58,8 @@ def verify(messages: DataFrame, subscriptions: DataFrame, busy: HotKeys = NO_HOT
 def route(events: DataFrame, topics: DataFrame) -> DataFrame:
     """Add ``topic_arn``: the type's full topic for FULL events, its change topic for DIFF; null if unregistered."""
     arns = F.stack(F.lit(2), F.lit(FULL), "full_payload_topic_arn", F.lit(DIFF), "event_payload_topic_arn")
-    return attach(events, topics.select("event_type", arns.alias("sns_flag", "topic_arn")), ["event_type", "sns_flag"])
+    routes = topics.select("event_type", arns.alias("sns_flag", "topic_arn"))
+    return attach(events, broadcast_if_tiny(routes), ["event_type", "sns_flag"])
 
 
 def fan_out(events: DataFrame, subscriptions: DataFrame, busy: HotKeys = NO_HOT_KEYS) -> DataFrame:

@@ -22,6 +22,7 @@ from haulwire.functions.clock import parse_time_text
 from haulwire.functions.columns import first_label, is_blank
 from haulwire.operators.hot_keys import HotKeys, find_hot_keys
 from haulwire.operators.lookups import attach, first_per_key, last_per_key
+from haulwire.operators.sizing import broadcast_if_tiny
 
 MISSING = "NA"
 # Milestones of this source system are not published.
@@ -111,7 +112,7 @@ def _busy_accounts(feed: DataFrame) -> HotKeys:
 
 def _status_codes(x12_codes: DataFrame) -> DataFrame:
     by_status = x12_codes.groupBy(F.col("status_cd").alias("order_status"))
-    return by_status.agg(F.min_by(F.struct(*X12_FIELDS), "ref_seq").alias("x12"))
+    return broadcast_if_tiny(by_status.agg(F.min_by(F.struct(*X12_FIELDS), "ref_seq").alias("x12")))
 
 
 def _screen(feed: DataFrame) -> DataFrame:

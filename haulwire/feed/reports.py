@@ -15,7 +15,7 @@ from haulwire.operators.lookups import attach
 from haulwire.operators.measures import shifted
 from haulwire.operators.quantiles import median, sorted_values
 from haulwire.operators.series import Series
-from haulwire.operators.sizing import reusable
+from haulwire.operators.sizing import broadcast_if_tiny, reusable
 from haulwire.registry.requests import SUBSCRIPTION
 from haulwire.sources.storage import materialize
 
@@ -76,7 +76,7 @@ def record_history(snapshots: DataFrame) -> DataFrame:
     following = F.lead("snapshot_date").over(Window.partitionBy("subject").orderBy("snapshot_date"))
     days = materialize(snapshots.select(*_SNAPSHOT).distinct().withColumn("following", following))
     seen = F.sort_array(F.collect_set(F.struct("snapshot_date", "following"))).alias("seen")
-    versions = snapshots.join(days, _SNAPSHOT).groupBy("subject", *record).agg(seen)
+    versions = snapshots.join(broadcast_if_tiny(days), _SNAPSHOT).groupBy("subject", *record).agg(seen)
 
     def only(these: str, not_those: str) -> Column:
         return F.array_except(F.col("seen")[these], F.col("seen")[not_those])

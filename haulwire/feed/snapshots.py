@@ -13,6 +13,7 @@ from haulwire.feed.extracts import extract_key, read_extracts, unload_extracts
 from haulwire.feed.model import EVENT_TYPES, NEW, OLD
 from haulwire.feed.outbox import FeedLookups, Outbox, publish_extracts
 from haulwire.functions.clock import parse_time_text
+from haulwire.operators.sizing import broadcast_if_tiny
 from haulwire.sources.storage import materialize
 from haulwire.sources.tables import literal_rows
 
@@ -54,7 +55,7 @@ def diff_snapshots(snapshots: DataFrame, due: list[Comparison]) -> DataFrame:
     roles = literal_rows(snapshots.sparkSession, sides, "subject string, snapshot_date date, due date, later boolean")
     needed = snapshots.where(F.col("snapshot_date").isin(sorted({side[1] for side in sides})))
     presence = (
-        needed.join(roles, _SNAPSHOT)
+        needed.join(broadcast_if_tiny(roles), _SNAPSHOT)
         .groupBy("subject", F.col("due").alias("snapshot_date"), *record)
         .agg(F.bool_or("later").alias("in_later"), F.bool_or(~F.col("later")).alias("in_earlier"))
     )

@@ -17,8 +17,10 @@ from haulwire.operators.series import BORROWED, Series
 # A knot's pull on a spline at least halves with each knot in between. Beyond this many it is 2^-96, which is far
 # below the 2^-53 of a double, so a block solved with such margins equals the spline through the whole series.
 SPLINE_MARGIN = 96
-# One piece of a spline: where it starts, and its coefficients by rising power.
-_PIECE = ("_from", "_c0", "_c1", "_c2", "_c3")
+# A gap is joined with its piece of the spline in stretches of this many rows, so that a huge one is spread out.
+GAP_STRETCH = 1000
+# One piece of a spline: where it starts and ends, and its coefficients by rising power.
+_PIECE = ("_from", "_to", "_c0", "_c1", "_c2", "_c3")
 
 
 def with_known_neighbours(series: Series, value: Column, **axes: Column) -> DataFrame:
@@ -104,9 +106,11 @@ def spline_gaps(series: Series, value: Column, name: str) -> DataFrame:
     schema = padded.select(*series.keys, "_knot", *coefficients).schema
     pieces = map_blocks(knots, padded, [*series.keys, "_knot", "_x", "_y", BORROWED], _cubic_pieces, schema)
 
-    gaps = usable.rows.where(value.isNull())
+    own, first, last = (F.floor(F.col(position) / GAP_STRETCH) for position in ("_x", "_from", "_to"))
+    gaps = usable.rows.where(value.isNull()).withColumn("_stretch", own)
+    stretches = pieces.withColumn("_stretch", F.explode(F.sequence(first, last)))
     cubic = F.expr("_c0 + (_x - _from) * (_c1 + (_x - _from) * (_c2 + (_x - _from) * _c3))")
-    filled = attach(gaps, pieces, [*series.keys, "_knot"], "inner", match_nulls=True)
+    filled = attach(gaps, stretches, [*series.keys, "_knot", "_stretch"], "inner", match_nulls=True)
     return filled.select(*series.columns, cubic.alias(name))
 
 
@@ -117,7 +121,7 @@ def _cubic_pieces(knots: pa.Table, opens: np.ndarray) -> pa.Table:
     secant = (np.roll(y, -1) - y) / width
     slope = _spline_slopes(width, secant, opens, last)
     bend = (slope + np.roll(slope, -1) - 2 * secant) / width
-    coefficients = (x, y, slope, (secant - slope) / width - bend, bend / width)
+    coefficients = (x, x + width, y, slope, (secant - slope) / width - bend, bend / width)
     wanted = (width > 1) & ~knots[BORROWED].to_numpy()
     pieces = knots.drop_columns(["_x", "_y", BORROWED]).filter(wanted)
     for part, values in zip(_PIECE, coefficients):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulwire.sources.storage import materialize
 
 SMALL_INPUT_SETTING = "spark.haulwire.smallInputBytes"
 SMALL_INPUT_BYTES = 8 * 1024**2
+TINY_TABLE_BYTES = 1024**2
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -26,6 +28,15 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def broadcast_if_tiny(lookup: DataFrame) -> DataFrame:
+    """Mark a code table for broadcast if it is stored in under ``TINY_TABLE_BYTES``; a larger one is joined as usual.
+
+    Such a table has so few keys that shuffling by them would leave most tasks idle. ``lookup`` must be a selection or
+    a summary of one table, not a join.
+    """
+    return F.broadcast(lookup) if input_bytes(lookup) < TINY_TABLE_BYTES else lookup
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     conf = rows.sparkSession.conf

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwire.functions.columns import first_label, recode
-from haulwire.operators.lookups import attach
 from haulwire.operators.measures import Extent, Nearest, shifted
 from haulwire.operators.series import Series
 from haulwire.operators.sizing import reusable
-from haulwire.registry.requests import SUBSCRIBE, SUBSCRIPTION, UNSUBSCRIBE, parse_requests
+from haulwire.registry.requests import SUBSCRIBE, SUBSCRIPTION, UNSUBSCRIBE, parse_requests, with_known_type
 from haulwire.registry.stores import BAD_REQUEST, NOT_FOUND, OK
 
 ADDED, REMOVED = "added", "removed"
@@ -43,8 +42,7 @@ def subscription_periods(requests: DataFrame, initial: DataFrame, topics: DataFr
 
 def _steps(requests: DataFrame, initial: DataFrame, topics: DataFrame) -> DataFrame:
     """Every request with its ``outcome``, after the initial rows as subscribes without a ``request_seq``."""
-    known_types = topics.select("event_type", F.lit(True).alias("known"))
-    parsed = attach(parse_requests(requests, SUBSCRIBE, UNSUBSCRIBE).drop("shared_secret"), known_types, ["event_type"])
+    parsed = with_known_type(parse_requests(requests, SUBSCRIBE, UNSUBSCRIBE).drop("shared_secret"), topics)
     held = initial.select(*SUBSCRIPTION, *_TERMS, F.lit(SUBSCRIBE).alias("op"), F.lit(True).alias("known"))
     subscribes = F.col("op") == SUBSCRIBE
     leaves_held = F.when(F.isnull("rejection") & (~subscribes | F.col("known")), subscribes)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from haulwire.functions.columns import any_of, first_label
 from haulwire.functions.json_text import with_string_members
+from haulwire.operators.lookups import attach
+from haulwire.operators.sizing import broadcast_if_tiny
 
 SUBSCRIBE, UNSUBSCRIBE, REGISTER = "subscribe", "unsubscribe", "register"
 FULL_PAYLOAD, CHANGES_ONLY = "fullPayload", "Change"
@@ -35,6 +37,12 @@ def parse_requests(requests: DataFrame, *ops: str) -> DataFrame:
     return parsed.withColumn("rejection", _rejection())
 
 
+def with_known_type(parsed: DataFrame, topics: DataFrame) -> DataFrame:
+    """Add ``known``: true if the request's event type is registered, else null."""
+    known_types = topics.select("event_type", F.lit(True).alias("known"))
+    return attach(parsed, broadcast_if_tiny(known_types), ["event_type"])
+
+
 def _rejection() -> Column:
     op = F.col("op")
     known_preference = F.coalesce(F.col("subscription_preference").isin(FULL_PAYLOAD, CHANGES_ONLY), F.lit(False))

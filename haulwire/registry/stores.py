@@ -16,7 +16,7 @@ from haulwire.functions.signing import stable_uuid
 from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach, last_per_key
 from haulwire.operators.sizing import reusable
-from haulwire.registry.requests import REGISTER, SUBSCRIBE, SUBSCRIPTION, UNSUBSCRIBE, parse_requests
+from haulwire.registry.requests import REGISTER, SUBSCRIBE, SUBSCRIPTION, UNSUBSCRIBE, parse_requests, with_known_type
 from haulwire.sources.batch_tables import BatchTable, KeyedTable
 from haulwire.sources.storage import materialize
 
@@ -86,8 +86,7 @@ class Subscriptions(Registry):
 
     def subscribe(self, requests: DataFrame, topics: DataFrame) -> DataFrame:
         """Add the pairs that valid subscribe requests name, unless they are held, and return every answer."""
-        known_types = topics.select("event_type", F.lit(True).alias("known"))
-        rows = attach(self._waiting(requests, SUBSCRIBE), known_types, ["event_type"])
+        rows = with_known_type(self._waiting(requests, SUBSCRIBE), topics)
         outcomes = {
             "added": F.col("known") & F.col("take_effect"),
             "already_exists": F.col("known") | F.col("stored.held"),

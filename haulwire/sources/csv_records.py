@@ -4,7 +4,7 @@ Spark's own reader needs one task per file as soon as values may hold line break
 and cannot number records. Here files are read as lines, which split freely. A line with an odd number of quotes opens
 a value that goes on, and the next such line closes it. A first pass counts the records of each split for both states
 in which it may begin; prefix sums over the splits then settle state and numbering. Only the records that span lines
-are ever shuffled.
+are ever grouped.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwire.functions.columns import with_columns_once
+from haulwire.operators.sizing import broadcast_if_tiny
 from haulwire.sources.storage import materialize
 
 # Null is written as nothing and empty text as "". Naming a null marker that no file contains keeps Spark from
@@ -61,7 +62,7 @@ def numbered_records(
     continues = ((F.col("toggled") - toggles.cast("int")) % 2 == 1) != inside
     opened = _opened(inside) - F.col("header_ahead").cast("int")
     numbered = (
-        lines.join(splits, _SPLIT)
+        lines.join(broadcast_if_tiny(splits), _SPLIT)
         .where((~F.col("header_ahead") | (opened > 0)) & (continues | ~F.col("value").isin("", "\r")))
         .withColumns({"record_no": F.col("records_before") + opened, "spans_lines": toggles | continues})
     )

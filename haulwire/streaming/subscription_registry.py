@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach, first_per_key
-from haulwire.registry.requests import SUBSCRIBE, SUBSCRIPTION, UNSUBSCRIBE, parse_requests
+from haulwire.registry.requests import SUBSCRIBE, SUBSCRIPTION, UNSUBSCRIBE, parse_requests, with_known_type
 from haulwire.registry.stores import subscription_arn
 from haulwire.sources.batch_tables import BatchTable, KeyedTable
 from haulwire.streaming.job import StreamJob
@@ -38,9 +38,8 @@ class SubscriptionRegistry(StreamJob):
         return parse_requests(stream, SUBSCRIBE, UNSUBSCRIBE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known_types = self.topics().select("event_type", F.lit(True).alias("known"))
         unknown = F.when((F.col("op") == SUBSCRIBE) & F.isnull("known"), "unknown_event_type")
-        requests = attach(batch, known_types, ["event_type"]).withColumn("rejection", F.coalesce("rejection", unknown))
+        requests = with_known_type(batch, self.topics()).withColumn("rejection", F.coalesce("rejection", unknown))
         valid = requests.where(F.isnull("rejection")).withColumn("subscription_arn", subscription_arn("request_seq"))
         self.registry.merge(valid.select(*_COLUMNS, "op", "request_seq"), _INITIAL_BATCH + 1 + batch_id)
         refused = requests.where(F.isnotnull("rejection")).select("request_seq", *SUBSCRIPTION, "op", "rejection")

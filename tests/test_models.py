@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulwire.operators import matrices, regression
-from haulwire.operators.gaps import spline_gaps
+from haulwire.operators.gaps import GAP_STRETCH, spline_gaps
 from haulwire.operators.series import Series
 from haulwire.plans import numerics, windows
 from haulwire.plans.orders import SERVICE_LEVELS
@@ -52,6 +52,13 @@ def test_points_on_a_cubic_give_that_cubic(spark):
     assert_same_rows(found, [(x, x**3 - 9.0 * x) for x in (3, 4, 5, 7, 8, 9)])
 
 
+def test_a_gap_of_many_stretches_is_filled_whole(spark, either_size):
+    length = 3 * GAP_STRETCH + 7
+    rows = spark.range(length).selectExpr("0 AS key", "id", f"IF(id BETWEEN 3 AND {length - 4}, NULL, 2d * id) AS y")
+    filled = spline_gaps(Series(rows, ["key"], ["id"]), F.col("y"), "filled").select("id", "filled")
+    assert_same_rows(filled, [(n, 2.0 * n) for n in range(3, length - 3)])
+
+
 def test_account_splines(spark, data_root):
     statement = """SELECT bill_to_nbr, list(pk_order_no ORDER BY place), list(weight ORDER BY place)
                    FROM {{account_series}} GROUP BY 1"""

@@ -44,7 +44,8 @@ class Rehearsal:
         source = pq.read_table(self.tables_dir / f"{name}.parquet")
         (self.folder / f"{name}.parquet").mkdir()
         for number, rows in enumerate([source[: len(source) // 2], source[len(source) // 2 :]]):
-            pq.write_table(rows, self.folder / f"{name}.parquet" / f"{number}.parquet")
+            pq.write_table(rows, self.folder / "unfinished")
+            (self.folder / "unfinished").rename(self.folder / f"{name}.parquet" / f"{number}.parquet")
             yield stream_table(self.spark, str(self.folder), name)
 
     def run(self, make_job, name: str, adapt=lambda stream: stream):
@@ -227,6 +228,18 @@ def test_milestone_states_without_the_status_table(spark, rehearsal, rough_table
     rehearsal.check(job.process_states.current(), "milestone_process_state")
 
 
+def test_a_job_with_an_interval_takes_in_what_lands_until_it_is_stopped(spark, rehearsal):
+    job, instalments = monitors.OrderStatuses(spark, rehearsal.state), rehearsal.instalments("milestone_changes")
+    query = job.start(next(instalments), every="1 second")
+    try:
+        query.processAllAvailable()
+        next(instalments)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rehearsal.check(job.statuses(), "stream_order_current_status")
+
+
 def test_order_sessions(spark, rehearsal):
     job = rehearsal.run(partial(monitors.OrderSessions, spark, rehearsal.state), "milestone_changes")
     rehearsal.check(job.sessions(), "stream_order_sessions")
