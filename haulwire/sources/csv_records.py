@@ -22,8 +22,8 @@ from haulwire.operators.sizing import broadcast_if_tiny
 from haulwire.sources.storage import materialize
 
 # Null is written as nothing and empty text as "". Naming a null marker that no file contains keeps Spark from
-# reading both back as null; U+FFFF is a noncharacter.
-_PARSE_OPTIONS = {"escape": '"', "nullValue": "￿null￿"}
+# reading both back as null; U+FFFF is a noncharacter. Unless the escape is escaped by itself, the parser drops NULs.
+_PARSE_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": "\uffffnull\uffff"}
 READ_OPTIONS = {**_PARSE_OPTIONS, "header": "true", "multiLine": "true"}
 WRITE_OPTIONS = {
     "header": "true",

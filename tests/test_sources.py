@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from haulwire.operators.lookups import last_per_key
 from haulwire.sources import fixed_width
 from haulwire.sources.batch_tables import BatchTable, KeyedTable, SchemaMismatch
+from haulwire.sources.csv_records import numbered_records
 from haulwire.sources.database import Database
 from haulwire.sources.fixed_width import Field
 from haulwire.sources.formats import FORMATS, read_copy, write_copy
@@ -166,3 +168,13 @@ def test_instants_around_the_epoch_survive(spark, tmp_path, file_format):
     instants = [(utc(text),) for text in ("1969-12-31 23:59:58.5", "1969-12-31 23:59:59.999999", "1970-01-01")]
     write_copy(literal_rows(spark, instants, "at timestamp"), str(tmp_path), file_format)
     assert_same_rows(read_copy(spark, str(tmp_path), file_format), instants)
+
+
+def test_every_short_run_of_awkward_characters_survives_both_csv_readers(spark, tmp_path):
+    # These values are made up for the test.
+    texts = ["".join(run) for length in (1, 2, 3) for run in product('",\n\r\\ a#\x00\ufeff', repeat=length)]
+    rows = literal_rows(spark, [(text, text) for text in texts], "first string, last string")
+    write_copy(rows, str(tmp_path), "csv")
+    assert_same_rows(read_copy(spark, str(tmp_path), "csv"), tuples(rows))
+    lines = spark.read.text(str(tmp_path / "csv"), lineSep="\n")
+    assert_same_rows(numbered_records(lines, rows.columns).select(*rows.columns), tuples(rows))
