@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from haulwire.functions.columns import ColumnOrName
+from haulwire.operators.lookups import first_per_key
 from haulwire.sources.storage import work_folder
 from haulwire.sources.tables import literal_rows
 
@@ -84,19 +85,24 @@ class SampleBound:
                 room -= candidate.size
         return picked
 
+    def draw(self, rows: DataFrame) -> DataFrame:
+        """A sample of rows with distinct values of ``text``, each with its ``ticket``."""
+        picked = self.pick(rows.select(*sample_columns(), F.lit(0.0).alias("target")))
+        return picked_texts(rows, picked, *rows.drop("text").columns).drop("target")
+
     def pick_both_classes(self, candidates: DataFrame) -> list[Row]:
         """Give half of the bound to targets from 0.5 upwards and half to the others, so that a rare class is seen."""
         half = SampleBound(self.rows // 2, self.text_bytes // 2)
         return half.pick(candidates.where("target >= 0.5")) + half.pick(candidates.where("target < 0.5"))
 
 
-def sample_columns(text: ColumnOrName = "text") -> list[Column]:
-    """The ``ticket`` by which a text is drawn into a sample, and its ``size`` in bytes."""
-    return [F.xxhash64(whole_text(text)).alias("ticket"), F.octet_length(whole_text(text)).alias("size")]
+def sample_columns() -> list[Column]:
+    """The ``ticket`` by which a ``text`` is drawn into a sample, and its ``size`` in bytes."""
+    return [F.xxhash64(whole_text()).alias("ticket"), F.octet_length(whole_text()).alias("size")]
 
 
-def picked_texts(rows: DataFrame, picked: list[Row], text: ColumnOrName = "text") -> DataFrame:
-    """The ``ticket``, ``target`` and whole ``text`` of each row that a :class:`SampleBound` has picked."""
+def picked_texts(rows: DataFrame, picked: list[Row], *more: str) -> DataFrame:
+    """The ``ticket``, ``target``, whole ``text`` and ``more`` columns of what a :class:`SampleBound` has picked."""
     wanted = literal_rows(rows.sparkSession, [(row.ticket, row.target) for row in picked], "ticket long, target double")
-    texts = rows.select(sample_columns(text)[0], whole_text(text).alias("text"))
-    return texts.join(F.broadcast(wanted), "ticket").distinct()
+    texts = rows.select(sample_columns()[0], whole_text().alias("text"), *more).join(F.broadcast(wanted), "ticket")
+    return first_per_key(texts, ["ticket", "target"], F.hash("text", *more))

@@ -40,9 +40,8 @@ def runs(*keys: np.ndarray) -> np.ndarray:
 
 def seen_before(keys: np.ndarray) -> np.ndarray:
     """Whether each key also stands at an earlier place."""
-    seen = np.ones(len(keys), bool)
-    seen[np.unique(keys, return_index=True)[1]] = False
-    return seen
+    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
+    return np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
 
 
 def unpack(strings: pa.Array, dtype: type | str = np.uint8) -> tuple[np.ndarray, np.ndarray]:

@@ -45,6 +45,12 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(grams)
 
 
+def distinct_per_text(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places at which a text has a key for the first time, in order, and how often it has that key."""
+    numbers = pa.array(salted(keys, owners)).dictionary_encode().indices.to_numpy()
+    return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1)), np.bincount(numbers)
+
+
 def byte_set(characters: str) -> np.ndarray:
     """A table that says of each byte whether it is one of these ASCII characters."""
     return np.isin(np.arange(256), list(characters.encode("ascii")))
