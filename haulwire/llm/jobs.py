@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwire.llm.byte_bpe import ByteBpe
+from haulwire.llm.fingerprints import IMatch
+from haulwire.llm.main_text import fit_extractor, training_pages
 from haulwire.llm.near_duplicates import NearDuplicates
 from haulwire.llm.packing import cut_pieces, pack
+from haulwire.llm.quality_classifier import fit_quality_classifier
+from haulwire.llm.quality_rules import LikelihoodRatio
 from haulwire.llm.repeated_passages import RepeatedPassages
 from haulwire.llm.token_counts import WordPieceCounter
 from haulwire.llm.tokenizing import ID_BYTES, token_ids, vocabulary_file
+from haulwire.llm.toxicity import ToxicityClassifier, fit_toxicity_classifier
 from haulwire.sources.tables import read_table
 
 END_OF_DOCUMENT = 1
@@ -21,6 +26,48 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return cut_pieces(docs, token_ids("text", vocabulary_file("word_bpe_49k.json", tokenizer_dir)), END_OF_DOCUMENT)
 
 
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels no model may see, so that they can measure it."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def trained_toxicity_classifier(spark: SparkSession, tables_dir: str) -> ToxicityClassifier:
+    """The classifier learnt from all documents and from the labels that are not held out."""
+    labels = read_table(spark, tables_dir, "labels").where(~is_held_out())
+    return fit_toxicity_classifier(read_table(spark, tables_dir, "documents"), labels)
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page, without its menus, adverts, comments and markup."""
+    pages = read_table(spark, tables_dir, "pages")
+    return fit_extractor(training_pages(pages)).extract(pages).select("page_id", "url", "text", "n_chars")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's I-Match fingerprint over the lexicon of the whole corpus."""
+    docs, i_match = read_table(spark, tables_dir, "documents"), IMatch()
+    return i_match.fingerprints(docs, i_match.lexicon(docs))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out of the training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", is_held_out().alias("held_out"), "text")
+    return trained_toxicity_classifier(spark, tables_dir).classify(docs).drop("text")
+
+
+def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether it reads like those labelled as good."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    judged = LikelihoodRatio.fit(docs, read_table(spark, tables_dir, "labels").where("quality = 1")).judge(docs)
+    return judged.select(*judged.drop("text", "log_ratio").columns, "log_ratio")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of being sound text, learnt from heuristics without any labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return fit_quality_classifier(docs).classify(docs).drop("text")
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
     pieces = document_pieces(read_table(spark, tables_dir, "documents"), tokenizer_dir)
