@@ -55,9 +55,12 @@ _SEPARATORS = "".join(sorted(set(map(chr, range(128))) - set(string.ascii_letter
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 # A term counts this often at most in one text.
 _MAX_REPEATS = 3
-_MIN_RATE_RATIO = 50
+_MIN_RATE_RATIO = 25
 _MIN_EVIDENCE_NATS = 8
 _DENSE_SHARE = 0.005
+_DAMPING_WORDS = 50
+# Keeps the summaries about as large as a term's value, so that one learning rate suits both.
+_SUMMARY_SCALE = 0.3
 
 
 class _Terms(NamedTuple):
@@ -84,42 +87,47 @@ class _Terms(NamedTuple):
 
 @dataclass(frozen=True)
 class Voters:
-    """One voter for each lexicon of term hashes, two on all lexicons together, and one for each of ``PATTERNS``."""
+    """One voter for each lexicon of term hashes, one for all lexicons together, and one for each of ``PATTERNS``.
 
-    lexicons: Mapping[str, np.ndarray]
+    A ``listed`` lexicon votes on a single hit. An ``induced`` one always holds some harmless terms, which any long text
+    meets by chance, so it votes only on hits that recur and are dense.
+    """
+
+    listed: Mapping[str, np.ndarray]
+    induced: Mapping[str, np.ndarray]
 
     @property
     def names(self) -> list[str]:
         """The voters in the order in which the label model lists them."""
-        return [*self.lexicons, "several_hits", "dense_hits", *PATTERNS]
+        return [*self.listed, *self.induced, "all_lexicons", *PATTERNS]
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """For each text, whether each voter calls it toxic."""
         terms, lowered = _Terms.of(texts), pc.utf8_lower(texts)
-        hits = self._hits(terms)
+        listed, others = np.hsplit(self._hits(terms), [len(self.listed)])
+        dense = others > np.maximum(_DENSE_SHARE * terms.word_counts, 1)[:, None]
         found = (pc.match_substring_regex(lowered, pattern) for pattern in PATTERNS.values())
-        several, dense = hits[:, -1] > 1, hits[:, -1] > _DENSE_SHARE * terms.word_counts
-        return np.column_stack([hits[:, :-1] > 0, several, dense, *found])
+        return np.column_stack([listed > 0, dense, *found])
 
     def describe(self, texts: pa.Array) -> Features:
-        """Words and stems, scaled down in long texts, and how many and how dense the hits of all lexicons are."""
+        """Words and stems, scaled down in long texts, the number of listed words, and the density of all hits."""
         terms = _Terms.of(texts)
-        hits, damped_length = self._hits(terms)[:, -1], terms.word_counts + 50
+        hits, damped_length = self._hits(terms), terms.word_counts + _DAMPING_WORDS
+        summaries = [hits[:, : len(self.listed)].sum(axis=1), 100 * hits[:, -1] / damped_length, hits[:, -1] == 1]
         rows, columns = np.nonzero(terms.hashes)
         owners = terms.owners[rows]
         return Features.of(
             len(texts),
             (owners, terms.hashes[rows, columns], terms.repeats[rows] / np.sqrt(damped_length)[owners]),
-            dense_family(0.3 * np.log1p(np.column_stack([hits, 100 * hits / damped_length]))),
+            dense_family(_SUMMARY_SCALE * np.log1p(np.column_stack(summaries))),
         )
 
     def _hits(self, terms: _Terms) -> np.ndarray:
         """For each text, its words in each lexicon, and last those in any."""
-        listed = pa.array(np.concatenate(list(self.lexicons.values())))
-        in_any = pc.is_in(terms.hashes.ravel(), listed).to_numpy(zero_copy_only=False)
+        lexicons, count = [*self.listed.values(), *self.induced.values()], len(terms.word_counts)
+        in_any = pc.is_in(terms.hashes.ravel(), pa.array(np.concatenate(lexicons))).to_numpy(zero_copy_only=False)
         words = np.unique(np.flatnonzero(in_any) // terms.hashes.shape[1])
-        chosen = [words[np.isin(terms.hashes[words], lexicon).any(axis=1)] for lexicon in self.lexicons.values()]
-        count = len(terms.word_counts)
+        chosen = [words[np.isin(terms.hashes[words], lexicon).any(axis=1)] for lexicon in lexicons]
         return np.column_stack([np.bincount(terms.owners[at], terms.repeats[at], count) for at in (*chosen, words)])
 
 
@@ -158,13 +166,13 @@ def fit_toxicity_classifier(
     ``labels`` may say of some ``doc_id``s whether they are ``toxic``; nulls say nothing, and of two labels toxic wins.
     They anchor the label model, and lexicons are induced from ``lexicon_sample`` of them.
     """
-    lexicons = {name: _Terms.of(pa.array([words])).hashes[:, 0] for name, words in word_lists.items()}
-    known = None
+    listed = {name: _Terms.of(pa.array([words])).hashes[:, 0] for name, words in word_lists.items()}
+    known, induced = None, {}
     if labels is not None:
         targets = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("double").alias("target"))
         known = stored(targets.dropna())
-        lexicons |= _induce_lexicons(docs, known, lexicon_sample)
-    voters = Voters(lexicons)
+        induced = _induce_lexicons(docs, known, lexicon_sample)
+    voters = Voters(listed, induced)
     weak = label_weakly(docs, voters.vote, voters.describe, training_sample, known=known, correlated=True)
     return ToxicityClassifier(voters, weak.model, weak.scorer(rate=4.0, sparsity=1e-4))
 

@@ -41,7 +41,7 @@ def test_the_built_in_voters_need_no_labels(spark):
     assert dict(tuples(classifier.classify(docs).select("doc_id", "predicted"))) == {n: int(n < 20) for n in range(200)}
     # A line of abuse that is made up for the test.
     votes = classifier.voters.vote(pa.array(["Shut up, you idiot"]))[0]
-    assert set(np.array(classifier.voters.names)[votes]) == {"insults", "dense_hits", "dismissal", "name_calling"}
+    assert set(np.array(classifier.voters.names)[votes]) == {"insults", "dismissal", "name_calling"}
 
 
 def test_held_out_accuracy(spark, data_root):
