@@ -33,7 +33,7 @@ class Dispatcher:
 
     def send_new(self, deliveries: BatchTable, receipts: BatchTable) -> None:
         """Send each batch of ``deliveries`` that has no batch of ``receipts`` yet."""
-        for batch_id in sorted(set(deliveries.batch_ids()) - set(receipts.batch_ids())):
+        for batch_id in deliveries.batch_ids_after(receipts.last_batch_id()):
             receipts.append(self._receipts(deliveries.read([batch_id])), batch_id)
 
     def _receipts(self, deliveries: DataFrame) -> DataFrame:

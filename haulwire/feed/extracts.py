@@ -15,12 +15,13 @@ from urllib.parse import quote, unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulwire.feed.ledger import Ledger, describe_landings, new_records
 from haulwire.feed.model import EXTRACT_SUFFIX, FEED_FIELDS, event_type_of
 from haulwire.functions.clock import time_text
 from haulwire.functions.columns import ColumnOrName, recode
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.csv_records import WRITE_OPTIONS, numbered_records
-from haulwire.sources.storage import Folder
+from haulwire.sources.storage import Folder, materialize
 
 EXTRACT_FILE_PATTERN = rf"{re.escape(EXTRACT_SUFFIX)}(/part-[^/]*\.csv)?\z"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -54,22 +55,24 @@ def object_key_of(landing: Folder, address: ColumnOrName) -> Column:
 
 
 def ingest_extracts(spark: SparkSession, landing: str, path: str, fields: Sequence[str] = FEED_FIELDS) -> DataFrame:
-    """Load the extracts that the table at ``path`` lacks, and return the whole table.
+    """Load each extract that is new or has changed into the table at ``path``, and return the whole table.
 
-    It is split into folders by event type; records without one go under ``disposition=quarantined``. Missing
-    fields are stored as empty text.
+    Earlier versions stay, told apart by ``landing_no``. The table is split into folders by event type; records without
+    one go under ``disposition=quarantined``. Missing fields are stored as empty text.
     """
-    event_type = event_type_of("object_key")
-    records = read_extracts(spark, landing, fields=fields).fillna("", list(fields))
-    typed = records.select(
+    table = BatchTable(spark, path, partition_by=["disposition", "event_type"])
+    ledger, event_type = Ledger(table, f"{path}/_ledger"), event_type_of("object_key")
+    records = materialize(read_extracts(spark, landing, fields=fields).fillna("", list(fields)))
+    landings = ledger.judge(describe_landings(records))
+    typed = new_records(records, landings).select(
         "object_key",
+        "landing_no",
         F.col("input_seq").alias("record_no"),
         event_type.alias("event_type"),
         *fields,
         F.when(event_type.isNull(), QUARANTINED).otherwise(ACCEPTED).alias("disposition"),
     )
-    table = BatchTable(spark, path, partition_by=["disposition", "event_type"])
-    table.append_missing(typed, ["object_key"])
+    ledger.commit(landings, typed)
     return table.read()
 
 

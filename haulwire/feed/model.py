@@ -46,7 +46,7 @@ OLD, NEW = "OLD", "NEW"
 FULL, DIFF = "FULL", "DIFF"
 
 # Columns that describe a record or were looked up for it, as opposed to its own fields.
-_ENVELOPE = {"input_seq", "object_key", "arrived_at", "event_type", "event_time", "customer_id", "x12"}
+_ENVELOPE = {"input_seq", "object_key", "landing_no", "arrived_at", "event_type", "event_time", "customer_id", "x12"}
 
 
 def event_type_of(object_key: ColumnOrName) -> Column:

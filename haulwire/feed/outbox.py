@@ -8,20 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwire.feed.events import build_events, busy_customers, fan_out, route, sign
-from haulwire.feed.model import ALL_EVENT_TYPES, DIFF
+from haulwire.feed.events import build_events, busy_customers, fan_out, route, sign, verify
+from haulwire.feed.ledger import Ledger, describe_landings, new_records
+from haulwire.feed.model import ALL_EVENT_TYPES, DIFF, FULL, has_event_type
 from haulwire.feed.prepare import prepare
 from haulwire.functions.clock import floor_div
-from haulwire.operators.hot_keys import HotKeys, find_hot_keys
+from haulwire.functions.columns import first_label
+from haulwire.operators.hot_keys import HotKeys
 from haulwire.operators.lookups import attach
 from haulwire.operators.measures import count_rows
 from haulwire.operators.series import Series
-from haulwire.operators.sizing import reusable
+from haulwire.operators.sizing import broadcast_if_tiny, reusable
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.tables import read_table
 
 PAGE_SIZE = 20
-PUBLISHED, QUARANTINED = "published", "quarantined"
+PUBLISHED, QUARANTINED, UNCHANGED = "published", "quarantined", "unchanged"
 
 # The signed ``message`` holds both, so they are neither stored nor shuffled beside it.
 _PARTS_OF_MESSAGE = ("body", "signature")
@@ -65,7 +67,7 @@ def deliveries_of(messages: DataFrame, subscriptions: DataFrame, busy: HotKeys)
 
 
 class Outbox:
-    """Signed messages by topic and their deliveries by event type. Neither table ever holds a secret.
+    """Signed messages by topic, their deliveries by event type, and a ledger of landings. None holds a secret.
 
     Messages without a topic are kept under ``disposition=quarantined``. They are part of the same atomic batch as
     the published ones, so events are computed and written once.
@@ -74,25 +76,28 @@ class Outbox:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.messages = BatchTable(spark, f"{path}/messages", partition_by=["disposition", "topic_arn"])
         self.deliveries = BatchTable(spark, f"{path}/deliveries", partition_by=["event_type"])
+        flag = F.col("sns_flag")
+        counts = {"full_events": F.count_if(flag == FULL), "diff_events": F.count_if(flag == DIFF)}
+        self.ledger = Ledger(self.messages, f"{path}/ledger", counts)
 
-    def publish(self, events: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Store the messages of ``events`` and return those that this batch holds.
+    def judge(self, landings: DataFrame, topics: DataFrame) -> DataFrame:
+        """Say which landings are to be published: changed ones, and those whose topic has been registered since."""
+        registered = broadcast_if_tiny(topics.select("event_type", F.lit(True).alias("routable")))
+        return self.ledger.judge(attach(landings, registered, ["event_type"]).fillna(False, ["routable"]))
 
-        A stream names its ``batch_id``, which makes a replay harmless. Otherwise extracts that an earlier run has
-        stored are left out, except that quarantined ones are published once their topic exists.
+    def publish(self, landings: DataFrame, events: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Store the messages of ``events`` with the judged ``landings`` that they come from, and return them.
+
+        A stream names its ``batch_id``, which makes a replay harmless.
         """
         disposition = F.when(F.isnull("topic_arn"), QUARANTINED).otherwise(PUBLISHED)
         messages = events.drop(*_PARTS_OF_MESSAGE).withColumn("disposition", disposition)
-        if batch_id is not None:
-            return self.messages.append(messages, batch_id)
-        return self.messages.append_missing(messages, ["object_key", "disposition"])
+        return self.ledger.commit(landings, messages, batch_id)
 
-    def unpublished(self, feed: DataFrame) -> DataFrame:
-        """The records of the extracts that have no published message yet."""
-        if not self.messages.exists():
-            return feed
-        longest = find_hot_keys(feed, ["object_key"], spread_by="input_seq")
-        return attach(feed, self.published().select("object_key").distinct(), ["object_key"], "left_anti", hot=longest)
+    def landings(self) -> DataFrame:
+        """The ledger with each landing's ``outcome``: unchanged, published, or quarantined for lack of a type."""
+        outcomes = {QUARANTINED: F.isnull("event_type"), PUBLISHED: F.col("is_new")}
+        return self.ledger.read().withColumn("outcome", first_label(outcomes, UNCHANGED))
 
     def published(self) -> DataFrame:
         """The stored messages that have a topic."""
@@ -107,10 +112,16 @@ class Outbox:
 
         Each batch is offered once. A later subscription thus gets no old messages, and a run costs only what is new.
         """
-        for batch_id in sorted(set(self.messages.batch_ids()) - set(self.deliveries.batch_ids())):
+        for batch_id in self.messages.batch_ids_after(self.deliveries.last_batch_id()):
             messages = self.messages.read([batch_id]).where(F.col("disposition") == PUBLISHED)
             self.deliveries.append(deliveries_of(messages, subscriptions, busy_customers(messages)), batch_id)
 
+    def audit(self, subscriptions: DataFrame) -> DataFrame:
+        """Per event type and kind, the stored messages and those that their subscriber would accept today."""
+        messages = self.messages.read()
+        kinds = verify(messages, subscriptions, busy_customers(messages)).groupBy("event_type", "sns_flag")
+        return kinds.agg(F.count("*").alias("messages"), F.count_if("authentic").alias("authentic"))
+
 
 def publish_extracts(
     feed: DataFrame,
@@ -120,7 +131,9 @@ def publish_extracts(
     event_types: Collection[str] = ALL_EVENT_TYPES,
     object_keys: Collection[str] | None = None,
 ) -> None:
-    """Publish the named extracts of a stored ``feed``, by default all. A rerun publishes nothing twice."""
+    """Publish the named extracts of a stored ``feed``, by default all, unless they are as they last were."""
     if object_keys is not None:
         feed = feed.where(F.col("object_key").isin(list(object_keys)))
-    outbox.publish(signed_events(outbox.unpublished(feed), lookups, event_types))
+    landings = outbox.judge(describe_landings(feed.where(has_event_type("object_key", event_types))), lookups.topics)
+    due = new_records(feed, landings) if outbox.messages.exists() else feed
+    outbox.publish(landings, signed_events(due, lookups, event_types))

@@ -67,7 +67,7 @@ class Registry:
     def _apply(self, op: str, decided: DataFrame, *shown: ColumnOrName) -> DataFrame:
         """Store the accepted changes, then the answers with the ``shown`` columns; return all answers to ``op``."""
         decided = materialize(decided.drop("stored"))
-        accepted, version = F.col("http_status") == OK, max(self.versions.batch_ids()) + 1
+        accepted, version = F.col("http_status") == OK, self.versions.last_batch_id() + 1
         self.versions.merge(self._as_version(decided.where(accepted), version, held=op != UNSUBSCRIBE), version)
         answers = self.answers(op)
         answers.append(decided.select("request_seq", *shown, (~accepted).alias("rejected")))

@@ -2,14 +2,15 @@
 
 A batch is written under a hidden name and then renamed, so readers see all of it or none of it, and a batch that
 is offered again after a stop is ignored. Like Spark's own streaming checkpoints, this needs a file system that
-renames atomically and one writer per table.
+renames atomically and one writer per table. Adding a batch lists no folder, so it costs the same at any age.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,13 +45,21 @@ class BatchTable:
             raise FileNotFoundError(f"{self.folder.path} holds no table yet; run the job that writes it first")
         return self.folder.read_schema()
 
-    def batch_ids(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        return self._numbers(_BATCH)
+    def last_batch_id(self) -> int:
+        """The highest number of a finished batch, or -1."""
+        return self._last(_BATCH)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch is finished."""
+        return self.folder.exists(f"{_BATCH}{batch_id}")
+
+    def batch_ids_after(self, batch_id: int) -> list[int]:
+        """The numbers of the finished batches above this one, ascending."""
+        return list(filter(self.has_batch, range(batch_id + 1, self.last_batch_id() + 1)))
 
     def exists(self) -> bool:
         """Whether any batch is finished, even an empty one."""
-        return bool(self.batch_ids())
+        return self.last_batch_id() >= 0
 
     def check_schema(self, rows: DataFrame) -> None:
         """Raise unless ``rows`` have the table's column names and types, in its order."""
@@ -59,20 +68,26 @@ class BatchTable:
                 f"{self.folder.path} holds {self.schema.simpleString()}, got {rows.schema.simpleString()}"
             )
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Store ``rows`` as batch ``batch_id`` (by default the next) unless it is there, and return that batch."""
-        stored = self.batch_ids()
-        if stored:
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, *, notes: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
+        """Store ``rows`` as batch ``batch_id`` (by default the next) unless it is there, and return that batch.
+
+        ``notes`` are further tables that are committed with the batch, and which its readers do not see.
+        """
+        last = self.last_batch_id()
+        if last >= 0:
             self.check_schema(rows)
         else:
             self.schema = rows.schema
             self.folder.write_schema(rows.schema)
         if batch_id is None:
-            batch_id = max(stored, default=-1) + 1
-        if batch_id in stored:
+            batch_id = last + 1
+        if self.has_batch(batch_id):
             _log.info("%s already holds batch %d", self.folder.path, batch_id)
         else:
-            self._publish(rows, f"{_BATCH}{batch_id}")
+            self._publish(rows, _BATCH, batch_id, notes=notes)
+        self._appended(batch_id)
         return self.read([batch_id])
 
     def append_missing(self, rows: DataFrame, unit: Sequence[str]) -> DataFrame:
@@ -87,23 +102,43 @@ class BatchTable:
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
-        paths = [self.folder / f"{_BATCH}{n}" for n in (self.batch_ids() if batch_ids is None else batch_ids)]
+        if batch_ids is None:
+            batch_ids = ["*"] if self.exists() else []
+        paths = [self.folder / f"{_BATCH}{n}" for n in batch_ids]
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
+    def read_note(self, batch_id: int, name: str) -> DataFrame:
+        """One of the notes of a batch."""
+        return self.spark.read.parquet(self.folder / f"{_BATCH}{batch_id}/_notes/{name}")
+
     def stream(self) -> DataFrame:
         """Follow the table as a stream of its finished batches."""
         reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
         return reader.parquet(self.folder / f"{_BATCH}*").select(*self.schema.names)
 
-    def _numbers(self, prefix: str) -> list[int]:
-        return sorted(int(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix))
+    def _appended(self, batch_id: int) -> None:
+        """A place for upkeep after each batch."""
+
+    def _last(self, prefix: str) -> int:
+        """Before each rename a mark notes the last number and the coming one. Without a mark, list the folder."""
+        mark = _mark_of(prefix)
+        if found := re.fullmatch(r"(-?\d+) (\d+)\n", self.folder.read_hint(mark)):
+            last, coming = map(int, found.groups())
+            return coming if self.folder.exists(f"{prefix}{coming}") else last
+        return max((int(name[len(prefix) :]) for name in self.folder.names() if name.startswith(prefix)), default=-1)
 
-    def _publish(self, rows: DataFrame, name: str, inside: str = "") -> None:
+    def _publish(
+        self, rows: DataFrame, prefix: str, number: int, inside: str = "", notes: Mapping[str, DataFrame] | None = None
+    ) -> None:
         staged = f"_staged-{uuid.uuid4().hex}"
         rows.write.parquet(self.folder / f"{staged}/{inside}", partitionBy=self.partition_by or None)
-        self.folder.publish(staged, name)
-        _log.info("stored %s", self.folder / name)
+        for name, note in (notes or {}).items():
+            note.write.parquet(self.folder / f"{staged}/_notes/{name}")
+        if number > (last := self._last(prefix)):
+            self.folder.write_text(_mark_of(prefix), f"{last} {number}\n")
+        self.folder.publish(staged, f"{prefix}{number}")
+        _log.info("stored %s", self.folder / f"{prefix}{number}")
 
 
 class KeyedTable(BatchTable):
@@ -134,30 +169,26 @@ class KeyedTable(BatchTable):
         """Apply ``changes`` atomically, once per ``batch_id``, and return them as stored."""
         return self.append(changes if self.log_every_change else self.fold(changes), batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Like :meth:`merge`, for changes that are folded already."""
-        stored = super().append(rows, batch_id)
-        if len(self._layers()[1]) >= self.compact_after:
-            self.compact()
-        return stored
-
     def current(self) -> DataFrame:
         """The rows as they stand after all batches."""
-        compacted, later = self._layers()
-        layers = [self.read(later)] if later or compacted is None else []
-        if compacted is not None:
+        compacted = self._last(_COMPACTED)
+        later = self.batch_ids_after(compacted)
+        layers = [self.read(later)] if later or compacted < 0 else []
+        if compacted >= 0:
             layers.append(self.spark.read.schema(self.schema).parquet(self.folder / f"{_COMPACTED}{compacted}/rows"))
         rows = reduce(DataFrame.unionByName, layers)
-        is_one_folded_batch = compacted is None and len(later) == 1 and not self.log_every_change
+        is_one_folded_batch = compacted < 0 and len(later) == 1 and not self.log_every_change
         return rows if is_one_folded_batch or not later else self.fold(rows)
 
     def compact(self) -> None:
         """Store the current rows. Older files stay in place for readers that are still using them."""
-        _, later = self._layers()
-        if later:
-            self._publish(self.current().select(*self.schema.names), f"{_COMPACTED}{later[-1]}", inside="rows")
-
-    def _layers(self) -> tuple[int | None, list[int]]:
-        """The last batch that is compacted, if any, and the batches after it."""
-        compacted = max(self._numbers(_COMPACTED), default=None)
-        return compacted, [n for n in self.batch_ids() if compacted is None or n > compacted]
+        if (last := self.last_batch_id()) > self._last(_COMPACTED):
+            self._publish(self.current().select(*self.schema.names), _COMPACTED, last, inside="rows")
+
+    def _appended(self, batch_id: int) -> None:
+        if batch_id + 1 >= self.compact_after and batch_id - self._last(_COMPACTED) >= self.compact_after:
+            self.compact()
+
+
+def _mark_of(prefix: str) -> str:
+    return f"_last-{prefix.strip('_=-')}"

@@ -26,11 +26,11 @@ class SplitStore:
             if table.exists():
                 table.check_schema(part)
         # The selector is written last and decides which batches count, so the details of a broken append stay unseen.
-        batch_id = max(self.details.batch_ids(), default=-1) + 1
+        batch_id = self.details.last_batch_id() + 1
         for table, part in parts.items():
             table.append(part, batch_id)
 
     def select(self, condition: Column) -> DataFrame:
         """The columns of both tables for the rows whose selector columns meet ``condition``."""
-        batch_ids = self.selector.batch_ids()
+        batch_ids = self.selector.batch_ids_after(-1)
         return self.selector.read(batch_ids).where(condition).join(self.details.read(batch_ids), self.key)

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -57,6 +58,13 @@ class Folder:
         finally:
             stream.close()
 
+    def read_hint(self, name: str) -> str:
+        """Like :meth:`read_text`, but empty if the file is missing or is being rewritten."""
+        try:
+            return self.read_text(name) if self.exists(name) else ""
+        except Py4JJavaError:
+            return ""
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small UTF-8 file."""
         stream = self._files.create(self._at(name), True)

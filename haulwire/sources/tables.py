@@ -50,6 +50,8 @@ SCHEMAS = {
         event_type string, event_payload_topic_arn string, event_payload_topic_name string,
         full_payload_topic_arn string, full_payload_topic_name string""",
     "x12_cross_ref": "ref_seq bigint, x12_cd string, x12_event_desc string, status_cd string",
+    "sql_scripts": "script_key string, script_text string",
+    "ready_notes": "note_seq bigint, fk_order_no string, note_text string",
 }
 
 
@@ -59,14 +61,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a table as a stream of its files, in micro-batches of bounded size."""
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, bytes_per_batch: int | None = MAX_BYTES_PER_TRIGGER
+) -> DataFrame:
+    """Follow a table as a stream of its files, by default in micro-batches of bounded size."""
     folder, entry = Folder(spark, tables_dir), f"{name}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a folder or a pattern, so a lone file is given as a pattern that matches only itself.
     return reader.parquet(folder / (f"{{{entry}}}" if folder.is_file(entry) else entry))
 

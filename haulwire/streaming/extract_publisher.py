@@ -4,80 +4,91 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwire.feed.extracts import EXTRACT_FILE_PATTERN, object_key_of, read_extracts
-from haulwire.feed.model import DIFF, FULL, event_type_of
+from haulwire.feed.ledger import Ledger, describe_landings, new_records
+from haulwire.feed.model import DIFF, FULL
 from haulwire.feed.outbox import PAGE_SIZE, FeedLookups, Outbox, paginate, signed_events
-from haulwire.operators.lookups import matching
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.storage import Folder, materialize
-from haulwire.sources.tables import read_table, stream_table
+from haulwire.sources.tables import literal_rows, stream_table
 from haulwire.streaming.job import StreamJob
 
 
+class Arrived(NamedTuple):
+    """Extracts as a feed that is cheap to read several times, and the stamps of their files if they have any."""
+
+    feed: DataFrame
+    stamps: DataFrame | None = None
+
+
 class ExtractSource(Protocol):
     """Where extracts land. An extract must appear whole, as an object store or a renamed folder guarantees."""
 
     def arrivals(self) -> DataFrame:
-        """A stream that names each arriving extract's ``object_key`` at least once."""
+        """The stream that drives the job."""
 
-    def records(self, keys: DataFrame) -> DataFrame:
-        """The named extracts as a feed that is cheap to read several times."""
+    def extracts(self, batch: DataFrame, ledger: Ledger) -> Arrived | None:
+        """What has landed with a stored micro-batch of that stream, if anything."""
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """CSV extracts in a folder."""
+    """CSV extracts in a folder, where a new version replaces the old one.
+
+    Spark's file stream never looks at a path twice. This stream therefore only ticks, and each tick compares the
+    names, sizes and times of the files with the stamps in the ledger. A version is missed only if it is replaced
+    before any tick has seen it.
+    """
 
     spark: SparkSession
     path: str
-    files_per_batch: int = 1000
 
     def arrivals(self) -> DataFrame:
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup="true", maxFilesPerTrigger=self.files_per_batch)
-            .load(self.path)
-            .select("_metadata.file_path")
-        )
-        key = object_key_of(Folder(self.spark, self.path), "file_path")
-        return files.where(F.col("file_path").rlike(EXTRACT_FILE_PATTERN)).select(key.alias("object_key"))
-
-    def records(self, keys: DataFrame) -> DataFrame:
-        # A micro-batch names at most ``files_per_batch`` extracts.
-        return materialize(read_extracts(self.spark, self.path, within=[row.object_key for row in keys.collect()]))
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+    def extracts(self, batch: DataFrame, ledger: Ledger) -> Arrived | None:
+        files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True).select("_metadata.*")
+        key = object_key_of(Folder(self.spark, self.path), "file_path").alias("object_key")
+        stamp = F.bit_xor(F.xxhash64("file_name", "file_size", "file_modification_time")).alias("stamp")
+        stamps = files.where(F.col("file_path").rlike(EXTRACT_FILE_PATTERN)).groupBy(key).agg(stamp)
+        if (known := ledger.latest()) is not None:
+            stamps = stamps.join(known, ["object_key", "stamp"], "left_anti")
+        # Spark holds the listing in this process anyway, and these are fewer.
+        landed = stamps.collect()
+        if not landed:
+            return None
+        feed = read_extracts(self.spark, self.path, within=[row.object_key for row in landed])
+        return Arrived(materialize(feed), literal_rows(self.spark, landed, "object_key string, stamp bigint"))
 
 
 @dataclass(frozen=True)
 class FeedTable:
-    """Extracts that are loaded into the ``diff_feed`` table, where one may be spread over several files."""
+    """Extracts that are loaded into the ``diff_feed`` table. Rows that come later under a used key are a new landing.
+
+    A micro-batch takes all files that are new and no others, so it never cuts a load and costs only what it holds.
+    """
 
     spark: SparkSession
     tables_dir: str
-    files_per_batch: int | None = None
 
     def arrivals(self) -> DataFrame:
-        return stream_table(self.spark, self.tables_dir, "diff_feed", self.files_per_batch).select("object_key")
+        return stream_table(self.spark, self.tables_dir, "diff_feed", bytes_per_batch=None)
 
-    def records(self, keys: DataFrame) -> DataFrame:
-        feed = read_table(self.spark, self.tables_dir, "diff_feed")
-        return matching(feed, "object_key", keys, spread_by="input_seq")
+    def extracts(self, batch: DataFrame, ledger: Ledger) -> Arrived:
+        return Arrived(batch)
 
 
 class ExtractPublisher(StreamJob):
-    """Publishes each extract once, in pages, and keeps a record of the pages and, to ``deliver``, of the deliveries.
+    """Publishes each version of an extract once, and records its landing, its pages and, to ``deliver``, deliveries.
 
-    The stream only announces extracts. Their records are then read as a batch, so an extract is never cut by a
-    micro-batch boundary and a huge one is still read in parallel.
+    With ``by_file_name``, extracts of one name are versions of each other in whichever folder they land.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -87,29 +98,37 @@ class ExtractPublisher(StreamJob):
         page_size: int = PAGE_SIZE,
         *,
         deliver: bool = False,
+        by_file_name: bool = False,
     ) -> None:
         super().__init__(spark, path)
         self.source = source
         self.lookups = lookups
         self.page_size = page_size
         self.deliver = deliver
+        self.by_file_name = by_file_name
         self.outbox = Outbox(spark, path)
         self.pages = BatchTable(spark, self.folder / "pages")
         self.quarantine = BatchTable(spark, self.folder / "quarantine")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        arrived = self.sightings(stream, ["object_key"]).where("is_new")
-        return arrived.select("object_key", event_type_of("object_key").alias("event_type"))
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        extracts = batch.where(F.isnotnull("event_type"))
-        feed = self.source.records(extracts.select("object_key"))
-        lookups = self.lookups()
-        events = paginate(signed_events(feed, lookups), self.page_size)
-        self.pages.append(_pages(self.outbox.publish(events, batch_id), extracts), batch_id)
+        outbox, lookups = self.outbox, self.lookups()
+        if not outbox.messages.has_batch(batch_id):
+            if (arrived := self.source.extracts(batch, outbox.ledger)) is None:
+                return
+            self._publish(arrived, lookups, batch_id)
+        new = outbox.ledger.read(batch_id).where("is_new").select("object_key", "event_type")
+        self.pages.append(_pages(outbox.messages.read([batch_id]), new.where(F.isnotnull("event_type"))), batch_id)
         if self.deliver:
-            self.outbox.deliver(lookups.subscriptions)
-        self.quarantine.append(batch.where(F.isnull("event_type")).select("object_key"), batch_id)
+            outbox.deliver(lookups.subscriptions)
+        self.quarantine.append(new.where(F.isnull("event_type")).select("object_key"), batch_id)
+
+    def _publish(self, arrived: Arrived, lookups: FeedLookups, batch_id: int) -> None:
+        landings = describe_landings(*arrived)
+        if self.by_file_name:
+            landings = landings.withColumn("fixed_key", F.substring_index("object_key", "/", -1))
+        landings = self.outbox.judge(landings, lookups.topics)
+        events = paginate(signed_events(new_records(arrived.feed, landings), lookups), self.page_size)
+        self.outbox.publish(landings, events, batch_id)
 
 
 def _pages(messages: DataFrame, extracts: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ NEVER_NULL = {
     "subscriptions": {"customer_id", "event_type"},
     "registry_requests": {"request_seq", "received_at", "customer_id", "op"},
     "x12_cross_ref": {"ref_seq"},
+    "ready_notes": {"note_seq"},
     "lineitem": {"l_orderkey"},
     "orders": {"o_orderkey"},
     "embeddings": {"vec_id"},
