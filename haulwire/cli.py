@@ -19,21 +19,23 @@ from haulwire.feed.dispatch import Dispatcher
 from haulwire.feed.extracts import ingest_extracts, read_extracts
 from haulwire.feed.model import EVENT_TYPES
 from haulwire.feed.outbox import FeedLookups, Outbox, publish_extracts
-from haulwire.milestones.event_status import CompactedStatus
+from haulwire.milestones.event_status import CompactedStatus, StatusTable
 from haulwire.milestones.orders import OrderLookups
+from haulwire.milestones.payloads import DEFAULT_RETAILER
 from haulwire.plans.catalog import named_jobs
 from haulwire.registry.requests import REGISTER, SUBSCRIBE, UNSUBSCRIBE
 from haulwire.registry.stores import EventTypes, Subscriptions
 from haulwire.session import LARGE_STATE_SETTINGS, build_session
 from haulwire.sources.batch_tables import BatchTable
-from haulwire.sources.sql_scripts import ScriptStore
+from haulwire.sources.sql_scripts import ScriptFolder
 from haulwire.sources.storage import Folder, materialize
 from haulwire.sources.tables import read_table, stream_table
 from haulwire.streaming import monitors
 from haulwire.streaming.change_loader import CHANGE_TABLES, ChangeLoader, landed_lines, loaded_changes_at
 from haulwire.streaming.extract_publisher import ExtractPublisher, FeedTable, LandingFolder
-from haulwire.streaming.milestone_updates import MilestoneUpdates, status_table_at
-from haulwire.streaming.pending_events import PendingEvents, split_customer_lists
+from haulwire.streaming.job import SightingJob
+from haulwire.streaming.milestone_updates import MilestoneUpdates
+from haulwire.streaming.pending_events import PendingEvents, StatusKeeper, split_customer_lists
 from haulwire.streaming.subscription_registry import SubscriptionRegistry, streamed_subscriptions
 
 # Each monitor and the change stream that it follows.
@@ -69,6 +71,8 @@ OPTIONS = {
     "--horizon": {"help": 'bound the state by giving up on records that come later than this ("30 days")'},
     "--registry": {"help": "take subscriptions from the state folder of apply-requests or of stream-registry"},
     "--changes": {"help": "read the changes of the stream-changes job with this state folder instead of the table"},
+    "--retailer": {"default": DEFAULT_RETAILER, "help": "the retailer that tracking payloads name"},
+    "--by-file-name": {"action": "store_true", "help": "extracts of one name are versions, in whichever folder"},
     "--follow": {"help": "read the status changes of the stream-milestones job with this state folder"},
 }
 
@@ -82,7 +86,7 @@ def run_script(spark: SparkSession, args: Namespace) -> None:
     """Run a stored SQL script against the warehouse tables."""
     tables = {name: read_table(spark, args.tables, name) for name in args.view or ["warehouse_snapshots"]}
     values = dict(assignment.split("=", 1) for assignment in args.set or [])
-    _emit(ScriptStore(spark, args.scripts).run(args.key, tables, values), args.output)
+    _emit(ScriptFolder(spark, args.scripts).run(args.key, tables, values), args.output)
 
 
 def extract_diffs(spark: SparkSession, args: Namespace) -> None:
@@ -115,6 +119,21 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     outbox.deliver(lookups.subscriptions)
 
 
+def landings(spark: SparkSession, args: Namespace) -> None:
+    """Show a publisher's ledger: every landing of an extract and what came of it."""
+    _emit(Outbox(spark, args.state).landings(), args.output)
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Verify a publisher's stored messages against the secrets that are registered now."""
+    _emit(Outbox(spark, args.state).audit(_feed_lookups(spark, args).subscriptions), args.output)
+
+
+def statuses(spark: SparkSession, args: Namespace) -> None:
+    """Show the event status table of stream-milestones, or of stream-pending where that follows no other job."""
+    _emit(StatusTable(spark, args.state).read(), args.output)
+
+
 def merge_current(spark: SparkSession, args: Namespace) -> None:
     """Merge the feed into the table of current shipments, invoices and milestones."""
     CurrentState(spark, args.state).apply(read_table(spark, args.tables, "diff_feed"))
@@ -155,27 +174,28 @@ def stream_changes(spark: SparkSession, args: Namespace) -> None:
 def stream_extracts(spark: SparkSession, args: Namespace) -> None:
     """Publish each extract as it arrives."""
     source = LandingFolder(spark, args.landing) if args.landing else FeedTable(spark, args.tables)
-    job = ExtractPublisher(spark, args.state, source, partial(_feed_lookups, spark, args), deliver=True)
+    lookups = partial(_feed_lookups, spark, args)
+    job = ExtractPublisher(spark, args.state, source, lookups, deliver=True, by_file_name=args.by_file_name)
     job.run(source.arrivals(), args.every)
 
 
 def stream_milestones(spark: SparkSession, args: Namespace) -> None:
     """Turn milestone changes into Pending and Error status rows."""
     lookups = partial(OrderLookups.read, spark, args.tables)
-    job = MilestoneUpdates(spark, args.state, lookups, redelivery_horizon=args.horizon)
+    job = MilestoneUpdates(spark, args.state, lookups, retailer=args.retailer)
     job.run(_change_stream(spark, args, "milestone_changes"), args.every)
 
 
 def stream_pending(spark: SparkSession, args: Namespace) -> None:
     """Publish Pending status rows, deliver them and mark them Delivered."""
     lookups = partial(_feed_lookups, spark, args)
-    job = PendingEvents(
-        spark, args.state, lambda: lookups().topics, lambda: lookups().subscriptions, redelivery_horizon=args.horizon
-    )
+    setup = spark, args.state, lambda: lookups().topics, lambda: lookups().subscriptions
     if args.follow:
-        job.run(status_table_at(spark, args.follow).stream(), args.every)
+        table = StatusTable(spark, args.follow)
+        PendingEvents(*setup, statuses=table).run(table.changes.stream(), args.every)
     else:
-        job.run(split_customer_lists(_change_stream(spark, args, "event_status_changes")), args.every)
+        changes = split_customer_lists(_change_stream(spark, args, "event_status_changes"))
+        StatusKeeper(*setup).run(changes, args.every)
 
 
 def stream_registry(spark: SparkSession, args: Namespace) -> None:
@@ -188,7 +208,10 @@ def stream_registry(spark: SparkSession, args: Namespace) -> None:
 def stream_monitor(spark: SparkSession, args: Namespace) -> None:
     """Run one of the stream monitors."""
     kind, table = MONITORS[args.monitor]
-    kind(spark, args.state, redelivery_horizon=args.horizon).run(_change_stream(spark, args, table), args.every)
+    if args.horizon and not issubclass(kind, SightingJob):
+        raise ValueError(f"{args.monitor} keeps no state that a horizon could bound")
+    options = {"redelivery_horizon": args.horizon} if args.horizon else {}
+    kind(spark, args.state, **options).run(_change_stream(spark, args, table), args.every)
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
@@ -198,14 +221,17 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     deliver_diffs: "--tables --state --registry --subject --date",
     ingest: "landing --state",
     publish: "--tables --state --registry --landing --extract --event-type",
+    landings: "--state --output",
+    audit: "--tables --state --registry --output",
+    statuses: "--state --output",
     merge_current: "--tables --state",
     compact_status: "--tables --state",
     apply_requests: "op --tables --state",
     send: "transport --state",
     stream_changes: "table landing --state --every",
-    stream_extracts: "--tables --state --registry --landing --every",
-    stream_milestones: "--tables --state --changes --every --horizon",
-    stream_pending: "--tables --state --registry --changes --follow --every --horizon",
+    stream_extracts: "--tables --state --registry --landing --by-file-name --every",
+    stream_milestones: "--tables --state --changes --retailer --every",
+    stream_pending: "--tables --state --registry --changes --follow --every",
     stream_registry: "--tables --state --every",
     stream_monitor: "monitor --tables --state --changes --every --horizon",
 }

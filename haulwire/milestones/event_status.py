@@ -84,6 +84,41 @@ def fold_process_states(states: DataFrame) -> DataFrame:
     return last_per_key(states, _MILESTONE, "last_sequence_no", attempts=F.sum("attempts"), failures=F.sum("failures"))
 
 
+class StatusTable:
+    """The status table as both stages keep it: one upserts the rows, the other marks those that it has published.
+
+    Each stage writes a part of its own, so they need no lock. A mark counts only for the version that was published.
+    """
+
+    def __init__(self, spark: SparkSession, state_folder: str) -> None:
+        self.changes = KeyedTable(spark, f"{state_folder}/event_status", latest_per_id, log_every_change=True)
+        self.marks = KeyedTable(spark, f"{state_folder}/delivered", self._fold_marks)
+
+    def mark_delivered(self, messages: DataFrame, batch_id: int) -> None:
+        """Note the ``id`` and ``sequence_no`` of stored messages."""
+        self.marks.merge(messages.select("id", "sequence_no", F.lit(1).alias("message_count")), batch_id)
+
+    def read(self) -> DataFrame:
+        """The rows that are not removed, Delivered where they are published, and each id's ``message_count``."""
+        rows = self.changes.current()
+        if "event_name" in rows.columns:
+            rows = rows.where(F.col("event_name") != "REMOVE")
+        if "customer_id" not in rows.columns:
+            rows = rows.withColumn("customer_id", F.array_join("customers", ","))
+        if not self.marks.exists():
+            return rows.withColumn("message_count", F.lit(0).cast("bigint"))
+        marked = rows.join(self.marks.current().withColumnRenamed("sequence_no", "published_no"), "id", "left")
+        status = F.when(F.col("published_no") == F.col("sequence_no"), DELIVERED).otherwise(F.col("delivery_status"))
+        shown = marked.withColumns({"delivery_status": status, "message_count": F.zeroifnull("message_count")})
+        return shown.select(*rows.columns, "message_count")
+
+    @staticmethod
+    def _fold_marks(marks: DataFrame) -> DataFrame:
+        return marks.groupBy("id").agg(
+            F.max("sequence_no").alias("sequence_no"), F.sum("message_count").alias("message_count")
+        )
+
+
 class CompactedStatus:
     """The current status table, compacted from its change log. Instalments may overlap and come in any order."""
 

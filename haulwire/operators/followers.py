@@ -41,7 +41,8 @@ def first_follower(
     both = probes(leaders, True, width).unionByName(probes(followers, False, 0))
     series = Series(reusable(both), [*keys, "sign", "slot"], ["seq", "asks"])
     rows = series.rows.unionByName(_forwarded_questions(series)) if series.cuts else series.rows
-    answers = map_blocks(series, rows, ["seq", "at", "asks", "level"], _answer, "asker bigint, seq bigint, at bigint")
+    schema = rows.select(F.col("seq").alias("asker"), "seq", "at").schema
+    answers = map_blocks(series, rows, ["seq", "at", "asks", "level"], _answer, schema)
     follower = F.struct(F.col("seq").alias(sequence), F.timestamp_micros("at").alias(time))
     best = answers.groupBy(F.col("asker").alias(sequence)).agg(F.min(follower).alias(name))
     return leaders.join(best, sequence, "left")

@@ -70,13 +70,15 @@ def matching(rows: DataFrame, key: str, wanted: DataFrame, *, spread_by: str) ->
     """The rows whose ``key`` is among the values of the one-column table ``wanted``.
 
     Up to ``MAX_LISTED_KEYS`` values become a filter by which Parquet skips row groups, so that a small micro-batch
-    does not read a whole table. More are matched by a semi join, in which ``spread_by`` splits the hot keys.
+    does not read a whole table. More become a filter on their range and a semi join, in which ``spread_by`` splits the
+    hot keys.
     """
     keys = wanted.toDF(key).dropna().distinct()
     if not is_small(rows):
         listed = [row[key] for row in keys.take(MAX_LISTED_KEYS + 1)]
         if len(listed) <= MAX_LISTED_KEYS:
             return rows.where(F.col(key).isin(listed))
+        rows = rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
     return attach(rows, keys, [key], "left_semi", hot=find_hot_keys(rows, [key], spread_by))
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from haulwire.milestones import reports
 from haulwire.milestones.event_status import CompactedStatus
 from haulwire.milestones.orders import OrderLookups, housebill_customers
-from haulwire.milestones.payloads import assess, busy_orders, valid_payloads
+from haulwire.milestones.payloads import DEFAULT_RETAILER, assess, busy_orders, valid_payloads
 from haulwire.milestones.records import to_process, unpack, with_verdict
 from haulwire.sources.batch_tables import BatchTable
 from haulwire.sources.storage import work_folder
 from haulwire.sources.tables import read_table, stream_table
 from haulwire.streaming.milestone_updates import MilestoneStates, MilestoneUpdates
-from haulwire.streaming.pending_events import PendingEvents, split_customer_lists
+from haulwire.streaming.pending_events import PendingEvents, StatusKeeper, split_customer_lists
 
 
 def milestone_status_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,14 +30,14 @@ def milestone_status_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select(*shown).distinct()
 
 
-def milestone_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def milestone_payloads(spark: SparkSession, tables_dir: str, *, retailer: str = DEFAULT_RETAILER) -> DataFrame:
     """The 21 fields that tell a retailer where a shipment is, for each milestone that can fill them all.
 
     The origin is the order's first stored shipper and the destination its first stored consignee. The event takes place
     at one of the two, depending on the status.
     """
     records = to_process(read_table(spark, tables_dir, "milestone_changes"))
-    return valid_payloads(records.distinct(), OrderLookups.read(spark, tables_dir), busy=busy_orders(records))
+    return valid_payloads(records.distinct(), OrderLookups.read(spark, tables_dir), retailer, busy_orders(records))
 
 
 def milestone_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def milestone_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     failure gets an Error row that keeps the order number.
     """
     shown = ["sequence_no", "id", "fk_order_no", "tracking_no", "customer_id", "delivery_status", "inserted_time_stamp"]
-    return _run_stage_one(spark, tables_dir).status_table().select(*shown)
+    return _run_stage_one(spark, tables_dir).statuses.read().select(*shown)
 
 
 def milestone_process_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,14 +84,28 @@ def pending_events_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.messages.read().select("sequence_no", "piece_no", "id", "customer_id", "topic_arn", "message")
 
 
+def event_status_after_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply and publish the status changes; returns the status table with what is Delivered and what is still stuck.
+
+    A row is Delivered only if its latest change was published, so one that was put again as Pending with an unreadable
+    payload stays Pending. The count of messages covers all of a row's changes.
+    """
+    job = StatusKeeper(spark, work_folder(spark, "statuses"), partial(read_table, spark, tables_dir, "event_topics"))
+    job.run(split_customer_lists(stream_table(spark, tables_dir, "event_status_changes")))
+    shown = ["id", "sequence_no", "tracking_no", "customer_id", "delivery_status", "message_count"]
+    return job.statuses.read().select(*shown)
+
+
 def milestone_webhook_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run both stream stages in a row; returns how many copies of each milestone reached each subscriber.
 
     A milestone is published once per entitlement of its housebill, so a repeated entitlement shows as several copies.
+    The status table ends with every published row Delivered.
     """
     topics, subscriptions = (partial(read_table, spark, tables_dir, name) for name in ("event_topics", "subscriptions"))
-    stage_two = PendingEvents(spark, work_folder(spark, "pending"), topics, subscriptions)
-    stage_two.run(_run_stage_one(spark, tables_dir).statuses.stream())
+    statuses = _run_stage_one(spark, tables_dir).statuses
+    stage_two = PendingEvents(spark, work_folder(spark, "pending"), topics, subscriptions, statuses=statuses)
+    stage_two.run(statuses.changes.stream())
     subject = F.json_tuple("message", "trackingNo", "statusCode").alias("tracking_no", "status_code")
     deliveries = stage_two.deliveries.read().select(
         "sequence_no", "customer_id", "id", subject, "topic_arn", "endpoint"
@@ -106,6 +120,7 @@ def event_status_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     table = CompactedStatus(spark, work_folder(spark, "event-status"))
     table.merge(read_table(spark, tables_dir, "event_status_changes"))
+    table.compact()
     row = ["fk_order_no", "tracking_no", "customer_id", "payload", "delivery_status"]
     return table.read().select("id", "sequence_no", *row, "versions", "first_created_at")
 

@@ -5,12 +5,13 @@
     {"eventName": "INSERT", "dynamodb": {"SequenceNumber": "17", "ApproximateCreationDateTime": 1709280000.25,
                                          "Keys": {...}, "NewImage": {"FK_OrderNo": {"S": "10000045"}, ...}}}
 
-Everything here works alike on ``spark.read.text`` and on ``spark.readStream.text``.
+Rows take the shape of the change tables, except that ``sequence_no`` is text, by which every job can order and
+deduplicate as well. Everything here works alike on ``spark.read.text`` and on ``spark.readStream.text``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwire.functions.clock import SECOND
@@ -34,18 +35,31 @@ STATUS_ATTRIBUTES = {
     "delivery_status": "deliveryStatus",
 }
 
+_SEQUENCE_DIGITS = 40
 _MEMBERS = """
     eventName string,
     dynamodb struct<SequenceNumber: string, ApproximateCreationDateTime: decimal(17, 6),
                     Keys: map<string, struct<S: string>>, NewImage: map<string, struct<S: string>>>"""
 
 
+def sortable_number(digits: Column) -> Column:
+    """A whole number of any length as text that sorts like the number; null unless it is all digits.
+
+    The store's sequence numbers have up to 40 digits, more than any numeric type holds, so they are padded with zeros
+    to that length. A longer one gets a colon, which sorts after the digits, for each digit beyond it.
+    """
+    number = F.ltrim(digits, F.lit("0"))
+    excess = F.length(number) - _SEQUENCE_DIGITS
+    padded = F.concat(F.repeat(F.lit(":"), excess), F.repeat(F.lit("0"), -excess), number)
+    return F.when(digits.rlike(r"\A[0-9]+\z"), padded)
+
+
 def parse_change_records(lines: DataFrame) -> DataFrame:
     """One row per non-blank line. A line that is no usable record has a ``defect`` and keeps its text as ``line``."""
     parsed = with_json_object(lines.where(F.trim("value") != ""), "value", _MEMBERS, "record")
     change = F.col("record.dynamodb")
     records = parsed.select(
-        change["SequenceNumber"].try_cast("bigint").alias("sequence_no"),
+        sortable_number(change["SequenceNumber"]).alias("sequence_no"),
         F.col("record.eventName").alias("event_name"),
         F.timestamp_micros((change["ApproximateCreationDateTime"] * SECOND).cast("bigint")).alias("created_at"),
         change["Keys"].alias("keys"),

@@ -1,8 +1,9 @@
-"""SQL scripts that are kept as files and run by name."""
+"""SQL scripts that are kept as files or in a table, and run by name."""
 
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from pathlib import PurePosixPath
 
@@ -21,18 +22,15 @@ def split_statements(script: str) -> list[str]:
     return [piece.strip() for piece in pieces if re.sub(_COMMENT, "", piece, flags=re.DOTALL).strip()]
 
 
-class ScriptStore:
-    """A folder of UTF-8 Spark SQL scripts on any file system."""
+class ScriptStore(ABC):
+    """A place from which Spark SQL scripts are fetched by key."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self.folder = Folder(spark, path)
 
+    @abstractmethod
     def fetch(self, key: str) -> str:
-        """The text of a script. A key cannot lead out of the folder."""
-        if ".." in PurePosixPath(key).parts or not self.folder.exists(key):
-            raise KeyError(f"no script {key!r} in {self.folder.path}")
-        return self.folder.read_text(key)
+        """The text of a script; raises ``KeyError`` if there is none."""
 
     def run(self, key: str, tables: Mapping[str, DataFrame], values: Mapping[str, object] | None = None) -> DataFrame:
         """Run a script's statements in order, and return the result of the last.
@@ -46,3 +44,32 @@ class ScriptStore:
             rows.createOrReplaceTempView(name)
         results = [self.spark.sql(statement, dict(values or {})) for statement in statements]
         return results[-1]
+
+
+class ScriptFolder(ScriptStore):
+    """A folder of UTF-8 Spark SQL scripts on any file system."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark)
+        self.folder = Folder(spark, path)
+
+    def fetch(self, key: str) -> str:
+        """The text of a script. A key cannot lead out of the folder."""
+        if ".." in PurePosixPath(key).parts or not self.folder.exists(key):
+            raise KeyError(f"no script {key!r} in {self.folder.path}")
+        return self.folder.read_text(key)
+
+
+class ScriptTable(ScriptStore):
+    """Scripts that are kept in a table, as ``script_text`` under a unique ``script_key``."""
+
+    def __init__(self, scripts: DataFrame) -> None:
+        super().__init__(scripts.sparkSession)
+        self.scripts = scripts
+
+    def fetch(self, key: str) -> str:
+        """The text of a script. Keys match exactly, so an outdated copy under a similar one is never run."""
+        found = self.scripts.where(self.scripts["script_key"] == key).select("script_text").first()
+        if found is None:
+            raise KeyError(f"no script {key!r} in the table")
+        return found.script_text

@@ -4,23 +4,22 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulwire.sources.batch_tables import BatchTable
-from haulwire.sources.storage import Folder, work_scope
+from haulwire.sources.batch_tables import BatchTable, KeyedTable
+from haulwire.sources.storage import Folder, materialize, work_scope
 
 _NOTIFICATION_SCHEMA = "job string, batch_id bigint, raised_at timestamp, error string"
 _PROGRESS_SCHEMA = """
     batch_id bigint, started_at timestamp, seconds double,
     input_rows bigint, state_rows bigint, beyond_horizon bigint"""
 _PROGRESS_POLL_SECONDS = 30
+_SPANNED = ("sequence_no", "created_at")
 
 
 class StreamJob:
@@ -29,18 +28,13 @@ class StreamJob:
     :meth:`transform` is the streaming plan. Each of its micro-batches is stored in :attr:`received` and then passed
     to :meth:`process`, which writes the job's other tables under the same batch id. Stored batches are never written
     again, so a batch that is replayed after a stop only fills in what is missing.
-
-    By default, records are recognised as redelivered however late they come, at the price of state that keeps a key
-    per record. A ``redelivery_horizon`` such as ``"30 days"`` bounds that state, and gives up on records that
-    lie further behind the stream than that.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, path: str, *, redelivery_horizon: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.redelivery_horizon = redelivery_horizon
         self.received = BatchTable(spark, self.folder / "received")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -75,43 +69,21 @@ class StreamJob:
         """One row per micro-batch that failed."""
         return self._read_log("notifications", _NOTIFICATION_SCHEMA)
 
-    def once_per_record(self, stream: DataFrame) -> DataFrame:
-        """Drop redelivered copies. State holds only the sequence numbers.
-
-        A stream's ``dropDuplicates`` shuffles every copy to one task, so each task first drops the copies it can see.
-        """
-        thinned = stream.mapInArrow(_one_copy_per_batch, stream.schema)
-        if self.redelivery_horizon is None:
-            return thinned.dropDuplicates(["sequence_no"])
-        watermarked = thinned.withWatermark("created_at", self.redelivery_horizon)
-        return watermarked.dropDuplicatesWithinWatermark(["sequence_no"])
-
-    def sightings(self, stream: DataFrame, keys: Sequence[str], time: str | None = None, **totals: Column) -> DataFrame:
-        """For update mode: each key that a micro-batch touches, its running ``totals``, and whether it ``is_new``.
-
-        Unlike ``dropDuplicates``, this combines copies before the shuffle, so one key may fill any share of a batch.
-        The horizon applies to ``time``, one of the keys.
-        """
-        if self.redelivery_horizon is not None:
-            stream = stream.withWatermark(time, self.redelivery_horizon)
-        # In a stream the current time is the micro-batch's own, and it is the same when the batch is replayed.
-        seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-        is_new = F.min("_batch_time") == F.max("_batch_time")
-        return seen.agg(is_new.alias("is_new"), *(total.alias(name) for name, total in totals.items()))
-
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         try:
-            if batch_id in self.received.batch_ids():
-                # Stateful operators only commit a micro-batch that has been read to its end.
-                batch.write.format("noop").mode("append").save()
-            # The stored copy is read by the job's own session, in which adaptive execution handles skewed joins.
-            stored = self.received.append(batch, batch_id)
             with work_scope():
-                self.process(stored, batch_id)
+                # The stored copy is read by the job's own session, in which adaptive execution handles skewed joins.
+                self.process(self._store(batch, batch_id), batch_id)
         except Exception as error:
             self._notify(batch_id, error)
             raise
 
+    def _store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        if self.received.has_batch(batch_id):
+            # Stateful operators only commit a micro-batch that has been read to its end.
+            batch.write.format("noop").mode("append").save()
+        return self.received.append(batch, batch_id)
+
     def _notify(self, batch_id: int, error: Exception) -> None:
         summary = f"{type(error).__name__}: {error}".splitlines()[0]
         raised_at = datetime.now(timezone.utc).isoformat()
@@ -142,6 +114,59 @@ class StreamJob:
         return self.spark.read.schema(schema).json([self.folder / f"{log}/{name}" for name in self.folder.names(log)])
 
 
-def _one_copy_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["sequence_no"].to_numpy(), return_index=True)[1])
+class RecordJob(StreamJob):
+    """Handles each ``sequence_no`` once, however late it is redelivered, and keeps no state for that.
+
+    :attr:`spans` has the range of sequence numbers and of ``created_at`` in each stored batch. A new batch is checked
+    against only those whose range it touches, which for a stream that is roughly in order are the last few.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.spans = KeyedTable(spark, self.folder / "spans", lambda spans: spans.coalesce(1))
+
+    def earlier(self, batch_id: int, column: str, low: Column, high: Column) -> DataFrame:
+        """The records before this batch whose ``sequence_no`` or ``created_at`` lies within these bounds."""
+        touched = (F.col("batch_id") < batch_id) & (F.col(column)["high"] >= low) & (F.col(column)["low"] <= high)
+        batch_ids = [row.batch_id for row in self.spans.current().where(touched).select("batch_id").collect()]
+        return self.received.read(batch_ids).where(F.col(column).between(low, high))
+
+    def _store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        # As an aggregate, this combines copies before the shuffle, so one record may fill any share of a batch.
+        fresh = batch.dropDuplicates(["sequence_no"])
+        if self.spans.exists() and not self.received.has_batch(batch_id):
+            fresh = materialize(fresh)
+            bounds = map(F.lit, fresh.agg(F.min("sequence_no"), F.max("sequence_no")).first())
+            seen = self.earlier(batch_id, "sequence_no", *bounds)
+            fresh = fresh.join(seen, "sequence_no", "left_anti").select(*batch.columns)
+        stored = self.received.append(fresh, batch_id)
+        ranges = (F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in _SPANNED)
+        self.spans.append(stored.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), *ranges), batch_id)
+        return stored
+
+
+class SightingJob(StreamJob):
+    """Recognises keys that it has seen before from Spark's state, which by default keeps every key for good.
+
+    A ``redelivery_horizon`` such as ``"30 days"`` bounds that state, and gives up on records that lie further behind
+    the stream than that.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, path: str, *, redelivery_horizon: str | None = None) -> None:
+        super().__init__(spark, path)
+        self.redelivery_horizon = redelivery_horizon
+
+    def sightings(self, stream: DataFrame, keys: Sequence[str], time: str | None = None, **totals: Column) -> DataFrame:
+        """Each key that a micro-batch touches, its running ``totals``, and whether it ``is_new``.
+
+        Unlike ``dropDuplicates``, this combines copies before the shuffle, so one key may fill any share of a batch.
+        The horizon applies to ``time``, one of the keys.
+        """
+        if self.redelivery_horizon is not None:
+            stream = stream.withWatermark(time, self.redelivery_horizon)
+        # In a stream the current time is the micro-batch's own, and it is the same when the batch is replayed.
+        seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+        is_new = F.min("_batch_time") == F.max("_batch_time")
+        return seen.agg(is_new.alias("is_new"), *(total.alias(name) for name, total in totals.items()))

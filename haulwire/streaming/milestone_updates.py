@@ -6,23 +6,17 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from haulwire.milestones.event_status import fold_process_states, latest_per_id, process_states, status_changes
+from haulwire.milestones.event_status import StatusTable, fold_process_states, process_states, status_changes
 from haulwire.milestones.orders import OrderLookups
 from haulwire.milestones.payloads import DEFAULT_RETAILER, assess, busy_orders
 from haulwire.milestones.records import to_process
 from haulwire.operators.sizing import input_bytes
 from haulwire.sources.batch_tables import KeyedTable
-from haulwire.streaming.job import StreamJob
+from haulwire.streaming.job import RecordJob
 
 
-def status_table_at(spark: SparkSession, path: str) -> KeyedTable:
-    """The status table of the job that lives at ``path``. Its stream of changes is the input of stage two."""
-    return KeyedTable(spark, f"{path}/event_status", latest_per_id, log_every_change=True)
-
-
-class MilestoneStates(StreamJob):
+class MilestoneStates(RecordJob):
     """Validates each milestone and upserts the processing state of its order and status.
 
     ``lookups`` is called for every micro-batch, so orders and entitlements that arrive meanwhile are seen.
@@ -35,15 +29,14 @@ class MilestoneStates(StreamJob):
         lookups: Callable[[], OrderLookups],
         *,
         retailer: str = DEFAULT_RETAILER,
-        redelivery_horizon: str | None = None,
     ) -> None:
-        super().__init__(spark, path, redelivery_horizon=redelivery_horizon)
+        super().__init__(spark, path)
         self.lookups = lookups
         self.retailer = retailer
         self.process_states = KeyedTable(spark, self.folder / "process_state", fold_process_states)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.once_per_record(to_process(stream))
+        return to_process(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.process_states.merge(process_states(self._assess(batch)), batch_id)
@@ -59,15 +52,11 @@ class MilestoneUpdates(MilestoneStates):
     """The whole first stage: it also upserts each milestone's status row, with its payload and its customers."""
 
     @cached_property
-    def statuses(self) -> KeyedTable:
-        """The status table, with every change that was made to it."""
-        return status_table_at(self.spark, self.folder.path)
+    def statuses(self) -> StatusTable:
+        """The status table. The stream of its changes is the input of stage two."""
+        return StatusTable(self.spark, self.folder.path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.statuses.merge(status_changes(self._assess(batch)), batch_id)
+        stored = self.statuses.changes.merge(status_changes(self._assess(batch)), batch_id)
         # Derived from the stored rows, so nothing can be marked Processed whose status row was not written.
         self.process_states.merge(process_states(stored), batch_id)
-
-    def status_table(self) -> DataFrame:
-        """The current status rows, with their customers as the comma list ``customer_id``."""
-        return self.statuses.current().withColumn("customer_id", F.array_join("customers", ","))

@@ -15,7 +15,7 @@ from haulwire.operators.followers import first_follower
 from haulwire.operators.intervals import merge_intervals
 from haulwire.operators.lookups import first_per_key, last_per_key, matching
 from haulwire.sources.batch_tables import BatchTable, KeyedTable
-from haulwire.streaming.job import StreamJob
+from haulwire.streaming.job import RecordJob, SightingJob, StreamJob
 
 
 def _timed_inserts(changes: DataFrame, key: str) -> DataFrame:
@@ -23,11 +23,9 @@ def _timed_inserts(changes: DataFrame, key: str) -> DataFrame:
     return unpack(changes).where(usable).select("sequence_no", "created_at", key, "event_time")
 
 
-class DistinctMilestones(StreamJob):
+class DistinctMilestones(SightingJob):
     """Passes each combination of order, status and time on once, however often it is resent or echoed."""
 
-    output_mode = "update"
-
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = ~is_blank("fk_order_no") & ~is_blank("status_code") & F.isnotnull("event_time")
         event = ["fk_order_no", "status_code", "event_time"]
@@ -44,9 +42,7 @@ class OrderStatuses(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, *, redelivery_horizon: str | None = None) -> None:
-        if redelivery_horizon is not None:
-            raise ValueError("an order's status never expires, so this job takes no horizon")
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.received = KeyedTable(spark, self.folder / "order_statuses", self._latest)
 
@@ -65,63 +61,54 @@ class OrderStatuses(StreamJob):
         return last_per_key(records, ["fk_order_no"], F.struct("event_time", "sequence_no"))
 
 
-class StatusCounts(StreamJob):
+class StatusCounts(RecordJob):
     """Counts inserted milestones per status and hour of event time.
 
-    Longer and sliding windows are sums of whole hours, so they need neither state nor a pass of their own.
+    Longer and sliding windows are sums of whole hours, so they need no pass of their own.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, path: str, *, redelivery_horizon: str | None = None) -> None:
-        super().__init__(spark, path, redelivery_horizon=redelivery_horizon)
-        self.received = KeyedTable(spark, self.folder / "hourly_counts", self._latest_counts)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.hourly = KeyedTable(spark, self.folder / "hourly_counts", self._sum_hours)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        records = self.once_per_record(_timed_inserts(stream, "status_code"))
-        counts = records.groupBy(F.window("event_time", "1 hour"), "status_code").count()
-        return counts.selectExpr("window.start AS hour", "status_code", "count AS record_count")
+        return _timed_inserts(stream, "status_code")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        hour = F.window("event_time", "1 hour")["start"].alias("hour")
+        self.hourly.merge(batch.select(hour, "status_code", F.lit(1).alias("record_count")), batch_id)
 
     def counts(self, hours: int = 1, every_hours: int | None = None) -> DataFrame:
         """Counts in windows of ``hours`` that tumble, or that start ``every_hours``, aligned to midnight UTC."""
         window = F.window("hour", f"{hours} hours", f"{every_hours or hours} hours")
-        totals = self.received.current().groupBy(window, "status_code").agg(F.sum("record_count").alias("record_count"))
+        totals = self.hourly.current().groupBy(window, "status_code").agg(F.sum("record_count").alias("record_count"))
         return totals.selectExpr(
             "window.start AS window_start", "status_code", "window.end AS window_end", "record_count"
         )
 
     @staticmethod
-    def _latest_counts(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("hour", "status_code").agg(F.max("record_count").alias("record_count"))
+    def _sum_hours(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("hour", "status_code").agg(F.sum("record_count").alias("record_count"))
 
 
-class OrderSessions(StreamJob):
+class OrderSessions(RecordJob):
     """Groups each order's milestones into bursts that are more than ``gap`` apart.
 
     Spark's session windows close for good at the watermark. Here each micro-batch adds its own bursts to a table
     in which touching ones are united, so a record of any lateness can still extend a session or bridge two.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        gap: timedelta = timedelta(hours=12),
-        *,
-        redelivery_horizon: str | None = None,
-    ) -> None:
-        super().__init__(spark, path, redelivery_horizon=redelivery_horizon)
+    def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(hours=12)) -> None:
+        super().__init__(spark, path)
         self.gap = gap
         self.bursts = KeyedTable(spark, self.folder / "sessions", self._unite)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        records = self.once_per_record(_timed_inserts(stream, "fk_order_no"))
-        return records.selectExpr(
-            "fk_order_no", "event_time AS first_time", "event_time AS last_time", "1L AS record_count"
-        )
+        return _timed_inserts(stream, "fk_order_no")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.bursts.merge(batch, batch_id)
+        burst = ["event_time AS first_time", "event_time AS last_time", "1L AS record_count"]
+        self.bursts.merge(batch.selectExpr("fk_order_no", *burst), batch_id)
 
     def sessions(self) -> DataFrame:
         """Each order's bursts so far, with their ``first_time``, ``last_time`` and ``record_count``."""
@@ -132,11 +119,9 @@ class OrderSessions(StreamJob):
         return merge_intervals(bursts, ["fk_order_no"], "first_time", "last_time", gap=self.gap, totals=totals)
 
 
-class StreamHealth(StreamJob):
+class StreamHealth(SightingJob):
     """Counts late, redelivered and unusable milestone records per day, and quarantines the unusable ones."""
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -205,28 +190,21 @@ class StreamHealth(StreamJob):
         return last_per_key(records, ["sequence_no"], "copies")
 
 
-class DeliveryLatency(StreamJob):
+class DeliveryLatency(RecordJob):
     """Matches each Pending status change with the first later Delivered mark of its id within ``limit``.
 
     An outer join of two streams reports a miss only once the watermark has passed it. Here a Pending change is
     stored at once as waiting, and its row is replaced when a better mark turns up, in whichever batch.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        limit: timedelta = timedelta(hours=1),
-        *,
-        redelivery_horizon: str | None = None,
-    ) -> None:
-        super().__init__(spark, path, redelivery_horizon=redelivery_horizon)
+    def __init__(self, spark: SparkSession, path: str, limit: timedelta = timedelta(hours=1)) -> None:
+        super().__init__(spark, path)
         self.limit = limit
         self.matches = KeyedTable(spark, self.folder / "matches", self._best_match)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         marks = stream.where(F.col("delivery_status").isin(PENDING, DELIVERED))
-        return self.once_per_record(marks.select("sequence_no", "created_at", "id", "delivery_status"))
+        return marks.select("sequence_no", "created_at", "id", "delivery_status")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         marks = batch.unionByName(self._earlier_partners(batch, batch_id)) if batch_id else batch
@@ -246,11 +224,10 @@ class DeliveryLatency(StreamJob):
         return self.matches.current()
 
     def _earlier_partners(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Stored changes that could pair with one of the batch. The time range lets the reader skip old files."""
+        """Stored changes that could pair with one of the batch. Only batches whose times come close are opened."""
         times = F.unix_micros("created_at")
         span = batch.agg(F.min(times) - micros(self.limit), F.max(times) + micros(self.limit)).first()
-        first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span)
-        nearby = self.received.read(range(batch_id)).where(F.col("created_at").between(first, last))
+        nearby = self.earlier(batch_id, "created_at", *(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
         return matching(nearby, "id", batch.select("id"), spread_by="sequence_no")
 
     @staticmethod

@@ -12,9 +12,9 @@ from haulwire.feed.model import FULL
 from haulwire.functions.columns import first_label
 from haulwire.functions.json_text import with_json_object
 from haulwire.functions.text import strip
-from haulwire.milestones.event_status import DELIVERED, PENDING, latest_per_id
-from haulwire.sources.batch_tables import BatchTable, KeyedTable
-from haulwire.streaming.job import StreamJob
+from haulwire.milestones.event_status import PENDING, StatusTable
+from haulwire.sources.batch_tables import BatchTable
+from haulwire.streaming.job import RecordJob
 
 TRACKING_EVENT_TYPE = "ShipmentAndMilestone"
 
@@ -24,11 +24,11 @@ def split_customer_lists(changes: DataFrame) -> DataFrame:
     return changes.withColumn("customers", F.transform(F.split(F.coalesce("customer_id", F.lit("")), ","), strip))
 
 
-class PendingEvents(StreamJob):
+class PendingEvents(RecordJob):
     """Publishes each Pending status change once per entry of its ``customers``, then marks it Delivered.
 
     With ``subscriptions``, it also records a delivery for each message that a subscriber asks for. Both lookups are
-    called for every micro-batch.
+    called for every micro-batch. The marks go to ``statuses``, the table whose changes the job follows.
     """
 
     def __init__(
@@ -38,21 +38,19 @@ class PendingEvents(StreamJob):
         topics: Callable[[], DataFrame],
         subscriptions: Callable[[], DataFrame] | None = None,
         *,
-        redelivery_horizon: str | None = None,
+        statuses: StatusTable | None = None,
     ) -> None:
-        super().__init__(spark, path, redelivery_horizon=redelivery_horizon)
+        super().__init__(spark, path)
         self.topics = topics
         self.subscriptions = subscriptions
         self.messages = BatchTable(spark, self.folder / "messages", partition_by=["topic_arn"])
         self.deliveries = BatchTable(spark, self.folder / "deliveries")
         self.quarantine = BatchTable(spark, self.folder / "quarantine")
-        self.delivered = KeyedTable(spark, self.folder / "delivered", latest_per_id)
+        self.statuses = statuses or StatusTable(spark, path)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         pending = stream.where(F.col("delivery_status") == PENDING)
-        records = self.once_per_record(pending.select("sequence_no", "created_at", "id", "customers", "payload"))
-        checked = with_json_object(records, "payload", members="", name="readable")
-        return checked.withColumn("readable", F.isnotnull("readable"))
+        return _with_readable(pending.select("sequence_no", "created_at", "id", "customers", "payload"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         topic = self.topics().where(F.col("event_type") == TRACKING_EVENT_TYPE).select("full_payload_topic_arn")
@@ -64,15 +62,24 @@ class PendingEvents(StreamJob):
             busy = busy_customers(messages, row_id="sequence_no")
             self.deliveries.append(fan_out(messages, self.subscriptions(), busy), batch_id)
         # Derived from the stored batch, which holds all of a record's messages or none.
-        published = messages.where(F.col("piece_no") == 0)
-        self.delivered.merge(published.select("id", "sequence_no", F.lit(DELIVERED).alias("delivery_status")), batch_id)
+        self.statuses.mark_delivered(messages, batch_id)
         self.quarantine.append(_set_aside(records.where(F.isnotnull("reason"))), batch_id)
 
-    def with_delivery_marks(self, statuses: DataFrame) -> DataFrame:
-        """The status table as this stage leaves it: Delivered where a row's current version has been published."""
-        marks = self.delivered.current().withColumnRenamed("delivery_status", "mark")
-        marked = statuses.join(marks, ["id", "sequence_no"], "left")
-        return marked.withColumn("delivery_status", F.coalesce("mark", "delivery_status")).select(*statuses.columns)
+
+class StatusKeeper(PendingEvents):
+    """Keeps a copy of a status table that lives elsewhere, from all its changes, and publishes the Pending ones."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.statuses.changes.merge(batch, batch_id)
+        super().process(_with_readable(batch.where(F.col("delivery_status") == PENDING)), batch_id)
+
+
+def _with_readable(records: DataFrame) -> DataFrame:
+    checked = with_json_object(records, "payload", members="", name="readable")
+    return checked.withColumn("readable", F.isnotnull("readable"))
 
 
 def _messages(records: DataFrame) -> DataFrame:
@@ -82,5 +89,5 @@ def _messages(records: DataFrame) -> DataFrame:
 
 
 def _set_aside(records: DataFrame) -> DataFrame:
-    notification = F.format_string("Status row %s (change %d) was not published: %s", "id", "sequence_no", "reason")
+    notification = F.format_string("Status row %s (change %s) was not published: %s", "id", "sequence_no", "reason")
     return records.select("sequence_no", "id", "customers", "payload", "reason", notification.alias("notification"))

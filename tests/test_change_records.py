@@ -7,10 +7,11 @@ import json
 from pyspark.sql.types import StructType
 
 from haulwire.cli import main
+from haulwire.milestones.event_status import StatusTable
 from haulwire.sources.change_records import as_status_changes, parse_change_records
 from haulwire.sources.tables import SCHEMAS, literal_rows
 from haulwire.streaming.change_loader import CHANGE_TABLES, ChangeLoader
-from haulwire.streaming.monitors import OrderStatuses
+from haulwire.streaming.monitors import DeliveryLatency, OrderStatuses
 from tests.support import assert_same_rows, utc
 
 
@@ -31,7 +32,30 @@ def parsed(spark, *lines: str):
 
 def test_records_take_the_shape_of_their_table(spark):
     for table, as_rows in CHANGE_TABLES.items():
-        assert as_rows(parsed(spark)).schema.simpleString() == StructType.fromDDL(SCHEMAS[table]).simpleString()
+        expected = StructType.fromDDL(SCHEMAS[table].replace("sequence_no bigint", "sequence_no string"))
+        assert as_rows(parsed(spark)).schema.simpleString() == expected.simpleString()
+
+
+def test_sequence_numbers_of_any_length_keep_their_order(spark):
+    numbers = [0, 9, 10, 10**20 + 1, 10**39, 10**40 - 1, 10**40, 10**41]
+    rows = as_status_changes(parsed(spark, *(record(n, Keys={"id": str(n)}) for n in reversed(numbers))))
+    assert [int(row.id) for row in rows.orderBy("sequence_no").collect()] == numbers
+
+
+def test_jobs_order_and_deduplicate_by_long_sequence_numbers(spark, data_root, tmp_path):
+    def put(number: int, status: str) -> str:
+        return record(number, NewImage={"id": "a", "customerId": "1", "payload": "{}", "deliveryStatus": status})
+
+    landing, loader, keeper, monitor = (tmp_path / name for name in ("landing", "loader", "keeper", "monitor"))
+    landing.mkdir()
+    (landing / "0.json").write_text("\n".join([put(10**28, "Delivered"), *[put(10**28 - 1, "Pending")] * 2]))
+    main(f"stream-changes event_status_changes {landing} --state {loader}".split())
+    following = f"--tables {data_root / 'sf0.001'} --changes {loader}"
+    main(f"stream-pending {following} --state {keeper}".split())
+    main(f"stream-monitor delivery-latency {following} --state {monitor}".split())
+    latest = str(10**28).zfill(40)
+    assert_same_rows(StatusTable(spark, str(keeper)).read().select("sequence_no", "message_count"), [(latest, 1)])
+    assert_same_rows(DeliveryLatency(spark, str(monitor)).latencies().select("delivered_sequence_no"), [(latest,)])
 
 
 def test_a_removal_keeps_its_key_and_other_attribute_types_count_as_absent(spark):
@@ -39,12 +63,12 @@ def test_a_removal_keeps_its_key_and_other_attribute_types_count_as_absent(spark
     put = put.replace('{"S": "?"}', '{"NULL": true}')
     rows = as_status_changes(parsed(spark, put, record(2, "REMOVE", Keys={"id": "a"})))
     captured = utc("2024-03-01 08:00:00.000001")
-    expected = [(1, captured, "a", "1, 2", None), (2, captured, "a", None, None)]
+    expected = [("1".zfill(40), captured, "a", "1, 2", None), ("2".zfill(40), captured, "a", None, None)]
     assert_same_rows(rows.select("sequence_no", "created_at", "id", "customer_id", "tracking_no"), expected)
 
 
 def test_damaged_lines_are_set_aside_and_a_monitor_follows_the_rest(spark, tmp_path):
-    damaged = {milestone(3, "CAN", 9)[:-1]: "not_json", record("9" * 30): "no_sequence_no", "[]": "not_json"}
+    damaged = {milestone(3, "CAN", 9)[:-1]: "not_json", record("9e30"): "no_sequence_no", "[]": "not_json"}
     instalments = [[milestone(2, "DEL", 5), "", *damaged], [milestone(4, "PUP", 1)]]
     landing, loader, monitor = (tmp_path / name for name in ("landing", "loader", "monitor"))
     landing.mkdir()
@@ -55,4 +79,5 @@ def test_damaged_lines_are_set_aside_and_a_monitor_follows_the_rest(spark, tmp_p
 
     set_aside = ChangeLoader(spark, str(loader), "milestone_changes").quarantine.read()
     assert_same_rows(set_aside.select("line", "defect"), damaged.items())
-    assert_same_rows(OrderStatuses(spark, str(monitor)).statuses(), [("7", "DEL", utc("2024-03-05 08:00"), 2)])
+    statuses = OrderStatuses(spark, str(monitor)).statuses()
+    assert_same_rows(statuses, [("7", "DEL", utc("2024-03-05 08:00"), "2".zfill(40))])

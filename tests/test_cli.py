@@ -65,7 +65,10 @@ def test_publishing_follows_a_stored_registry(haulwire, spark, data_root, tmp_pa
 
 def test_stage_two_follows_stage_one(haulwire, spark, tmp_path):
     haulwire("stream-milestones", "--state", tmp_path / "one")
-    haulwire("stream-pending", "--state", tmp_path / "two", "--follow", tmp_path / "one", "--horizon", "400 days")
+    haulwire("stream-pending", "--state", tmp_path / "two", "--follow", tmp_path / "one")
+    main(["statuses", "--state", str(tmp_path / "one"), "--output", str(tmp_path / "statuses")])
+    statuses = spark.read.parquet(str(tmp_path / "statuses")).select("delivery_status")
+    assert set(tuples(statuses)) == {("Delivered",), ("Error",)}
     assert spark.read.parquet(str(tmp_path / "two" / "deliveries")).count() > 0
 
 

@@ -20,7 +20,7 @@ from haulwire.sources.fixed_width import Field
 from haulwire.sources.formats import FORMATS, read_copy, write_copy
 from haulwire.sources.html_tables import table_cells
 from haulwire.sources.split_store import SplitStore
-from haulwire.sources.sql_scripts import ScriptStore, split_statements
+from haulwire.sources.sql_scripts import ScriptFolder, split_statements
 from haulwire.sources.storage import materialize, shared_root, work_folder, work_scope
 from haulwire.sources.tables import literal_rows
 from tests.support import assert_same_rows, tuples, utc
@@ -102,7 +102,7 @@ def test_split_store_refuses_another_schema_without_writing(spark, tmp_path):
     for different in (rows.withColumn("size", F.lit("big")), rows.drop("size"), rows.withColumn("more", F.lit(1))):
         with pytest.raises(SchemaMismatch):
             store.append(different)
-    assert store.details.batch_ids() == [0]
+    assert store.details.batch_ids_after(-1) == [0]
     assert tuples(store.select(F.col("size") > 2)) == [(3, 3, "x")]
 
 
@@ -115,7 +115,7 @@ def test_a_stored_script_runs_in_order_with_bound_values(spark, tmp_path):
     script = """CREATE OR REPLACE TEMP VIEW evens AS SELECT id FROM numbers WHERE id % 2 = 0;
                 SELECT count(*), :label, 'é' FROM evens;"""
     (tmp_path / "count.sql").write_text(script, encoding="utf-8")
-    store = ScriptStore(spark, str(tmp_path))
+    store = ScriptFolder(spark, str(tmp_path))
     assert tuples(store.run("count.sql", {"numbers": spark.range(5)}, {"label": "'; --"})) == [(3, "'; --", "é")]
     for key in ("missing.sql", f"../{tmp_path.name}/count.sql"):
         with pytest.raises(KeyError):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from haulwire.feed.model import FEED_FIELDS
 from haulwire.feed.outbox import FeedLookups
-from haulwire.milestones.event_status import CompactedStatus
+from haulwire.milestones.event_status import CompactedStatus, StatusTable
 from haulwire.milestones.orders import OrderLookups
 from haulwire.operators.sets import stack_tables
 from haulwire.plans.equivalent_sql import equivalent_sql
@@ -25,10 +25,11 @@ from haulwire.sources.storage import Folder, shared_root
 from haulwire.sources.tables import read_table, stream_table
 from haulwire.streaming import monitors
 from haulwire.streaming.extract_publisher import ExtractPublisher, LandingFolder
+from haulwire.streaming.job import RecordJob
 from haulwire.streaming.milestone_updates import MilestoneStates, MilestoneUpdates
-from haulwire.streaming.pending_events import PendingEvents, split_customer_lists
+from haulwire.streaming.pending_events import PendingEvents, StatusKeeper, split_customer_lists
 from haulwire.streaming.subscription_registry import SubscriptionRegistry
-from tests.support import assert_same_rows, records, run_sql, tuples
+from tests.support import assert_same_rows, records, run_sql, table_of, tuples
 
 
 class Rehearsal:
@@ -86,7 +87,7 @@ def test_milestone_updates(rehearsal, rough_tables, as_if_large):
     job = rehearsal.run(rehearsal.stage_one, "milestone_changes")
     rehearsal.check(job.process_states.current(), "milestone_process_state")
 
-    rows = records(job.status_table())
+    rows = records(job.statuses.read())
     expected = run_sql("FROM {{event_status_rows}}", rough_tables)
     named = [{**row, "id": None} if row["reason"] else row for row in rows]
     assert_same_rows([tuple(row[name] for name in expected.column_names) for row in named], expected)
@@ -106,7 +107,8 @@ def test_milestone_updates(rehearsal, rough_tables, as_if_large):
 
 def test_a_failed_status_write_marks_nothing_and_leaves_a_notification(rehearsal):
     job, stream = rehearsal.stage_one(), next(rehearsal.instalments("milestone_changes"))
-    with patch.object(job.statuses, "merge", side_effect=OSError("disk full")), pytest.raises(StreamingQueryException):
+    failing = patch.object(job.statuses.changes, "merge", side_effect=OSError("disk full"))
+    with failing, pytest.raises(StreamingQueryException):
         job.run(stream)
     assert not job.process_states.exists()
     assert tuples(job.notifications().select("batch_id", "error")) == [(0, "OSError: disk full")]
@@ -116,24 +118,31 @@ def test_pending_events(spark, rehearsal, rough_tables):
     make_job = partial(PendingEvents, spark, rehearsal.state, partial(rehearsal.table, "event_topics"))
     job = rehearsal.run(make_job, "event_status_changes", split_customer_lists)
     rehearsal.check(job.messages.read(), "pending_events_publish")
-    assert_same_rows(job.delivered.current().select("id"), tuples(job.messages.read().select("id").distinct()))
+    assert_same_rows(job.statuses.marks.current().select("id"), tuples(job.messages.read().select("id").distinct()))
     unreadable = """SELECT DISTINCT sequence_no FROM event_status_changes
                     WHERE delivery_status = 'Pending' AND {{json_object payload}} IS NULL"""
     assert_same_rows(job.quarantine.read().select("sequence_no"), run_sql(unreadable, rough_tables))
 
 
+def test_status_keeper(spark, rehearsal):
+    make_job = partial(StatusKeeper, spark, rehearsal.state, partial(rehearsal.table, "event_topics"))
+    rehearsal.run(make_job, "event_status_changes", split_customer_lists)
+    rehearsal.check(StatusTable(spark, rehearsal.state).read(), "event_status_after_delivery")
+
+
 def test_both_stages_end_with_delivered_status_rows(spark, rehearsal):
     lookups = [partial(rehearsal.table, name) for name in ("event_topics", "subscriptions")]
     for stream in rehearsal.instalments("milestone_changes"):
-        stage_one, stage_two = rehearsal.stage_one(), PendingEvents(spark, f"{rehearsal.state}-two", *lookups)
+        stage_one = rehearsal.stage_one()
+        stage_two = PendingEvents(spark, f"{rehearsal.state}-two", *lookups, statuses=stage_one.statuses)
         stage_one.run(stream)
-        stage_two.run(stage_one.statuses.stream())
+        stage_two.run(stage_one.statuses.changes.stream())
     subject = F.json_tuple("message", "trackingNo", "statusCode").alias("tracking_no", "status_code")
     deliveries = stage_two.deliveries.read().select("*", subject).drop("piece_no")
     rehearsal.check(
         deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("copies")), "milestone_webhook_delivery"
     )
-    statuses = stage_two.with_delivery_marks(stage_one.status_table())
+    statuses = StatusTable(spark, rehearsal.state).read()
     assert set(tuples(statuses.select("delivery_status"))) == {("Delivered",), ("Error",)}
 
 
@@ -184,11 +193,19 @@ def test_distinct_milestones(spark, rehearsal, rough_tables):
     assert set(found) <= set(tuples(run_sql(carriers, rough_tables)))
 
 
-@pytest.mark.parametrize("horizon", [None, "1000 days"])
-def test_status_counts(spark, rehearsal, horizon):
-    job = rehearsal.run(
-        partial(monitors.StatusCounts, spark, rehearsal.state, redelivery_horizon=horizon), "milestone_changes"
-    )
+def test_a_redelivery_of_any_age_opens_only_the_batch_that_held_it(spark, tmp_path):
+    job, table = RecordJob(spark, str(tmp_path / "state")), "event_status_changes"
+    for numbers in ([1, 3], [4, 6], [7, 9], [2, 3, 3]):
+        changes = table_of(spark, table, *({"sequence_no": number} for number in numbers))
+        changes.write.parquet(str(tmp_path / f"{table}.parquet"), mode="append")
+        with patch.object(job.received, "read", wraps=job.received.read) as read:
+            job.run(stream_table(spark, str(tmp_path), table))
+    assert [call.args for call in read.call_args_list] == [([0],), ([3],)]
+    assert sorted(row.sequence_no for row in job.received.read().collect()) == [1, 2, 3, 4, 6, 7, 9]
+
+
+def test_status_counts(spark, rehearsal):
+    job = rehearsal.run(partial(monitors.StatusCounts, spark, rehearsal.state), "milestone_changes")
     windows = stack_tables({"tumbling": job.counts(), "sliding": job.counts(24, 6)}, "window_kind")
     rehearsal.check(windows, "stream_status_window_counts")
 
@@ -201,7 +218,7 @@ def test_order_statuses(spark, rehearsal):
 @pytest.mark.parametrize(("horizon", "gives_up"), [(None, False), ("1 day", True)])
 def test_the_progress_log_counts_rows_and_those_beyond_the_horizon(spark, rehearsal, horizon, gives_up):
     for stream in rehearsal.instalments("milestone_changes"):
-        job = monitors.OrderSessions(spark, rehearsal.state, redelivery_horizon=horizon)
+        job = monitors.StreamHealth(spark, rehearsal.state, redelivery_horizon=horizon)
         job.run(stream)
     input_rows, given_up = job.progress().agg(F.sum("input_rows"), F.sum("beyond_horizon")).first()
     assert input_rows == rehearsal.table("milestone_changes").count()
