@@ -28,20 +28,23 @@ _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 # What the tolerant reader looks for, in three passes over the lower-case text.
 _CLOCK = (
     r"(?:(?<=\d)t|(?<![\d:]))(\d\d?)(?=:\d\d|\s?[ap]\.?m\b)(?::(\d\d)(?::(\d\d)(?:\.\d+)?)?)?"
-    r"(?:\s?([ap])\.?m\b)?(?:z\b|([+-])(\d\d):?(\d\d)\b)?"
+    r"(?:\s?([ap])\.?m\b)?(?:z\b|(?:\s?(?:utc|gmt))?\s?([+-])(\d\d):?(\d\d)\b)?"
 )
+# Where 20240301t083000 lacks its colons.
+_COMPACT_CLOCK = r"(?<=\d{8}t\d\d)(?=\d\d)|(?<=\d{8}t\d{4})(?=\d\d)"
 _CLOCK_PATTERNS = {"clock": _CLOCK, "noon": r"\b(noon)\b"}
 _DIGIT_PATTERNS = {
     "week": r"(?<!\d)([1-9]\d{3})-w(\d\d)-(\d)(?!\d)",
-    "year_first": r"(?<!\d)(\d{4})(?:([-/.])(\d\d?)\2(\d\d?)|(?<=19\d\d|20\d\d)(\d\d)(\d\d))(?!\d)",
-    "year_last": r"(?<![\d/.-])(\d\d?)(?=/|[-.]\d\d?[-.]\d)([-/.])(\d\d?)(?:\2(\d{4}|\d\d))?(?!\d)",
+    "long_year_first": r"(?<!\d)(\d{4})(?:([-/.])(\d\d?)\2(\d\d?)|(?<=19\d\d|20\d\d)(\d\d)(\d\d))(?!\d)",
+    "short_first": r"(?<![\d/.-])(\d\d?)(?=/|[-.]\d\d?[-.]\d)([-/.])(\d\d?)(?:\2(\d{4}|\d\d))?(?!\d)",
 }
 _MONTH_WORD = rf"(?<![a-z])({_MONTH}|sept)(?![a-z])"
+_SHORT_YEAR = r"(?:\.?,?[ /-]'?(\d\d)(?!\w))?"
 _WORD_PATTERNS = {
     "year": r"(?<![\d#])((?:19|20)\d\d)(?!\d)",
     "month": _MONTH_WORD,
-    "day_before_month": rf"(?<!\d)(\d\d?){_ORDINAL}?(?: of)?[ -]*{_MONTH_WORD}",
-    "day_after_month": rf"{_MONTH_WORD}\.?[ -]*(?:the )?(\d\d?)(?!\d)",
+    "day_before_month": rf"(?<!\d)(\d\d?){_ORDINAL}?(?: of)?[ /-]*{_MONTH_WORD}{_SHORT_YEAR}",
+    "day_after_month": rf"{_MONTH_WORD}\.?[ /-]*(?:the )?(\d\d?)(?!\d){_ORDINAL}?{_SHORT_YEAR}",
     "ordinal": rf"\b(\d\d?){_ORDINAL}\b",
     "weekday": rf"\b({_WEEKDAY}|tues|thurs?)\b",
 }
@@ -150,23 +153,32 @@ def parse_mixed_date(text: ColumnOrName, *, day_first: bool = False) -> Column:
     return F.when(fits(rf"{_YEAR}-W\d\d-\d"), let(trimmed, week_date)).otherwise(stated)
 
 
-def with_fuzzy_date(rows: DataFrame, text: str, default: Column, name: str, *, day_first: bool = False) -> DataFrame:
+def with_fuzzy_date(
+    rows: DataFrame, text: str, default: Column, name: str, *, day_first: bool = False, year_first: bool = False
+) -> DataFrame:
     """Add ``name``: the time that a free text mentions, or null if it mentions none or an impossible one.
 
     Unknown words are skipped. A missing year, month or day comes from the date ``default`` (cut back to the month's
     length), a missing clock time is midnight, and a weekday without a day means the next such day. Each pass below
     takes what it recognises out of the text, so no number is read twice.
+
+    A two-digit year lies from 1969 to 2068. It comes last in a date, unless the first number is above 31, or
+    ``year_first`` is set and the last could be a day.
     """
     # Most texts fit a usual layout. They skip the passes, none of which spends time on a null.
     parts = rows.withColumn("_strict", parse_mixed_date(text, day_first=day_first))
     passes = (
-        (F.when(F.isnull("_strict"), F.lower(text)), _CLOCK_PATTERNS),
+        (F.when(F.isnull("_strict"), F.regexp_replace(F.lower(text), _COMPACT_CLOCK, ":")), _CLOCK_PATTERNS),
         (F.regexp_replace("_rest", _CLOCK, " "), _DIGIT_PATTERNS),
         (F.regexp_replace("_rest", r"\d++(?:[-/.]w?\d++)++", " "), _WORD_PATTERNS),
     )
     for rest, patterns in passes:
         parts = _with_matches(parts.withColumn("_rest", rest), "_rest", patterns)
-    readings = {"_time": _read_clock(), "_digits": _read_digit_date(day_first), "_words": _read_worded_date()}
+    readings = {
+        "_time": _read_clock(),
+        "_digits": _read_digit_date(day_first, year_first),
+        "_words": _read_worded_date(year_first),
+    }
     for reading, fields in readings.items():
         parts = parts.withColumn(reading, F.struct(*(value.alias(field) for field, value in fields.items())))
 
@@ -198,27 +210,41 @@ def _read_clock() -> dict[str, Column]:
     }
 
 
-def _read_digit_date(day_first: bool) -> dict[str, Column]:
-    """``2024-03-01``, ``2024/3/1``, ``20240301``, ``2024-w09-5``, ``3/1/2024``, ``3.1.24`` or ``3/1``."""
-    week, year_first, year_last = _Match("week"), _Match("year_first"), _Match("year_last")
+def _read_digit_date(day_first: bool, year_first: bool) -> dict[str, Column]:
+    """``2024-03-01``, ``20240301``, ``2024-w09-5``, ``3/1/2024``, ``3.1.24``, ``24/03/01`` or ``3/1``."""
+    week, long, short = _Match("week"), _Match("long_year_first"), _Match("short_first")
     week_day = iso_week_date(*week.numbers(1, 2, 3))
-    short_year = year_last.number(4)
-    full_year = F.when(F.length(year_last[4]) == 4, short_year).otherwise(1969 + F.pmod(short_year - 69, F.lit(100)))
-    month, day = _month_and_day(*year_last.numbers(1, 3), day_first)
+    first, second, third = short.numbers(1, 3, 4)
+    leads = _year_leads(short[1], short[4], year_first) & (second <= 12)
+    trailing_year = F.when(F.length(short[4]) == 4, third).otherwise(_full_year(third))
+    month, day = _month_and_day(first, second, day_first)
     return {
-        "year": F.coalesce(F.year(week_day), year_first.number(1), full_year),
-        "month": F.coalesce(F.month(week_day), *year_first.numbers(3, 5), month),
+        "year": F.coalesce(F.year(week_day), long.number(1), F.when(leads, _full_year(first)), trailing_year),
+        "month": F.coalesce(F.month(week_day), *long.numbers(3, 5), F.when(leads, second), month),
         # Day 0 makes an impossible week date fail instead of falling back to the default.
-        "day": F.coalesce(F.day(week_day), F.when(week.found, 0), *year_first.numbers(4, 6), day),
+        "day": F.coalesce(F.day(week_day), F.when(week.found, 0), *long.numbers(4, 6), F.when(leads, third), day),
     }
 
 
-def _read_worded_date() -> dict[str, Column]:
-    """Month and weekday names, a day next to the month or written as ``3rd``, and a lone four-digit year."""
-    days = _Match("day_after_month").number(2), _Match("day_before_month").number(1), _Match("ordinal").number(1)
+def _read_worded_date(year_first: bool) -> dict[str, Column]:
+    """Month and weekday names, a day before or else after the month or written as ``3rd``, and a year."""
+    before, after, long_year = _Match("day_before_month"), _Match("day_after_month"), _Match("year").number(1)
+    leads = _year_leads(before[1], before[3], year_first) & long_year.isNull()
+    short_year = F.coalesce(F.when(leads, before.number(1)), before.number(3), after.number(3))
+    days = F.when(leads, before.number(3)), before.number(1), after.number(2), _Match("ordinal").number(1)
     return {
-        "year": _Match("year").number(1),
+        "year": F.coalesce(long_year, _full_year(short_year)),
         "month": _Match("month").name_number(1, MONTH_NAMES),
         "day": F.coalesce(*days),
         "weekday": _Match("weekday").name_number(1, WEEKDAY_NAMES) - 1,
     }
+
+
+def _year_leads(first: Column, last: Column, year_first: bool) -> Column:
+    """Whether the first rather than the last of a date's outer digits is its year."""
+    possible = (F.length(first) == 2) & (F.length(last) == 2) & (last <= "31")
+    return possible if year_first else possible & (first > "31")
+
+
+def _full_year(two_digits: Column) -> Column:
+    return 1969 + F.pmod(two_digits - 69, F.lit(100))

@@ -1,14 +1,14 @@
-"""Range and key-value literals as relational databases export them."""
+"""Range, key-value and composite literals as relational databases export them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwire.functions.clock import parse_time_text
-from haulwire.functions.columns import ColumnOrName, as_column, first_label
+from haulwire.functions.columns import ColumnOrName, as_column, first_label, let, with_columns_once
 
 RANGE, EMPTY, MALFORMED = "range", "empty", "malformed"
 
@@ -18,6 +18,8 @@ _RANGE = rf"\A([\[(]){_BOUND},{_BOUND}([\])])\z"
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _PAIR = rf"(?s)({_QUOTED}) *+=> *+({_QUOTED}|NULL)"
 
+_FIELD = r'(?:[^",()\\]++|\\.|"(?:[^"\\]++|\\.)*+")*+'
+
 
 def with_range(rows: DataFrame, text: str, parse_bound: Callable[[str], Column] = parse_time_text) -> DataFrame:
     """Parse literals like ``["2024-03-01 08:00:00",)`` into ``range_kind``, both bounds and the two brackets.
@@ -78,3 +80,34 @@ def explode_pairs(rows: DataFrame, ids: Sequence[str], text: str, key: str, valu
 def malformed_pair_lists(rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
     """The non-empty texts that :func:`explode_pairs` passes over, for reporting."""
     return rows.where((F.col(text) != "") & ~is_pair_list(text)).select(*ids, text)
+
+
+def composite_text(*fields: ColumnOrName) -> Column:
+    """A row literal such as ``(1,,"a b")``: null is nothing, and text that could be misread is quoted."""
+
+    def spelled(field: ColumnOrName) -> Column:
+        text = as_column(field).cast("string")
+        quoted = F.concat(F.lit('"'), F.regexp_replace(text, r'["\\]', "$0$0"), F.lit('"'))
+        return F.when(text.isNull(), "").when(text.rlike(r'["\\,()\s]|\A\z'), quoted).otherwise(text)
+
+    return F.concat(F.lit("("), F.concat_ws(",", *map(spelled, fields)), F.lit(")"))
+
+
+def with_composite(rows: DataFrame, text: str, fields: Mapping[str, str | Callable[[Column], Column]]) -> DataFrame:
+    """Decode row literals into ``fields``, each given with its SQL type or with a function that reads its text.
+
+    ``defect`` reports a literal that is malformed or has the wrong number of fields; its fields are then null. So is a
+    field that does not fit its type.
+    """
+    well_formed = F.col(text).rlike(rf"(?s)\A\({_FIELD}(?:,{_FIELD})*+\)\z")
+    tokens = F.when(well_formed, F.regexp_extract_all(text, F.lit(rf"(?s)[(,]({_FIELD})")))
+    fits = F.array_size("_tokens") == len(fields)
+
+    def field(place: int, kind: str | Callable[[Column], Column]) -> Column:
+        token = F.when(fits, F.nullif(F.col("_tokens")[place], F.lit("")))
+        value = F.regexp_replace(token, r'(?s)\A"|\\(.)|"(")|"', "$1$2")
+        return value.try_cast(kind) if isinstance(kind, str) else let(value, kind)
+
+    defect = first_label({"wrong_field_count": ~fits, MALFORMED: F.isnotnull(text) & F.isnull("_tokens")})
+    decoded = {name: field(place, kind) for place, (name, kind) in enumerate(fields.items())}
+    return with_columns_once(rows, {"_tokens": tokens}).withColumns({**decoded, "defect": defect}).drop("_tokens")

@@ -15,7 +15,8 @@ from haulwire.functions.numbers import finite, is_finite
 from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach
 from haulwire.operators.quantiles import bracket, interpolate, quantile_brackets, sorted_values
-from haulwire.operators.sizing import reusable
+from haulwire.operators.sizing import reusable, shuffle_width
+from haulwire.sources.storage import materialize
 
 # The usual rules for the number of equal bins, from the count, the span, the deviation and the interquartile range.
 BIN_COUNT_RULES = {
@@ -120,7 +121,7 @@ def histogram(rows: DataFrame, axes: Mapping[str, Axis], weight: str) -> DataFra
 
 
 def fitted_histograms(rows: DataFrame, keys: Sequence[str], value: str, rules: Sequence[str]) -> DataFrame:
-    """Per key and ``rule`` of ``BIN_COUNT_RULES``: the occupied bins of the finite values, with edges and counts."""
+    """Per key and ``rule`` of ``BIN_COUNT_RULES``: every bin of the finite values, empty or not, with its edges."""
     values = reusable(sorted_values(rows.select(*keys, finite(value).alias("x")), keys, "x"))
     n, shifted = F.sum("copies"), F.col("x") - F.col("low")
     quartiles = [interpolate(bracket("x", quarter, 4)) for quarter in (1, 3)]
@@ -139,9 +140,19 @@ def fitted_histograms(rows: DataFrame, keys: Sequence[str], value: str, rules: S
         for rule in rules
         for part in (F.lit(rule), F.expr(f"greatest(ceil(round({BIN_COUNT_RULES[rule]}, 9)), 1)"))
     )
-    grids = figures.select(*keys, "low", "span", F.stack(F.lit(len(rules)), *counts).alias("rule", "bins"))
+    grids = materialize(figures.select(*keys, "low", "span", F.stack(F.lit(len(rules)), *counts).alias("rule", "bins")))
     bin_no = F.least(F.zeroifnull(F.floor(F.try_divide(shifted, "span") * F.col("bins"))), F.col("bins") - 1)
     placed = attach(values, grids, keys, match_nulls=True, hot=largest).withColumn("bin_no", bin_no)
-    occupied = placed.groupBy(*grids.columns, "bin_no").agg(n.alias("row_count"))
+    entries = placed.select(*grids.columns, "bin_no", "copies").unionByName(_empty_bins(grids))
+    counted = entries.groupBy(*grids.columns, "bin_no").agg(n.alias("row_count"))
     edges = ["low + span * bin_no / bins AS lower_edge", "low + span * (bin_no + 1) / bins AS upper_edge"]
-    return occupied.selectExpr(*keys, "rule", "bins", "bin_no", *edges, "row_count")
+    return counted.selectExpr(*keys, "rule", "bins", "bin_no", *edges, "row_count")
+
+
+def _empty_bins(grids: DataFrame, stretch: int = 100_000) -> DataFrame:
+    """A far outlier can make a rule ask for very many bins, so they are listed in stretches, by many tasks."""
+    last = F.col("bins") - 1
+    stretches = grids.withColumn("bin_no", F.explode(F.sequence(F.lit(0), last, F.lit(stretch))))
+    numbers = F.explode(F.sequence("bin_no", F.least(F.col("bin_no") + stretch - 1, last)))
+    spread = stretches.repartition(shuffle_width(grids), *stretches.columns)
+    return spread.withColumn("bin_no", numbers).withColumn("copies", F.lit(0))

@@ -7,6 +7,7 @@ the row: every pass and every retried task agrees on it, and no result depends o
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -31,6 +32,9 @@ MIN_BLOCK_ROWS = 20_000
 MAX_BLOCK_ROWS = 4_000_000
 MAX_CUTS = 50_000
 SAMPLES_PER_BLOCK = 20
+ROWS_PER_GRID_CELL = 16
+# So many blocks make a grid too small to matter.
+_FEW_BLOCKS = 256
 
 _EXACT_JSON = {
     "timeZone": "UTC",
@@ -48,7 +52,7 @@ class Point(NamedTuple):
 
 @dataclass(frozen=True)
 class Cuts:
-    """At most ``MAX_CUTS`` sorted points."""
+    """Sorted points: at most ``MAX_CUTS``, or one for every ``MAX_BLOCK_ROWS`` rows where that is more."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -115,8 +119,9 @@ def _block_count(rows: DataFrame, row_count: int, keyed: bool) -> int:
     """A few blocks per shuffle task, within the bounds on block size. A table without keys is always spread."""
     width = shuffle_width(rows)
     least_rows = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
-    blocks = max(min(4 * width, row_count // least_rows), row_count // MAX_BLOCK_ROWS, 0 if keyed else width)
-    return min(blocks, row_count, MAX_CUTS)
+    wanted = max(min(4 * width, row_count // least_rows), 0 if keyed else width)
+    affordable = min(max(math.isqrt(row_count // ROWS_PER_GRID_CELL), _FEW_BLOCKS), MAX_CUTS)
+    return min(max(min(wanted, affordable), row_count // MAX_BLOCK_ROWS), row_count)
 
 
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -129,15 +134,17 @@ def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(terms(keys).alias("key"), terms(order).alias("at"))
 
 
-def complete_grid(cells: DataFrame, keys: Sequence[str], row: str, column: str, amount: str) -> DataFrame:
+def complete_grid(cells: DataFrame, keys: Sequence[str], row: str, column: str, *amounts: str) -> DataFrame:
     """Fill each key's grid of two block numberings with zeros, so that prefix sums can run along both of its sides.
 
-    Every ``row`` that occurs gets every ``column`` from the key's first to its last. Both are bounded in number.
+    Every ``row`` that occurs gets every ``column`` from the key's first to its last. Blocks are few enough that a
+    large table's grid has at most one cell for every ``ROWS_PER_GRID_CELL`` rows.
     """
     whole_grid = Window.partitionBy(*keys)
     strips = cells.groupBy(*keys, row).agg(F.min(column).alias("_first"), F.max(column).alias("_last"))
     spanned = strips.withColumns({"_first": F.min("_first").over(whole_grid), "_last": F.max("_last").over(whole_grid)})
     # Adaptive execution would leave the few strips in one task, not knowing how much they are about to grow.
     spread = spanned.repartition(shuffle_width(cells), *keys, row)
-    zeros = spread.select(*keys, row, F.explode(F.sequence("_first", "_last")).alias(column), F.lit(0).alias(amount))
-    return cells.unionByName(zeros).groupBy(*keys, row, column).agg(F.sum(amount).alias(amount))
+    zeros = spread.select(*keys, row, F.explode(F.sequence("_first", "_last")).alias(column))
+    totals = (F.zeroifnull(F.sum(amount)).alias(amount) for amount in amounts)
+    return cells.unionByName(zeros, allowMissingColumns=True).groupBy(*keys, row, column).agg(*totals)

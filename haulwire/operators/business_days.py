@@ -20,6 +20,7 @@ from haulwire.functions.clock import HOUR, floor_div, micros, micros_of_day, plu
 from haulwire.functions.columns import ColumnOrName
 from haulwire.functions.numbers import clip
 from haulwire.operators.lookups import attach
+from haulwire.operators.sizing import broadcast_if_tiny
 
 # Observances: by how many days a holiday moves when it falls on each weekday.
 NEAREST_WORKDAY = {SATURDAY: -1, SUNDAY: 1}
@@ -63,6 +64,7 @@ US_FEDERAL_HOLIDAYS = (
     Holiday("Thanksgiving", 11, 22, on_or_after(THURSDAY)),
     Holiday("Christmas Day", 12, 25, NEAREST_WORKDAY),
 )
+MAX_BROADCAST_DAYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,8 @@ class BusinessCalendar:
     def table(self, spark: SparkSession, first: date, last: date, reach: int = 0) -> DataFrame:
         """Each ``day`` to ``reach`` business days beyond both ends, with ``is_business_day`` and those ``elapsed``.
 
-        Its size follows the span of dates, never the number of rows that use it, so it is marked for broadcast.
+        Its size follows the span of dates, never the number of rows that use it. It is marked for broadcast unless
+        a stray date makes it longer than ``MAX_BROADCAST_DAYS``.
         """
         margin = 2 + reach // 50
         holidays = [day for rule in self.holidays for day in rule.dates(first.year - margin, last.year + margin)]
@@ -84,8 +87,8 @@ class BusinessCalendar:
         days = np.arange(start, np.busday_offset(last, reach, roll="forward", busdaycal=rules) + 1)
         is_open = np.is_busday(days, busdaycal=rules)
         elapsed = (np.cumsum(is_open) - is_open).astype(np.int32)
-        table = pa.table({"day": days, "is_business_day": is_open, "elapsed": elapsed})
-        return F.broadcast(spark.createDataFrame(table))
+        table = spark.createDataFrame(pa.table({"day": days, "is_business_day": is_open, "elapsed": elapsed}))
+        return F.broadcast(table) if len(days) <= MAX_BROADCAST_DAYS else table
 
     def covering(self, rows: DataFrame, days: Sequence[ColumnOrName], reach: int = 0) -> DataFrame:
         """The :meth:`table` for the span of the given date columns."""
@@ -104,7 +107,7 @@ class BusinessCalendar:
         due = calendar.where("is_business_day").selectExpr(f"elapsed - ({due_after}) AS elapsed", "day AS due_day")
         starts = calendar.join(due, "elapsed").withColumnsRenamed({"day": start, "elapsed": "_at_start"})
         ends = calendar.select(F.col("day").alias(end), F.col("elapsed").alias("_at_end"))
-        counted = attach(attach(rows, F.broadcast(starts), [start]), ends, [end])
+        counted = attach(attach(rows, broadcast_if_tiny(starts), [start]), ends, [end])
         business_days = (F.col("_at_end") - F.col("_at_start")).alias("business_days")
         return counted.select(*rows.columns, "is_business_day", business_days, "due_day")
 

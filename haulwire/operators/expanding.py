@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
+from haulwire.functions.columns import any_of
+from haulwire.functions.vectors import from_matrix
 from haulwire.operators.block_tasks import map_blocks
 from haulwire.operators.blocks import BLOCK, CUT_GROUP, complete_grid
 from haulwire.operators.quantiles import bracket_of, interpolate
@@ -55,34 +58,41 @@ def _merge_moments(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
 def expanding_quantile(
     series: Series, value: Column, share: Fraction, name: str, interpolation: str = "linear"
 ) -> DataFrame:
-    """Add ``name``: the exact quantile of the finite ``value`` of this and all earlier rows.
+    """Add ``name``: the exact quantile of the finite ``value`` of this and all earlier rows."""
+    solved = expanding_brackets(series, value, F.lit(1), {name: share})
+    return solved.select(*series.columns, interpolate(name, interpolation).alias(name))
 
-    While a block is read, the quantile can pass at most as many earlier values as the block has rows. Each block is
-    lent just those, and the number of earlier values below and above them, and is then solved on its own.
+
+def expanding_brackets(series: Series, value: Column, copies: Column, shares: Mapping[str, Fraction]) -> DataFrame:
+    """Add the ``_size`` of the values up to each row and their :func:`~haulwire.operators.quantiles.bracket` per share.
+
+    A row adds ``copies`` of its value, which is 1, 0, or -1 to take an earlier one out again. While a block is read, a
+    quantile can pass at most as many earlier values as the block has rows. Each block is lent just those, and the
+    number of earlier values in between, and is then solved on its own.
     """
-    own = {"_value": value.cast("double"), "_copies": value.isNotNull().cast("bigint"), BORROWED: F.lit(False)}
-    rows = series.rows.withColumns(own)
+    copies = F.when(value.isNotNull(), copies).otherwise(0).cast("bigint")
+    own = {"_value": value.cast("double"), "_copies": copies, BORROWED: F.lit(False)}
+    rows, fractions = series.rows.withColumns(own), list(shares.values())
     if series.cuts:
-        rows = rows.unionByName(_lent_values(series, value, float(share)), allowMissingColumns=True)
+        lent = _lent_values(series.cut_rows.withColumns(own), series.keys, fractions)
+        rows = rows.unionByName(lent, allowMissingColumns=True)
 
     def solve(table: pa.Table, opens: np.ndarray) -> pa.Table:
-        values, copies = table["_value"].fill_null(0.0).to_numpy(), table["_copies"].to_numpy()
+        values, weights = table["_value"].fill_null(0.0).to_numpy(), table["_copies"].to_numpy()
         ends = np.arange(len(table)) + 1
         starts = np.maximum.accumulate(np.where(opens, ends - 1, 0))
-        totals = np.concatenate([[0], np.cumsum(copies)])
+        totals = np.concatenate([[0], np.cumsum(weights)])
         sizes = totals[ends] - totals[starts]
-        scaled = (sizes - 1) * share.numerator
-        ranks = np.stack([scaled // share.denominator, -(-scaled // share.denominator)])
-        lower, higher = kth_smallest(values, copies, starts, ends, ranks)
-        solved = table.drop_columns(["_value", "_copies", BORROWED])
-        for part, numbers in {"_size": sizes, "_lower": lower, "_higher": higher}.items():
-            solved = solved.append_column(part, pa.array(numbers))
-        return solved.filter(~table[BORROWED].to_numpy())
+        ranks = [sign * (sign * (sizes - 1) * q.numerator // q.denominator) for q in fractions for sign in (1, -1)]
+        found = from_matrix(kth_smallest(values, weights, starts, ends, np.stack(ranks)).T)
+        solved = table.drop_columns(["_value", "_copies", BORROWED]).append_column("_size", pa.array(sizes))
+        return solved.append_column("_found", found).filter(~table[BORROWED].to_numpy())
 
-    added = [F.col("_copies").alias("_size"), F.col("_value").alias("_lower"), F.col("_value").alias("_higher")]
-    solved = map_blocks(series, rows, [*series.columns, *own], solve, rows.select(*series.columns, *added).schema)
-    around = bracket_of(F.col("_lower"), F.col("_higher"), F.col("_size"), share)
-    return solved.select(*series.columns, F.when(F.col("_size") > 0, interpolate(around, interpolation)).alias(name))
+    schema = rows.select(*series.columns).schema.add("_size", "long").add("_found", ArrayType(DoubleType()))
+    solved = map_blocks(series, rows, [*series.columns, *own], solve, schema)
+    size, found = F.col("_size"), F.col("_found")
+    brackets = (F.when(size > 0, bracket_of(found[2 * i], found[2 * i + 1], size, q)) for i, q in enumerate(fractions))
+    return solved.withColumns(dict(zip(shares, brackets))).drop("_found")
 
 
 def kth_smallest(
@@ -102,39 +112,38 @@ def kth_smallest(
     return distinct[np.minimum(found, len(distinct) - 1)]
 
 
-def _lent_values(series: Series, value: Column, share: float) -> DataFrame:
-    """For each block, the ``_copies`` of the earlier values within its reach; those beyond it count as infinite.
+def _lent_values(cut_rows: DataFrame, keys: Sequence[str], shares: Sequence[Fraction]) -> DataFrame:
+    """For each block, the ``_copies`` of the earlier values within its reach; a band beyond it is one lump.
 
     The rows have no order columns and so sort ahead of the block's own.
     """
-    group = [*series.keys, "_series"]
-    sources = series.cut_rows.withColumnsRenamed({CUT_GROUP: "_series", BLOCK: "_source"})
-    distinct = sources.groupBy(*group, "_source", value.cast("double").alias("_value"))
-    tallies = materialize(distinct.agg(F.count(value).alias("_copies")))
+    group, copies = [*keys, "_series"], F.sum("_copies").alias("_copies")
+    sources = cut_rows.withColumnsRenamed({CUT_GROUP: "_series", BLOCK: "_source"})
+    moves = F.sum(F.abs("_copies")).alias("_moves")
+    tallies = materialize(sources.groupBy(*group, "_source", "_value").agg(copies, moves))
     # Without keys, even a small table is cut. That matters here, because a band is copied to many blocks.
     banded = Series(tallies, [], ["_series", "_value"]).rows.withColumnRenamed(BLOCK, "_band")
-    cells = materialize(banded.groupBy(*group, "_band", "_source").agg(F.sum("_copies").alias("_copies")))
-    grid = materialize(_bands_seen_from_each_block(cells, group, share))
+    totals = copies, F.sum("_moves").alias("_moves"), F.min("_value").alias("_value")
+    cells = materialize(banded.groupBy(*group, "_band", "_source").agg(*totals))
+    grid = materialize(_bands_seen_from_each_block(cells, group, shares))
 
-    beyond_reach = grid.where(F.col("_side") != 0).withColumn("_value", F.col("_side") * math.inf)
-    borrowers = grid.where(F.col("_side") == 0).groupBy("_series", "_band").agg(F.collect_list(BLOCK).alias("_blocks"))
+    borrowers = grid.where("_in_reach").groupBy("_series", "_band").agg(F.collect_list(BLOCK).alias("_blocks"))
     # Most blocks ask for the same band. Joining by band and source spreads that band's copying over many tasks.
     requests = cells.select("_series", "_band", "_source").join(borrowers, ["_series", "_band"])
     offered = banded.join(requests, ["_series", "_band", "_source"]).withColumn(BLOCK, F.explode("_blocks"))
+    beyond_reach = grid.where("NOT _in_reach")
     lent = offered.where(F.col("_source") < F.col(BLOCK)).unionByName(beyond_reach, allowMissingColumns=True)
-    return lent.groupBy(*series.keys, BLOCK, "_value").agg(
-        F.sum("_copies").alias("_copies"), F.lit(True).alias(BORROWED)
-    )
+    return lent.groupBy(*keys, BLOCK, "_value").agg(copies, F.lit(True).alias(BORROWED)).where("_copies != 0")
 
 
-def _bands_seen_from_each_block(cells: DataFrame, group: list[str], share: float) -> DataFrame:
-    """Per block and band of values: the earlier ``_copies``, and whether they are below (-1) or above (1) its reach."""
-    own = cells.withColumnsRenamed({"_source": BLOCK, "_copies": "_own"})
-    grid = complete_grid(own, group, "_band", BLOCK, "_own")
+def _bands_seen_from_each_block(cells: DataFrame, group: list[str], shares: Sequence[Fraction]) -> DataFrame:
+    """Per block and band of values: the earlier ``_copies``, the band's least ``_value`` and if it is ``_in_reach``."""
+    grid = complete_grid(cells.withColumnRenamed("_source", BLOCK), group, "_band", BLOCK, "_copies", "_moves")
+    least = cells.groupBy("_series", "_band").agg(F.min("_value").alias("_value"))
     earlier_blocks = Window.partitionBy("_series", "_band").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    block = Window.partitionBy(BLOCK)
-    through = F.sum("_copies").over(block.orderBy("_band"))
-    centre, reach = share * F.sum("_copies").over(block), F.sum("_own").over(block) + 2
-    side = F.when(through < centre - reach, -1).when(through - F.col("_copies") > centre + reach, 1).otherwise(0)
-    counted = grid.withColumn("_copies", F.zeroifnull(F.sum("_own").over(earlier_blocks)))
-    return counted.withColumn("_side", side).where(F.col("_copies") > 0)
+    block, copies = Window.partitionBy(BLOCK), F.sum("_copies")
+    through, reach = copies.over(block.orderBy("_band")), F.sum("_moves").over(block) + 2
+    centres = (float(share) * copies.over(block) for share in shares)
+    in_reach = any_of((through >= at - reach) & (through - F.col("_copies") <= at + reach) for at in centres)
+    counted = grid.join(least, ["_series", "_band"]).withColumn("_copies", F.zeroifnull(copies.over(earlier_blocks)))
+    return counted.withColumn("_in_reach", in_reach).where(F.col("_copies") > 0)

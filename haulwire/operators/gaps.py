@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import Literal
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwire.operators.block_tasks import closes, map_blocks
 from haulwire.operators.lookups import attach
-from haulwire.operators.measures import Count, Extent, Nearest, count_rows
-from haulwire.operators.series import BORROWED, Series
+from haulwire.operators.measures import Count, Extent, Nearest, count_rows, shifted
+from haulwire.operators.scans import scan
+from haulwire.operators.series import Series
+from haulwire.operators.sizing import reusable
 
-# A knot's pull on a spline at least halves with each knot in between. Beyond this many it is 2^-96, which is far
-# below the 2^-53 of a double, so a block solved with such margins equals the spline through the whole series.
-SPLINE_MARGIN = 96
 # A gap is joined with its piece of the spline in stretches of this many rows, so that a huge one is spread out.
 GAP_STRETCH = 1000
-# One piece of a spline: where it starts and ends, and its coefficients by rising power.
-_PIECE = ("_from", "_to", "_c0", "_c1", "_c2", "_c3")
 
 
 def with_known_neighbours(series: Series, value: Column, **axes: Column) -> DataFrame:
@@ -79,76 +76,91 @@ def monotone_gaps(series: Series, value: Column, name: str) -> DataFrame:
         _outer_left=Nearest(F.when(value.isNotNull(), left)),
         _outer_right=Nearest(F.when(value.isNotNull(), right), Extent.ONWARD),
     )
-    width = right["x"] - left["x"]
-    secant = (right["y"] - left["y"]) / width
+    width, secant = _interval(left, right)
 
     def slope(near: Column, far: Column) -> Column:
         outer_width, outer = F.abs(far["x"] - near["x"]), (far["y"] - near["y"]) / (far["x"] - near["x"])
         mean = 3 * (width + outer_width) / ((2 * width + outer_width) / outer + (width + 2 * outer_width) / secant)
         return F.when(far.isNull(), secant).when(secant * outer > 0, mean).otherwise(0.0)
 
-    share = (F.col("_x") - left["x"]) / width
-    start, end = slope(left, F.col("_outer_left")) - secant, slope(right, F.col("_outer_right")) - secant
-    cubic = left["y"] + width * share * (secant + (1 - share) * ((1 - share) * start - share * end))
+    cubic = _hermite(left, right, slope(left, F.col("_outer_left")), slope(right, F.col("_outer_right")))
     return rows.where(value.isNull() & left.isNotNull() & right.isNotNull()).select(*series.columns, cubic.alias(name))
 
 
 def spline_gaps(series: Series, value: Column, name: str) -> DataFrame:
     """The rows of the inner gaps, with ``name``: the not-a-knot cubic spline over row positions.
 
-    Series with fewer than four known values give no rows.
+    Series with fewer than four known values give no rows. The equations of a whole series are solved together, in
+    two scans, so every known value has its say however the series is cut.
     """
     numbered = series.extend(_x=count_rows(), _knot=Count(value), _knots=Count(value, Extent.ALL))
-    usable = numbered.where(F.col("_knots") >= 4)
-    knots = usable.where(value.isNotNull())
-    padded = knots.with_margins(SPLINE_MARGIN, SPLINE_MARGIN).withColumn("_y", value.cast("double"))
-    coefficients = [F.lit(None).cast("double").alias(part) for part in _PIECE]
-    schema = padded.select(*series.keys, "_knot", *coefficients).schema
-    pieces = map_blocks(knots, padded, [*series.keys, "_knot", "_x", "_y", BORROWED], _cubic_pieces, schema)
-
-    own, first, last = (F.floor(F.col(position) / GAP_STRETCH) for position in ("_x", "_from", "_to"))
-    gaps = usable.rows.where(value.isNull()).withColumn("_stretch", own)
-    stretches = pieces.withColumn("_stretch", F.explode(F.sequence(first, last)))
-    cubic = F.expr("_c0 + (_x - _from) * (_c1 + (_x - _from) * (_c2 + (_x - _from) * _c3))")
+    usable = reusable(numbered.rows.where(F.col("_knots") >= 4).select(*numbered.columns))
+    point = F.struct(F.col("_x").cast("double").alias("x"), value.cast("double").alias("y")).alias("_point")
+    solved = _with_slopes(usable.where(value.isNotNull()).select(*series.keys, "_knot", point), series.keys)
+
+    own, first, last = (F.floor(F.col(position) / GAP_STRETCH) for position in ("_x", "_point.x", "_next.x"))
+    stretches = solved.where("_next.x > _point.x + 1").withColumn("_stretch", F.explode(F.sequence(first, last)))
+    gaps = usable.where(value.isNull()).withColumn("_stretch", own)
     filled = attach(gaps, stretches, [*series.keys, "_knot", "_stretch"], "inner", match_nulls=True)
+    cubic = _hermite(F.col("_point"), F.col("_next"), F.col("_slopes")[0], F.col("_slopes")[1])
     return filled.select(*series.columns, cubic.alias(name))
 
 
-def _cubic_pieces(knots: pa.Table, opens: np.ndarray) -> pa.Table:
-    """The cubic that starts at each of a block's own knots that is followed by a gap."""
-    x, y, last = knots["_x"].to_numpy().astype(np.float64), knots["_y"].to_numpy(), closes(opens)
-    width = np.where(last, 1.0, np.roll(x, -1) - x)
-    secant = (np.roll(y, -1) - y) / width
-    slope = _spline_slopes(width, secant, opens, last)
-    bend = (slope + np.roll(slope, -1) - 2 * secant) / width
-    coefficients = (x, x + width, y, slope, (secant - slope) / width - bend, bend / width)
-    wanted = (width > 1) & ~knots[BORROWED].to_numpy()
-    pieces = knots.drop_columns(["_x", "_y", BORROWED]).filter(wanted)
-    for part, values in zip(_PIECE, coefficients):
-        pieces = pieces.append_column(part, pa.array(values[wanted]))
-    return pieces
-
-
-def _spline_slopes(width: np.ndarray, secant: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Solve the tridiagonal equations for the slope at each knot; runs of knots are not coupled to each other."""
-
-    def end_equation(outer: int, inner: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Not-a-knot, from the two intervals at an end: factors of its own and the next slope, and the right side."""
-        near, far = np.roll(width, outer), np.roll(width, inner)
-        weighted = (3 * near + 2 * far) * far * np.roll(secant, outer) + near * near * np.roll(secant, inner)
-        return far, near + far, weighted / (near + far)
-
-    width_before = np.roll(width, 1)
-    start, end = end_equation(0, -1), end_equation(1, 2)
-    lower = np.select([first, last], [0.0, end[1]], width).tolist()
-    middle = np.select([first, last], [start[0], end[0]], 2 * (width_before + width)).tolist()
-    upper = np.select([first, last], [start[1], 0.0], width_before).tolist()
-    inner_side = 3 * (width * np.roll(secant, 1) + width_before * secant)
-    slopes = np.select([first, last], [start[2], end[2]], inner_side).tolist()
-    for row in np.flatnonzero(~first).tolist():
-        factor = lower[row] / middle[row - 1]
-        middle[row] -= factor * upper[row - 1]
-        slopes[row] -= factor * slopes[row - 1]
-    for row in reversed(range(len(slopes))):
-        slopes[row] = (slopes[row] - (upper[row] * slopes[row + 1] if upper[row] else 0.0)) / middle[row]
-    return np.array(slopes)
+def _hermite(left: Column, right: Column, left_slope: Column, right_slope: Column) -> Column:
+    """The cubic between two points that has these slopes there, at the position ``_x``."""
+    width, secant = _interval(left, right)
+    share, start, end = (F.col("_x") - left["x"]) / width, left_slope - secant, right_slope - secant
+    return left["y"] + width * share * (secant + (1 - share) * ((1 - share) * start - share * end))
+
+
+def _interval(left: Column, right: Column) -> tuple[Column, Column]:
+    """The width and the secant between two points."""
+    return right["x"] - left["x"], (right["y"] - left["y"]) / (right["x"] - left["x"])
+
+
+def _with_slopes(knots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``_next`` point and ``_slopes``, which begins with the spline's slope here and there."""
+    steps = {"_second_last": 2, "_last": 1, "_next": -1, "_second_next": -2}
+    linked = Series(knots, keys, ["_knot"]).extend(**{name: shifted("_point", step) for name, step in steps.items()})
+    points = map(F.col, ("_second_last", "_last", "_point", "_next", "_second_next"))
+    equation = _slope_equation(*(_interval(*ends) for ends in pairwise(points)))
+    reduced = scan(linked, "_ends", F.flatten(F.array_repeat(equation, 2)), _join_runs)
+    # With all earlier knots eliminated, each slope depends on the next one alone.
+    link = F.array(F.col("_ends")[3], F.lit(0.0), F.col("_ends")[5], F.lit(1.0)).alias("_link")
+    backwards = Series(reusable(reduced.select(*knots.columns, "_next", link)), keys, [-F.col("_knot")])
+    return scan(backwards, "_slopes", F.col("_link"), _substitute)
+
+
+def _slope_equation(*intervals: tuple[Column, Column]) -> Column:
+    """A knot's slope as a constant and factors of the slopes before and after it, from the intervals around it."""
+    outer_left, left, right, outer_right = intervals
+
+    def not_a_knot(near: tuple[Column, Column], far: tuple[Column, Column]) -> tuple[Column, Column]:
+        (width, secant), (far_width, far_secant) = near, far
+        weighted = (3 * width + 2 * far_width) * far_width * secant + width * width * far_secant
+        return weighted / (width + far_width) / far_width, -(width + far_width) / far_width
+
+    (start, on_next), (end, on_last), zero = not_a_knot(right, outer_right), not_a_knot(left, outer_left), F.lit(0.0)
+    inner = (3 * (right[0] * left[1] + left[0] * right[1]), -right[0], -left[0])
+    return (
+        F.when(left[0].isNull(), F.array(start, zero, on_next))
+        .when(right[0].isNull(), F.array(end, on_last, zero))
+        .otherwise(F.array(*(term / (2 * (left[0] + right[0])) for term in inner)))
+    )
+
+
+def _join_runs(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """A run of knots is the equations of its first and last slope in those around it. Solve for the two that meet."""
+    (first, first_before, first_after), (last, last_before, last_after) = earlier.T[:3], later.T[3:]
+    (left, left_before, left_after), (right, right_before, right_after) = earlier.T[3:], later.T[:3]
+    pivot = 1 - left_after * right_before
+    solved_left = np.stack([left + left_after * right, left_before, left_after * right_after]) / pivot
+    solved_right = np.stack([right + right_before * left, right_before * left_before, right_after]) / pivot
+    nothing = np.zeros_like(first)
+    opening = np.stack([first, first_before, nothing]) + first_after * solved_right
+    return np.vstack([opening, np.stack([last, nothing, last_after]) + last_before * solved_left]).T
+
+
+def _substitute(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """A state is two slopes as their constants, then their factors of the slope with which the run was entered."""
+    return np.hstack([later[:, :2] + later[:, 2:] * earlier[:, :1], later[:, 2:] * earlier[:, 2:3]])

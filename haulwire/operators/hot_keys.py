@@ -22,8 +22,6 @@ _log = logging.getLogger(__name__)
 
 SALT = "_salt"
 
-# Any key beyond these holds less than a thousandth of the rows. It is joined like an ordinary one.
-MAX_HOT_KEYS = 1000
 _SAMPLE_BYTES_PER_TASK = 256 * 1024
 _PIECES_PER_TASK = 16
 
@@ -73,7 +71,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> HotKe
     width = shuffle_width(rows)
     fraction = min(1.0, width * _SAMPLE_BYTES_PER_TASK / max(input_bytes(rows), 1))
     sample = rows.sample(fraction=fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
-    commonest = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1)
+    # Fewer than two keys per task can each fill more than half of one; the rollup adds the total.
+    commonest = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(2 * width + 1)
     counts = dict(commonest.collect())
     total = counts.pop(None, 0)
     hashes_by_pieces = defaultdict(list)

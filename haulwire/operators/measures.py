@@ -110,16 +110,17 @@ def count_rows(condition: Column | None = None, extent: Extent = Extent.THROUGH)
 
 
 class Product(Running):
-    """The product of the values."""
+    """The product of the values, exactly 0 with a zero among them even after an overflow."""
 
     def over(self, value: Column, window: WindowSpec) -> Column:
-        return F.product(value).over(window)
+        return F.when(F.bool_or(value == 0).over(window), 0.0).otherwise(F.product(value).over(window))
 
     def summary(self, value: Column, order: Column) -> Column:
-        return F.product(value)
+        return F.when(F.bool_or(value == 0), 0.0).otherwise(F.product(value))
 
     def combine(self, own_block: Column, other_blocks: Column) -> Column:
-        return F.coalesce(own_block * other_blocks, own_block, other_blocks)
+        zero = F.when((own_block == 0) | (other_blocks == 0), 0.0)
+        return F.coalesce(zero, own_block * other_blocks, own_block, other_blocks)
 
 
 class Min(Running):

@@ -26,42 +26,49 @@ def correlation_factors(rows: DataFrame, keys: Sequence[str], columns: Sequence[
     """Per key, from the ``n`` rows that are finite in all ``columns``: ``means``, ``deviations`` and correlations.
 
     The correlation matrix is given by its ``rank``, ``determinant``, falling ``eigenvalues`` and flattened
-    pseudo-``inverse``. Keys in which a column is constant are left out.
+    pseudo-``inverse``. The columns that are ``constant`` for a key are named, and take no part: they
+    have zeros in the matrix, and the determinant and the eigenvalues are those of the others.
     """
     width = len(columns)
 
     @F.arrow_udf(_FACTORS)
     def factor(covariances: pa.Array) -> pa.Array:
         matrices = to_matrix(covariances).reshape(-1, width, width)
-        scales = np.sqrt(np.einsum("kii->ki", matrices))
+        variances = np.einsum("kii->ki", matrices)
+        scales, varying = np.sqrt(np.where(variances > 0, variances, 1.0)), np.count_nonzero(variances, axis=1)
         values, vectors = np.linalg.eigh(matrices / scales[:, :, None] / scales[:, None, :])
         values = np.where(values > RANK_TOLERANCE * values[:, -1:], values, 0.0)
         reciprocals = np.divide(1, values, out=np.zeros_like(values), where=values > 0)
         inverses = np.einsum("kie,ke,kje->kij", vectors, reciprocals, vectors).reshape(-1, width * width)
+        counted = np.arange(width) < varying[:, None]
         parts = {
             "rank": pa.array(np.count_nonzero(values, axis=1), pa.int32()),
-            "determinant": pa.array(values.prod(axis=1)),
-            "eigenvalues": from_matrix(values[:, ::-1]),
+            "determinant": pa.array(values[:, ::-1].prod(axis=1, where=counted)),
+            "eigenvalues": pa.ListArray.from_arrays(np.append(0, np.cumsum(varying)), values[:, ::-1][counted]),
             "inverse": from_matrix(inverses),
         }
         return pa.StructArray.from_arrays(list(parts.values()), list(parts))
 
+    def covariance(first: str, second: str) -> Column:
+        return F.when(varies(first) & varies(second), F.covar_samp(first, second)).otherwise(0.0)
+
     numbers = rows.select(*keys, *(F.col(name).cast("double") for name in columns))
     groups = numbers.where(all_of(map(is_finite, columns))).groupBy(*keys)
     moments = groups.agg(
         F.count("*").alias("n"),
         F.array(*map(F.avg, columns)).alias("means"),
         F.array(*map(F.stddev_samp, columns)).alias("deviations"),
-        F.array(*(F.covar_samp(*sorted(pair)) for pair in product(columns, repeat=2))).alias("covariances"),
-        all_of(map(varies, columns)).alias("all_vary"),
+        F.array(*(covariance(*sorted(pair)) for pair in product(columns, repeat=2))).alias("covariances"),
+        F.array_compact(F.array(*(F.when(~varies(name), name) for name in columns))).alias("constant"),
     )
-    factored = moments.where("all_vary").withColumn("factors", factor("covariances"))
-    return factored.select(*keys, "n", "means", "deviations", "factors.*")
+    factored = moments.withColumn("factors", factor("covariances"))
+    return factored.select(*keys, "n", "means", "deviations", "factors.*", "constant")
 
 
 def mahalanobis(columns: Sequence[str]) -> Column:
     """On rows joined with their :func:`correlation_factors`: how many deviations they lie from their group's centre."""
-    scores = F.array(*((F.col(name) - F.col("means")[i]) / F.col("deviations")[i] for i, name in enumerate(columns)))
+    offsets = (F.col(name) - F.col("means")[i] for i, name in enumerate(columns))
+    scores = F.array(*(F.zeroifnull(F.try_divide(offset, F.col("deviations")[i])) for i, offset in enumerate(offsets)))
 
     def outer_square(vector: Column) -> Column:
         return F.array(*(vector[i] * vector[j] for i, j in product(range(len(columns)), repeat=2)))

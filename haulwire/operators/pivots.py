@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from haulwire.operators.lookups import attach
 from haulwire.operators.measures import Extent, Sum, count_rows
 from haulwire.operators.series import Series
+from haulwire.operators.sizing import shuffle_width
 from haulwire.sources.storage import materialize
 from haulwire.sources.tables import literal_rows
 
@@ -54,6 +55,7 @@ def crosstab(rows: DataFrame, index: str, column: str) -> DataFrame:
     )
     width = column_totals.agg(F.count("*")).scalar()
     index_totals = cells.groupBy(index).agg(F.sum("row_count").alias("index_total")).withColumn("_width", width)
-    grid = index_totals.withColumn("_column_no", F.explode(F.sequence(F.lit(1), "_width")))
+    spread = index_totals.repartition(shuffle_width(rows), index)
+    grid = spread.withColumn("_column_no", F.explode(F.sequence(F.lit(1), "_width")))
     filled = attach(grid, columns, ["_column_no"]).join(cells, [index, column], "left").fillna(0, ["row_count"])
     return filled.select(index, column, "row_count", "index_total", "column_total", "grand_total")

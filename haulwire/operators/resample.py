@@ -9,12 +9,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulwire.functions.calendars import period_end
 from haulwire.functions.clock import floor_div, micros, utc_date
 from haulwire.operators.lookups import last_per_key
 from haulwire.operators.measures import shifted
 from haulwire.operators.series import Series
 from haulwire.operators.sizing import reusable
 
+_PERIOD_LENGTHS = {"day": "1 DAY", "month": "1 MONTH", "quarter": "3 MONTHS", "year": "1 YEAR"}
+
 
 @dataclass(frozen=True)
 class Frequency:
@@ -106,3 +109,23 @@ def upsample(rows: DataFrame, keys: Sequence[str], time: str, value: str, tie_br
         F.when(exact, F.col("known_after")).otherwise(F.col("_previous")).alias("known_before"),
         "known_after",
     )
+
+
+def refine_periods(totals: DataFrame, keys: Sequence[str], start: str, value: str, coarse: str, fine: str) -> DataFrame:
+    """Every ``fine`` period from each key's first ``coarse`` one to its last, both named by their first day ``start``.
+
+    A coarse period's ``value`` is ``at_start`` of its first fine period and ``at_end`` of its last; elsewhere both are
+    null. The periods are day, month, quarter and year.
+    """
+    periods = list(_PERIOD_LENGTHS)
+    if periods.index(fine) >= periods.index(coarse):
+        raise ValueError(f"a {fine} is not finer than a {coarse}")
+    last_day = period_end(start, coarse)
+    placed = {"at_start": F.col(start), "at_end": last_day if fine == "day" else F.trunc(last_day, fine)}
+    spans = totals.groupBy(*keys).agg(F.min(start).alias("_first"), F.max(last_day).alias("_last"))
+    every_period = F.sequence("_first", "_last", F.expr(f"INTERVAL {_PERIOD_LENGTHS[fine]}"))
+    grid = spans.select(*keys, F.explode(every_period).alias(start))
+    for name, day in placed.items():
+        marks = totals.select(*keys, day.alias(start), F.col(value).alias(name))
+        grid = grid.unionByName(marks, allowMissingColumns=True)
+    return grid.groupBy(*keys, start).agg(*(F.max(name).alias(name) for name in placed))

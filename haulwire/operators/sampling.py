@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulwire.functions.clock import floor_div
 from haulwire.operators.positions import number_rows
 from haulwire.operators.ranks import top_rows
 
+URN_ROWS = 4096
+
 
 def weighted_sample(rows: DataFrame, keys: Sequence[str], k: int, weight: str, identity: str, seed: int) -> DataFrame:
     """Draw ``k`` rows per key without replacement, with chances in proportion to a positive ``weight``.
@@ -31,6 +36,55 @@ def stratified_sample(rows: DataFrame, keys: Sequence[str], share: float, identi
     return counted.where(F.col("row_no") < F.bround(F.col("population") * share)).select(*rows.columns, "population")
 
 
+def bootstrap_totals(
+    rows: DataFrame, keys: Sequence[str], value: str, identity: str, resamples: int, seed: int
+) -> DataFrame:
+    """Draw each key's n rows n times with replacement, ``resamples`` times over, without listing the draws.
+
+    Each ``resample_no`` from 1 has its ``draws``, its ``distinct_rows`` and the ``total`` of ``value`` over its draws.
+    Rows are numbered by ``identity`` and cut into urns. Every urn works out its own share of the draws, see
+    :func:`_draws_of_urn`, and sends on only one row per resample.
+    """
+    placed = number_rows(rows.select(*keys, identity, value), [identity], keys).select(
+        *keys,
+        "row_no",
+        F.col(value).cast("double").alias("value"),
+        (F.col("row_no") + F.col("rows_after") + 1).alias("population"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), *keys), 1).alias("entropy"),
+        floor_div(F.col("row_no"), URN_ROWS).alias("urn"),
+    )
+
+    def draw(urn: pa.Table) -> pa.Table:
+        values = urn.sort_by("row_no")["value"].to_numpy()
+        entropy, population, number = (urn[name][0].as_py() for name in ("entropy", "population", "urn"))
+        draws = _draws_of_urn(entropy, population, number, resamples)
+        chance = np.random.default_rng([entropy, number, number + 1])
+        times = chance.multinomial(draws, np.full(len(values), 1 / len(values)))
+        named = {key: urn[key].take(np.zeros(resamples, int)) for key in keys}
+        sums = {"draws": draws, "rows": np.count_nonzero(times, axis=1), "total": (times * values).sum(axis=1)}
+        return pa.table({**named, "resample_no": np.arange(1, resamples + 1, dtype=np.int32), **sums})
+
+    schema = f"{placed.select(*keys).schema.toDDL()}, resample_no int, draws bigint, rows bigint, total double"
+    # As decimals, the urns' totals add up to the same in any order.
+    total = F.sum(F.col("total").cast("decimal(38,10)")).cast("double")
+    resampled = placed.groupBy(*keys, "urn").applyInArrow(draw, schema).groupBy(*keys, "resample_no")
+    return resampled.agg(F.sum("draws").alias("draws"), F.sum("rows").alias("distinct_rows"), total.alias("total"))
+
+
+def _draws_of_urn(entropy: int, population: int, urn: int, resamples: int) -> np.ndarray:
+    """Halve the range of urns again and again, splitting its draws binomially.
+
+    Each split is seeded by its range, so all urns agree on it without exchanging anything, and their draws add up.
+    """
+    draws, low, high = np.full(resamples, population), 0, -(-population // URN_ROWS)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) * URN_ROWS / (min(high * URN_ROWS, population) - low * URN_ROWS)
+        lower = np.random.default_rng([entropy, low, high]).binomial(draws, share)
+        draws, low, high = (lower, low, middle) if urn < middle else (draws - lower, middle, high)
+    return draws
+
+
 def _uniform(identity: str, seed: int) -> Column:
     """A number strictly between 0 and 1."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), identity), 12) + 0.5) / 2.0**52

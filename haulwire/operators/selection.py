@@ -1,15 +1,33 @@
-"""Selecting rows: by a caller's expressions, by time, and by how complete they are."""
+"""Selecting columns by name or type, and rows by a caller's expressions, by time and by how complete they are."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import time, timedelta
+import re
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from haulwire.functions.clock import micros, micros_of_day, plus_micros
-from haulwire.functions.columns import ColumnOrName
+from haulwire.functions.clock import micros_between, micros_of_day
+
+
+@dataclass(frozen=True)
+class ColumnChoice:
+    """The columns that have one of the ``names``, a name in which ``pattern`` is found, or one of the ``types``."""
+
+    names: Collection[str] = ()
+    pattern: str | None = None
+    types: tuple[type[DataType], ...] = ()
+
+    def of(self, rows: DataFrame) -> list[str]:
+        """The chosen columns in table order. A name that the table lacks is an error."""
+        if unknown := set(self.names) - set(rows.columns):
+            raise KeyError(f"the table has no columns {sorted(unknown)}")
+        named = {*self.names, *(name for name in rows.columns if self.pattern and re.search(self.pattern, name))}
+        return [field.name for field in rows.schema if field.name in named or isinstance(field.dataType, self.types)]
 
 
 def evaluate(
@@ -28,24 +46,18 @@ def evaluate(
     return rows.sparkSession.sql(f"SELECT {select_list} FROM {{rows}} WHERE {wanted}", dict(values or {}), rows=rows)
 
 
-def between_clock_times(instant: ColumnOrName, start: time, end: time) -> Column:
-    """Whether the UTC clock is from ``start`` to ``end``, both included; over midnight if the end is earlier."""
-    first, last = (
-        micros(timedelta(hours=t.hour, minutes=t.minute, seconds=t.second, microseconds=t.microsecond))
-        for t in (start, end)
-    )
-    clock = micros_of_day(instant)
-    return clock.between(first, last) if first <= last else (clock >= first) | (clock <= last)
+def with_time_places(rows: DataFrame, instant: str) -> DataFrame:
+    """Add three intervals to select by: the UTC ``time_of_day``, and how long ``after_first`` and ``before_last`` row.
 
-
-def last_span(rows: DataFrame, instant: str, span: timedelta) -> DataFrame:
-    """The rows later than ``span`` before the table's latest one."""
-    return rows.where(F.col(instant) > rows.agg(plus_micros(F.max(instant), -micros(span))).scalar())
-
-
-def first_span(rows: DataFrame, instant: str, span: timedelta) -> DataFrame:
-    """The rows earlier than ``span`` after the table's earliest one."""
-    return rows.where(F.col(instant) < rows.agg(plus_micros(F.min(instant), micros(span))).scalar())
+    The table's first and last time are only looked up if a later step uses them.
+    """
+    first, last = (rows.agg(end(instant)).scalar() for end in (F.min, F.max))
+    places = {
+        "time_of_day": micros_of_day(instant),
+        "after_first": micros_between(first, instant),
+        "before_last": micros_between(instant, last),
+    }
+    return rows.withColumns({name: span * F.lit(timedelta(microseconds=1)) for name, span in places.items()})
 
 
 def present_values(columns: Sequence[Column]) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from haulwire.functions.columns import ColumnOrName, as_column
 from haulwire.operators.blocks import BLOCK, CUT_GROUP, Cuts, find_cuts
 from haulwire.operators.measures import Extent, Framed, Running, frame_of
-from haulwire.operators.sizing import is_small
+from haulwire.operators.sizing import broadcast_per_block, is_small
 
 # True on the copies of neighbouring rows that a block has been lent.
 BORROWED = "_borrowed"
@@ -136,8 +136,7 @@ class Series:
             value = F.coalesce(carry, name) if measure.extent is Extent.ALL else measure.combine(F.col(name), carry)
             completed[name] = _keep_type(value, result, name)
         carries = self.cut_rows.groupBy(CUT_GROUP, BLOCK).agg(*summaries).withColumns(rebased).withColumns(carried)
-        # One row per block, and the number of blocks is bounded whatever the size of the data.
-        return result.join(F.broadcast(carries.drop(CUT_GROUP)), BLOCK, "left").withColumns(completed)
+        return result.join(broadcast_per_block(carries.drop(CUT_GROUP)), BLOCK, "left").withColumns(completed)
 
 
 def _keep_type(value: Column, rows: DataFrame, name: str) -> Column:

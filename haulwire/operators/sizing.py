@@ -10,6 +10,7 @@ from haulwire.sources.storage import materialize
 SMALL_INPUT_SETTING = "spark.haulwire.smallInputBytes"
 SMALL_INPUT_BYTES = 8 * 1024**2
 TINY_TABLE_BYTES = 1024**2
+PER_BLOCK_TABLE_BYTES = 32 * 1024**2
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -37,6 +38,14 @@ def broadcast_if_tiny(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if input_bytes(lookup) < TINY_TABLE_BYTES else lookup
 
 
+def broadcast_per_block(table: DataFrame) -> DataFrame:
+    """Mark a table with one row per block for broadcast. If its rows can be of any length, measure it first."""
+    if not any(kind in table.schema.simpleString() for kind in ("string", "binary", "array<", "map<", "variant")):
+        return F.broadcast(table)
+    stored = materialize(table)
+    return F.broadcast(stored) if input_bytes(stored) < PER_BLOCK_TABLE_BYTES else stored
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     conf = rows.sparkSession.conf

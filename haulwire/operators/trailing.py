@@ -12,13 +12,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from fractions import Fraction
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwire.functions.clock import floor_div, micros, plus_micros
+from haulwire.operators.expanding import expanding_brackets
 from haulwire.operators.lookups import attach
 from haulwire.operators.measures import Count, Extent, Running, Sum, count_rows
+from haulwire.operators.quantiles import interpolate
 from haulwire.operators.series import Series
 
 # Where a frame's lower end sorts among the rows of the same instant.
@@ -109,6 +113,35 @@ def measures_over_span(
     return parts.groupBy(row_id).agg(*(whole(name).alias(name) for name in kinds))
 
 
+def quantiles_over_span(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    row_id: str,
+    value: str,
+    span: timedelta,
+    quantiles: Mapping[str, tuple[Fraction, str]],
+    closed: Literal["right", "both", "neither", "left"] = "right",
+) -> DataFrame:
+    """``row_id``, the count ``n`` and the exact ``quantiles``, each a share and an interpolation, of a trailing span.
+
+    The ends are those of :func:`totals_over_span`. Every value enters at its own time and leaves ``span`` later, which
+    makes the frame an expanding one with removals, so no task has to hold it.
+    """
+    if span <= timedelta(0):
+        raise ValueError("the span must be positive")
+    at, has_own_row = F.unix_micros(time), closed in ("right", "both")
+    leaves = {"right": _BEFORE_ROWS, "neither": _BEFORE_ROWS, "both": _AFTER_ROWS, "left": _AFTER_ROWS}[closed]
+    moves = [(at, _ROW, 1), (at + micros(span), leaves, -1), *([] if has_own_row else [(at, _ROW, 0)])]
+    stacked = F.stack(F.lit(len(moves)), *(F.lit(part) for move in moves for part in move))
+    markers = rows.select(*keys, row_id, value, stacked.alias("_at", "_tag", "_move"))
+    series = Series(markers, keys, ["_at", "_tag", row_id, "_move"])
+    names = {share: f"_around_{number}" for number, (share, _) in enumerate(quantiles.values())}
+    solved = expanding_brackets(series, F.col(value), F.col("_move"), {name: share for share, name in names.items()})
+    readings = (interpolate(names[share], mode).alias(name) for name, (share, mode) in quantiles.items())
+    return solved.where(F.col("_move") == int(has_own_row)).select(row_id, F.col("_size").alias("n"), *readings)
+
+
 def _running_totals(series: Series, value: str, is_row: Column | None = None) -> DataFrame:
     totals = series.with_columns(_rows=count_rows(is_row), _values=Count(value), _total=Sum(value))
     return totals.select(

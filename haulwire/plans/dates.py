@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +17,31 @@ from haulwire.functions.zones import localize
 from haulwire.milestones.event_status import OFFICE_ZONE, office_stamp
 from haulwire.operators import gaps
 from haulwire.operators.business_days import BusinessCalendar
+from haulwire.operators.daily_signals import convolve_days, daily_spectrum
+from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach, with_group_values
+from haulwire.operators.measures import Nearest
 from haulwire.operators.recurrence import expand_recurrences
-from haulwire.operators.resample import Frequency, downsample, upsample
+from haulwire.operators.resample import Frequency, downsample, refine_periods, upsample
+from haulwire.operators.schedules import schedule
+from haulwire.operators.series import Series
 from haulwire.operators.sets import stack_tables
-from haulwire.plans.orders import ACCOUNT, ORDER, ORDERED_AT, read_orders
+from haulwire.operators.sizing import reusable
+from haulwire.plans.orders import ACCOUNT, ORDER, ORDERED_AT, account_orders, read_orders
 from haulwire.sources.storage import materialize
 from haulwire.sources.tables import read_table
 
 STATION = "origin_station"
 # The month and day of the dates on which no standing pickup takes place.
 CLOSED_DAYS = ("12-25", "01-01")
+CHECK_RULES = (
+    "FREQ=HOURLY;INTERVAL=7",
+    "FREQ=MINUTELY;INTERVAL=100;BYHOUR=8,9",
+    "FREQ=WEEKLY;INTERVAL=2;WKST=SU;BYDAY=SU,MO,FR;BYHOUR=12",
+    "FREQ=YEARLY;BYWEEKNO=1,26,-3;BYDAY=MO,TH;BYHOUR=6",
+    "FREQ=YEARLY;BYYEARDAY=60,200,-100;BYHOUR=18;BYMINUTE=15,45",
+)
+CHECK_EXCLUSIONS = ("FREQ=HOURLY;BYDAY=SA",)
 
 
 def mixed_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +55,17 @@ def fuzzy_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_fuzzy_date(orders, "ready_text", F.col("default_day"), "ready_at")
 
 
+def ready_note_times(
+    spark: SparkSession, tables_dir: str, *, day_first: bool = False, year_first: bool = False
+) -> DataFrame:
+    """When each free-text note says that freight is ready. What it leaves out comes from the date of its order."""
+    notes = read_table(spark, tables_dir, "ready_notes")
+    days = read_orders(spark, tables_dir, F.col(ORDER).alias("fk_order_no"), clock.utc_date(ORDERED_AT).alias("day"))
+    dated = attach(notes, days, ["fk_order_no"], hot=find_hot_keys(notes, ["fk_order_no"], spread_by="note_seq"))
+    read = with_fuzzy_date(dated, "note_text", F.col("day"), "ready_at", day_first=day_first, year_first=year_first)
+    return read.drop("day")
+
+
 def calendar_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The calendar fields, periods and rounded times of each order time, in UTC."""
     day, hour = F.col("order_day"), timedelta(hours=1)
@@ -126,6 +153,60 @@ def period_charge_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread.groupBy(STATION, *named).agg(F.sum("orders").alias("orders"), F.sum("charges").alias("charges"))
 
 
+def period_upsample_fill(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    coarse: str = "quarter",
+    fine: str = "month",
+    forward_from: Literal["start", "end"] = "start",
+    backward_from: Literal["start", "end"] = "end",
+    backward_limit: int | None = 2,
+) -> DataFrame:
+    """Each account's quarterly charges on a grid of months, carried forward, carried back and interpolated.
+
+    A total can stand in the first or in the last month of its quarter. Both are shown; one is carried forward, and one
+    is carried back and interpolated.
+    """
+    orders, start = account_orders(spark, tables_dir, "charges").dropna(), f"{fine}_start"
+    periods = orders.groupBy(ACCOUNT, F.trunc(clock.utc_date(ORDERED_AT), coarse).alias(start))
+    totals = reusable(periods.agg(F.sum("charges").alias("total")))
+    grid = reusable(refine_periods(totals, [ACCOUNT], start, "total", coarse, fine))
+    series = Series(grid, [ACCOUNT], [start]).extend(carried_forward=Nearest(f"at_{forward_from}"))
+    return gaps.with_known_neighbours(series, F.col(f"at_{backward_from}")).select(
+        ACCOUNT,
+        start,
+        (F.col(start) if fine == "day" else calendars.period_end(start, fine)).alias(f"{fine}_end"),
+        "at_start",
+        "at_end",
+        "carried_forward",
+        gaps.carried("backward", backward_limit).alias("carried_back"),
+        gaps.interpolated().alias("interpolated"),
+    )
+
+
+def delivery_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lane's orders per day, the deliveries that its usual transit times let expect, and the actual ones.
+
+    The forecast runs on past the last order until the slowest shipment would have arrived.
+    """
+    lane, day = [STATION, "dest_station"], clock.utc_date(ORDERED_AT)
+    orders = read_orders(spark, tables_dir, *lane, ORDERED_AT, "delivered_at").dropna(subset=[*lane, ORDERED_AT])
+    lag = F.date_diff(clock.utc_date("delivered_at"), day)
+    cells = materialize(orders.groupBy(*lane, day.alias("day"), lag.alias("lag")).count())
+    placed, usable = cells.groupBy(*lane, "day").agg(F.sum("count").alias("count")), cells.where("lag >= 0")
+    expected = convolve_days(placed, usable.groupBy(*lane, "lag").agg(F.sum("count").alias("weight")), lane)
+    arrived = usable.groupBy(*lane, F.date_add("day", "lag").alias("day")).agg(F.sum("count").alias("delivered"))
+    days = expected.join(placed, [*lane, "day"], "left").join(arrived, [*lane, "day"], "left").fillna(0)
+    return days.selectExpr(*lane, "day AS forecast_day", "count AS placed", "convolved AS expected", "delivered")
+
+
+def order_volume_spectrum(spark: SparkSession, tables_dir: str, *, kaiser_beta: float = 5.0) -> DataFrame:
+    """The weekly and seasonal cycles in each station's daily orders, with their strength and phase."""
+    days = read_orders(spark, tables_dir, STATION, clock.utc_date(ORDERED_AT).alias("day")).dropna()
+    return daily_spectrum(days.groupBy(STATION, "day").count(), [STATION], kaiser_beta)
+
+
 def zone_localize_dst(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Promised arrival times read on the Chicago clock, with its skipped and repeated hours, and shown for Berlin."""
     orders = read_orders(spark, tables_dir, ORDER, ORDERED_AT, clock.usable_time("eta_date_time").alias("wall"))
@@ -169,16 +250,38 @@ def recurrence_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pickups.where(~F.date_format("day", "MM-dd").isin(*CLOSED_DAYS)).withColumnRenamed("day", "pickup_day")
 
 
-def account_pickup_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The business days on which each account expects a truck: its standing rules and its one-off ready dates."""
+def transit_check_schedule(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    rules: Sequence[str] = CHECK_RULES,
+    exclusions: Sequence[str] = CHECK_EXCLUSIONS,
+) -> DataFrame:
+    """When to check on each shipment between its order and its delivery, by rules that start at the order's hour."""
+    orders = read_orders(spark, tables_dir, ORDER, ORDERED_AT, "delivered_at")
+    start, first, last = calendars.floor_time(ORDERED_AT, timedelta(hours=1)), F.col(ORDERED_AT), F.col("delivered_at")
+    checks = schedule(orders, [ORDER], rules, exclusions, start=start, first=first, last=last)
+    return checks.selectExpr(ORDER, "at AS check_at", "occurrence_no AS check_no", "rule_nos")
+
+
+def account_pickup_calendar(
+    spark: SparkSession, tables_dir: str, *, first_day: date = date.min, last_day: date | None = None
+) -> DataFrame:
+    """The business days on which each account expects a truck: its standing rules and its one-off ready dates.
+
+    The calendar runs from ``first_day`` to ``last_day``, by default 365 days after the latest order. Every rule is
+    expanded over all of it, however long ago its order was placed.
+    """
     start = clock.utc_date(ORDERED_AT)
     orders = read_orders(spark, tables_dir, ACCOUNT, ORDERED_AT, "pickup_rule", "ready_text")
+    last_day = last_day or orders.agg(F.date_add(F.max(start), 365)).first()[0] or date.max
     sources = {
-        "standing": expand_recurrences(orders, [ACCOUNT], "pickup_rule", start, F.date_add(start, 365)),
+        "standing": expand_recurrences(orders, [ACCOUNT], "pickup_rule", start, F.lit(last_day)),
         "one_off": orders.select(ACCOUNT, clock.utc_date(parse_mixed_date("ready_text")).alias("day")),
     }
+    in_range = stack_tables(sources, "source").where(F.col("day").between(first_day.isoformat(), last_day.isoformat()))
     counts = (F.count_if(F.col("source") == name).alias(f"{name}_pickups") for name in sources)
-    days = materialize(stack_tables(sources, "source").groupBy(ACCOUNT, "day").agg(*counts)).dropna()
+    days = materialize(in_range.groupBy(ACCOUNT, "day").agg(*counts)).dropna()
     open_days = BusinessCalendar().covering(days, ["day"]).where("is_business_day").select("day")
     return attach(days, open_days, ["day"], "left_semi").withColumnRenamed("day", "pickup_day")
 

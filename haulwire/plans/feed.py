@@ -6,6 +6,7 @@ jobs against a lasting one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from importlib import resources
 
@@ -15,17 +16,29 @@ from pyspark.sql import functions as F
 from haulwire.feed import events, reports, snapshots
 from haulwire.feed.changes import change_steps, field_changes
 from haulwire.feed.current_state import CurrentState
-from haulwire.feed.model import CUSTOMER_INVOICES, EVENT_TYPES, FEED_FIELDS, MILESTONE, SHIPMENT_UPDATES
-from haulwire.feed.outbox import FeedLookups, Outbox, deliveries_of, publish_extracts
+from haulwire.feed.model import CUSTOMER_INVOICES, EVENT_TYPES, FEED_FIELDS, MILESTONE, NEW, OLD, SHIPMENT_UPDATES
+from haulwire.feed.outbox import QUARANTINED, FeedLookups, Outbox, deliveries_of, publish_extracts
 from haulwire.feed.prepare import prepare, reconcile
+from haulwire.milestones.statuses import STATUSES
+from haulwire.operators.domains import Allowed, Required, with_problems
 from haulwire.operators.hot_keys import HotKeys
+from haulwire.operators.selection import ColumnChoice
+from haulwire.operators.sets import stack_tables
 from haulwire.operators.sizing import reusable
-from haulwire.sources.sql_scripts import ScriptStore
+from haulwire.sources.batch_tables import BatchTable
+from haulwire.sources.sql_scripts import ScriptFolder, ScriptTable
 from haulwire.sources.storage import work_folder
 from haulwire.sources.tables import read_table
 from haulwire.streaming.extract_publisher import ExtractPublisher, FeedTable
 
 DIFF_SCRIPT = resources.files("haulwire.feed") / "scripts" / "latest_diff.sql"
+NIGHTLY_SCRIPTS = ("diff/shipment.sql", "diff/invoice.sql", "diff/milestone.sql")
+FEED_RULES = (
+    Required(ColumnChoice(pattern="_nbr$")),
+    Allowed(ColumnChoice(["record_type"]), (OLD, NEW)),
+    Allowed(ColumnChoice(["source_system"]), ("TA", "TB", "TC", "EE")),
+    Allowed(ColumnChoice(["order_status"]), (*STATUSES, None)),
+)
 
 _EVENT = ["input_seq", "sns_flag"]
 
@@ -47,11 +60,18 @@ def stored_sql_script_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tables = {"warehouse_snapshots": read_table(spark, tables_dir, "warehouse_snapshots")}
     with resources.as_file(DIFF_SCRIPT) as script:
-        store = ScriptStore(spark, f"file:{script.parent}")
+        store = ScriptFolder(spark, f"file:{script.parent}")
         results = [store.run(script.name, tables, {"subject": subject}) for subject in EVENT_TYPES]
     return reduce(DataFrame.unionByName, results)
 
 
+def nightly_diff_scripts(spark: SparkSession, tables_dir: str, *, keys: Sequence[str] = NIGHTLY_SCRIPTS) -> DataFrame:
+    """Run the three nightly diff scripts from the script table; returns their OLD and NEW rows by ``script_key``."""
+    store = ScriptTable(read_table(spark, tables_dir, "sql_scripts"))
+    tables = {"warehouse_snapshots": read_table(spark, tables_dir, "warehouse_snapshots")}
+    return stack_tables({key: store.run(key, tables) for key in keys}, "script_key")
+
+
 def snapshot_webhook_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole batch chain, and count what each subscriber received per snapshot date and event type.
 
@@ -71,7 +91,7 @@ def shipment_invoice_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every NEW record is a FULL event. A shipment file with both OLD and NEW records also has a DIFF event, which reports
     the last change only. Customers who share no secret for the event type get nothing.
     """
-    messages = _published(spark, tables_dir, SHIPMENT_UPDATES, CUSTOMER_INVOICES)
+    messages = _published(spark, tables_dir, SHIPMENT_UPDATES, CUSTOMER_INVOICES).messages.read()
     shown = ["object_key", "event_type", "id", "file_nbr", "customer_id", "changed_fields", "topic_arn"]
     return messages.select(*_EVENT, *shown)
 
@@ -82,7 +102,7 @@ def milestone_feed_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     Unlike shipments, a file's milestones are a history: repeated records stay, and its DIFF event holds one change set
     for every NEW record.
     """
-    messages = _published(spark, tables_dir, MILESTONE)
+    messages = _published(spark, tables_dir, MILESTONE).messages.read()
     return messages.select(*_EVENT, "object_key", "id", "file_nbr", "customer_id", "x12.*", "status_path", "topic_arn")
 
 
@@ -127,11 +147,11 @@ def feed_event_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_signature_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check every finished message as its subscriber would, and count the messages and the authentic ones."""
-    signed, busy = _signed(spark, tables_dir)
-    checked = events.verify(signed, read_table(spark, tables_dir, "subscriptions"), busy)
-    kinds = checked.groupBy("event_type", "sns_flag")
-    return kinds.agg(F.count("*").alias("messages"), F.count_if("authentic").alias("authentic"))
+    """Publish the feed, then check each stored message as its subscriber would; counts them and the authentic ones.
+
+    The ``audit`` command does the same for a lasting outbox, where it finds damaged messages and rotated secrets.
+    """
+    return _published(spark, tables_dir, *EVENT_TYPES.values()).audit(read_table(spark, tables_dir, "subscriptions"))
 
 
 def feed_subscriber_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,6 +166,21 @@ def feed_subscriber_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outbox.deliveries.read().select(*_EVENT, *shown)
 
 
+def feed_domain_check(
+    spark: SparkSession, tables_dir: str, *, rules: Sequence[Required | Allowed] = FEED_RULES, path: str | None = None
+) -> DataFrame:
+    """Store each feed record under ``path`` as clean or as quarantined; returns every failing cell and its problem.
+
+    Stray trailing white space is reported apart from unknown values, because the source can mend it mechanically.
+    """
+    checked = with_problems(read_table(spark, tables_dir, "diff_feed"), rules)
+    disposition = F.when(F.size("problems") > 0, QUARANTINED).otherwise("clean")
+    table = BatchTable(spark, path or work_folder(spark, "checked-feed"), partition_by=["disposition"])
+    stored = table.append_missing(checked.withColumn("disposition", disposition), ["input_seq"])
+    failing = stored.where(F.col("disposition") == QUARANTINED)
+    return failing.select("input_seq", F.inline("problems"), F.size("problems").alias("row_problems"))
+
+
 def feed_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account for every record of every extract: why it was dropped, or which sides its shipment file has.
 
@@ -194,7 +229,7 @@ def _signed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, HotKeys]:
     return events.sign(events.build_events(prepared), read_table(spark, tables_dir, "subscriptions"), busy), busy
 
 
-def _published(spark: SparkSession, tables_dir: str, *event_types: str) -> DataFrame:
+def _published(spark: SparkSession, tables_dir: str, *event_types: str) -> Outbox:
     feed, outbox = read_table(spark, tables_dir, "diff_feed"), Outbox(spark, work_folder(spark, "outbox"))
     publish_extracts(feed, FeedLookups.read(spark, tables_dir), outbox, event_types=event_types)
-    return outbox.messages.read()
+    return outbox

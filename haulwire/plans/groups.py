@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +15,12 @@ from haulwire.functions.numbers import finite, nan_to_null
 from haulwire.milestones.records import unpack
 from haulwire.operators import correlation, pivots, quantiles, summaries
 from haulwire.operators.binning import BIN_COUNT_RULES, Axis, fitted_histograms, histogram
+from haulwire.operators.folds import Fold, longest_positive_run, refilling_credit
 from haulwire.operators.lookups import attach, with_group_values
 from haulwire.operators.measures import Extent, Product, count_rows
 from haulwire.operators.merges import reindex
 from haulwire.operators.reshape import transpose
-from haulwire.operators.sampling import stratified_sample, weighted_sample
+from haulwire.operators.sampling import bootstrap_totals, stratified_sample, weighted_sample
 from haulwire.operators.scans import Counter, walk
 from haulwire.operators.series import Series
 from haulwire.operators.sizing import reusable
@@ -33,6 +37,8 @@ from haulwire.plans.orders import (
 )
 from haulwire.sources.tables import literal_rows, read_table
 
+TRIMMED_MEAN = MappingProxyType({"trimmed_mean": summaries.trimmed_mean(10)})
+
 
 def group_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights, destinations and flags per account and service level."""
@@ -205,6 +211,18 @@ def stratified_order_sample(spark: SparkSession, tables_dir: str, *, share: floa
     return stratified_sample(orders, ["service_level"], share, ORDER, seed)
 
 
+def bootstrap_charge_intervals(
+    spark: SparkSession, tables_dir: str, *, resamples: int = 100, seed: int = 42
+) -> DataFrame:
+    """The mean charges of repeatable resamples of each service level, and the 95 % interval that they span."""
+    orders = read_orders(spark, tables_dir, ORDER, "service_level", "charges").dropna()
+    totals = bootstrap_totals(orders, ["service_level"], "charges", ORDER, resamples, seed)
+    means = totals.withColumn("mean_charges", F.col("total") / F.col("draws")).drop("total")
+    level = Window.partitionBy("service_level")
+    ends = {name: F.percentile("mean_charges", q).over(level) for name, q in (("ci_low", 0.025), ("ci_high", 0.975))}
+    return means.withColumnRenamed("distinct_rows", "distinct_orders").withColumns(ends)
+
+
 def approx_distinct_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An estimate of the distinct shipment files in the feed: per month, per source system and overall."""
     month = F.substring_index(clock_text("arrived_at"), "-", 2)
@@ -239,11 +257,41 @@ def group_custom_function(
     spark: SparkSession,
     tables_dir: str,
     *,
-    per_row: Counter = load_packing(20),
-    per_group: summaries.OrderedAggregate = summaries.trimmed_mean(10),
+    per_row: Counter | Fold = load_packing(20),
+    counted: tuple[str, str] = ("pieces", "load_no"),
+    per_group: Mapping[str, summaries.OrderedAggregate] = TRIMMED_MEAN,
+    aggregated: str = "charges",
 ) -> DataFrame:
-    """Apply a caller's two functions to each account: by default, pack its orders into loads and trim its mean."""
-    orders = account_orders(spark, tables_dir, "pieces", "charges")
-    loads = walk(by_account(orders.drop("charges")), "load_no", F.col("pieces"), per_row)
-    means = summaries.aggregate_sorted(orders, [ACCOUNT], "charges", ORDER, trimmed_mean=per_group)
-    return attach(loads.select(ORDER, ACCOUNT, "load_no"), means, [ACCOUNT], hot=busy_accounts(orders))
+    """Apply a caller's functions to each account: by default, pack its orders into loads and trim its mean.
+
+    A fold names its own inputs and outputs; for a counter, ``counted`` names the two. ``per_group`` names aggregates
+    over the sorted values of the column ``aggregated``.
+    """
+    if isinstance(per_row, Fold):
+        read = [name for name in per_row.input_names if name not in (ORDER, ACCOUNT, ORDERED_AT)]
+        rows = per_row.per_row(by_account(account_orders(spark, tables_dir, *read))).drop(*read)
+    else:
+        value, name = counted
+        rows = walk(by_account(account_orders(spark, tables_dir, value)), name, F.col(value), per_row).drop(value)
+    orders = account_orders(spark, tables_dir, aggregated)
+    groups = summaries.aggregate_sorted(orders, [ACCOUNT], aggregated, ORDER, **per_group)
+    return attach(rows.drop(ORDERED_AT), groups, [ACCOUNT], hot=busy_accounts(orders))
+
+
+def account_credit_ledger(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    per_row: Fold = refilling_credit(limit=1000, refill_per_day=25),
+    per_group: Fold = longest_positive_run("shortfall", ORDER),
+) -> DataFrame:
+    """Carry a refilling credit along each account's orders, and sum up the orders that it did not cover.
+
+    Both functions are the caller's to replace. The second may read the outputs of the first.
+    """
+    header = read_table(spark, tables_dir, "shipment_header").drop(ORDER, ACCOUNT, ORDERED_AT).columns
+    read = [name for name in header if name in per_row.input_names + per_group.input_names]
+    orders = account_orders(spark, tables_dir, *read)
+    rows = reusable(per_row.per_row(by_account(orders)))
+    groups = per_group.per_group(by_account(rows))
+    return attach(rows.drop(ORDERED_AT, *read), groups, [ACCOUNT], hot=busy_accounts(orders))

@@ -13,7 +13,7 @@ from haulwire.milestones.records import unpack
 from haulwire.milestones.reports import status_periods
 from haulwire.operators import intervals, merges
 from haulwire.operators.asof import Match, Position, asof_join, interval_lookup, read_off_curve
-from haulwire.operators.sets import set_operations, stack_tables, unequal_rows
+from haulwire.operators.sets import compare_tables, set_operations, stack_tables
 from haulwire.operators.sizing import reusable
 from haulwire.plans.orders import ACCOUNT, ORDER, ORDERED_AT, read_orders
 from haulwire.sources.tables import read_table
@@ -127,13 +127,9 @@ def tariff_curve_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_equality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each subject whose first and last snapshot differ, how many rows only one of them has, copies counted."""
-    warehouse = read_table(spark, tables_dir, "warehouse_snapshots")
-    surplus = F.col("surplus")
-    return unequal_rows(*_first_and_last(warehouse)).groupBy("subject").agg(
-        F.sum(F.greatest(surplus, F.lit(0))).alias("only_in_first"),
-        F.sum(F.greatest(-surplus, F.lit(0))).alias("only_in_last"),
-    )
+    """Whether each subject is equal in the first and the last snapshot, and how many rows only one of them has."""
+    snapshots = _first_and_last(read_table(spark, tables_dir, "warehouse_snapshots"))
+    return compare_tables(*snapshots, ["subject"]).withColumnRenamed("only_in_second", "only_in_last")
 
 
 def snapshot_align_combine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import time, timedelta
+from datetime import timedelta
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,23 @@ from haulwire.sources.tables import read_table
 ACCESSORIALS = ("LIFTGATE", "INSIDE", "RESIDENTIAL", "APPOINTMENT")
 CHARGE_BANDS = (0, 50, 100, 250, 500, 1000)
 
-AUDIT_CONDITIONS = ("charges BETWEEN :least AND :most", "service_level IS NULL OR service_level IN (:fast, :usual)")
-AUDIT_VALUES = MappingProxyType({"least": 50, "most": 2000, "fast": "EXPRESS", "usual": "STANDARD"})
+AUDIT_CONDITIONS = (
+    "charges BETWEEN :least AND :most",
+    "service_level IS NULL OR service_level IN (:fast, :usual)",
+    "time_of_day >= :evening OR time_of_day <= :noon",
+    "before_last < :recent",
+)
+AUDIT_VALUES = MappingProxyType(
+    {
+        "least": 50,
+        "most": 2000,
+        "fast": "EXPRESS",
+        "usual": "STANDARD",
+        "evening": timedelta(hours=20),
+        "noon": timedelta(hours=12),
+        "recent": timedelta(days=180),
+    }
+)
 AUDIT_COLUMNS = MappingProxyType(
     {
         "per_piece": "try_divide(double(charges), pieces)",
@@ -128,7 +143,10 @@ def expression_filter(
     columns: Mapping[str, str] = AUDIT_COLUMNS,
     values: Mapping[str, object] = AUDIT_VALUES,
 ) -> DataFrame:
-    """The evening and morning orders of the last 180 days that meet a caller's conditions, with computed columns."""
-    recent = selection.last_span(read_table(spark, tables_dir, "shipment_header"), ORDERED_AT, timedelta(days=180))
-    off_peak = recent.where(selection.between_clock_times(ORDERED_AT, time(20), time(12)))
-    return selection.evaluate(off_peak, conditions, columns, values).select(ORDER, *columns)
+    """The orders that meet a caller's conditions, with computed columns; by default recent off-peak ones.
+
+    Beside an order's own columns, expressions can use its ``time_of_day`` and how long ``after_first`` and
+    ``before_last`` order it was placed.
+    """
+    orders = selection.with_time_places(read_table(spark, tables_dir, "shipment_header"), ORDERED_AT)
+    return selection.evaluate(orders, conditions, columns, values).select(ORDER, *columns)

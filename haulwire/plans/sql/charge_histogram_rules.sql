@@ -19,6 +19,7 @@ placed AS (
     FROM numbers JOIN grids USING (service_level)
 )
 SELECT service_level, rule, bins, bin_no, low + span * bin_no / bins AS lower_edge,
-       low + span * (bin_no + 1) / bins AS upper_edge, count(*) AS row_count
-FROM placed
+       low + span * (bin_no + 1) / bins AS upper_edge, count(x) AS row_count
+FROM (SELECT *, unnest(range(bins)) AS bin_no FROM grids)
+LEFT JOIN (SELECT service_level, rule, bin_no, x FROM placed) USING (service_level, rule, bin_no)
 GROUP BY ALL

@@ -34,6 +34,12 @@ from haulwire.operators.series import Series
 from haulwire.operators.sizing import reusable
 from haulwire.plans.orders import ACCOUNT, ORDER, ORDERED_AT, account_orders, by_account, read_orders
 
+CHARGE_QUANTILES = MappingProxyType(
+    {
+        "median_charges": (Fraction(1, 2), "linear"),
+        **{f"p75_{mode}": (Fraction(3, 4), mode) for mode in ("linear", "lower", "higher", "midpoint", "nearest")},
+    }
+)
 SMOOTHING_ROWS = 5
 SMOOTHING_WEIGHTS = MappingProxyType(
     {f"{shape}_mean": taper(shape, SMOOTHING_ROWS) for shape in ("triangular", "hamming")}
@@ -76,6 +82,19 @@ def rolling_time_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frames.selectExpr(ORDER, "nvl(spread.n, 0) AS n", "smallest", "largest", "spread.mean", sample_std)
 
 
+def rolling_time_quantiles(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    span: timedelta = timedelta(days=30),
+    closed: str = "right",
+    quantiles: Mapping[str, tuple[Fraction, str]] = CHARGE_QUANTILES,
+) -> DataFrame:
+    """The exact median and upper quartile of each account's charges over the trailing thirty days."""
+    orders = account_orders(spark, tables_dir, "charges")
+    return trailing.quantiles_over_span(orders, [ACCOUNT], ORDERED_AT, ORDER, "charges", span, quantiles, closed)
+
+
 def rolling_variable_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charges over frames that differ per order: the last three working days, and as many orders as it has pieces."""
     orders = account_orders(spark, tables_dir, "charges", "pieces")

@@ -41,10 +41,15 @@ def test_dense_rows_survive_coordinate_form(spark):
     assert_same_rows(from_coordinates(cells, 3, "row"), tuples(rows))
 
 
-def test_dependent_columns_lower_the_rank_and_a_constant_one_gives_no_row(spark):
+def test_dependent_columns_lower_the_rank_and_a_constant_one_is_named(spark):
     points = [("line", x, 2 * x + 1) for x in range(5)] + [("flat", x, 3) for x in range(5)] + [("lone", 1, 1)]
     factors = correlation_factors(literal_rows(spark, points, "key string, x int, y int"), ["key"], ["x", "y"])
-    assert_same_rows(factors.drop("means", "deviations"), [("line", 5, 1, 0.0, [2.0, 0.0], [0.25] * 4)])
+    expected = [
+        ("line", 5, 1, 0.0, [2.0, 0.0], [0.25] * 4, []),
+        ("flat", 5, 1, 1.0, [1.0], [1.0, 0.0, 0.0, 0.0], ["y"]),
+        ("lone", 1, 0, 1.0, [], [0.0] * 4, ["x", "y"]),
+    ]
+    assert_same_rows(factors.drop("means", "deviations"), expected)
 
 
 def test_station_factors_and_distances(spark, data_root, either_size):
@@ -61,7 +66,7 @@ def test_station_factors_and_distances(spark, data_root, either_size):
         points = np.array(list(orders.values()))
         correlations, centred = np.corrcoef(points.T), points - points.mean(axis=0)
         eigenvalues = np.linalg.svd(correlations, compute_uv=False).tolist()
-        factors.append((station, len(points), 4, float(np.linalg.det(correlations)), eigenvalues))
+        factors.append((station, len(points), 4, float(np.linalg.det(correlations)), eigenvalues, []))
         distances.update(zip(orders, np.sqrt((centred * np.linalg.solve(np.cov(points.T), centred.T).T).sum(axis=1))))
     assert_same_rows(station_measure_factors(spark, str(tables)), factors)
     found = unusual_order_scores(spark, str(tables)).drop("origin_station").dropna()

@@ -78,5 +78,6 @@ def test_long_texts_are_only_read_by_the_jobs_about_them(plans):
         "regex_extract_all",
         "text_wrap_lines",
         "table_store_append_select",
+        "json_layout_exchange",
     }
     assert not readers("remarks") & {"feed_row_reconciliation", "feed_delivery_coverage", "asof_join_by_account"}

@@ -205,7 +205,7 @@ def test_fixed_and_quarterly_buckets(spark):
     assert_same_rows(hours.drop("freq"), list(zip(labels, [1, 1, None, 1])))
     quarters = downsample(rows, [], "at", {"q": Frequency.months(3)}, n=F.count("*"))
     assert tuples(quarters) == [("q", date(2024, 3, 31), 3)]
-    assert selection.first_span(rows, "at", timedelta(seconds=1)).count() == 1
+    assert selection.with_time_places(rows, "at").where(F.col("after_first") < timedelta(seconds=1)).count() == 1
 
 
 def test_rows_repeat_across_runs(spark):

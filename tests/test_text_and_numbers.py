@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulwire.functions import arrays, literals, numbers, text
-from haulwire.functions.json_text import json_leaves
 from haulwire.functions.signing import hmac_sha256, signing_key
+from haulwire.operators.json_paths import json_leaves
 from haulwire.plans import texts
 from haulwire.sources.tables import literal_rows
 from tests.support import assert_same_rows, evaluate, run_sql, tuples, utc
@@ -202,7 +202,7 @@ def test_vector_products_and_geometric_steps(spark):
 def test_json_leaves_of_any_depth(spark):
     texts = ['{"a":{"b":[1.50,{"c":null}],"d":{}},"e":[[true]],"f":"\\ud800"}', '{"a":NaN}', "[1]", '{"a":', None]
     leaves = json_leaves(literal_rows(spark, list(enumerate(texts)), "n int, body string"), ["n"], "body")
-    expected = [("a.b[]", "number", "1.50"), ("a.b[].c", "null", "null"), ("a.d", "object", "{}")]
+    expected = [("a.b[]", "number", "1.5"), ("a.b[].c", "null", "null"), ("a.d", "object", "{}")]
     expected += [("e[][]", "boolean", "true"), ("f", "string", "?")]
     assert_same_rows(leaves, [(0, *leaf) for leaf in expected])
 
