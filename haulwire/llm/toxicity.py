@@ -25,7 +25,6 @@ from haulwire.llm.label_model import LabelModel
 from haulwire.llm.linear import Features, LinearScorer, dense_family
 from haulwire.llm.weak_supervision import label_weakly
 from haulwire.llm.words import Words, distinct_per_text, hash_spans, mix
-from haulwire.operators.lookups import attach
 
 # Everyday abuse in English, German, French and Spanish.
 BUILT_IN_LEXICONS = {

@@ -16,6 +16,14 @@ from haulwire.sources.tables import read_table
 from tests.llm.corpus_support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, records, run_sql, tuples
 
+COUNTS_SQL = files("haulwire.llm").joinpath("word_and_repeat_counts.sql").read_text()
+
+
+def test_the_job_matches_its_sql(spark, data_root):
+    expected = run_sql(COUNTS_SQL, data_root / "sf0.001")
+    found = jobs.quality_rule_verdicts(spark, str(data_root / "sf0.001"))
+    assert_same_rows(found.select(*expected.column_names), expected)
+
 
 def test_counts_match_their_sql_and_run_without_python(spark, tmp_path):
     rng = random.Random(7)
@@ -24,7 +32,7 @@ def test_counts_match_their_sql_and_run_without_python(spark, tmp_path):
     docs = documents(spark, enumerate(texts))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     judged = LikelihoodRatio.fit(docs, docs).judge(with_clashing_columns(docs))
-    expected = run_sql(files("haulwire.llm").joinpath("word_and_repeat_counts.sql").read_text(), tmp_path)
+    expected = run_sql(COUNTS_SQL, tmp_path)
     assert_same_rows(judged.select(*expected.column_names), expected)
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
 
