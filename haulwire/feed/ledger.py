@@ -87,20 +87,20 @@ class Ledger:
     def commit(self, landings: DataFrame, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Append ``rows`` to the table together with the judged ``landings`` that they come from; returns the batch."""
         stored = self.table.append(rows, batch_id, notes={_LANDINGS: landings})
-        self._catch_up()
+        self.catch_up()
         return stored
 
     def latest(self) -> DataFrame | None:
         """The last landing of every key, or None before the first batch."""
-        self._catch_up()
+        self.catch_up()
         return self.entries.current() if self.entries.exists() else None
 
     def read(self, batch_id: int | None = None) -> DataFrame:
-        """The landings of one of the table's batches, by default of all."""
-        self._catch_up()
+        """The landings of one of the table's batches, by default of all. Unlike the other methods, this only reads."""
         return self.entries.read(None if batch_id is None else [batch_id])
 
-    def _catch_up(self) -> None:
+    def catch_up(self) -> None:
+        """Enter the landings of the batches that the table holds and the ledger lacks."""
         for batch_id in self.table.batch_ids_after(self.entries.last_batch_id()):
             landings = self.table.read_note(batch_id, _LANDINGS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             if self.counts:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -10,31 +11,33 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # The limits that the HTML standard puts on spans.
 MAX_COLSPAN, MAX_ROWSPAN = 1000, 65534
 
-_CELL = pa.struct(
+_STRIP = pa.struct(
     [
         ("table_no", pa.int32()),
         ("row_no", pa.int32()),
+        ("last_row", pa.int32()),
         ("column_no", pa.int32()),
         ("is_header", pa.bool_()),
         ("cell_text", pa.string()),
     ]
 )
-_CELLS_DDL = "array<struct<table_no: int, row_no: int, column_no: int, is_header: boolean, cell_text: string>>"
 
 
 def table_cells(rows: DataFrame, ids: Sequence[str], html: str) -> DataFrame:
     """One row per grid position that a cell covers. A table inside a cell is a table of its own."""
 
-    @F.arrow_udf(_CELLS_DDL)
-    def cells_of(documents: pa.Array) -> pa.Array:
-        return pa.array([list(_grid(document)) for document in documents.to_pylist()], pa.list_(_CELL))
+    @F.arrow_udf(from_arrow_type(pa.list_(_STRIP)))
+    def strips_of(documents: pa.Array) -> pa.Array:
+        return pa.array([list(_strips(document)) for document in documents.to_pylist()], pa.list_(_STRIP))
 
     candidates = rows.where(F.lower(html).contains("<table"))
-    return candidates.select(*ids, F.inline(cells_of(html)))
+    strips = candidates.select(*ids, F.inline(strips_of(html)))
+    return strips.withColumn("row_no", F.explode(F.sequence("row_no", "last_row"))).drop("last_row")
 
 
 @dataclass
@@ -100,20 +103,20 @@ def _span(attribute: str | None, limit: int) -> int:
     return min(max(int(digits[1]), 1), limit) if digits else 1
 
 
-def _grid(document: str) -> Iterator[tuple[int, int, int, bool, str]]:
+def _strips(document: str) -> Iterator[tuple[int, int, int, int, bool, str]]:
+    """For each cell and each of its columns, the first and the last row that no earlier cell covers."""
     collector = _TableCollector()
     collector.feed(document)
     collector.close()
     for table_no, table in enumerate(collector.tables):
-        taken = set()
+        free_from = defaultdict(int)
         for row_no, cells in enumerate(table.rows):
             column_no = 0
             for cell in cells:
-                while (row_no, column_no) in taken:
+                while free_from[column_no] > row_no:
                     column_no += 1
-                covered = {
-                    (row_no + down, column_no + right) for down in range(cell.rows) for right in range(cell.columns)
-                }
-                text = " ".join("".join(cell.text).split())
-                yield from ((table_no, *place, cell.is_header, text) for place in sorted(covered - taken))
-                taken |= covered
+                text, end = " ".join("".join(cell.text).split()), row_no + cell.rows
+                for column in range(column_no, column_no + cell.columns):
+                    if free_from[column] < end:
+                        yield table_no, max(row_no, free_from[column]), end - 1, column, cell.is_header, text
+                        free_from[column] = end

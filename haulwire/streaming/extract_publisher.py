@@ -112,10 +112,12 @@ class ExtractPublisher(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         outbox, lookups = self.outbox, self.lookups()
-        if not outbox.messages.has_batch(batch_id):
-            if (arrived := self.source.extracts(batch, outbox.ledger)) is None:
-                return
+        if outbox.messages.has_batch(batch_id):
+            outbox.ledger.catch_up()
+        elif arrived := self.source.extracts(batch, outbox.ledger):
             self._publish(arrived, lookups, batch_id)
+        else:
+            return
         new = outbox.ledger.read(batch_id).where("is_new").select("object_key", "event_type")
         self.pages.append(_pages(outbox.messages.read([batch_id]), new.where(F.isnotnull("event_type"))), batch_id)
         if self.deliver:
