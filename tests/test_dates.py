@@ -231,7 +231,13 @@ def test_standing_pickups_and_account_calendars(spark, data_root):
     ready = f"SELECT bill_to_nbr, ready_at::DATE FROM ({parsed}) JOIN shipment_header USING (pk_order_no)"
     workdays = "SELECT DATE '2023-01-01' + range::INT AS d FROM range(1500) WHERE {{is_business_day d}}"
     business_days = {day for (day,) in tuples(run_sql(workdays, tables_dir))}
-    standing, one_off = Counter((row[0], row[2]) for row in pickups), Counter(tuples(run_sql(ready, tables_dir)))
+    ((last_day,),) = tuples(run_sql("SELECT max(ordered_at::DATE) + 365 FROM {{headers}}", tables_dir))
+    standing = Counter(
+        (account, day)
+        for _, account, rule, start in tuples(run_sql(rules, tables_dir))
+        for day in occurrences(rule, start, (last_day - start).days)
+    )
+    one_off = Counter(tuples(run_sql(ready, tables_dir)))
     expected = [
         (*key, standing[key], one_off[key])
         for key in standing | one_off

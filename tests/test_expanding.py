@@ -61,7 +61,8 @@ def test_blocks_borrow_a_few_blocks_worth_of_values_and_not_their_whole_past(spa
     with settings(spark, {MIN_BLOCK_ROWS_SETTING: "2", "spark.sql.shuffle.partitions": "32"}):
         with settings(spark, AS_IF_LARGE):
             series = Series(rows, ["key"], ["id"])
-        assert _lent_values(series, F.col("x"), 0.5).count() < 4 * 40_000
+        counted = series.cut_rows.withColumns({"_value": F.col("x"), "_copies": F.lit(1)})
+        assert _lent_values(counted, series.keys, [Fraction(1, 2)]).count() < 4 * 40_000
 
 
 def test_the_shape_of_constant_values_is_undefined_and_a_large_mean_does_no_harm(spark, either_size):
