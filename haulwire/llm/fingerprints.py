@@ -49,7 +49,7 @@ class IMatch:
         return F.broadcast(lexicon) if lexicon.count() <= MAX_BROADCAST_TERMS else lexicon
 
     def fingerprints(self, docs: DataFrame, lexicon: DataFrame) -> DataFrame:
-        """The ``doc_id`` and ``fingerprint`` of each document; repeated rows give one row and no rows none.
+        """Each document's ``doc_id``, ``text_hash`` and ``fingerprint``. Repeated rows give one row, no rows none.
 
         A fingerprint is the hash for the whole lexicon and one for each subset, blank where the text has none of its
         terms. A text with fewer than ``min_terms`` terms of the lexicon, such as a null or empty one, has only a hash
@@ -66,7 +66,7 @@ class IMatch:
         terms = listed.agg(F.sort_array(F.array_distinct(codes)).alias("terms"))
         hashes = F.concat_ws(_BETWEEN_HASHES, F.hex(F.xxhash64("terms")), *map(self._subset_hashes, self.thinnings))
         fingerprint = F.when(F.size("terms") >= self.min_terms, hashes).otherwise(F.hex("text_hash"))
-        return terms.select("doc_id", F.lower(fingerprint).alias("fingerprint"))
+        return terms.select("doc_id", "text_hash", F.lower(fingerprint).alias("fingerprint"))
 
     def _subset_hashes(self, thinning: int) -> Column:
         def subset_of(term: Column) -> Column:

@@ -16,7 +16,7 @@ from tests.support import tuples
 
 def fingerprints_of(spark, i_match: IMatch, texts: list[str | None]) -> dict[int, str]:
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
-    return dict(tuples(i_match.fingerprints(docs, i_match.lexicon(docs))))
+    return dict(tuples(i_match.fingerprints(docs, i_match.lexicon(docs)).drop("text_hash")))
 
 
 def test_fingerprints_are_equal_exactly_where_the_terms_in_the_band_are(spark, monkeypatch):
