@@ -75,8 +75,8 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
     """Add each piece's ``sequence_id``, dense from 0, and its ``offset`` in that sequence, gapless from 0.
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``sequence_tokens``. Their other columns are carried
-    along through one shuffle. Equally long pieces are interchangeable, so ties may fall either way. No pieces give no
-    rows. Sequences of one pattern have neighbouring ids: shuffle them before training.
+    along through one shuffle. Repeated pieces each get a place of their own, and no pieces give no rows.
+    Sequences of one pattern have neighbouring ids: shuffle them before training.
     """
     pieces = stored(pieces)
     histogram = dict(pieces.groupBy("length").count().take(sequence_tokens + 1))
@@ -84,11 +84,15 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
         raise ValueError(f"every piece must have from 1 to {sequence_tokens} tokens")
     shard, before, rank, slot = unused_names(pieces, "shard", "before", "rank", "slot")
 
-    # One length, usually that of a full sequence, may hold most pieces, so they are ranked within shards.
-    sharded = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start"), _SHARDS_PER_TASK * shuffle_width(pieces)))
+    # One length, usually that of a full sequence, may hold most pieces, so they are ranked in shards of even size.
+    shard_size = sum(histogram.values()) // (_SHARDS_PER_TASK * shuffle_width(pieces)) + 1
+    shard_counts = ",".join(str(histogram.get(length, 0) // shard_size + 1) for length in range(sequence_tokens + 1))
+    whole_row = F.xxhash64(*(f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind))
+    own_shard = F.pmod(F.xxhash64("doc_id", "start"), F.expr(f"array({shard_counts})[int(length)]"))
+    sharded = pieces.withColumn(shard, own_shard)
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy(shard)) - F.col("count")
     shards = sharded.groupBy("length", shard).count().select("length", shard, earlier.alias(before))
-    within = F.row_number().over(Window.partitionBy("length", shard).orderBy("doc_id", "start")) - 1
+    within = F.row_number().over(Window.partitionBy("length", shard).orderBy("doc_id", "start", whole_row)) - 1
     ranked = sharded.join(shards, ["length", shard]).withColumn(rank, F.col(before) + within)
 
     rows = list(_slots(plan_patterns(histogram, sequence_tokens)))
