@@ -58,6 +58,8 @@ _MIN_RATE_RATIO = 25
 _MIN_EVIDENCE_NATS = 8
 _DENSE_SHARE = 0.005
 _DAMPING_WORDS = 50
+# In a long text, some passage of this length has a few hits by chance.
+_PASSAGE_WORDS, _CHANCE_HITS = 60, 2
 # Keeps the summaries about as large as a term's value, so that one learning rate suits both.
 _SUMMARY_SCALE = 0.3
 
@@ -69,6 +71,7 @@ class _Terms(NamedTuple):
     repeats: np.ndarray
     hashes: np.ndarray
     word_counts: np.ndarray
+    running_text: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Terms:
@@ -81,7 +84,7 @@ class _Terms(NamedTuple):
         for column, size in enumerate(_STEM_BYTES, 1):
             long = np.flatnonzero(lengths >= size)
             hashes[long, column] = mix(hash_spans(words.data, starts[long], starts[long] + size)).view(np.int64)
-        return cls(owners[first], np.minimum(counts, _MAX_REPEATS), hashes, words.counts)
+        return cls(owners[first], np.minimum(counts, _MAX_REPEATS), hashes, words.counts, whole.view(np.int64))
 
 
 @dataclass(frozen=True)
@@ -103,16 +106,19 @@ class Voters:
     def vote(self, texts: pa.Array) -> np.ndarray:
         """For each text, whether each voter calls it toxic."""
         terms, lowered = _Terms.of(texts), pc.utf8_lower(texts)
-        listed, others = np.hsplit(self._hits(terms), [len(self.listed)])
+        hits, outbursts = self._hits(terms)
+        listed, others = np.hsplit(hits, [len(self.listed)])
         dense = others > np.maximum(_DENSE_SHARE * terms.word_counts, 1)[:, None]
+        dense[:, -1] |= outbursts > _DENSE_SHARE
         found = (pc.match_substring_regex(lowered, pattern) for pattern in PATTERNS.values())
         return np.column_stack([listed > 0, dense, *found])
 
     def describe(self, texts: pa.Array) -> Features:
         """Words and stems, scaled down in long texts, the number of listed words, and the density of all hits."""
         terms = _Terms.of(texts)
-        hits, damped_length = self._hits(terms), terms.word_counts + _DAMPING_WORDS
-        summaries = [hits[:, : len(self.listed)].sum(axis=1), 100 * hits[:, -1] / damped_length, hits[:, -1] == 1]
+        (hits, outbursts), damped_length = self._hits(terms), terms.word_counts + _DAMPING_WORDS
+        density = np.maximum(hits[:, -1] / damped_length, outbursts)
+        summaries = [hits[:, : len(self.listed)].sum(axis=1), 100 * density, hits[:, -1] == 1]
         rows, columns = np.nonzero(terms.hashes)
         owners = terms.owners[rows]
         return Features.of(
@@ -121,13 +127,22 @@ class Voters:
             dense_family(_SUMMARY_SCALE * np.log1p(np.column_stack(summaries))),
         )
 
-    def _hits(self, terms: _Terms) -> np.ndarray:
-        """For each text, its words in each lexicon, and last those in any."""
+    def _hits(self, terms: _Terms) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, its words in each lexicon and last those in any; and their density in its worst passage.
+
+        The latter keeps any amount of harmless text from hiding an outburst.
+        """
         lexicons, count = [*self.listed.values(), *self.induced.values()], len(terms.word_counts)
-        in_any = pc.is_in(terms.hashes.ravel(), pa.array(np.concatenate(lexicons))).to_numpy(zero_copy_only=False)
-        words = np.unique(np.flatnonzero(in_any) // terms.hashes.shape[1])
+        words = np.unique(_places_of(terms.hashes.ravel(), np.concatenate(lexicons)) // terms.hashes.shape[1])
         chosen = [words[np.isin(terms.hashes[words], lexicon).any(axis=1)] for lexicon in lexicons]
-        return np.column_stack([np.bincount(terms.owners[at], terms.repeats[at], count) for at in (*chosen, words)])
+        hits = np.column_stack([np.bincount(terms.owners[at], terms.repeats[at], count) for at in (*chosen, words)])
+
+        places = _places_of(terms.running_text, terms.hashes[words, 0])
+        owners = np.searchsorted(np.cumsum(terms.word_counts), places, "right")
+        apart, outbursts = places + owners * _PASSAGE_WORDS, np.zeros(count)
+        in_passage = np.searchsorted(apart, apart + _PASSAGE_WORDS) - np.arange(len(apart))
+        np.maximum.at(outbursts, owners, (in_passage - _CHANCE_HITS) / (_PASSAGE_WORDS + _DAMPING_WORDS))
+        return hits, outbursts
 
 
 @dataclass(frozen=True)
@@ -196,6 +211,10 @@ def _induce_lexicons(docs: DataFrame, known: DataFrame, sample: SampleBound) ->
     }
 
 
+def _places_of(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(pc.is_in(hashes, pa.array(wanted)))
+
+
 def _count_terms(chunk: pa.RecordBatch) -> dict:
     terms = _Terms.of(chunk["text"])
     occurrences = np.repeat(np.arange(len(terms.owners)), terms.repeats)
