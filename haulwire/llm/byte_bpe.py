@@ -1,6 +1,6 @@
 """Byte-level BPE by replaying the merges over a table of distinct words.
 
-A task gathers the distinct words of many megabytes of text and encodes them all together, so a merge costs one step
+A task gathers the new words of some megabytes of text and encodes them all together, so a merge costs one step
 however many words it touches. Each task keeps a table of its own: one for the whole corpus would shuffle every word.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from haulwire.functions.columns import ColumnOrName
 from haulwire.llm import ragged
-from haulwire.llm.chunks import apply_in_chunks, encode_by_word
+from haulwire.llm.chunks import WordTable, apply_in_chunks
 from haulwire.llm.corpus import whole_text
 from haulwire.llm.tokenizing import ID_TYPE
 
 # The pattern whose matches are encoded separately: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD_TABLE_BYTES = 12 * 1024**2
+REPLAY_BYTES = 4 * 1024**2
 
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -60,21 +60,23 @@ class ByteBpe:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def encode(self, text: ColumnOrName, table_bytes: int = WORD_TABLE_BYTES) -> Column:
+    def encode(self, text: ColumnOrName, replay_bytes: int = REPLAY_BYTES) -> Column:
         """The ids of a whole text as ``ID_TYPE``, without special tokens. Null and empty texts have none.
 
-        A row's result depends on its text alone. ``table_bytes`` of text share a word table; more is faster, and takes
-        about fifteen times as much memory.
+        A row's result depends on its text alone. The merges are replayed over the new words of ``replay_bytes`` of
+        text at a time, which takes about twenty times as much memory.
         """
-        return apply_in_chunks(self.encode_texts, whole_text(text), "binary", table_bytes)
+        return apply_in_chunks(self.encoder(), whole_text(text), "binary", replay_bytes)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that ids of ``ID_TYPE`` stand for; none for null. An id outside the vocabulary is an error."""
         return apply_in_chunks(self.decode_ids, F.coalesce(ids, F.lit(b"")), "binary")
 
-    def encode_texts(self, texts: pa.Array) -> pa.Array:
-        """Encode a chunk of texts over one word table."""
-        return encode_by_word(_segments(texts), lambda segments: encode_by_word(_matches(segments), self._encode_words))
+    def encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """A function that encodes chunks of texts and remembers their words."""
+        words = WordTable(self._encode_words)
+        segments = WordTable(lambda new: words.join_codes(_matches(new)))
+        return lambda texts: segments.join_codes(_segments(texts))
 
     def decode_ids(self, ids: pa.Array) -> pa.Array:
         """Decode a chunk of id sequences."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from haulwire.llm import ragged
 
 CHUNK_BYTES = 1024**2
+WORD_TABLE_BYTES = 16 * 1024**2
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024**2
 # What a row costs however short its text is.
@@ -29,7 +30,8 @@ def apply_in_chunks(
     """``function`` of a text or binary column without nulls, called with about ``chunk_bytes`` at a time."""
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(function, _rechunk(batches, chunk_bytes))
+        yield from map(function, _rechunk(batches, chunk_bytes))
+        release_memory()
 
     limit_batches(SparkSession.active())
     # Marked so that the optimizer does not copy the call into every filter and expression that uses its result.
@@ -43,18 +45,38 @@ def map_chunks(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], sche
         for batch in batches:
             for start, end in _slices(batch["text"], CHUNK_BYTES):
                 yield pa.record_batch(function(batch[start:end]))
+        release_memory()
 
     limit_batches(rows.sparkSession)
     return rows.mapInArrow(evaluate, schema)
 
 
-def encode_by_word(words: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """Join the binary codes of each list's words. ``encode`` is called once, with the distinct words."""
-    offsets = ragged.offsets_of(words.value_lengths().to_numpy())
-    table = words.flatten().dictionary_encode()
-    del words
-    codes, code_offsets = ragged.unpack(encode(table.dictionary).take(table.indices))
-    return ragged.pack(codes, code_offsets[offsets])
+class WordTable:
+    """Remembers the binary codes of the words that a task has met, so that ``encode`` is only given new ones.
+
+    Beyond ``WORD_TABLE_BYTES`` it forgets all but the words of the latest chunk.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
+        self._encode = encode
+        self._words, self._codes = pa.nulls(0), pa.array([], pa.binary())
+
+    def join_codes(self, words: pa.ListArray) -> pa.Array:
+        """The codes of each list's words, one after the other."""
+        table = words.flatten().dictionary_encode()
+        distinct = table.dictionary
+        met = pc.index_in(self._words.cast(distinct.type), distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words.cast(new.type), new])
+        self._codes = pa.concat_arrays([self._codes, self._encode(new)])
+        own_codes = self._codes.take(places)
+        if self._words.nbytes + self._codes.nbytes > WORD_TABLE_BYTES:
+            self._words, self._codes = distinct, own_codes
+        codes, code_offsets = ragged.unpack(own_codes.take(table.indices))
+        return ragged.pack(codes, code_offsets[ragged.offsets_of(words.value_lengths().to_numpy())])
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -63,6 +85,11 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Python workers outlive their tasks and would otherwise stay at their peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).to_numpy().astype(np.int64) + _ROW_BYTES
 

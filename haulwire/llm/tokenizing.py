@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,17 +12,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from haulwire.functions.columns import ColumnOrName
 from haulwire.llm import ragged
-from haulwire.llm.chunks import CHUNK_BYTES, apply_in_chunks, encode_by_word
+from haulwire.llm.chunks import WordTable, apply_in_chunks
 from haulwire.llm.corpus import whole_text
 
 # Ids travel as binary values of little-endian unsigned 32-bit integers, which ``numpy.frombuffer`` reads as they are.
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_WORD_TABLE_BYTES = 24 * 1024**2
+_CHUNK_BYTES = 3 * 1024**2
 _WORDS_PER_CALL = 128
 _CLOSING_PUNCTUATION = r"^(\pL*\p{Ll})([[:punct:]]+)$"
 _PROBE = "One word, another  WORD.\tIt's 42%!\nÇa va?"
@@ -40,29 +43,31 @@ def token_ids(text: ColumnOrName, tokenizer_file: Path | str) -> Column:
     The file is read where the job starts and travels with it. If the tokenizer drops white space and marks the ends of
     words instead, a task encodes each of its distinct words only once, which is several times faster.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    def by_text(texts: pa.Array) -> pa.Array:
-        return _encode_each(_load(definition), texts.to_pylist())
+    def encode(texts: pa.Array) -> pa.Array:
+        return _encode_each(tokenizer, texts.to_pylist())
 
-    def by_word(texts: pa.Array) -> pa.Array:
-        return encode_by_word(pc.ascii_split_whitespace(texts), without_punctuation)
+    if getattr(tokenizer.model, "end_of_word_suffix", None):
+        by_word, probe = _word_encoder(tokenizer), pa.array([_PROBE])
+        encode = by_word if by_word(probe).equals(encode(probe)) else encode
+    return apply_in_chunks(encode, whole_text(text), "binary", _CHUNK_BYTES)
 
-    def without_punctuation(words: pa.Array) -> pa.Array:
-        parts = pc.ascii_split_whitespace(pc.replace_substring_regex(words, _CLOSING_PUNCTUATION, r"\1 \2"))
-        return encode_by_word(parts, lambda distinct: _encode_words(_load(definition), distinct))
 
-    probe = pa.array([_PROBE])
-    if getattr(_load(definition).model, "end_of_word_suffix", None) and by_word(probe).equals(by_text(probe)):
-        return apply_in_chunks(by_word, whole_text(text), "binary", _WORD_TABLE_BYTES)
-    return apply_in_chunks(by_text, whole_text(text), "binary", 2 * CHUNK_BYTES)
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """Look words up as they are written, and new ones again without their closing punctuation."""
+    suffix = tokenizer.model.end_of_word_suffix
+    is_end = np.array([tokenizer.id_to_token(n).endswith(suffix) for n in range(tokenizer.get_vocab_size())])
+    parts = WordTable(partial(_encode_words, tokenizer, is_end))
 
+    def by_parts(words: pa.Array) -> pa.Array:
+        spaced = pc.replace_substring_regex(words, _CLOSING_PUNCTUATION, r"\1 \2")
+        return parts.join_codes(pc.ascii_split_whitespace(spaced))
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    written = WordTable(by_parts)
+    return lambda texts: written.join_codes(pc.ascii_split_whitespace(texts))
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
@@ -73,16 +78,24 @@ def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
     return pa.array([_encode(tokenizer, text).tobytes() for text in texts], pa.binary())
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """Encode words of letters many to a call, since their end marks tell them apart, and all others one by one."""
-    suffix = tokenizer.model.end_of_word_suffix
-    is_end = np.array([tokenizer.id_to_token(n).endswith(suffix) for n in range(tokenizer.get_vocab_size())])
-    is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-    plain = words.filter(is_plain)
-    parts = [_encode_each(tokenizer, words.filter(~is_plain).to_pylist())]
-    for first in range(0, len(plain), _WORDS_PER_CALL):
-        some = plain[first : first + _WORDS_PER_CALL].to_pylist()
-        ids = _encode(tokenizer, " ".join(some))
-        ends = np.flatnonzero(is_end[ids]) + 1
-        parts.append(ragged.pack(ids, np.append(0, ends)) if len(ends) == len(some) else _encode_each(tokenizer, some))
-    return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+def _encode_words(tokenizer: Tokenizer, is_end: np.ndarray, words: pa.Array) -> pa.Array:
+    """Encode words of letters many to a call, since their end marks tell them apart, and all others one by one.
+
+    Lower-case ASCII words need no normalising and no splitting, which is half the work, so they go to the bare model.
+    """
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    is_bare = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
+    kinds = np.array(pc.utf8_is_alpha(words), int) + np.array(is_bare, int)
+    parts = [_encode_each(tokenizer, words.filter(kinds == 0).to_pylist())]
+    for kind, encoder in enumerate((tokenizer, bare), 1):
+        plain = words.filter(kinds == kind)
+        calls = ragged.lists(plain, np.append(np.arange(0, len(plain), _WORDS_PER_CALL), len(plain)))
+        for some, text in zip(calls, pc.binary_join(calls, pa.scalar(" ", plain.type)).to_pylist()):
+            ids = _encode(encoder, text)
+            ends = np.flatnonzero(is_end[ids]) + 1
+            if len(ends) == len(some):
+                parts.append(ragged.pack(ids, np.append(0, ends)))
+            else:
+                parts.append(_encode_each(tokenizer, some.as_py()))
+    return pa.concat_arrays(parts).take(np.argsort(np.argsort(kinds, kind="stable")))

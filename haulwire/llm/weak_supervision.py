@@ -73,6 +73,5 @@ def label_weakly(
     posterior = apply_in_chunks(lambda chunk: pa.array(model.posterior(unpacked(chunk))), F.col("votes"), "double")
     texts = picked_texts(docs, sample.pick_both_classes(ballots.withColumn("target", F.coalesce("target", posterior))))
     features = apply_in_chunks(lambda chunk: describe(chunk).as_lists(), F.col("text"), FEATURE_LISTS)
-    table = texts.select("ticket", "target", features.alias("features")).toArrow()
-    table = table.sort_by([("ticket", "ascending"), ("target", "ascending")])
+    table = texts.orderBy("ticket", "target").select("target", features.alias("features")).toArrow()
     return WeakLabels(model, table["features"].combine_chunks(), table["target"].to_numpy())

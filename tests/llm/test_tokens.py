@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.models import WordPiece
 
+from haulwire.llm import chunks
 from haulwire.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 from haulwire.llm.token_counts import WordPieceCounter
 from haulwire.llm.tokenizing import ID_TYPE, token_ids, vocabulary_file
@@ -37,9 +38,9 @@ def vocabulary() -> ByteBpe:
     return ByteBpe.from_file(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
 
 
-@pytest.mark.parametrize("table_bytes", [4096, 2**24])
-def test_merge_replay_matches_the_library_and_decodes(spark, vocabulary, table_bytes):
-    encoded = documents(spark, enumerate(TEXTS)).withColumn("ids", vocabulary.encode("text", table_bytes))
+@pytest.mark.parametrize("replay_bytes", [4096, 2**24])
+def test_merge_replay_matches_the_library_and_decodes(spark, vocabulary, replay_bytes):
+    encoded = documents(spark, enumerate(TEXTS)).withColumn("ids", vocabulary.encode("text", replay_bytes))
     rows = tuples(encoded.select("text", "ids", vocabulary.decode("ids")))
     encode = library_encoder(vocabulary)
     assert len(rows) == len(TEXTS)
@@ -50,7 +51,7 @@ def test_merge_replay_on_mixes_of_spaces_letters_and_marks(vocabulary):
     rng = random.Random(4)
     alphabet = [*"   \n\t'stlle0é.\x00\x1f\x85 ©  ’　あ", "\U0001f600"]
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(12))) for _ in range(5000)]
-    found = vocabulary.encode_texts(pa.array(texts)).to_pylist()
+    found = vocabulary.encoder()(pa.array(texts)).to_pylist()
     assert list(map(as_ids, found)) == list(map(library_encoder(vocabulary), texts))
 
 
@@ -60,10 +61,16 @@ def test_merge_replay_when_merges_enable_others_of_lower_rank(seed):
     merged = rng.sample([bytes(token) for size in range(2, 6) for token in product(b"ab", repeat=size)], 40)
     shuffled = ByteBpe({token: rank for rank, token in enumerate([bytes([byte]) for byte in range(256)] + merged)})
     texts = ["".join(rng.choices("aaab", k=rng.randrange(40))) for _ in range(200)]
-    found = shuffled.encode_texts(pa.array(texts)).to_pylist()
+    found = shuffled.encoder()(pa.array(texts)).to_pylist()
     assert list(map(as_ids, found)) == list(map(library_encoder(shuffled), texts))
 
 
+def test_a_word_table_that_overflows_forgets_words_but_not_their_codes(vocabulary, monkeypatch):
+    monkeypatch.setattr(chunks, "WORD_TABLE_BYTES", 5000)
+    encode, expected = vocabulary.encoder(), library_encoder(vocabulary)
+    assert all(as_ids(encode(pa.array([text]))[0].as_py()) == expected(text) for text in TEXTS[1:] * 2)
+
+
 def test_an_unknown_id_is_an_error(vocabulary):
     with pytest.raises(IndexError):
         vocabulary.decode_ids(pa.array([np.array([60_000], ID_TYPE).tobytes()]))
