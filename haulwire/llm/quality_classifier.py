@@ -16,7 +16,7 @@ from haulwire.llm.chunks import apply_in_chunks
 from haulwire.llm.corpus import SampleBound, whole_text, with_fields
 from haulwire.llm.label_model import ABSTAIN, NO, YES, LabelModel
 from haulwire.llm.linear import Features, LinearScorer, dense_family
-from haulwire.llm.weak_supervision import label_weakly
+from haulwire.llm.weak_supervision import Training, fit_weakly
 from haulwire.llm.words import Words, byte_set, distinct_per_text, gram_hashes, salted
 
 
@@ -80,8 +80,7 @@ class QualityClassifier:
 
 def fit_quality_classifier(docs: DataFrame, sample: SampleBound = TRAINING_SAMPLE) -> QualityClassifier:
     """Estimate the labellers' accuracies on all ``docs``, and train the scorer on the posteriors of a ``sample``."""
-    weak = label_weakly(docs, vote, describe, sample)
-    return QualityClassifier(weak.model, weak.scorer(rate=2.0, sparsity=2e-5))
+    return QualityClassifier(*fit_weakly(docs, vote, Training(describe, sample, rate=2.0, sparsity=2e-5)))
 
 
 def vote(texts: pa.Array) -> np.ndarray:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from haulwire.llm.corpus import whole_text
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_CHUNK_BYTES = 3 * 1024**2
+_CHUNK_BYTES = 2 * 1024**2
 _WORDS_PER_CALL = 128
 _CLOSING_PUNCTUATION = r"^(\pL*\p{Ll})([[:punct:]]+)$"
 _PROBE = "One word, another  WORD.\tIt's 42%!\nÇa va?"
@@ -43,17 +44,26 @@ def token_ids(text: ColumnOrName, tokenizer_file: Path | str) -> Column:
     The file is read where the job starts and travels with it. If the tokenizer drops white space and marks the ends of
     words instead, a task encodes each of its distinct words only once, which is several times faster.
     """
-    tokenizer = Tokenizer.from_file(str(tokenizer_file))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return _encode_each(tokenizer, texts.to_pylist())
-
-    if getattr(tokenizer.model, "end_of_word_suffix", None):
-        by_word, probe = _word_encoder(tokenizer), pa.array([_PROBE])
-        encode = by_word if by_word(probe).equals(encode(probe)) else encode
-    return apply_in_chunks(encode, whole_text(text), "binary", _CHUNK_BYTES)
+    encoder = _TaskEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    return apply_in_chunks(lambda texts: encoder.encode(texts), whole_text(text), "binary", _CHUNK_BYTES)
+
+
+@dataclass
+class _TaskEncoder:
+    """Loads the tokenizer at its first use, which is in a task."""
+
+    definition: str
+
+    @cached_property
+    def encode(self) -> Callable[[pa.Array], pa.Array]:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if getattr(tokenizer.model, "end_of_word_suffix", None):
+            by_word = _word_encoder(tokenizer)
+            if by_word(pa.array([_PROBE])).equals(_encode_each(tokenizer, [_PROBE])):
+                return by_word
+        return lambda texts: _encode_each(tokenizer, texts.to_pylist())
 
 
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:

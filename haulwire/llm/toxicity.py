@@ -23,7 +23,7 @@ from haulwire.llm.chunks import apply_in_chunks, map_chunks
 from haulwire.llm.corpus import SampleBound, picked_texts, sample_columns, stored, whole_text, with_fields
 from haulwire.llm.label_model import LabelModel
 from haulwire.llm.linear import Features, LinearScorer, dense_family
-from haulwire.llm.weak_supervision import label_weakly
+from haulwire.llm.weak_supervision import Training, fit_weakly
 from haulwire.llm.words import Words, distinct_per_text, hash_spans, mix
 
 # Everyday abuse in English, German, French and Spanish.
@@ -187,8 +187,8 @@ def fit_toxicity_classifier(
         known = stored(targets.dropna())
         induced = _induce_lexicons(docs, known, lexicon_sample)
     voters = Voters(listed, induced)
-    weak = label_weakly(docs, voters.vote, voters.describe, training_sample, known=known, correlated=True)
-    return ToxicityClassifier(voters, weak.model, weak.scorer(rate=4.0, sparsity=1e-4))
+    training = Training(voters.describe, training_sample, rate=4.0, sparsity=1e-4)
+    return ToxicityClassifier(voters, *fit_weakly(docs, voters.vote, training, known=known, correlated=True))
 
 
 def _induce_lexicons(docs: DataFrame, known: DataFrame, sample: SampleBound) -> dict[str, np.ndarray]:

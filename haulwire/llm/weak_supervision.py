@@ -1,10 +1,9 @@
-"""From voters to training examples: vote on every document, fit a label model, and label a sample by its posterior."""
+"""From voters to a classifier: vote on every document, fit a label model, and train on a sample of its posteriors."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,33 +21,28 @@ from haulwire.operators.lookups import attach
 _FIRST_BIAS = -3.0
 
 
-class WeakLabels(NamedTuple):
-    """A label model, and the features of sampled texts with their probabilities of being flagged."""
+@dataclass(frozen=True)
+class Training:
+    """How a scorer is trained: on what ``describe`` makes of a ``sample`` of texts, at a ``rate`` and ``sparsity``."""
 
-    model: LabelModel
-    examples: pa.ListArray
-    targets: np.ndarray
+    describe: Callable[[pa.Array], Features]
+    sample: SampleBound
+    rate: float
+    sparsity: float
 
-    def scorer(self, *, rate: float, sparsity: float) -> LinearScorer:
-        """Train on the examples, and correct the bias for the flagged texts being commoner there than in the corpus."""
-        scorer = fit_linear_scorer(self.examples, self.targets, rate=rate, sparsity=sparsity, bias=_FIRST_BIAS)
-        sampled, true = (self.targets.sum() + 1) / (len(self.targets) + 2), self.model.flagged_share
-        return replace(scorer, bias=scorer.bias + float(np.log(true / (1 - true) * (1 - sampled) / sampled)))
 
-
-def label_weakly(
+def fit_weakly(
     docs: DataFrame,
     vote: Callable[[pa.Array], np.ndarray],
-    describe: Callable[[pa.Array], Features],
-    sample: SampleBound,
+    training: Training,
     *,
     known: DataFrame | None = None,
     correlated: bool = False,
-) -> WeakLabels:
-    """``vote`` gives a row of votes for each text of a chunk, and ``describe`` their features.
+) -> tuple[LabelModel, LinearScorer]:
+    """``vote`` gives a row of votes for each text of a chunk.
 
     The label model sees the votes of all documents, as one count per pattern; with v voters there are at most 3 ** v.
-    ``known`` fixes the ``target``, 0 or 1, of some documents by a unique ``doc_id``. Only the sample is collected.
+    ``known`` fixes the ``target``, 0 or 1, of some documents by a unique ``doc_id``.
     """
     voter_count = vote(pa.array([""])).shape[1]
 
@@ -71,7 +65,28 @@ def label_weakly(
     )
 
     posterior = apply_in_chunks(lambda chunk: pa.array(model.posterior(unpacked(chunk))), F.col("votes"), "double")
-    texts = picked_texts(docs, sample.pick_both_classes(ballots.withColumn("target", F.coalesce("target", posterior))))
+    picked = training.sample.pick_both_classes(ballots.withColumn("target", F.coalesce("target", posterior)))
+    scorer = _fit_scorer(picked_texts(docs, picked), training)
+    # Flagged texts are commoner in the sample than in the corpus.
+    sampled, true = (sum(row.target for row in picked) + 1) / (len(picked) + 2), model.flagged_share
+    return model, replace(scorer, bias=scorer.bias + float(np.log(true / (1 - true) * (1 - sampled) / sampled)))
+
+
+def _fit_scorer(texts: DataFrame, training: Training) -> LinearScorer:
+    """Describe the sampled texts in parallel and fit them in one task, so that only the weights are collected."""
+    describe, rate, sparsity = training.describe, training.rate, training.sparsity
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            rows = pa.concat_batches(received)
+            received.clear()
+            targets = rows["target"].to_numpy()
+            fitted = fit_linear_scorer(rows["features"], targets, rate=rate, sparsity=sparsity, bias=_FIRST_BIAS)
+            yield pa.record_batch({"buckets": [fitted.buckets], "weights": [fitted.weights], "bias": [fitted.bias]})
+
     features = apply_in_chunks(lambda chunk: describe(chunk).as_lists(), F.col("text"), FEATURE_LISTS)
-    table = texts.orderBy("ticket", "target").select("target", features.alias("features")).toArrow()
-    return WeakLabels(model, table["features"].combine_chunks(), table["target"].to_numpy())
+    examples = texts.select("ticket", "target", features.alias("features"))
+    in_order = examples.repartition(1).sortWithinPartitions("ticket", "target")
+    found = in_order.mapInArrow(fit, "buckets array<int>, weights array<float>, bias double").collect()
+    buckets, weights, bias = found[0] if found else ([], [], _FIRST_BIAS)
+    return LinearScorer(np.array(buckets, np.int32), np.array(weights, np.float32), bias)
