@@ -39,7 +39,7 @@ class NearDuplicates:
 
     A class is a connected group of linked documents. Case and white space do not matter; texts shorter than a shingle
     match only their copies, and all null, empty and blank texts form one class. A pair of similarity s escapes the
-    bands with probability ``(1 - s ** band_size) ** bands``, which is 5 in a million at 0.8. A block holds about
+    bands with probability ``(1 - s ** band_size) ** bands``, which is 5 in a million at 0.8. A block holds up to
     ``block_texts`` texts, or fewer if they have more than ``block_shingles`` shingles together.
     """
 
@@ -114,7 +114,8 @@ class NearDuplicates:
         return stored(members.select("hub", "node", "load").distinct())
 
     def _verified_components(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        sized = with_group_values(members, ["hub"], spread_by="node", blocks=self._blocks(F.col("load")))
+        # Each node lies in one of these blocks however many there are, so they are made small to spread evenly.
+        sized = with_group_values(members, ["hub"], spread_by="node", blocks=self._blocks(4 * F.col("load")))
         every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block_among("blocks"))
         blocks = F.when(F.col("node") == F.col("hub"), every_block).otherwise(own_block)
         placed = stored(sized.withColumn("block", F.explode(blocks)).withColumn("component", F.col("node")))
