@@ -47,7 +47,7 @@ class RepeatedPassages:
 
     min_words: int = 50
     seed_words: int = 12
-    part_rows: int = 2000
+    part_rows: int = 250
 
     def __post_init__(self) -> None:
         if not 0 < self.seed_words < self.min_words:
