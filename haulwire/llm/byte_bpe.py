@@ -29,6 +29,13 @@ from haulwire.llm.tokenizing import ID_TYPE
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REPLAY_BYTES = 4 * 1024**2
 
+# The letters and digits that Unicode added after version 16. The vocabularies' own encoder takes them for symbols.
+_LATER_LETTERS_AND_DIGITS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _NO_MERGE = np.iinfo(np.int32).max
@@ -194,8 +201,21 @@ def _segments(texts: pa.Array) -> pa.Array:
     return ragged.lists(ragged.pack(data, cuts), np.searchsorted(cuts, offsets))
 
 
+def _pattern_for(segments: pa.Array) -> regex.Pattern:
+    """``SPLIT_PATTERN`` as of Unicode 16. Narrowing its classes is slow, so it is done only where it can matter."""
+
+    def later(escape: str) -> str:
+        escaped = regex.sub(r"\w+", lambda point: escape % int(point[0], 16), _LATER_LETTERS_AND_DIGITS)
+        return f"[{''.join(escaped.split())}]"
+
+    if not pc.any(pc.match_substring_regex(segments.cast(pa.string()), later(r"\x{%X}"))).as_py():
+        return regex.compile(SPLIT_PATTERN)
+    excluded = later(r"\U%08X")
+    return regex.compile(regex.sub(r"\\p\{[LN]\}", lambda name: f"[{name[0]}--{excluded}]", SPLIT_PATTERN), regex.V1)
+
+
 def _matches(segments: pa.Array) -> pa.Array:
-    find_all = regex.compile(SPLIT_PATTERN).findall
+    find_all = _pattern_for(segments).findall
     parts = [
         pa.array(map(find_all, segments[first : first + 10_000].cast(pa.string()).to_pylist()), pa.list_(pa.binary()))
         for first in range(0, len(segments) + 1, 10_000)

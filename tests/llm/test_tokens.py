@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import sys
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,6 +57,14 @@ def test_merge_replay_on_mixes_of_spaces_letters_and_marks(vocabulary):
     assert list(map(as_ids, found)) == list(map(library_encoder(vocabulary), texts))
 
 
+def test_every_character_is_split_as_the_library_splits_it(vocabulary):
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    # After a letter or a digit the contraction is one token, while a symbol takes the apostrophe for itself.
+    texts = [f"{character}'s" for character in regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", every)]
+    found, encode = vocabulary.encoder()(pa.array(texts)).to_pylist(), library_encoder(vocabulary)
+    assert sum(as_ids(ids) != encode(text) for text, ids in zip(texts, found)) == 0
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_merge_replay_when_merges_enable_others_of_lower_rank(seed):
     rng = random.Random(seed)
