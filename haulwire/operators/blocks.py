@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType
 
 from haulwire.functions.columns import with_columns_once
-from haulwire.operators.sizing import shuffle_width
+from haulwire.operators.sizing import is_small, shuffle_width
+from haulwire.sources.storage import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -93,11 +94,13 @@ def _constant_array(elements_as_json: Iterable[str], element_type: DataType) ->
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
     """Choose cut points for the groups that are longer than a block. Shorter groups get none."""
-    row_count = rows.count()
-    blocks = _block_count(rows, row_count, keyed=bool(keys))
+    places, share = _thinned(rows.select(_place(keys, order).alias("place")))
+    place_count = places.count()
+    row_count = round(place_count / share)
+    blocks = min(_block_count(rows, row_count, keyed=bool(keys)), place_count)
     if blocks < 2:
         return Cuts(keys, order)
-    sample_size = min(row_count, blocks * SAMPLES_PER_BLOCK)
+    sample_size = min(place_count, blocks * SAMPLES_PER_BLOCK)
     stride = sample_size // blocks
     sample = F.col("sample")
 
@@ -105,21 +108,35 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         return (index % stride == 0) & (F.get(sample, index - stride)["key"] == place["key"])
 
     points = (
-        rows.sample(fraction=sample_size / row_count, seed=0)
-        .agg(F.sort_array(F.collect_list(_place(keys, order))).alias("sample"))
+        places.sample(fraction=sample_size / place_count, seed=0)
+        .agg(F.sort_array(F.collect_list("place")).alias("sample"))
         .select(F.inline(F.filter(sample, ends_full_block)))
         .select(F.to_json("key", _EXACT_JSON), F.to_json("at", _EXACT_JSON))
     )
     cuts = Cuts(keys, order, [Point(*point) for point in points.collect()])
-    _log.info("cutting %d rows grouped by %s at %d points", row_count, list(keys), len(cuts.points))
+    _log.info("cutting about %d rows grouped by %s at %d points", row_count, list(keys), len(cuts.points))
     return cuts
 
 
+def _thinned(places: DataFrame) -> tuple[DataFrame, float]:
+    """Enough of ``places`` to cut even the smallest blocks, and their share of all.
+
+    Of a large table that share is stored, so that one pass over it gives both its size and the sample.
+    """
+    share = SAMPLES_PER_BLOCK / _least_block_rows(places)
+    if share >= 1 or is_small(places):
+        return places, 1.0
+    return materialize(places.sample(fraction=share, seed=1)), share
+
+
+def _least_block_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
+
+
 def _block_count(rows: DataFrame, row_count: int, keyed: bool) -> int:
     """A few blocks per shuffle task, within the bounds on block size. A table without keys is always spread."""
     width = shuffle_width(rows)
-    least_rows = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
-    wanted = max(min(4 * width, row_count // least_rows), 0 if keyed else width)
+    wanted = max(min(4 * width, row_count // _least_block_rows(rows)), 0 if keyed else width)
     affordable = min(max(math.isqrt(row_count // ROWS_PER_GRID_CELL), _FEW_BLOCKS), MAX_CUTS)
     return min(max(min(wanted, affordable), row_count // MAX_BLOCK_ROWS), row_count)
 
