@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach, matching
 from haulwire.operators.reshape import sorted_lists, unstack
-from haulwire.operators.sizing import reusable
-from haulwire.sources.tables import read_table
+from haulwire.operators.sizing import input_bytes, is_small, reusable
+from haulwire.sources.storage import KeptTable
+from haulwire.sources.tables import read_table, tables_version
 
 SIDES = ("shipper", "consignee")
 ADDRESS_FIELDS = ("company_name", "city", "state_cd", "zip", "country_cd")
@@ -32,22 +35,24 @@ def housebill_customers(entitlements: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class OrderLookups:
-    """The tables from which a milestone gets its payload and its audience."""
+    """The tables from which a milestone gets its payload and its audience, and a way to ask for their ``version``."""
 
     headers: DataFrame
     addresses: DataFrame
     entitlements: DataFrame
+    version: Callable[[], int] | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> OrderLookups:
         """The lookups as they lie in a folder of input tables."""
         names = ("shipment_header", "shipment_addresses", "entitlements")
-        return cls(*(read_table(spark, tables_dir, name) for name in names))
+        version = partial(tables_version, spark, tables_dir, *names)
+        return cls(*(read_table(spark, tables_dir, name) for name in names), version)
 
     def narrowed_to(self, records: DataFrame) -> OrderLookups:
         """Only the rows that ``records`` can match, so that a micro-batch does not go through the whole tables."""
         orders = records.select("fk_order_no")
-        headers = reusable(matching(self.headers.select(*_HEADER), "pk_order_no", orders, spread_by="pk_order_no"))
+        headers = reusable(matching(self.headers.select(*_HEADER), "pk_order_no", orders, spread_by=None))
         return OrderLookups(
             headers,
             matching(self.addresses, "fk_order_no", orders, spread_by="address_seq"),
@@ -71,3 +76,41 @@ class OrderLookups:
         )
         shared = find_hot_keys(self.headers, ["housebill"], spread_by="fk_order_no")
         return attach(self.orders(), customers, ["housebill"], hot=shared)
+
+
+class OrderDirectory:
+    """Gives each micro-batch its rows of :meth:`OrderLookups.entitled_orders`, as the tables stand at that moment.
+
+    Once large tables have stood still from one micro-batch to the next, they are joined and stored in the order of
+    their key, and later batches only pick rows from that. Tables that keep changing are narrowed to each batch
+    instead, since preparing them would never pay off.
+    """
+
+    def __init__(self, lookups: Callable[[], OrderLookups], *, with_customers: bool = True) -> None:
+        self._lookups = lookups
+        self._with_customers = with_customers
+        self._table = KeptTable()
+        self._version: int | None = None
+        self._prepared: DataFrame | None = None
+
+    def orders_of(self, records: DataFrame) -> DataFrame:
+        """At least the orders that ``records`` name. The result is valid until the next call."""
+        lookups = self._lookups()
+        if self._stood_still(lookups):
+            if self._prepared is None:
+                self._prepared = self._table.replace(reusable(self._joined(lookups)).orderBy("fk_order_no"))
+            return matching(self._prepared, "fk_order_no", records.select("fk_order_no"), spread_by=None)
+        self._prepared = None
+        is_worth_narrowing = input_bytes(records) < input_bytes(lookups.addresses)
+        return self._joined(lookups.narrowed_to(records) if is_worth_narrowing else lookups)
+
+    def _stood_still(self, lookups: OrderLookups) -> bool:
+        """Equal versions before and after ``lookups`` were listed show that they are of that very version."""
+        if lookups.version is None or all(map(is_small, (lookups.headers, lookups.addresses, lookups.entitlements))):
+            return False
+        before, self._version = self._version, lookups.version()
+        return before == self._version
+
+    def _joined(self, lookups: OrderLookups) -> DataFrame:
+        orders = lookups.entitled_orders()
+        return orders if self._with_customers else orders.withColumn("customers", F.lit(None).cast("array<string>"))

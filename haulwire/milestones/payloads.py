@@ -33,10 +33,10 @@ def valid_payloads(
 
 
 def assess(
-    records: DataFrame, lookups: OrderLookups, retailer: str = DEFAULT_RETAILER, busy: HotKeys = NO_HOT_KEYS
+    records: DataFrame, entitled_orders: DataFrame, retailer: str = DEFAULT_RETAILER, busy: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:
     """Add to each gated record its ``payload``, ``customers``, failure ``reason`` if any, and ``invalid_fields``."""
-    rows = _with_payload(attach(records, lookups.entitled_orders(), ["fk_order_no"], hot=busy), retailer)
+    rows = _with_payload(attach(records, entitled_orders, ["fk_order_no"], hot=busy), retailer)
     reason = F.coalesce("reason", F.when(F.isnull("is_entitled"), "no_customer"))
     invalid_fields = F.when(F.col("reason") == "invalid_payload", F.col("blank_fields")).otherwise(F.array())
     return rows.select(

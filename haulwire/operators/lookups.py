@@ -66,12 +66,12 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values(), SALT)
 
 
-def matching(rows: DataFrame, key: str, wanted: DataFrame, *, spread_by: str) -> DataFrame:
+def matching(rows: DataFrame, key: str, wanted: DataFrame, *, spread_by: str | None) -> DataFrame:
     """The rows whose ``key`` is among the values of the one-column table ``wanted``.
 
     Up to ``MAX_LISTED_KEYS`` values become a filter by which Parquet skips row groups, so that a small micro-batch
     does not read a whole table. More become a filter on their range and a semi join, in which ``spread_by`` splits the
-    hot keys.
+    hot keys. Pass None if ``key`` is unique, which saves the pass that looks for them.
     """
     keys = wanted.toDF(key).dropna().distinct()
     if not is_small(rows):
@@ -79,7 +79,8 @@ def matching(rows: DataFrame, key: str, wanted: DataFrame, *, spread_by: str) ->
         if len(listed) <= MAX_LISTED_KEYS:
             return rows.where(F.col(key).isin(listed))
         rows = rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
-    return attach(rows, keys, [key], "left_semi", hot=find_hot_keys(rows, [key], spread_by))
+    hot = find_hot_keys(rows, [key], spread_by) if spread_by else NO_HOT_KEYS
+    return attach(rows, keys, [key], "left_semi", hot=hot)
 
 
 def with_group_values(

@@ -47,7 +47,8 @@ def milestone_error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     a customer who may see it.
     """
     records = to_process(read_table(spark, tables_dir, "milestone_changes"))
-    assessed = assess(records.distinct(), OrderLookups.read(spark, tables_dir), busy=busy_orders(records))
+    orders = OrderLookups.read(spark, tables_dir).entitled_orders()
+    assessed = assess(records.distinct(), orders, busy=busy_orders(records))
     failed = assessed.where(F.isnotnull("reason"))
     errors = failed.select("sequence_no", "fk_order_no", "reason", "invalid_fields").fillna("", ["fk_order_no"])
     return BatchTable(spark, work_folder(spark, "quarantine")).append_missing(errors, ["sequence_no"])

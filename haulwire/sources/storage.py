@@ -140,7 +140,23 @@ def work_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor, and read them back."""
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, 'stage')}/rows"
+    return _written(rows, f"{work_folder(rows.sparkSession, 'stage')}/rows")
+
+
+class KeptTable:
+    """An intermediate table that outlives any :func:`work_scope`, until it is replaced or the application ends."""
+
+    def __init__(self) -> None:
+        self._folder: _WorkFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. What an earlier call returned must not be used any more, nor be read by ``rows``."""
+        if self._folder:
+            self._folder.remove()
+        self._folder = _WorkFolder(rows.sparkSession, "kept")
+        return _written(rows, self._folder / "rows")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

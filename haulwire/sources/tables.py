@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tables_version(spark: SparkSession, tables_dir: str, *names: str) -> int:
+    """A number that changes whenever a file of these tables is added, removed or rewritten. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load([f"{tables_dir}/{name}.parquet" for name in names])
+    return files.agg(F.zeroifnull(F.bit_xor(F.xxhash64("path", "modificationTime", "length")))).first()[0]
+
+
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, bytes_per_batch: int | None = MAX_BYTES_PER_TRIGGER
 ) -> DataFrame:

@@ -8,10 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwire.milestones.event_status import StatusTable, fold_process_states, process_states, status_changes
-from haulwire.milestones.orders import OrderLookups
+from haulwire.milestones.orders import OrderDirectory, OrderLookups
 from haulwire.milestones.payloads import DEFAULT_RETAILER, assess, busy_orders
 from haulwire.milestones.records import to_process
-from haulwire.operators.sizing import input_bytes
 from haulwire.sources.batch_tables import KeyedTable
 from haulwire.streaming.job import RecordJob
 
@@ -22,6 +21,8 @@ class MilestoneStates(RecordJob):
     ``lookups`` is called for every micro-batch, so orders and entitlements that arrive meanwhile are seen.
     """
 
+    lists_customers = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -31,7 +32,7 @@ class MilestoneStates(RecordJob):
         retailer: str = DEFAULT_RETAILER,
     ) -> None:
         super().__init__(spark, path)
-        self.lookups = lookups
+        self.orders = OrderDirectory(lookups, with_customers=self.lists_customers)
         self.retailer = retailer
         self.process_states = KeyedTable(spark, self.folder / "process_state", fold_process_states)
 
@@ -42,15 +43,14 @@ class MilestoneStates(RecordJob):
         self.process_states.merge(process_states(self._assess(batch)), batch_id)
 
     def _assess(self, batch: DataFrame) -> DataFrame:
-        lookups = self.lookups()
-        if input_bytes(batch) < input_bytes(lookups.addresses):
-            lookups = lookups.narrowed_to(batch)
-        return assess(batch, lookups, self.retailer, busy_orders(batch))
+        return assess(batch, self.orders.orders_of(batch), self.retailer, busy_orders(batch))
 
 
 class MilestoneUpdates(MilestoneStates):
     """The whole first stage: it also upserts each milestone's status row, with its payload and its customers."""
 
+    lists_customers = True
+
     @cached_property
     def statuses(self) -> StatusTable:
         """The status table. The stream of its changes is the input of stage two."""
