@@ -150,7 +150,7 @@ class KeptTable:
         self._folder: _WorkFolder | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Like :func:`materialize`. What an earlier call returned must not be used any more, nor be read by ``rows``."""
+        """Like :func:`materialize`. What an earlier call returned is gone, so ``rows`` must not read it."""
         if self._folder:
             self._folder.remove()
         self._folder = _WorkFolder(rows.sparkSession, "kept")
