@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import re
-from functools import partial
+from functools import cache, partial
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -83,8 +83,9 @@ def rehearsal(spark, rough_tables, tmp_path) -> Rehearsal:
     return Rehearsal(spark, rough_tables, tmp_path)
 
 
-def test_milestone_updates(rehearsal, rough_tables, as_if_large):
-    job = rehearsal.run(rehearsal.stage_one, "milestone_changes")
+@pytest.mark.parametrize("keeps_its_orders", [False, True])
+def test_milestone_updates(rehearsal, rough_tables, as_if_large, keeps_its_orders):
+    job = rehearsal.run(cache(rehearsal.stage_one) if keeps_its_orders else rehearsal.stage_one, "milestone_changes")
     rehearsal.check(job.process_states.current(), "milestone_process_state")
 
     rows = records(job.statuses.read())
@@ -239,9 +240,9 @@ def test_a_job_refuses_tables_whose_checkpoint_is_gone(spark, rehearsal):
         job.run(next(rehearsal.instalments("milestone_changes")))
 
 
-def test_milestone_states_without_the_status_table(spark, rehearsal, rough_tables):
+def test_milestone_states_without_the_status_table(spark, rehearsal, rough_tables, either_size):
     lookups = partial(OrderLookups.read, spark, str(rough_tables))
-    job = rehearsal.run(partial(MilestoneStates, spark, rehearsal.state, lookups), "milestone_changes")
+    job = rehearsal.run(cache(partial(MilestoneStates, spark, rehearsal.state, lookups)), "milestone_changes")
     rehearsal.check(job.process_states.current(), "milestone_process_state")
 
 
