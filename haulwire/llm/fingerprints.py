@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from haulwire.functions.columns import ColumnOrName, let
 from haulwire.llm.corpus import stored, whole_text
+from haulwire.operators.lookups import attach
 
 MAX_BROADCAST_TERMS = 2_000_000
 
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 _BETWEEN_HASHES = "-"
+# A text with less of its terms in the band may be one of so many near copies that only their edits are left in it.
+_CROWDED_OUT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -37,37 +40,55 @@ class IMatch:
     min_terms: int = 3
 
     def lexicon(self, docs: DataFrame) -> DataFrame:
-        """The hashes of the lower-cased terms in the band, as ``term``, counted over all rows.
+        """The hashes of the lower-cased terms in the band, as ``term``. Texts that list the same terms count once.
+
+        A large group of near copies would push its own terms out of the band. The texts that a first count leaves
+        mostly outside it therefore count as one document together.
 
         It has at most ``exp(max_idf)`` times as many terms as an average document, however large the corpus is, and is
         marked for broadcast if it turns out to have no more than ``MAX_BROADCAST_TERMS``.
         """
-        words = docs.select(F.explode(F.array_distinct(_words(whole_text()))).alias("word")).where("word != ''")
-        frequencies = words.groupBy(F.xxhash64("word").alias("term")).count()
-        idf = F.log(F.lit(docs.count()) / F.col("count"))
-        lexicon = stored(frequencies.where(idf.between(self.min_idf, self.max_idf)).select("term"))
-        return F.broadcast(lexicon) if lexicon.count() <= MAX_BROADCAST_TERMS else lexicon
+        texts = _hashed_texts(docs)
+        frequencies = stored(_frequencies(texts))
+        lexicon = self._band(frequencies)
+        words = _looked_up(texts, lexicon).where("word != ''")
+        shares = words.groupBy("text_hash").agg((F.count("term") / F.count("*")).alias("share"))
+        crowded_out = stored(shares.where(F.col("share") < _CROWDED_OUT_SHARE).select("text_hash"))
+        if crowded_out.isEmpty():
+            return lexicon
+        crowd = attach(texts, crowded_out, ["text_hash"], "left_semi")
+        surplus = _frequencies(crowd).withColumn("count", 1 - F.col("count"))
+        return self._band(stored(frequencies.unionByName(surplus).groupBy("term").agg(F.sum("count").alias("count"))))
 
     def fingerprints(self, docs: DataFrame, lexicon: DataFrame) -> DataFrame:
         """Each document's ``doc_id``, ``text_hash`` and ``fingerprint``. Repeated rows give one row, no rows none.
 
         A fingerprint is the hash for the whole lexicon and one for each subset, blank where the text has none of its
-        terms. A text with fewer than ``min_terms`` terms of the lexicon, such as a null or empty one, has only a hash
-        of itself and so matches only its copies. Other columns are ignored.
+        terms. A text with fewer than ``min_terms`` terms of the lexicon is hashed by all its terms instead, without
+        subsets if even those are fewer. A text without any term, such as a null or empty one, has only a hash of
+        itself. Other columns are ignored.
         """
-        text = whole_text()
-        words = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash")).select(
-            "doc_id", "text_hash", F.posexplode(_words(F.col("text"))).alias("place", "word")
+        code, in_band = F.shiftright(F.xxhash64("word"), 32).cast("int"), F.isnotnull("term")
+        listed = _looked_up(_hashed_texts(docs, "doc_id"), lexicon).groupBy("doc_id", "text_hash")
+        codes = listed.agg(
+            F.array_distinct(F.collect_list(F.when(in_band, code))).alias("inside"),
+            F.collect_list(F.when(~in_band & (F.col("word") != ""), code)).alias("outside"),
         )
-        matched = words.join(lexicon, F.xxhash64("word") == F.col("term"), "left")
-        # Every text has a first word, if only an empty one, which keeps its document in the result.
-        listed = matched.where("term IS NOT NULL OR place = 0").groupBy("doc_id", "text_hash")
-        codes = F.collect_list(F.shiftright("term", 32).cast("int"))
-        terms = listed.agg(F.sort_array(F.array_distinct(codes)).alias("terms"))
-        hashes = F.concat_ws(_BETWEEN_HASHES, F.hex(F.xxhash64("terms")), *map(self._subset_hashes, self.thinnings))
-        fingerprint = F.when(F.size("terms") >= self.min_terms, hashes).otherwise(F.hex("text_hash"))
+        used = F.when(F.size("inside") >= self.min_terms, F.col("inside")).otherwise(F.array_union("inside", "outside"))
+        terms = codes.select("doc_id", "text_hash", F.sort_array(used).alias("terms"))
+        whole = F.hex(F.xxhash64("terms"))
+        hashes = F.concat_ws(_BETWEEN_HASHES, whole, *map(self._subset_hashes, self.thinnings))
+        size = F.size("terms")
+        fingerprint = F.when(size >= self.min_terms, hashes).when(size > 0, whole).otherwise(F.hex("text_hash"))
         return terms.select("doc_id", "text_hash", F.lower(fingerprint).alias("fingerprint"))
 
+    def _band(self, frequencies: DataFrame) -> DataFrame:
+        is_empty_word = F.col("term") == F.xxhash64(F.lit(""))
+        (documents,) = frequencies.where(is_empty_word).agg(F.zeroifnull(F.sum("count"))).first()
+        idf = F.log(F.lit(documents) / F.col("count"))
+        lexicon = stored(frequencies.where(~is_empty_word & idf.between(self.min_idf, self.max_idf)).select("term"))
+        return F.broadcast(lexicon) if lexicon.count() <= MAX_BROADCAST_TERMS else lexicon
+
     def _subset_hashes(self, thinning: int) -> Column:
         def subset_of(term: Column) -> Column:
             return F.pmod(F.hash(term, F.lit(thinning)), thinning * self.subsets)
@@ -89,5 +110,21 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     return let(agreement, lambda equal: F.array_size(F.array_remove(equal, False)) / F.array_size(equal))
 
 
+def _hashed_texts(docs: DataFrame, *more: str) -> DataFrame:
+    return docs.select(*more, whole_text().alias("text"), F.xxhash64(whole_text()).alias("text_hash"))
+
+
+def _frequencies(texts: DataFrame) -> DataFrame:
+    distinct = texts.select(F.array_join(_words(F.col("text")), " ").alias("words")).distinct()
+    words = distinct.select(F.explode(F.split("words", " ")).alias("word"))
+    return words.groupBy(F.xxhash64("word").alias("term")).count()
+
+
+def _looked_up(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    words = texts.withColumn("word", F.explode(_words(F.col("text")))).drop("text")
+    return words.join(lexicon, F.xxhash64("word") == F.col("term"), "left")
+
+
 def _words(text: Column) -> Column:
-    return F.split(F.lower(text), _BETWEEN_TERMS)
+    """The distinct words, led by the empty one, which counts the texts and gives a row even to those without words."""
+    return F.array_distinct(F.split(F.concat(F.lit(" "), F.lower(text)), _BETWEEN_TERMS))

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 import regex
 
 from haulwire.llm import fingerprints
@@ -19,6 +20,11 @@ def fingerprints_of(spark, i_match: IMatch, texts: list[str | None]) -> dict[int
     return dict(tuples(i_match.fingerprints(docs, i_match.lexicon(docs)).drop("text_hash")))
 
 
+def likenesses(spark, first: str, others: list[str]) -> list[float]:
+    pairs = literal_rows(spark, [(first, other) for other in others], "a string, b string")
+    return [value for (value,) in tuples(pairs.select(likeness("a", "b")))]
+
+
 def test_fingerprints_are_equal_exactly_where_the_terms_in_the_band_are(spark, monkeypatch):
     rng = random.Random(11)
     texts = [f"The rare{n}, " + "! ".join(rng.choices(["ab", "AB", "cé", "d1", "e", "f"], k=5)) for n in range(120)]
@@ -42,6 +48,29 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
     assert 1 == copy > close > further > half > unrelated and close > 0.7 and unrelated < 0.05
 
 
+@pytest.mark.parametrize("replaced", [0, 1, 6])
+def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark, replaced):
+    rng = random.Random(13)
+    vocabulary = [f"w{n}" for n in range(20_000)]
+    base = rng.sample(vocabulary, 300)
+    group = [base[replaced:] + rng.sample(vocabulary, replaced) for _ in range(100)]
+    others = [rng.sample(vocabulary, 150) for _ in range(198)]
+    texts = list(map(" ".join, [base, base[:150] + others[0], *others, *group]))
+    found = fingerprints_of(spark, IMatch(), texts)
+    half, unrelated, *close = likenesses(spark, found[0], [found[n] for n in (1, 2, *range(200, 300))])
+    assert min(close) > 0.5 > half > unrelated
+    assert fingerprints_of(spark, IMatch(), texts[:200]).items() <= found.items()
+
+
+def test_a_text_without_terms_in_the_band_is_compared_by_all_its_terms(spark):
+    base, other = ([f"{letter}{n}" for n in range(200)] for letter in "ab")
+    texts = [" ".join(base), "\n ".join(base).upper(), " ".join([*base[1:], "new"]), " ".join(other), "a b", "A,  b"]
+    found = fingerprints_of(spark, IMatch(), texts)
+    respelled, close, unrelated = likenesses(spark, found[0], [found[1], found[2], found[3]])
+    assert 1 == respelled > close > 0.8 and unrelated == 0
+    assert found[4] == found[5]
+
+
 def test_odd_rows(spark):
     found = fingerprints_of(spark, IMatch(), ODD_TEXTS * 2)
     assert found[0] == found[1] and len(set(found.values())) == len(ODD_TEXTS) - 1
