@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwire.functions.columns import recode
 from haulwire.functions.json_text import with_json_object
-from haulwire.operators.sizing import reusable
 from haulwire.sources.storage import materialize
 
 _KINDS_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def json_leaves(rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
     """``ids`` with the ``path``, ``kind`` and ``value`` of every leaf of JSON objects of any shape and depth.
 
     Members are joined by dots and all elements of an array share the step ``[]``. Numbers are spelled without trailing
-    zeros. Other texts, and objects that repeat a member, give no rows. Each level stores only the containers that it
-    leaves for the next.
+    zeros. Of members that repeat a name, the last counts. Other texts give no rows. Each level is parsed once and
+    stored, so the result does not depend on the session's settings when it is read.
     """
     path, node = F.col("path"), F.col("node")
 
@@ -38,10 +39,23 @@ def json_leaves(rows: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
     value = F.when(kind == "string", node.cast("string")).otherwise(F.col("spelled"))
 
     documents = with_json_object(rows.select(*ids, text), text, "", "_object").where(F.isnotnull("_object"))
-    level = reusable(documents.select(*ids, F.lit(None).cast("string").alias("path"), F.col(text).alias("spelled")))
+    level = documents.select(*ids, F.lit(None).cast("string").alias("path"), F.col(text).alias("value"))
+    described = "path", kind.alias("kind"), value.alias("value"), has_children.alias("_has_children")
     leaves = []
-    while not leaves or not level.isEmpty():
-        nodes = level.withColumn("node", F.try_parse_json("spelled")).select(*ids, F.inline(children))
-        leaves.append(nodes.where(~has_children).select(*ids, "path", kind.alias("kind"), value.alias("value")))
-        level = materialize(nodes.where(has_children).drop("node"))
+    with _last_member_wins(rows.sparkSession):
+        while not leaves or not level.isEmpty():
+            parsed = level.withColumn("node", F.try_parse_json("value")).select(*ids, F.inline(children))
+            nodes = materialize(parsed.select(*ids, *described))
+            leaves.append(nodes.where("NOT _has_children").drop("_has_children"))
+            level = nodes.where("_has_children")
     return reduce(DataFrame.unionByName, leaves)
+
+
+@contextmanager
+def _last_member_wins(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_REPEATED_MEMBERS_SETTING)
+    spark.conf.set(_REPEATED_MEMBERS_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_REPEATED_MEMBERS_SETTING, before)

@@ -207,6 +207,14 @@ def test_json_leaves_of_any_depth(spark):
     assert_same_rows(leaves, [(0, *leaf) for leaf in expected])
 
 
+def test_the_last_of_repeated_json_members_counts(spark):
+    texts = ['{"a":{"gone":1},"b":true,"a":"last"}', '{"c":[{"d":1,"d":2}],"e":null}']
+    leaves = json_leaves(literal_rows(spark, list(enumerate(texts)), "n int, body string"), ["n"], "body")
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    expected = [(0, "a", "string", "last"), (0, "b", "boolean", "true")]
+    assert_same_rows(leaves, [*expected, (1, "c[].d", "number", "2"), (1, "e", "null", "null")])
+
+
 def test_ranges_of_numbers(spark):
     cases = {"[1,2.5)": False, "(1,2.5]": True, "(,1e3)": True, "[3,)": False, "empty": False, "[a,9]": None}
     ranges = literals.with_range(
