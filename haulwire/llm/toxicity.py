@@ -52,7 +52,7 @@ MAX_INDUCED_TERMS = 5000
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _SEPARATORS = "".join(sorted(set(map(chr, range(128))) - set(string.ascii_letters + string.digits)))
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
-# A term counts this often at most in one text.
+# As a feature of its own and in inducing lexicons, a term counts this often at most in one text.
 _MAX_REPEATS = 3
 _MIN_RATE_RATIO = 25
 _MIN_EVIDENCE_NATS = 8
@@ -68,7 +68,7 @@ class _Terms(NamedTuple):
     """The distinct words of each text. A row of ``hashes`` is a word and its stems, 0 where it is too short for one."""
 
     owners: np.ndarray
-    repeats: np.ndarray
+    counts: np.ndarray
     hashes: np.ndarray
     word_counts: np.ndarray
     running_text: np.ndarray
@@ -84,7 +84,7 @@ class _Terms(NamedTuple):
         for column, size in enumerate(_STEM_BYTES, 1):
             long = np.flatnonzero(lengths >= size)
             hashes[long, column] = mix(hash_spans(words.data, starts[long], starts[long] + size)).view(np.int64)
-        return cls(owners[first], np.minimum(counts, _MAX_REPEATS), hashes, words.counts, whole.view(np.int64))
+        return cls(owners[first], counts, hashes, words.counts, whole.view(np.int64))
 
 
 @dataclass(frozen=True)
@@ -120,10 +120,10 @@ class Voters:
         density = np.maximum(hits[:, -1] / damped_length, outbursts)
         summaries = [hits[:, : len(self.listed)].sum(axis=1), 100 * density, hits[:, -1] == 1]
         rows, columns = np.nonzero(terms.hashes)
-        owners = terms.owners[rows]
+        owners, repeats = terms.owners[rows], np.minimum(terms.counts[rows], _MAX_REPEATS)
         return Features.of(
             len(texts),
-            (owners, terms.hashes[rows, columns], terms.repeats[rows] / np.sqrt(damped_length)[owners]),
+            (owners, terms.hashes[rows, columns], repeats / np.sqrt(damped_length)[owners]),
             dense_family(_SUMMARY_SCALE * np.log1p(np.column_stack(summaries))),
         )
 
@@ -135,7 +135,7 @@ class Voters:
         lexicons, count = [*self.listed.values(), *self.induced.values()], len(terms.word_counts)
         words = np.unique(_places_of(terms.hashes.ravel(), np.concatenate(lexicons)) // terms.hashes.shape[1])
         chosen = [words[np.isin(terms.hashes[words], lexicon).any(axis=1)] for lexicon in lexicons]
-        hits = np.column_stack([np.bincount(terms.owners[at], terms.repeats[at], count) for at in (*chosen, words)])
+        hits = np.column_stack([np.bincount(terms.owners[at], terms.counts[at], count) for at in (*chosen, words)])
 
         places = _places_of(terms.running_text, terms.hashes[words, 0])
         owners = np.searchsorted(np.cumsum(terms.word_counts), places, "right")
@@ -217,7 +217,7 @@ def _places_of(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 def _count_terms(chunk: pa.RecordBatch) -> dict:
     terms = _Terms.of(chunk["text"])
-    occurrences = np.repeat(np.arange(len(terms.owners)), terms.repeats)
+    occurrences = np.repeat(np.arange(len(terms.owners)), np.minimum(terms.counts, _MAX_REPEATS))
     rows, columns = np.nonzero(terms.hashes[occurrences])
     owners, hashes = terms.owners[occurrences[rows]], terms.hashes[occurrences[rows], columns]
     first, counts = distinct_per_text(owners, hashes)

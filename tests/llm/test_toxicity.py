@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from haulwire.llm import jobs
 from haulwire.llm.corpus import SampleBound
-from haulwire.llm.toxicity import fit_toxicity_classifier
+from haulwire.llm.toxicity import Voters, _Terms, fit_toxicity_classifier
 from haulwire.sources.tables import literal_rows, read_table
 from tests.llm.corpus_support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import records, tuples
@@ -44,6 +44,14 @@ def test_the_built_in_voters_need_no_labels(spark):
     assert set(np.array(classifier.voters.names)[votes]) == {"insults", "dismissal", "name_calling"}
 
 
+def test_abuse_spread_evenly_over_a_long_text_counts_in_full():
+    voters = Voters({}, {"slang": _Terms.of(pa.array(SLANG)).hashes[:, 0]})
+    # Texts that are made up for the test: one insult in every 100 words, and one in every 400.
+    texts = [("calm " * (gap - 1) + f"{SLANG[0]} ") * (8000 // gap) for gap in (100, 400)]
+    dense, sparse = (set(np.array(voters.names)[votes]) for votes in voters.vote(pa.array(texts)))
+    assert dense == {"slang", "all_lexicons"} and not sparse
+
+
 def test_held_out_accuracy(spark, data_root):
     tables = str(data_root / "sf0.1")
     scores = jobs.toxicity_scores(spark, tables).where("held_out")
