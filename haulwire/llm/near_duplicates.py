@@ -5,8 +5,8 @@
    the *hub*, so that a text travels once rather than once per band.
 3. A neighbourhood is verified in blocks of bounded size, each with a copy of the hub. A block reports one link per
    node, never pairs.
-4. Where a neighbourhood took several blocks, the nodes outside its main class are compared with all its other nodes,
-   block against block. No bucket is capped, so no candidate is lost.
+4. Where a neighbourhood took several blocks, the nodes outside its main class are compared, block against block, with
+   all its other nodes that an exact prefix filter cannot rule out. No bucket is capped, so no candidate is lost.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from haulwire.llm import ragged
-from haulwire.llm.chunks import apply_in_chunks, map_chunks
+from haulwire.llm.chunks import apply_in_chunks
 from haulwire.llm.components import connected_components, relabel
 from haulwire.llm.corpus import KEY, document_key, keyed_texts, stored, unused_names
+from haulwire.llm.prefix_filter import PrefixFilter
 from haulwire.llm.prob_minhash import Shingles
 from haulwire.llm.words import gram_hashes, salted
 from haulwire.operators.hot_keys import find_hot_keys
@@ -132,10 +133,11 @@ class NearDuplicates:
         return stored(relabel(labels, merges, component="node").unionByName(newly_linked))
 
     def _remaining_tiles(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Deal nodes into tiles so that each *stray*, a node outside its neighbourhood's main class, meets all others.
+        """Deal nodes into tiles so that each *stray*, a node outside its neighbourhood's main class, meets its matches.
 
         Strays fill the first blocks and the main class the rest. A tile is a block of strays with itself or with a
-        later block, so nodes of the main class are never compared with each other again.
+        later block, so nodes of the main class are never compared with each other again. A node goes only to the tiles
+        in which the prefix filter leaves it a possible partner.
         """
         sizes = members.groupBy("hub", "component").agg(F.sum("load").alias("load"))
         mains = sizes.groupBy("hub").agg(
@@ -144,35 +146,23 @@ class NearDuplicates:
         hot = find_hot_keys(members, ["hub"], "node")
         unsettled = attach(members, mains.where("classes > 1"), ["hub"], "inner", hot=hot)
         unsettled = stored(unsettled.select("main", "node", "component", "load").distinct())
-        loners = self._loners(texts.join(unsettled, "node", "left_semi"))
-
-        is_stray = F.col("component") != F.col("main")
-        sized = with_group_values(
-            stored(unsettled.join(loners, "node", "left_anti")),
-            ["main"],
-            spread_by="node",
-            strays=self._blocks(F.when(is_stray, F.col("load")).otherwise(0)),
-            others=self._blocks(F.when(~is_stray, F.col("load")).otherwise(0)),
-        ).where("strays > 0")
-        strays, own = F.col("strays"), F.col("own")
-        own_block = F.when(is_stray, _block_among("strays")).otherwise(strays + _block_among("others"))
-        partners = F.sequence(F.lit(0), F.when(is_stray, strays + F.col("others")).otherwise(strays) - 1)
-        corners = {"stray_block": F.least(own, "partner"), "block": F.greatest(own, "partner")}
-        tiles = sized.withColumn("own", own_block).withColumn("partner", F.explode(partners)).withColumns(corners)
-        return stored(tiles.select("main", *corners, "node", "component"))
-
-    def _loners(self, texts: DataFrame) -> DataFrame:
-        """The nodes with too much weight on shingles that none of the others has to be similar to any of them.
-
-        This settles, in linear time, the many documents that only have a template or a passage in common.
-        """
-        count_holders = partial(_count_holders, self.shingle_words)
-        shingles = map_chunks(texts, count_holders, "shingle bigint, holders bigint, node bigint, share double")
-        totals = shingles.groupBy("shingle").agg(
-            F.sum("holders").alias("holders"), F.min("node").alias("node"), F.min("share").alias("share")
+        prefix_filter = PrefixFilter(self.threshold, self.shingle_words)
+        counts = {"nodes": F.count("*"), "blocks": self._blocks(4 * F.col("load"))}
+        counted = with_group_values(unsettled, ["main"], spread_by="node", **counts)
+        placed = stored(counted.withColumn("block", _block_among("blocks")))
+        prefixes = prefix_filter.prefixes(_texts_by(placed, ["main", "block"], texts, "node", "load"), placed)
+
+        is_stray, strays = F.col("is_stray"), F.col("strays")
+        remaining = prefixes.select("main", "node", "is_stray", "load").distinct()
+        block_counts = remaining.groupBy("main").agg(
+            self._blocks(F.when(is_stray, F.col("load")).otherwise(0)).alias("strays"),
+            self._blocks(F.when(~is_stray, F.col("load")).otherwise(0)).alias("others"),
         )
-        private = totals.where("holders = 1").groupBy("node").agg(F.sum("share").alias("share"))
-        return private.where(F.round("share", 6) > round(1 - self.threshold, 6)).select("node")
+        sized = attach(prefixes, block_counts, ["main"], "inner", hot=find_hot_keys(prefixes, ["main"], "node"))
+        own_block = F.when(is_stray, _block_among("strays")).otherwise(strays + _block_among("others"))
+        corners = {"stray_block": F.least("own", "partner"), "block": F.greatest("own", "partner")}
+        tiles = prefix_filter.partners(stored(sized.withColumn("own", own_block))).withColumns(corners)
+        return stored(tiles.select("main", *corners, "node", "component").distinct())
 
     def _links(self, placed: DataFrame, tile: Sequence[str], texts: DataFrame) -> DataFrame:
         """Links between the ``component``s that turn out to be one class inside a tile."""
@@ -183,14 +173,17 @@ class NearDuplicates:
             found = Shingles.of(rows["text"].combine_chunks(), shingle_words).classes(threshold, known)
             return pa.table({"a": found[found != known], "b": known[found != known]})
 
-        filled = attach(placed, texts, ["node"], "inner", hot=find_hot_keys(placed, ["node"], "block"))
-        spread = filled.select(*tile, "component", "text").repartition(shuffle_width(placed), *tile)
-        return spread.groupBy(*tile).applyInArrow(verify, "a bigint, b bigint")
+        return _texts_by(placed, tile, texts).applyInArrow(verify, "a bigint, b bigint")
 
     def _blocks(self, load: Column) -> Column:
         return F.ceil(F.sum(load) / self.block_shingles).cast("int")
 
 
+def _texts_by(placed: DataFrame, tile: Sequence[str], texts: DataFrame, *more: str) -> GroupedData:
+    filled = attach(placed, texts, ["node"], "inner", hot=find_hot_keys(placed, ["node"], "block"))
+    return filled.select(*tile, *more, "component", "text").repartition(shuffle_width(placed), *tile).groupBy(*tile)
+
+
 def _block_among(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
 
@@ -204,10 +197,3 @@ def _sketch(shingle_words: int, bands: int, band_size: int, texts: pa.Array) ->
         load=np.diff(shingles.offsets),
         buckets=ragged.lists(buckets.ravel().view(np.int64), np.arange(len(texts) + 1) * bands),
     )
-
-
-def _count_holders(shingle_words: int, chunk: pa.RecordBatch) -> dict:
-    shingles = Shingles.of(chunk["text"], shingle_words)
-    hashes, first, holders = np.unique(shingles.hashes, return_index=True, return_counts=True)
-    nodes = chunk["node"].to_numpy()[ragged.owners_of(shingles.offsets)[first]]
-    return {"shingle": hashes.view(np.int64), "holders": holders, "node": nodes, "share": shingles.shares[first]}

@@ -99,6 +99,47 @@ def test_classes_match_comparing_all_pairs(spark, texts, block_texts, either_siz
     assert sorted(tuples(found)) == [(n, label, labels.count(label), n != label) for n, label in enumerate(labels)]
 
 
+def test_the_texts_verified_grow_in_proportion_to_a_group_of_near_copies(spark, monkeypatch):
+    verified, links = Counter(), NearDuplicates._links
+
+    def counted_links(self, placed, tile, texts):
+        verified[size] += placed.count()
+        return links(self, placed, tile, texts)
+
+    monkeypatch.setattr(NearDuplicates, "_links", counted_links)
+    for size in (200, 800):
+        # Made-up copies: one edit reaches the original, and four that lie apart just miss it and all others.
+        rng = random.Random(3)
+        base = made_up_words(rng, 140)
+        places = [[], *(rng.sample(range(5, 135, 5), 4 if n % 2 else 1) for n in range(1, size))]
+        copies = [[f"edit{n}" if at in own else word for at, word in enumerate(base)] for n, own in enumerate(places)]
+        found = NearDuplicates(block_texts=32).classes(documents(spark, enumerate(map(" ".join, copies))))
+        assert sorted(row[:2] for row in tuples(found)) == [(n, n if n % 2 else 0) for n in range(size)]
+    assert verified[800] < 5 * verified[200]
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
+def test_every_similar_pair_of_different_classes_shares_a_tile(spark, threshold):
+    # Made-up copies of unequal lengths with repeated shingles and recurring edits, and a group with nothing in common.
+    rng = random.Random(4)
+    base = made_up_words(rng, 30) + ["ha"] * 8
+    copies = [[word if rng.random() > 0.05 else rng.choice("ab") for word in base] for _ in range(120)]
+    texts = [" ".join(copy[rng.randint(0, 12) :] + ["ha"] * rng.choice([0, 0, 3, 20])) for copy in copies]
+    components = [0 if n < 30 else n // 2 for n in range(120)]
+    rows = [(0, n, components[n], 20_000, text) for n, text in enumerate(texts)]
+    rows += [(200, 200, 200, 20_000, "one"), (200, 201, 201, 20_000, "")]
+    members = literal_rows(spark, rows, "hub bigint, node bigint, component bigint, load bigint, text string")
+    operator = NearDuplicates(threshold=float(threshold), shingle_words=2)
+    tiles = tuples(operator._remaining_tiles(members.drop("text"), members.select("node", "text")))
+    tiles_of = [{row[:3] for row in tiles if row[3] == n} for n in range(120)]
+    counted = [counted_shingles(text, 2) for text in texts]
+    apart = [(a, b) for a, b in combinations(range(120), 2) if components[a] != components[b]]
+    similar = [(a, b) for a, b in apart if probability_jaccard(counted[a], counted[b]) >= threshold]
+    assert len(similar) > 50
+    assert all(tiles_of[a] & tiles_of[b] for a, b in similar)
+    assert {row[0] for row in tiles} == {0}
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     rows = [(7, "one two"), (7, "one two"), (None, "One two"), (None, "other"), (None, "third"), (7, "4th"), (3, None)]
     docs = with_clashing_columns(documents(spark, [*rows, (5, "")]))
