@@ -147,10 +147,10 @@ class NearDuplicates:
         unsettled = attach(members, mains.where("classes > 1"), ["hub"], "inner", hot=hot)
         unsettled = stored(unsettled.select("main", "node", "component", "load").distinct())
         prefix_filter = PrefixFilter(self.threshold, self.shingle_words)
-        counts = {"nodes": F.count("*"), "blocks": self._blocks(4 * F.col("load"))}
+        counts = {"shards": self._blocks(F.col("load")), "blocks": self._blocks(4 * F.col("load"))}
         counted = with_group_values(unsettled, ["main"], spread_by="node", **counts)
         placed = stored(counted.withColumn("block", _block_among("blocks")))
-        prefixes = prefix_filter.prefixes(_texts_by(placed, ["main", "block"], texts, "node", "load"), placed)
+        prefixes = prefix_filter.prefixes(_texts_by(placed, ["main", "block"], texts, "node", "load", "shards"))
 
         is_stray, strays = F.col("is_stray"), F.col("strays")
         remaining = prefixes.select("main", "node", "is_stray", "load").distinct()

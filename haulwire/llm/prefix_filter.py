@@ -5,7 +5,9 @@ from their first common shingle on, so these tails bound their similarity. A tex
 still weighs as much as the threshold. Similar texts thus meet in a shingle of both prefixes, with tails that fit each
 other (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008; here with weights).
 
-A group is named by its ``main`` class. Only pairs from different ``component``s are of interest.
+A group is named by its ``main`` class. Only pairs from different ``component``s are of interest, and these can
+meet only in a *contested* shingle, one that several components hold. All other shingles come first in the order and are
+never listed, so a text that has enough of them has no prefix at all.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from haulwire.llm import ragged
@@ -23,15 +25,19 @@ from haulwire.llm.corpus import stored
 from haulwire.llm.prob_minhash import Shingles
 from haulwire.operators.hot_keys import find_hot_keys
 from haulwire.operators.lookups import attach
+from haulwire.operators.sizing import shuffle_width
 
 _ROUNDING = 1e-6
-# A shingle is common if one in so many texts of its group has it. Results do not depend on this.
-_COMMON_ONE_IN = 32
 _SHINGLE = ["main", "shingle"]
 _MEMBER = ["main", "node", "component", "load"]
+_TALLIES = (
+    "main bigint, block int, shard bigint, "
+    "shingle array<bigint>, holders array<bigint>, least array<bigint>, greatest array<bigint>"
+)
+_MERGES = {"holders": np.add, "least": np.minimum, "greatest": np.maximum}
+_CONTESTED = "main bigint, block int, shingle bigint, holders bigint"
 _LISTED = (
-    "main bigint, node bigint, component bigint, load bigint, "
-    "shingle bigint, rare_share double, weight double, length bigint, unit double"
+    "main bigint, node bigint, component bigint, load bigint, shingle bigint, weight double, length bigint, unit double"
 )
 # Any n of a tail's ``length`` shingles weigh at most ``surplus + n * unit``, where the unit is the text's least share.
 _TAIL = ["weight", "length", "unit", "surplus"]
@@ -44,26 +50,15 @@ class PrefixFilter:
     threshold: float
     shingle_words: int
 
-    def prefixes(self, blocks: GroupedData, placed: DataFrame) -> DataFrame:
+    def prefixes(self, blocks: GroupedData) -> DataFrame:
         """A row for each member and ``shingle`` of its prefix at which it may have a partner, with the tail from there.
 
-        ``blocks`` are the members with their ``text``, grouped by ``main`` and ``block``. ``placed`` has these two
-        columns and the group's number of ``nodes``.
+        ``blocks`` are the members with their ``text``, grouped by ``main`` and ``block``, and with the number of
+        ``shards`` in which their group's shingles are counted.
         """
-        listed = stored(self._listed_shingles(blocks, self._common_shingles(blocks, placed)))
-        contested = _in_several_components(listed, holders=F.count("*"))
-        from_the_end = Window.partitionBy("main", "node").orderBy(F.desc("holders"), F.desc("shingle"))
-        tails = {
-            name: F.col(name) + F.when(F.isnotnull("rare_share"), total("rare_share").over(from_the_end)).otherwise(0)
-            for name, total in {"weight": F.sum, "length": F.count}.items()
-        }
         surplus, is_stray = F.col("weight") - F.col("length") * F.col("unit"), F.col("component") != F.col("main")
-        prefixes = stored(
-            contested.withColumns(tails)
-            .where(F.col("weight") >= self.threshold - _ROUNDING)
-            .withColumns({"surplus": surplus, "is_stray": is_stray})
-            .drop("rare_share", "holders")
-        )
+        listed = self._listed_prefixes(blocks, self._contested_shingles(blocks))
+        prefixes = stored(listed.withColumns({"surplus": surplus, "is_stray": is_stray}))
         faced = _in_several_components(prefixes, of_all=_best_tail(F.lit(True)), of_strays=_best_tail(is_stray))
         other = F.when(is_stray, F.col("of_all")).otherwise(F.col("of_strays"))
         return stored(faced.where(self._may_reach(other)).drop("of_all", "of_strays"))
@@ -83,27 +78,31 @@ class PrefixFilter:
         fitting = faced.where("component != least OR component != greatest").where(self._may_reach(F.col("best")))
         return fitting.select(*_MEMBER, "own", "partner")
 
-    def _common_shingles(self, blocks: GroupedData, placed: DataFrame) -> DataFrame:
-        """For every block the common shingles of its group, with about how many ``holders`` they have."""
+    def _contested_shingles(self, blocks: GroupedData) -> DataFrame:
+        """For every block the contested shingles that it holds, with their number of ``holders`` in the whole group.
+
+        A block tallies each of its distinct shingles once, and sends every shard its part of the tally.
+        """
         shingle_words = self.shingle_words
 
-        def count_repeated(rows: pa.Table) -> pa.Table:
+        def tally_block(rows: pa.Table) -> pa.Table:
             shingles = Shingles.of(rows["text"].combine_chunks(), shingle_words)
-            hashes, holders = np.unique(shingles.hashes.view(np.int64), return_counts=True)
-            main = np.full(len(hashes), rows["main"][0].as_py())
-            return pa.table({"main": main, "shingle": hashes, "holders": holders}).filter(holders > 1)
-
-        counts = blocks.applyInArrow(count_repeated, "main bigint, shingle bigint, holders bigint")
-        totals = counts.groupBy(*_SHINGLE).agg(F.sum("holders").alias("holders"))
-        sized = attach(totals, placed.select("main", "nodes").distinct(), ["main"], "inner")
-        common = sized.where(F.col("holders") * _COMMON_ONE_IN >= F.col("nodes")).drop("nodes")
-        return stored(attach(placed.select("main", "block").distinct(), common, ["main"], "inner"))
-
-    def _listed_shingles(self, blocks: GroupedData, common: DataFrame) -> DataFrame:
-        """Each text's rare shingles and the common ones of its prefix; ``weight`` and ``length`` count common ones.
-
-        Most of a near copy is common shingles beyond its prefix, and these never leave the task.
-        """
+            components = rows["component"].to_numpy()[ragged.owners_of(shingles.offsets)]
+            hashes = shingles.hashes.view(np.int64)
+            tally = _merged(hashes, holders=np.ones_like(hashes), least=components, greatest=components)
+            shards = tally["shingle"] % rows["shards"][0].as_py()
+            order = np.argsort(shards)
+            offsets = ragged.runs(shards[order])
+            sender = _blocks_at(rows, np.zeros_like(offsets[1:]))
+            parts = {name: ragged.lists(values[order], offsets) for name, values in tally.items()}
+            return pa.table({**sender, "shard": shards[order[offsets[:-1]]], **parts})
+
+        tallies = blocks.applyInArrow(tally_block, _TALLIES)
+        by_shard = tallies.repartition(shuffle_width(tallies), "main", "shard").groupBy("main", "shard")
+        return stored(by_shard.applyInArrow(_contested_in_shard, _CONTESTED))
+
+    def _listed_prefixes(self, blocks: GroupedData, contested: DataFrame) -> DataFrame:
+        """The contested shingles of each text's prefix, with their tails. No other shingle leaves the task."""
         shingle_words, threshold = self.shingle_words, self.threshold
 
         def list_shingles(rows: pa.Table, known: pa.Table) -> pa.Table:
@@ -112,18 +111,18 @@ class PrefixFilter:
             places = pc.index_in(hashes, known["shingle"].combine_chunks()).fill_null(-1).to_numpy()
             holders = np.append(known["holders"].to_numpy(), 0)[places]
             order = np.lexsort((holders, owners))
-            shares, rare, last = shingles.shares[order], holders[order] == 0, shingles.offsets[owners + 1] - 1
+            shares, last = shingles.shares[order], shingles.offsets[owners + 1] - 1
             columns = {
                 "shingle": hashes[order],
-                "rare_share": pa.array(shares, mask=~rare),
-                "weight": _sums_up_to(last, np.where(rare, 0, shares)),
-                "length": _sums_up_to(last, np.where(rare, 0, 1)),
+                "weight": _sums_up_to(last, shares),
+                "length": last - np.arange(len(last)) + 1,
                 "unit": np.minimum.reduceat(shares, shingles.offsets[:-1])[owners],
             }
             members = {name: rows[name].to_numpy()[owners] for name in _MEMBER}
-            return pa.table(members | columns).filter(rare | (columns["weight"] >= threshold - _ROUNDING))
+            in_prefix = columns["weight"] >= threshold - _ROUNDING
+            return pa.table(members | columns).filter(in_prefix & (holders[order] > 0))
 
-        return blocks.cogroup(common.groupBy("main", "block")).applyInArrow(list_shingles, _LISTED)
+        return blocks.cogroup(contested.groupBy("main", "block")).applyInArrow(list_shingles, _LISTED)
 
     def _may_reach(self, other: Column) -> Column:
         """Whether the threshold is reached if the row's tail and the ``other`` have all in common that they can."""
@@ -132,6 +131,27 @@ class PrefixFilter:
         return mine * theirs >= (self.threshold - _ROUNDING) * (mine + theirs - mine * theirs)
 
 
+def _contested_in_shard(rows: pa.Table) -> pa.Table:
+    tallies = {name: pc.list_flatten(rows[name]).to_numpy() for name in ["shingle", *_MERGES]}
+    totals = _merged(**tallies)
+    places = np.searchsorted(totals["shingle"], tallies["shingle"])
+    senders = _blocks_at(rows, np.repeat(np.arange(len(rows)), pc.list_value_length(rows["shingle"]).to_numpy()))
+    answers = pa.table({**senders, "shingle": tallies["shingle"], "holders": totals["holders"][places]})
+    return answers.filter((totals["least"] != totals["greatest"])[places])
+
+
+def _merged(shingle: np.ndarray, **tallies: np.ndarray) -> dict[str, np.ndarray]:
+    """The distinct shingles in ascending order, each with its tallies combined by ``_MERGES``."""
+    order = np.argsort(shingle)
+    starts = ragged.runs(shingle[order])[:-1]
+    totals = {name: merge.reduceat(tallies[name][order], starts) for name, merge in _MERGES.items()}
+    return {"shingle": shingle[order[starts]], **totals}
+
+
+def _blocks_at(rows: pa.Table, places: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: rows[name].to_numpy()[places] for name in ["main", "block"]}
+
+
 def _in_several_components(rows: DataFrame, **values: Column) -> DataFrame:
     """The rows of the shingles that more than one component lists, with aggregates of each shingle."""
     shingles = rows.groupBy(*_SHINGLE).agg(*_component_range(), *(value.alias(name) for name, value in values.items()))

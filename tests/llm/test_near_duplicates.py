@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from haulwire.llm.components import connected_components
+from haulwire.llm.corpus import stored
 from haulwire.llm.near_duplicates import NearDuplicates
 from haulwire.llm.prob_minhash import Shingles
 from haulwire.llm.words import salted
@@ -140,6 +141,27 @@ def test_every_similar_pair_of_different_classes_shares_a_tile(spark, threshold)
     assert {row[0] for row in tiles} == {0}
 
 
+def test_shingles_that_only_one_class_holds_are_not_listed(spark, monkeypatch):
+    listed = Counter()
+
+    def counted_rows(rows):
+        table = stored(rows)
+        listed[own_words] += table.count()
+        return table
+
+    monkeypatch.setattr("haulwire.llm.prefix_filter.stored", counted_rows)
+    for own_words in (30, 300):
+        # Made-up pages of one template. Only the first two, which add a single word to it, are similar.
+        template = made_up_words(random.Random(6), 60)
+        pages = [template + [f"own{n}-{at}" for at in range(1 if n < 2 else own_words)] for n in range(50)]
+        rows = [(0, n, n, 20_000, " ".join(page)) for n, page in enumerate(pages)]
+        members = literal_rows(spark, rows, "hub bigint, node bigint, component bigint, load bigint, text string")
+        tiles = NearDuplicates()._remaining_tiles(members.drop("text"), members.select("node", "text"))
+        one, other = sorted(tuples(tiles))
+        assert (one[:3], one[3], other[3]) == (other[:3], 0, 1)
+    assert listed[300] == listed[30] > 0
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     rows = [(7, "one two"), (7, "one two"), (None, "One two"), (None, "other"), (None, "third"), (7, "4th"), (3, None)]
     docs = with_clashing_columns(documents(spark, [*rows, (5, "")]))
